@@ -28,9 +28,10 @@ def cluster_customers(profiles: DataFrame, clusters: int = 5, starts: int = 3) -
 
     K-means can settle on a poor solution, so it is run from several starts and the best is kept.
     """
-    points = profiles.withColumn("features", array_to_vector(F.array(*CATEGORIES)))
-    points, found = checkpoint_and_measure(points, customers=F.count("*"))
-    if found["customers"] == 0:
+    shares = F.array(*CATEGORIES)
+    points = profiles.withColumn("features", array_to_vector(shares))
+    points, found = checkpoint_and_measure(points, differ=F.min(shares) != F.max(shares))
+    if not found["differ"]:
         assigned = points.withColumn("cluster_id", F.lit(0))
     else:
         attempts = [

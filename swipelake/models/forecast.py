@@ -37,7 +37,7 @@ def forecast_revenue(txns: DataFrame, learn_from: date, first_day: date, days: i
     daily = checkpoint(
         txns.where(has_status(APPROVED, PENDING) & F.col("merch_cat").isin(*CATEGORIES) & in_scope)
         .groupBy("merch_cat", txn_date())
-        .agg(total().alias("revenue"))
+        .agg(or_zero(total()).alias("revenue"))
     )
     known = daily.where(F.col("txn_date") < first_day).collect()
     history = {(row.merch_cat, row.txn_date): float(row.revenue) for row in known}
