@@ -1,19 +1,22 @@
 """The command line: ``python -m swipelake <command>``."""
 
 import argparse
+import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from swipelake import __doc__ as description
 from swipelake.catalog import AREAS, all_queries, queries_of
-from swipelake.domain import FAILED
-from swipelake.ledger.store import JobLedger
+from swipelake.domain import EXTRACTED, FAILED
+from swipelake.functions.periods import MINUTE
+from swipelake.ledger.store import JobLedger, Outcome
 from swipelake.plans.extraction import DEFAULT_FEED, ROWS_PER_JOB, extract
 from swipelake.plans.ingestion import ingest_folders
 from swipelake.plans.reporting import JOBS_PER_WAVE, report_on_raw_files
-from swipelake.reports.bundle import publish_bundle
+from swipelake.quality.codes import with_repaired_codes
+from swipelake.reports.bundle import export_as_csv, publish_bundle
 from swipelake.session import build_session
 from swipelake.sources.lookups import LOOKUP_FIELDS
 from swipelake.sources.schema import specs_from_json
@@ -32,10 +35,11 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _extract(arguments: argparse.Namespace) -> None:
     """Draw one delivery from lookup lists, write it as CSV and publish it in the ledger."""
     spark = _session(arguments)
+    schema = arguments.schema
     delivery = extract(
         JobLedger(spark, arguments.ledger),
         arguments.raw_root,
-        specs_from_json(spark, arguments.schema, strict=True) if arguments.strict else arguments.schema,
+        specs_from_json(spark, schema, strict=True) if arguments.strict else schema,
         {name: getattr(arguments, f"{name}_list") for name in LOOKUP_FIELDS},
         arguments.rows,
         arguments.seed,
@@ -61,6 +65,15 @@ def _jobs(arguments: argparse.Namespace) -> None:
     _show(jobs.orderBy(jobs.updated_at.desc()), arguments)
 
 
+def _requeue(arguments: argparse.Namespace) -> None:
+    """Let jobs wait for their reports again: named ones, or those whose worker fell silent."""
+    ledger = JobLedger(_session(arguments), arguments.ledger)
+    if arguments.job:
+        ledger.record([Outcome(job_id, EXTRACTED) for job_id in arguments.job])
+    else:
+        ledger.requeue_stalled(arguments.silent_minutes * MINUTE)
+
+
 def _ingest(arguments: argparse.Namespace) -> None:
     """Load new delivered files into a typed table, and bad ones into a quarantine."""
     spark = _session(arguments)
@@ -71,9 +84,23 @@ def _ingest(arguments: argparse.Namespace) -> None:
 def _bundle(arguments: argparse.Namespace) -> None:
     """Publish the ten reports over a whole typed table, as a new bundle."""
     txns = VersionedTable.open(_session(arguments), arguments.table).read()
+    if arguments.repair_codes:
+        txns = with_repaired_codes(txns)
     print(publish_bundle(txns, arguments.output, as_csv=arguments.csv))
 
 
+def _export(arguments: argparse.Namespace) -> None:
+    """Copy a bundle as CSV sheets, to be opened in a spreadsheet."""
+    print(export_as_csv(_session(arguments), arguments.bundle, arguments.output))
+
+
+def _compact(arguments: argparse.Namespace) -> None:
+    """Rewrite the partitions of a table that many small loads have scattered."""
+    table = VersionedTable.open(_session(arguments), arguments.table)
+    compacted = table.compacted()
+    print("Nothing to do." if compacted is table else f"Version {compacted.commit().version}")
+
+
 def _pickup(arguments: argparse.Namespace) -> None:
     """Stream new job folders into a Parquet table."""
     job = pick_up_jobs(_session(arguments), arguments.raw_root, arguments.output)
@@ -85,7 +112,11 @@ def _pickup(arguments: argparse.Namespace) -> None:
 
 def _query(arguments: argparse.Namespace) -> None:
     """Run a named query over a dataset."""
-    result = all_queries()[arguments.name](_session(arguments), arguments.data)
+    query = all_queries()[arguments.name]
+    if arguments.root and "root" not in inspect.signature(query).parameters:
+        raise SystemExit(f"{arguments.name} keeps no tables, so --root does not apply.")
+    options = {"root": arguments.root} if arguments.root else {}
+    result = query(_session(arguments), arguments.data, **options)
     if arguments.output:
         result.write.parquet(arguments.output)
     else:
@@ -115,12 +146,13 @@ def _parser() -> argparse.ArgumentParser:
     folders = {
         "--ledger": "folder of the job ledger",
         "--raw-root": "folder that holds the job_id=<id> folders",
-        "--table": "folder of a typed table, as printed by ingest",
+        "--table": "folder of a stored table, such as the one that ingest prints",
+        "--bundle": "folder of a bundle, such as a job's processed_path",
         "--data": "folder that holds card_txns.parquet and the other tables",
         "--output": "folder to write to",
     }
 
-    def command(name: str, run, *required: str) -> argparse.ArgumentParser:
+    def command(name: str, run: Callable, *required: str) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         subparser.set_defaults(run=run)
         for option in required:
@@ -131,7 +163,7 @@ def _parser() -> argparse.ArgumentParser:
     extraction.add_argument("--schema", required=True, help="JSON file that declares the fields")
     extraction.add_argument("--strict", action="store_true", help="refuse unknown datatypes")
     for name, field in LOOKUP_FIELDS.items():
-        extraction.add_argument(f"--{name}-list", required=True, help=f"text file of {field} values")
+        extraction.add_argument(f"--{name}-list", required=True, help=f"one {field} per line")
     extraction.add_argument("--rows", type=int, default=ROWS_PER_JOB)
     extraction.add_argument("--seed", type=int, help="equal seeds give equal rows")
     extraction.add_argument("--year", type=int, help="of the transactions; default: this year")
@@ -141,17 +173,26 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--take-over", action="store_true", help="also redo jobs left in RUNNING")
     report.add_argument("--jobs-per-wave", type=int, default=JOBS_PER_WAVE)
 
+    which = command("requeue", _requeue, "--ledger").add_mutually_exclusive_group(required=True)
+    which.add_argument("--job", action="append", help="id of a job; may be repeated")
+    which.add_argument("--silent-minutes", type=int, help="all jobs RUNNING for longer than this")
+
     ingest = command("ingest", _ingest, "--raw-root", "--output")
     ingest.add_argument("--match-by-name", action="store_true", help="accept changed columns")
 
     bundle = command("bundle", _bundle, "--table", "--output")
     bundle.add_argument("--csv", action="store_true", help="write CSV sheets instead of Parquet")
+    bundle.add_argument("--repair-codes", action="store_true", help='count "declined " as Declined')
+
+    command("export", _export, "--bundle", "--output")
+    command("compact", _compact, "--table")
 
     pickup = command("pickup", _pickup, "--raw-root", "--output")
     pickup.add_argument("--follow", action="store_true", help="keep waiting for new folders")
 
     query = command("query", _query, "--data")
     query.add_argument("name", choices=all_queries(), metavar="name", help="see the list command")
+    query.add_argument("--root", help="folder in which the query keeps its tables between runs")
     query.add_argument("--output", help="new Parquet folder for the whole result")
 
     for showing in (query, command("jobs", _jobs, "--ledger")):

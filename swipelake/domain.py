@@ -50,6 +50,16 @@ BILLING_CYCLES = (
     "December",
 )
 
+# Each coded column with its values.
+CODED_FIELDS = {
+    "merch_cat": CATEGORIES,
+    "pay_meth": PAYMENT_METHODS,
+    "txn_type": TRANSACTION_TYPES,
+    "txn_status": TRANSACTION_STATUSES,
+    "bill_cyc": BILLING_CYCLES,
+    "currency": (CURRENCY,),
+}
+
 PURCHASE, REFUND, WITHDRAWAL, DEPOSIT = TRANSACTION_TYPES
 APPROVED, DECLINED, PENDING, REVERSED = TRANSACTION_STATUSES
 
@@ -59,6 +69,7 @@ EXTRACTED = "EXTRACTED"
 RUNNING = "RUNNING"
 TRANSFORMED = "TRANSFORMED"
 FAILED = "FAILED"
+UNFINISHED = (CREATED, EXTRACTED, RUNNING)
 
 # The states that may follow each state; None stands for a job that does not exist yet.
 JOB_LIFE_CYCLE = {

@@ -13,7 +13,7 @@ from swipelake.functions.money import TOTAL, total
 from swipelake.functions.periods import DAY, HOUR, MINUTE, txn_date
 from swipelake.operators.joins import attach
 from swipelake.operators.sequences import look_back, trailing_sum
-from swipelake.reports.standard import DECLINES_ABOVE, fraud_alerts
+from swipelake.reports.standard import DECLINES_ABOVE, HIGH_RISK_ABOVE, fraud_alerts
 from swipelake.session import checkpoint
 
 CHARGE = ("card_number", "merch_name", "amount")
@@ -105,7 +105,8 @@ def approvals_after_declines(
 
 def city_hops(txns: DataFrame, within: int = 30 * MINUTE) -> DataFrame:
     """Uses of a card in another city than its use just before, at most ``within`` seconds ago."""
-    visits = _events(txns).where(present("city")).select("card_number", "txn_time", "city")
+    card = ["card_number"]
+    visits = _events(txns).where(present("city")).select(*card, "txn_time", "city").distinct()
 
     def previous_visit(window: WindowSpec) -> dict[str, Column]:
         return {
@@ -113,28 +114,43 @@ def city_hops(txns: DataFrame, within: int = 30 * MINUTE) -> DataFrame:
             "gap_seconds": _clock() - F.lag(_clock()).over(window),
         }
 
-    linked = look_back(visits.distinct(), ["card_number"], _clock(), within, previous_visit, ["city"])
-    return linked.where((F.col("city") != F.col("previous_city")) & (F.col("gap_seconds") <= within))
+    is_hop = (F.col("city") != F.col("previous_city")) & (F.col("gap_seconds") <= within)
+    return look_back(visits, card, _clock(), within, previous_visit, ties=["city"]).where(is_hop)
 
 
 def double_charges(txns: DataFrame, within: int = 5 * MINUTE) -> DataFrame:
-    """Approved purchases that repeat a card, merchant and amount ``within`` seconds.
-
-    Rows that agree in their time as well are one charge delivered twice.
-    """
-    purchases = _events(txns).where(has_status(APPROVED) & has_type(PURCHASE) & present(*CHARGE))
-    charges = purchases.select(*CHARGE, "txn_time").distinct()
+    """Approved purchases that repeat a card, merchant and amount ``within`` seconds."""
 
     def previous_charge(window: WindowSpec) -> dict[str, Column]:
         return {"previous_time": F.lag("txn_time").over(window)}
 
     return (
-        look_back(charges, CHARGE, _clock(), within, previous_charge)
+        look_back(_charges(txns), CHARGE, _clock(), within, previous_charge)
         .withColumn("gap_seconds", _clock() - _clock("previous_time"))
         .where(F.col("gap_seconds") <= within)
     )
 
 
+def split_payments(txns: DataFrame, limit: int = HIGH_RISK_ABOVE) -> DataFrame:
+    """Days on which a card paid one merchant over ``limit`` rupees in parts that each stay within.
+
+    Splitting a payment is a common way around checks that look at single amounts.
+    """
+    return (
+        _charges(txns)
+        .where((F.col("amount") > 0) & (F.round("amount") <= limit))
+        .groupBy("card_number", "merch_name", txn_date("txn_time"))
+        .agg(
+            F.count("*").alias("payments"),
+            total("amount").alias("total_amount"),
+            F.max("amount").alias("largest_amount"),
+            F.min("txn_time").alias("first_time"),
+            F.max("txn_time").alias("last_time"),
+        )
+        .where(F.round("total_amount") > limit)
+    )
+
+
 def match_reversals(txns: DataFrame, within: int = 30 * DAY) -> DataFrame:
     """Each reversal with the latest approval of the same charge in the time before it, if any.
 
@@ -174,5 +190,11 @@ def _events(txns: DataFrame) -> DataFrame:
     return renamed.where(present("card_number", "txn_time"))
 
 
+def _charges(txns: DataFrame) -> DataFrame:
+    """Approved purchases. Rows that agree in their time as well are one charge delivered twice."""
+    purchases = _events(txns).where(has_status(APPROVED) & has_type(PURCHASE) & present(*CHARGE))
+    return purchases.select(*CHARGE, "txn_time").distinct()
+
+
 def _clock(time: str = "txn_time") -> Column:
     return F.unix_seconds(time)

@@ -31,6 +31,11 @@ def double_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     return patterns.double_charges(read_transactions(spark, data_dir))
 
 
+def split_payment_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases that stay under the high-risk limit one by one, but pass it together in a day."""
+    return patterns.split_payments(read_transactions(spark, data_dir))
+
+
 def reversal_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reversals with the approval of the last thirty days that they undo, or with none."""
     return patterns.match_reversals(read_transactions(spark, data_dir))

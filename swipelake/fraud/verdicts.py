@@ -61,7 +61,8 @@ def backtest_thresholds(txns: DataFrame, reviews: DataFrame, highest: int = 10)
 
 def common_points_of_purchase(txns: DataFrame, reviews: DataFrame, days: int = 30) -> DataFrame:
     """Merchants that cards paid in the ``days`` before their first fraud, and what share did."""
-    payments = txns.where(has_status(APPROVED) & present("card_number", "merch_name", "txn_datetime"))
+    is_traceable = present("card_number", "merch_name", "txn_datetime")
+    payments = txns.where(has_status(APPROVED) & is_traceable)
     frauds = defrauded_cards(reviews).select("card_number", "fraud_date")
     is_exposed = F.datediff("fraud_date", F.to_date("txn_datetime")).between(1, days)
     return (

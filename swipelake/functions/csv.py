@@ -1,8 +1,8 @@
 """Fields of a CSV line, for files whose columns are not known until their header is read.
 
-``from_csv`` needs one fixed schema and does not tell how many fields a line had. These
-expressions follow the same dialect: commas, optional double quotes, and a backslash before a
-quote or backslash inside quotes.
+``from_csv`` needs one fixed schema and does not tell how many fields a line had. This expression
+follows the same dialect: commas, optional double quotes, and a backslash before a quote or
+backslash inside quotes.
 """
 
 from pyspark.sql import Column
@@ -13,18 +13,19 @@ _QUOTED = r'"((?:[^"\\]++|\\.?)*+)(?:"|\z)'
 
 
 def split_fields(line: Column) -> Column:
-    """The fields of a line as they are written, quotes included."""
+    """The fields of a line, without their quotes. Nothing is trimmed."""
     pattern = F.lit(rf"(?s),({_QUOTED}(?=,|\z)|[^,]*+)")
-    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), line), pattern, 1)
+    as_written = F.regexp_extract_all(F.concat(F.lit(","), line), pattern, 1)
+    with_quotes = F.transform(as_written, _unquote)
     return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
 
 
-def field_value(field: Column) -> Column:
-    """The value of a written field. Nothing is trimmed, and an empty field is null."""
+def field_at(fields: Column, position: Column) -> Column:
+    """One of the fields, counting from 0; null if it is empty or the line has no such field."""
+    return F.nullif(F.get(fields, position), F.lit(""))
+
+
+def _unquote(field: Column) -> Column:
     pattern = rf"(?s)^{_QUOTED}\z"
-    unquoted = F.regexp_replace(F.regexp_extract(field, pattern, 1), r'\\(["\\])', "$1")
-    return (
-        F.when(field.isin("", '"', '""'), None)
-        .when(field.startswith('"') & field.rlike(pattern), unquoted)
-        .otherwise(field)
-    )
+    content = F.regexp_replace(F.regexp_extract(field, pattern, 1), r'\\(["\\])', "$1")
+    return F.when(field.startswith('"') & field.rlike(pattern), content).otherwise(field)

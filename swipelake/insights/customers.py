@@ -136,3 +136,20 @@ def recurring_payments(
         .where(F.col("payments") >= min_payments)
         .drop("series")
     )
+
+
+def cohort_retention(txns: DataFrame) -> DataFrame:
+    """Customers by the month of their first approved purchase, and by the months they bought in."""
+    purchases = has_status(APPROVED) & has_type(PURCHASE) & present("person_name", "txn_datetime")
+    months_later = F.months_between("txn_month", "cohort_month").cast("int").alias("months_later")
+    cohort = Window.partitionBy("cohort_month").orderBy("months_later")
+    return (
+        txns.where(purchases)
+        .groupBy("person_name", txn_month())
+        .agg(total().alias("spend"))
+        .withColumn("cohort_month", F.min("txn_month").over(Window.partitionBy("person_name")))
+        .groupBy("cohort_month", months_later)
+        .agg(F.count("*").alias("active_customers"), total("spend").alias("spend"))
+        .withColumn("cohort_size", F.first("active_customers").over(cohort))
+        .withColumn("retained_share", F.col("active_customers") / F.col("cohort_size"))
+    )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from swipelake.insights import customers, estimates, revenue
+from swipelake.insights import customers, estimates, retries, revenue
 from swipelake.session import run_folder
 from swipelake.sources.dataset import read_transactions
 from swipelake.sources.versioned import publish
@@ -33,6 +33,16 @@ def payment_method_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.payment_method_outages(read_transactions(spark, data_dir))
 
 
+def merchant_decline_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The declined sales that each merchant won back by a retry within 15 minutes, or lost."""
+    return retries.decline_recovery(read_transactions(spark, data_dir))
+
+
+def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What share of the customers won in each month still buys in each later month."""
+    return customers.cohort_retention(read_transactions(spark, data_dir))
+
+
 def customer_risk_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spending, reversals, high-risk payments, alerts and busy cycles of each customer."""
     return customers.risk_overview(read_transactions(spark, data_dir))
@@ -53,10 +63,11 @@ def recurring_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.recurring_payments(read_transactions(spark, data_dir))
 
 
-def approx_active_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_active_cards(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store monthly sketches of each company's cards, and estimate its active cards from them."""
     sketches = estimates.card_sketches(read_transactions(spark, data_dir))
-    return estimates.active_cards(publish(sketches, run_folder(spark, "card-sketches")).read())
+    stored = publish(sketches, root or run_folder(spark, "card-sketches"))
+    return estimates.active_cards(stored.read())
 
 
 def approx_ticket_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,13 +77,11 @@ def merchant_monthly_trend(txns: DataFrame) -> DataFrame:
     this_year = Window.partitionBy("merch_name", F.year("txn_month")).orderBy("txn_month")
     follows = F.lag("txn_month").over(history) == F.add_months("txn_month", -1)
     previous = F.col("previous_revenue")
-    return months.withColumn(
-        "previous_revenue", F.when(follows, F.lag("revenue").over(history))
-    ).withColumns(
-        {
-            "growth_pct": F.when(previous > 0, ratio(100 * (F.col("revenue") - previous), previous)),
-            "year_to_date": F.sum("revenue").over(this_year).cast(TOTAL),
-        }
+    growth = ratio(100 * (F.col("revenue") - previous), previous)
+    return (
+        months.withColumn("previous_revenue", F.when(follows, F.lag("revenue").over(history)))
+        .withColumn("growth_pct", F.when(previous > 0, growth))
+        .withColumn("year_to_date", F.sum("revenue").over(this_year).cast(TOTAL))
     )
 
 

@@ -6,7 +6,8 @@ WITH movements AS (
       AND acct_num IS NOT NULL AND txn_time IS NOT NULL AND amount IS NOT NULL
 ), calendar AS (
     SELECT acct_num,
-           CAST(unnest(generate_series(opened, closed, INTERVAL 1 MONTH)) AS DATE) AS statement_month
+           CAST(unnest(generate_series(opened, closed, INTERVAL 1 MONTH)) AS DATE)
+               AS statement_month
     FROM (SELECT acct_num, min(statement_month) AS opened, max(statement_month) AS closed
           FROM movements GROUP BY ALL)
 ), months AS (

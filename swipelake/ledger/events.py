@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swipelake.domain import CREATED
+from swipelake.operators.copies import drop_copies
 
 # The writes that inserted a job, last updated it and last set its output path. Remembering them
 # makes repeated and late events harmless.
@@ -21,10 +22,11 @@ def merge_events(jobs: DataFrame, events: DataFrame) -> DataFrame:
     point: status, message and time are overwritten, the output path only by a non-null one.
     """
     is_insert = F.col("status") == CREATED
+    sets_output = ~is_insert & F.isnotnull("processed_path")
     changes = events.groupBy("job_id").agg(
         _pick(F.min_by, is_insert, "job_name", "raw_path", "event_time").alias("insert"),
         _pick(F.max_by, ~is_insert, "status", "error_message", "event_time").alias("update"),
-        _pick(F.max_by, ~is_insert & F.isnotnull("processed_path"), "processed_path").alias("output"),
+        _pick(F.max_by, sets_output, "processed_path").alias("output"),
     )
     insert, update, output = F.col("insert"), F.col("update"), F.col("output")
     known = F.isnotnull("known")
@@ -59,7 +61,7 @@ def merge_events(jobs: DataFrame, events: DataFrame) -> DataFrame:
 
 def rejected_inserts(merged: DataFrame, events: DataFrame) -> DataFrame:
     """The CREATED events, each once, that found their job in the ledger already."""
-    accepted = merged.where(F.isnotnull("created_seq")).select(F.col("created_seq").alias("event_seq"))
+    accepted = merged.select(F.col("created_seq").alias("event_seq")).dropna()
     inserts = events.where(F.col("status") == CREATED).distinct()
     return inserts.join(accepted, "event_seq", "left_anti")
 
@@ -68,7 +70,7 @@ def latest_state(events: DataFrame) -> DataFrame:
     """What the writes alone say of each job, inserted or not. Works on batches and streams."""
     has_output = F.when(F.isnotnull("processed_path"), F.col("event_seq"))
     return (
-        events.dropDuplicates(["event_seq"])
+        drop_copies(events.drop("job_name", "raw_path"), "event_seq")
         .groupBy("job_id")
         .agg(
             F.max("event_seq").alias("last_seq"),

@@ -3,18 +3,25 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from swipelake.domain import CREATED, EXTRACTED, FAILED, JOB_LIFE_CYCLE, RUNNING, TRANSFORMED
+from swipelake.domain import EXTRACTED, FAILED, JOB_LIFE_CYCLE, RUNNING, TRANSFORMED, UNFINISHED
 from swipelake.functions.conditions import any_of
 from swipelake.functions.periods import MINUTE
 from swipelake.functions.text import most_frequent
 from swipelake.operators.sequences import block_of, in_sequence
 from swipelake.session import checkpoint
 
-UNFINISHED = (CREATED, EXTRACTED, RUNNING)
+# An unfinished job that has not been heard of for this many seconds counts as stuck.
+STUCK_AFTER = 15 * MINUTE
 
 _MICROS = 1_000_000
 
 
+def is_silent(now: Column, seconds: int = STUCK_AFTER) -> Column:
+    """Whether a job's last change is unknown, or lies more than ``seconds`` before ``now``."""
+    updated = F.unix_micros("updated_at")
+    return updated.isNull() | (F.unix_micros(now) - updated > seconds * _MICROS)
+
+
 def status_history(events: DataFrame) -> DataFrame:
     """Each job's periods in one status, to look up where it stood at any moment.
 
@@ -56,9 +63,10 @@ def transition_audit(jobs: DataFrame, events: DataFrame) -> DataFrame:
         .groupBy("job_id", F.col("previous.status").alias("before"), F.col("status").alias("after"))
         .count()
     )
+    from_status = F.coalesce("before", "status").alias("from_status")
     audit = (
         changes.join(jobs.select("job_id", "status"), "job_id", "left")
-        .groupBy(F.coalesce("before", "status").alias("from_status"), F.col("after").alias("to_status"))
+        .groupBy(from_status, F.col("after").alias("to_status"))
         .agg(F.sum("count").alias("transitions"), F.count_distinct("job_id").alias("jobs"))
     )
     is_legal = any_of(
@@ -102,16 +110,15 @@ def stage_durations(events: DataFrame, target_seconds: int = 5 * MINUTE) -> Data
     )
 
 
-def daily_health(jobs: DataFrame, stuck_after_seconds: int = 15 * MINUTE) -> DataFrame:
+def daily_health(jobs: DataFrame, stuck_after_seconds: int = STUCK_AFTER) -> DataFrame:
     """Finished, failed and stuck jobs per day and feed, with the commonest error.
 
     A job is stuck if it is unfinished and has been silent while the rest of the ledger moved on.
     """
-    status, updated = F.col("status"), F.unix_micros("updated_at")
-    latest = jobs.agg(F.max(updated)).scalar()
-    is_silent = updated.isNull() | (latest - updated > stuck_after_seconds * _MICROS)
+    status, latest = F.col("status"), jobs.agg(F.max("updated_at")).scalar()
+    is_stuck = status.isin(*UNFINISHED) & is_silent(latest, stuck_after_seconds)
     by_error = (
-        jobs.withColumn("is_stuck", status.isin(*UNFINISHED) & is_silent)
+        jobs.withColumn("is_stuck", is_stuck)
         .groupBy(
             F.to_date("created_at").alias("created_date"),
             "job_name",

@@ -1,32 +1,49 @@
 """Ledger operations and monitoring over a dataset.
 
-The dataset is only read. Queries that change the ledger work on a copy in the shared folder.
+The dataset is only read. Queries that change the ledger work on the one at ``root``, which starts
+as a copy of the dataset's; without a root, a new folder in the shared folder is used.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from swipelake.domain import RUNNING
 from swipelake.ledger import monitoring
-from swipelake.ledger.store import working_ledger
+from swipelake.ledger.store import JobLedger
+from swipelake.session import run_folder
 from swipelake.sources.dataset import read_table
 from swipelake.sources.literals import literal_rows
 
 
-def ledger_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def ledger_upsert(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The ledger after all pending inserts and updates have been merged into it."""
-    ledger = working_ledger(spark, data_dir)
+    ledger = _ledger(spark, data_dir, root)
     ledger.apply_events(read_table(spark, data_dir, "job_events"))
     return ledger.jobs()
 
 
-def ledger_claim(spark: SparkSession, data_dir: str) -> DataFrame:
+def ledger_claim(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Claim the five extracted jobs that have waited longest, and show their new state."""
-    ledger = working_ledger(spark, data_dir)
+    ledger = _ledger(spark, data_dir, root)
     order = (
         {"job_id": claim.job_id, "claim_order": number}
         for number, claim in enumerate(ledger.claim(), start=1)
     )
     claims = literal_rows(spark, order, "job_id string, claim_order int")
-    return ledger.jobs().join(claims, "job_id").select("job_id", "raw_path", "claim_order", "status")
+    claimed = ledger.jobs().join(claims, "job_id")
+    return claimed.select("job_id", "raw_path", "claim_order", "status")
+
+
+def ledger_requeue_stalled(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
+    """Queue the running jobs again that fell silent while the ledger moved on; show them all."""
+    ledger = _ledger(spark, data_dir, root)
+    before = ledger.jobs()
+    ledger.requeue_stalled(now=before.agg(F.max("updated_at")).scalar())
+    running = before.where(F.col("status") == RUNNING)
+    heard = running.select("job_id", F.col("updated_at").alias("last_heard_at"))
+    return heard.join(ledger.jobs().select("job_id", "status"), "job_id")
 
 
 def ledger_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,3 +73,8 @@ def ledger_data_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.data_reconciliation(
         read_table(spark, data_dir, "job_ledger"), read_table(spark, data_dir, "card_txns")
     )
+
+
+def _ledger(spark: SparkSession, data_dir: str, root: str | None) -> JobLedger:
+    jobs = read_table(spark, data_dir, "job_ledger")
+    return JobLedger.create(root or run_folder(spark, "ledger"), jobs, exist_ok=True)

@@ -1,4 +1,8 @@
-"""The stored job ledger, shared by the extraction job and any number of report workers."""
+"""The stored job ledger, shared by the extraction job and any number of report workers.
+
+Unfinished and finished jobs lie in separate partitions. Claiming and finishing jobs rewrites only
+the unfinished ones, so the daily work does not slow down as the history grows.
+"""
 
 from collections.abc import Collection, Sequence
 from typing import NamedTuple
@@ -7,15 +11,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from swipelake.domain import CREATED, EXTRACTED, FAILED, RUNNING
+from swipelake.domain import CREATED, EXTRACTED, FAILED, RUNNING, UNFINISHED
 from swipelake.ledger.events import SEQUENCE_COLUMNS, merge_events, rejected_inserts, set_where
-from swipelake.session import run_folder
-from swipelake.sources.dataset import TABLES, read_table
+from swipelake.ledger.monitoring import STUCK_AFTER, is_silent
+from swipelake.sources.dataset import TABLES
 from swipelake.sources.literals import literal_rows
 from swipelake.sources.versioned import VersionedTable, retrying
 
 JOBS_PER_CLAIM = 5
 
+# The partition column and its two values.
+_PHASE, _OPEN, _CLOSED = "phase", "open", "closed"
+
 
 class Claim(NamedTuple):
     """A job that a worker has taken, and where its delivery lies."""
@@ -45,19 +52,23 @@ class JobLedger:
         self.spark = spark
         self.root = root
         sequences = ", ".join(f"{name} bigint" for name in SEQUENCE_COLUMNS)
-        self._schema = StructType.fromDDL(f"{TABLES['job_ledger']}, {sequences}")
+        self._schema = StructType.fromDDL(f"{TABLES['job_ledger']}, {sequences}, {_PHASE} string")
 
     @classmethod
-    def create(cls, root: str, jobs: DataFrame) -> "JobLedger":
-        """Start a ledger from existing job rows. Columns that they lack stay null."""
+    def create(cls, root: str, jobs: DataFrame, exist_ok: bool = False) -> "JobLedger":
+        """Start a ledger from existing job rows. Columns that they lack stay null.
+
+        With ``exist_ok``, a ledger that lies at ``root`` already is returned as it is.
+        """
         ledger = cls(jobs.sparkSession, root)
-        columns = [name for name in ledger._schema.names if name in jobs.columns]
-        ledger._open(version=0).append(jobs.select(*columns)).commit()
+        if not (exist_ok and ledger._open().version):
+            columns = [name for name in ledger._schema.names if name in jobs.columns]
+            ledger._open(version=0).append(_with_phase(jobs.select(*columns))).commit()
         return ledger
 
     def jobs(self) -> DataFrame:
         """The ledger as it is now."""
-        return self._open().read().drop(*SEQUENCE_COLUMNS)
+        return self._open().read().drop(*SEQUENCE_COLUMNS, _PHASE)
 
     @retrying
     def register(self, job_id: str, job_name: str, raw_path: str) -> None:
@@ -67,7 +78,8 @@ class JobLedger:
             raise ValueError(f"Job {job_id} is registered already.")
         job = {"job_id": job_id, "job_name": job_name, "status": CREATED, "raw_path": raw_path}
         now = dict.fromkeys(["created_at", "updated_at"], F.current_timestamp())
-        table.append(literal_rows(self.spark, [job], self._schema).withColumns(now)).commit()
+        new = literal_rows(self.spark, [job], self._schema).withColumns(now)
+        table.append(_with_phase(new)).commit()
 
     @retrying
     def record(self, outcomes: Collection[Outcome]) -> None:
@@ -76,16 +88,20 @@ class JobLedger:
         schema = ", ".join(f"{name} string" for name in Outcome._fields)
         latest = {outcome.job_id: outcome._asdict() for outcome in outcomes}
         news = literal_rows(self.spark, latest.values(), schema)
+        news = news.select("job_id", F.struct("*").alias("new"))
+        are_all_open = table.read([_OPEN]).join(news, "job_id").count() == len(latest)
+        phases = [_OPEN] if are_all_open else [_OPEN, _CLOSED]
+
         new = F.col("new")
         jobs = set_where(
-            table.read().join(news.select("job_id", F.struct("*").alias("new")), "job_id", "left"),
+            table.read(phases).join(news, "job_id", "left"),
             new.isNotNull(),
             status=new.status,
             processed_path=F.coalesce(new.processed_path, "processed_path"),
             error_message=new.error_message,
             updated_at=F.current_timestamp(),
         )
-        table.overwrite(jobs.drop("new")).commit()
+        table.replace_partitions(phases, _with_phase(jobs.drop("new"))).compacted().commit()
 
     @retrying
     def claim(
@@ -93,25 +109,31 @@ class JobLedger:
     ) -> list[Claim]:
         """Mark the ``limit`` longest-waiting jobs RUNNING and return them, oldest first.
 
-        Of two workers that pick the same jobs, only one commits; the other picks again.
+        ``statuses`` are those of the unfinished jobs that count as waiting. Of two workers that
+        pick the same jobs, only one commits; the other picks again.
         """
         table = self._open()
-        jobs = table.read()
-        waiting = jobs.where(F.col("status").isin(*statuses))
+        waiting = table.read([_OPEN]).where(F.col("status").isin(*statuses))
         oldest = waiting.orderBy(F.asc_nulls_last("created_at"), "job_id").limit(limit)
         claims = [Claim(*row) for row in oldest.select(*Claim._fields).collect()]
         if claims:
-            running = set_where(
-                jobs, _is_among(claims), status=F.lit(RUNNING), updated_at=F.current_timestamp()
-            )
-            table.overwrite(running).commit()
+            _move(table, F.col("job_id").isin([claim.job_id for claim in claims]), RUNNING)
         return claims
 
+    @retrying
+    def requeue_stalled(self, seconds: int = STUCK_AFTER, now: Column | None = None) -> None:
+        """Let the jobs wait again that have been RUNNING without a word for over ``seconds``.
+
+        Their worker is taken for dead, so choose a time that no wave of jobs ever needs.
+        """
+        is_overdue = is_silent(F.current_timestamp() if now is None else now, seconds)
+        _move(self._open(), (F.col("status") == RUNNING) & is_overdue, EXTRACTED)
+
     @retrying
     def apply_events(self, events: DataFrame) -> None:
         """Merge inserts and updates written elsewhere. Events seen before change nothing."""
         table = self._open()
-        merged = table.overwrite(merge_events(table.read(), events)).commit()
+        merged = table.overwrite(_with_phase(merge_events(table.read(), events))).commit()
         rejected = rejected_inserts(merged.read(), events)
         self._open_rejected().upsert(rejected, ["event_seq"]).commit()
 
@@ -120,18 +142,21 @@ class JobLedger:
         return self._open_rejected().read()
 
     def _open(self, version: int | None = None) -> VersionedTable:
-        root = f"{self.root}/jobs"
-        return VersionedTable.open(self.spark, root, schema=self._schema, version=version)
+        return VersionedTable.open(self.spark, f"{self.root}/jobs", _PHASE, self._schema, version)
 
     def _open_rejected(self) -> VersionedTable:
         root = f"{self.root}/rejected_inserts"
         return VersionedTable.open(self.spark, root, schema=TABLES["job_events"])
 
 
-def working_ledger(spark: SparkSession, data_dir: str) -> JobLedger:
-    """A writable copy of a dataset's ledger, in a new folder of the shared folder."""
-    return JobLedger.create(run_folder(spark, "ledger"), read_table(spark, data_dir, "job_ledger"))
+def _with_phase(jobs: DataFrame) -> DataFrame:
+    is_open = F.col("status").isin(*UNFINISHED)
+    return jobs.withColumn(_PHASE, F.when(is_open, _OPEN).otherwise(_CLOSED))
 
 
-def _is_among(claims: Sequence[Claim]) -> Column:
-    return F.col("job_id").isin([claim.job_id for claim in claims])
+def _move(table: VersionedTable, condition: Column, status: str) -> None:
+    """Commit another unfinished status for the unfinished jobs that meet the condition."""
+    jobs = set_where(
+        table.read([_OPEN]), condition, status=F.lit(status), updated_at=F.current_timestamp()
+    )
+    table.replace_partitions([_OPEN], jobs).commit()

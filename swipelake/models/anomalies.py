@@ -96,10 +96,8 @@ def _rarity(count: Column, usual_count: Column) -> Column:
 
 def _amount_score(cards: DataFrame) -> Column:
     """How far out the amount lies among the card's other amounts."""
-    overall = cards.agg(
-        *(F.zeroifnull(F.try_divide(F.sum(name), F.sum("sizes"))) for name in ("size_sum", "size_squares"))
-    )
-    overall_mean, overall_square = overall.first()
+    moments = (F.try_divide(F.sum(name), F.sum("sizes")) for name in ("size_sum", "size_squares"))
+    overall_mean, overall_square = cards.agg(*map(F.zeroifnull, moments)).first()
     size, weight = log_amount(), F.col("sizes") - 1 + _PRIOR_ROWS
     mean = (F.col("size_sum") - size + _PRIOR_ROWS * overall_mean) / weight
     square = (F.col("size_squares") - size**2 + _PRIOR_ROWS * overall_square) / weight

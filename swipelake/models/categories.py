@@ -24,8 +24,8 @@ def train(history: DataFrame) -> PipelineModel:
     """Fit the model to the rows that have a valid category."""
     traits = _traits()
     label = F.array_position(F.lit(list(CATEGORIES)), F.col("merch_cat")) - 1.0
-    labelled = history.where(has_valid_category()).withColumns(traits)
-    examples = with_every_label(labelled.select(label.alias("label"), *traits), range(len(CATEGORIES)))
+    labelled = history.where(has_valid_category()).withColumns({"label": label, **traits})
+    examples = with_every_label(labelled.select("label", *traits), range(len(CATEGORIES)))
     hasher = FeatureHasher(inputCols=list(traits), outputCol="features", numFeatures=2**17)
     return Pipeline(stages=[hasher, NaiveBayes(smoothing=0.01)]).fit(examples)
 

@@ -15,7 +15,15 @@ from swipelake.functions.conditions import has_status
 from swipelake.models.features import amount_band, positive_probability, store, with_every_label
 from swipelake.session import checkpoint_and_measure
 
-_CATEGORICAL = ("card_number", "card_company", "merch_name", "merch_cat", "pay_meth", "city", "txn_type")
+_CATEGORICAL = (
+    "card_number",
+    "card_company",
+    "merch_name",
+    "merch_cat",
+    "pay_meth",
+    "city",
+    "txn_type",
+)
 
 # The precision of the prior on each weight: a value needs some dozens of rows to earn one.
 _RIDGE = 8.0

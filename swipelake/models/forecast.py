@@ -49,8 +49,9 @@ def forecast_revenue(txns: DataFrame, learn_from: date, first_day: date, days: i
         ),
         "merch_cat string, txn_date date, forecast_revenue double",
     )
+    actual = or_zero(F.col("revenue")).alias("actual_revenue")
     return forecasts.join(daily, ["merch_cat", "txn_date"], "left").select(
-        "merch_cat", "txn_date", or_zero(F.col("revenue")).alias("actual_revenue"), "forecast_revenue"
+        "merch_cat", "txn_date", actual, "forecast_revenue"
     )
 
 

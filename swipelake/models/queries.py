@@ -1,4 +1,7 @@
-"""The models, learned from the earlier part of a dataset and applied to the rest."""
+"""The models, learned from the earlier part of a dataset and applied to the rest.
+
+A model that is stored goes to ``root``, which must be new; by default it is in the shared folder.
+"""
 
 from datetime import date
 
@@ -18,12 +21,12 @@ HOLDOUT_START = date(2025, 10, 1)
 
 
 def decline_probability_model(
-    spark: SparkSession, data_dir: str, holdout_start: date = HOLDOUT_START
+    spark: SparkSession, data_dir: str, holdout_start: date = HOLDOUT_START, root: str | None = None
 ) -> DataFrame:
     """Learn and store the decline model, and score the later approved and declined payments."""
     txns = read_transactions(spark, data_dir)
     history = txns.where(txn_date() < holdout_start)
-    model = declines.train(history, run_folder(spark, "decline-model"))
+    model = declines.train(history, root or run_folder(spark, "decline-model"))
     later = txns.where(has_status(APPROVED, DECLINED) & (txn_date() >= holdout_start))
     return declines.score(model, later).select(
         "job_id",
@@ -37,19 +40,20 @@ def decline_probability_model(
 
 
 def fraud_day_classifier(
-    spark: SparkSession, data_dir: str, holdout_start: date = HOLDOUT_START
+    spark: SparkSession, data_dir: str, holdout_start: date = HOLDOUT_START, root: str | None = None
 ) -> DataFrame:
     """Learn fraud from the earlier verdicts, and put a probability beside each later verdict."""
     judged = judged_card_days(read_table(spark, data_dir, "fraud_reviews"))
     described = checkpoint(fraud_days.describe(judged, read_transactions(spark, data_dir)))
     is_later = F.col("txn_date") >= holdout_start
-    model = fraud_days.train(described.where(~is_later), run_folder(spark, "fraud-day-model"))
+    model = fraud_days.train(described.where(~is_later), root or run_folder(spark, "fraud-model"))
     return fraud_days.score(model, described.where(is_later))
 
 
 def customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five kinds of customer, told apart by the categories in which they buy."""
-    return clusters.cluster_customers(clusters.category_profiles(read_transactions(spark, data_dir)))
+    profiles = clusters.category_profiles(read_transactions(spark, data_dir))
+    return clusters.cluster_customers(profiles)
 
 
 def category_revenue_forecast(
@@ -60,7 +64,8 @@ def category_revenue_forecast(
     days: int = 31,
 ) -> DataFrame:
     """A month of forecast daily revenue per category, beside what was really earned."""
-    return forecast.forecast_revenue(read_transactions(spark, data_dir), learn_from, first_day, days)
+    txns = read_transactions(spark, data_dir)
+    return forecast.forecast_revenue(txns, learn_from, first_day, days)
 
 
 def merchant_category_imputation(

@@ -1,20 +1,23 @@
 """Iterative graph algorithms as joins and aggregations.
 
-Graphs are given as ``memberships``: rows of ``node`` and ``link``, where all nodes of a link are
+Graphs are given as ``memberships``: text columns ``node`` and ``link``. All nodes of a link are
 neighbours. A link with a million members stays a million rows; pairs are never formed. Every
 iteration ends in a reliable checkpoint, which keeps plans short and survives lost executors.
 """
 
+from collections import defaultdict
 from functools import reduce
 from itertools import count
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swipelake.operators.joins import Lookup, attach
 from swipelake.session import checkpoint, checkpoint_and_measure
 
-_LAYERS_PER_UNION = 32
+_LAYERS_PER_SPLIT = 16
+_MEMBERSHIPS_PER_TASK = 500_000
 _LINKS_PER_SHARD = 100_000
 
 
@@ -48,6 +51,9 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
 
     Ties go to the first source in order. The search is breadth first, and runs until nothing new
     is reached. Neighbours of a layer can only lie in it or next to it, so no visited set is kept.
+
+    A long chain would take one Spark job per link. So every few layers, what is left of the graph
+    is split into its components, and those of a measured, small size are finished in one pass.
     """
     memberships = checkpoint(_shared_links(memberships).join(memberships, "left_semi"))
     start = sources.toDF("node").distinct().withColumn("source", F.col("node"))
@@ -57,8 +63,13 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
         layers.append(frontier.rows.select("node", F.lit(hops).alias("hops"), "source"))
         if frontier.row_count == 0:
             break
-        if len(layers) == _LAYERS_PER_UNION:
-            layers = [checkpoint(reduce(DataFrame.union, layers).hint("rebalance"))]
+        if len(layers) == _LAYERS_PER_SPLIT:
+            settled = checkpoint(reduce(DataFrame.union, layers).hint("rebalance"))
+            passed = settled.where(F.col("hops") < hops).select("node")
+            ahead = _components_ahead(attach(memberships, passed, ["node"], "left_anti"), frontier)
+            is_small = F.col("size") <= _MEMBERSHIPS_PER_TASK
+            layers = [settled, _search_each_component(ahead.where(is_small), hops)]
+            memberships = ahead.where(~is_small).select("node", "link")
         links = _first_source(frontier.join(memberships, "inner"), "link")
         reached = _first_source(attach(memberships, links, ["link"], "inner"), "node")
         for known in filter(None, (frontier, previous)):
@@ -82,7 +93,8 @@ def spread_to_links(
     pairs = checkpoint(memberships.distinct())
     marked = seeds.toDF("node").distinct().withColumn("is_seed", F.lit(1.0))
     degrees = pairs.groupBy("node").agg(F.count("*").alias("degree"))
-    nodes, found = checkpoint_and_measure(degrees.join(marked, "node", "left"), seeds=F.count("is_seed"))
+    nodes = degrees.join(marked, "node", "left")
+    nodes, found = checkpoint_and_measure(nodes, seeds=F.count("is_seed"))
     base = F.coalesce("is_seed", F.lit(0.0)) / max(found["seeds"], 1)
 
     # The pairs are shuffled once and stay where they are; a node with many links is sharded.
@@ -99,7 +111,9 @@ def spread_to_links(
             (score / F.col("degree")).alias("sent"),
         )
         received = placed.join(sent, ["node", "shard"]).groupBy("link")
-        links = received.agg(F.count("*").alias("size"), ((1 - restart) * F.sum("sent")).alias("score"))
+        links = received.agg(
+            F.count("*").alias("size"), ((1 - restart) * F.sum("sent")).alias("score")
+        )
         return Lookup(links, ["link"], load="size")
 
     try:
@@ -143,3 +157,39 @@ def _relabel(labels: DataFrame, merges: Lookup) -> DataFrame:
 
 def _first_source(rows: DataFrame, key: str) -> DataFrame:
     return rows.groupBy(key).agg(F.min("source").alias("source"))
+
+
+def _components_ahead(memberships: DataFrame, frontier: Lookup) -> DataFrame:
+    """The memberships that the frontier can reach, with their ``component`` and its ``size``."""
+    memberships = checkpoint(memberships)
+    placed = attach(memberships, connected_components(memberships), ["node"], "inner")
+    placed = checkpoint(frontier.join(placed))
+    size_if_reached = F.when(F.count("source") > 0, F.count("*"))
+    sizes = placed.groupBy("component").agg(size_if_reached.alias("size")).dropna()
+    return attach(placed, sizes, ["component"], "inner", load="size")
+
+
+def _search_each_component(memberships: DataFrame, hops_so_far: int) -> DataFrame:
+    """The nodes beyond those that have a ``source``, each component being searched in one task."""
+
+    def search(component: pa.Table) -> pa.Table:
+        nodes_of, links_of, layer = defaultdict(list), defaultdict(list), {}
+        for node, link, source in zip(*component.drop_columns("component").to_pydict().values()):
+            nodes_of[link].append(node)
+            links_of[node].append(link)
+            if source is not None:
+                layer[node] = source
+        # A queue that starts in order of source stays so within every layer, which breaks ties.
+        queue = [(node, hops_so_far, layer[node]) for node in sorted(layer, key=layer.get)]
+        seen = set(layer)
+        for node, hops, source in queue:
+            for link in links_of[node]:
+                new = set(nodes_of.pop(link, ())) - seen
+                seen |= new
+                queue.extend((other, hops + 1, source) for other in new)
+        nodes, distances, sources = zip(*queue)
+        found = {"node": nodes, "hops": pa.array(distances, pa.int32()), "source": sources}
+        return pa.table(found).slice(len(layer))
+
+    components = memberships.select("component", "node", "link", "source").groupBy("component")
+    return components.applyInArrow(search, "node string, hops int, source string")

@@ -16,6 +16,8 @@ DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 _HOT_KEYS = 500
 _HOT_KEY_SAMPLE = 0.01
 _SALTS = 512
+# Up to this many keys are written into a plan as a filter.
+_FILTER_KEYS = 500
 
 
 class Lookup:
@@ -53,6 +55,26 @@ class Lookup:
         salted = lookup.withColumn("_salt", every_salt).hint("merge")
         return facts.withColumn("_salt", own_salt).join(salted, [*keys, "_salt"], how).drop("_salt")
 
+    def narrowed_to(self, facts: DataFrame) -> "Lookup":
+        """The lookup, cut down to the keys of ``facts`` if it is too large to broadcast.
+
+        Worth a pass over the keys where few are in use, as with the jobs of a long ledger.
+        """
+        if self.fits_broadcast:
+            return self
+        in_use = facts.select(*self.keys).distinct()
+        return Lookup(self.rows.join(in_use, self.keys, "left_semi"), self.keys, self.load)
+
+    def select_from(self, facts: DataFrame) -> DataFrame:
+        """The rows of ``facts`` whose key, a single column, is in the lookup.
+
+        A few keys become a filter, which lets the scan skip the files of all other keys.
+        """
+        (key,) = self.keys
+        if self.row_count > _FILTER_KEYS:
+            return self.narrowed_to(facts).join(facts, "left_semi").select(*facts.columns)
+        return facts.where(F.col(key).isin([row[key] for row in self.rows.collect()]))
+
     def _hot_key_hashes(self, facts: DataFrame, keys: Sequence[str]) -> list[int]:
         """The busiest keys. They decide where rows are joined, never what is joined."""
         if self.load:

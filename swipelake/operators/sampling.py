@@ -1,38 +1,71 @@
-"""Repeatable samples of an exact size."""
+"""Repeatable samples of an exact size.
+
+Every row gets a ticket between 0 and 1: a hash of the seed, its content and its number among
+identical rows. The lowest tickets are drawn, so the order of the input plays no part. Following
+Meng (2013), "Scalable simple random sampling and stratified sampling", tickets too high to stand
+a chance are rejected during the scan. Whole rows are shuffled only for the few that remain.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from swipelake.functions.conditions import any_of
 from swipelake.functions.text import row_text
-from swipelake.operators.sequences import in_sequence
-from swipelake.session import stage
+from swipelake.operators.joins import attach
+from swipelake.operators.sequences import block_of, in_sequence
+from swipelake.session import checkpoint
 
+# Rows with more copies than this are looked up; of the others, this many tickets are tried.
+_FEW_COPIES = 4
 _COPIES_PER_CHUNK = 65_536
+# A stratum has too few tickets below its cut-off with a probability under e ** -70, or 1e-30.
+_CERTAINTY = 70
 
 
 def stratified_sample(
-    rows: DataFrame, strata: Sequence[str], one_in: int, seed: int = 0, block_bits: int = 14
+    rows: DataFrame, strata: Sequence[str], one_in: int, seed: int = 0
 ) -> DataFrame:
     """From each stratum of a table of text, one row per started ``one_in``, all equally likely.
 
-    Every row gets a ticket, a hash of the seed, its content and its number among identical rows,
-    and the lowest tickets are drawn; the order of the input plays no part. Tickets are counted in
-    ``2 ** block_bits`` ranges, and only the ranges that reach into the sample are sorted.
     Adds ``sample_no`` and ``stratum_rows``.
     """
-    ticket = F.xxhash64(F.lit(seed), row_text(*rows.columns), "_copy")
-    ticketed = _number_copies(rows).withColumn("_ticket", ticket)
-
-    def quota(size: Column) -> Column:
-        return F.ceil(size / one_in)
+    hashed = rows.withColumns(
+        {"_stratum": F.struct(*strata), "_hash": F.xxhash64(F.lit(seed), row_text(*rows.columns))}
+    )
+    size = F.col("stratum_rows")
+    sizes = hashed.groupBy("_stratum").agg(F.count("*").alias("stratum_rows"))
+    cutoffs = sizes.withColumn("_cutoff", _cutoff(F.ceil(size / one_in), size))
+    repeated = hashed.groupBy("_hash").agg(F.count("*").alias("_repeats"))
+    much_repeated = repeated.where(F.col("_repeats") > _FEW_COPIES)
 
-    block = F.shiftright("_ticket", 64 - block_bits)
-    drawn = in_sequence(ticketed, strata, ["_ticket", *rows.columns], block, first=quota)
-    return drawn.select(
-        F.col("position").alias("sample_no"), F.col("group_size").alias("stratum_rows"), *rows.columns
+    # Identical rows pass or fail together, so their copies can be counted afterwards.
+    marked = attach(attach(hashed, cutoffs, ["_stratum"]), much_repeated, ["_hash"])
+    stands_a_chance = F.isnotnull("_repeats") | any_of(
+        _ticket(F.lit(copy)) < F.col("_cutoff") for copy in range(1, _FEW_COPIES + 1)
+    )
+    candidates = (
+        _number_copies(marked.where(stands_a_chance))
+        .withColumn("_ticket", _ticket(F.col("_copy")))
+        .where(F.col("_ticket") < F.col("_cutoff"))
+    )
+    likely_position = F.floor(F.col("_ticket") * size)
+    ranked = in_sequence(
+        candidates, ["_stratum"], ["_ticket", *rows.columns], block_of(likely_position)
     )
+    return ranked.where(F.col("position") <= F.ceil(size / one_in)).select(
+        F.col("position").alias("sample_no"), size, *rows.columns
+    )
+
+
+def _ticket(copy: Column) -> Column:
+    return F.shiftrightunsigned(F.xxhash64("_hash", copy.cast("long")), 11) / 2**53
+
+
+def _cutoff(quota: Column, size: Column) -> Column:
+    """A value that at least ``quota`` of ``size`` tickets lie below, by the Chernoff bound."""
+    return (quota + _CERTAINTY + F.sqrt(_CERTAINTY**2 + 2 * _CERTAINTY * quota)) / size
 
 
 def _number_copies(rows: DataFrame) -> DataFrame:
@@ -41,11 +74,11 @@ def _number_copies(rows: DataFrame) -> DataFrame:
     Copies are counted and then laid out again, those of a much repeated row in many tasks.
     """
     copies, start = F.col("_copies"), F.col("_start")
-    counted = stage(rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies")))
+    counted = checkpoint(rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies")))
     starts = F.explode(F.sequence(F.lit(1), copies, F.lit(_COPIES_PER_CHUNK)))
     few = counted.where(copies <= _COPIES_PER_CHUNK).withColumn("_start", F.lit(1))
     many = counted.where(copies > _COPIES_PER_CHUNK).withColumn("_start", starts)
     tasks = rows.sparkSession.sparkContext.defaultParallelism
-    chunks = few.unionByName(many.repartition(tasks, *many.columns))
+    chunks = few.unionByName(many.repartition(tasks, "_hash", "_start"))
     numbers = F.sequence(start, F.least(copies, start + _COPIES_PER_CHUNK - 1))
     return chunks.select(*rows.columns, F.explode(numbers).alias("_copy"))

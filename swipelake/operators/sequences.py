@@ -19,7 +19,6 @@ def in_sequence(
     block: Column,
     carry: Sequence[str] = (),
     weight: str | None = None,
-    first: Callable[[Column], Column] | None = None,
 ) -> DataFrame:
     """Number the rows of each group by ascending ``order``; null keys form groups.
 
@@ -29,8 +28,6 @@ def in_sequence(
     - ``position``: the rows so far, this one included, or the sum of their ``weight``;
     - ``group_size``: the same over the whole group;
     - ``previous``: if ``carry`` names columns, those of the row before; null in the first row.
-
-    ``first`` maps a group's size to the last position wanted; later stretches are never sorted.
     """
     size = F.col(weight) if weight else F.lit(1)
     carried = F.struct(*carry)
@@ -48,8 +45,6 @@ def in_sequence(
             F.lag("_last").over(across).alias("_handover"),
         )
     )
-    if first:
-        summaries = summaries.where(F.col("_before") < first(F.col("group_size")))
 
     within = Window.partitionBy("_stretch").orderBy(*order)
     so_far = F.sum(size).over(within.rowsBetween(Window.unboundedPreceding, 0))
@@ -57,8 +52,6 @@ def in_sequence(
     if carry:
         previous = F.coalesce(F.lag(carried).over(within), "_handover")
         numbered = numbered.withColumn("previous", previous)
-    if first:
-        numbered = numbered.where(F.col("position") <= first(F.col("group_size")))
     return numbered.drop("_stretch", "_before", "_handover")
 
 

@@ -8,7 +8,7 @@ text, whatever its length, and only texts that agree in two thirds of their lett
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_EDITS = 2
@@ -25,8 +25,10 @@ def near_matches(probes: DataFrame, targets: DataFrame) -> DataFrame:
 
     An edit inserts, deletes or replaces one code point. No such pair is missed.
     """
+    # A probe costs far more than its bytes suggest, so Spark's own sizing would use too few tasks.
+    spread = probes.toDF("probe").repartition(_task_count(probes), "probe")
     candidates = (
-        _keys(probes.toDF("probe").distinct(), "probe", _GROWTHS)
+        _keys(spread.distinct(), "probe", _GROWTHS)
         .join(_keys(targets.toDF("target").distinct(), "target", [(0, 0)]), "key")
         .select("probe", "target")
     )
@@ -34,15 +36,18 @@ def near_matches(probes: DataFrame, targets: DataFrame) -> DataFrame:
     return measured.where(F.col("edits") >= 0).distinct()
 
 
+def _task_count(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _keys(texts: DataFrame, column: str, growths: list[tuple[int, int]]) -> DataFrame:
     """One key for each way in which the text could be a target with two spoiled parts."""
-    cases = ", ".join(f"struct{(*parts, *growth)}" for parts in _SPOILED for growth in growths)
-    names = ("first", "second", "first_growth", "second_growth")
-    first, second, first_growth, second_growth = map(F.col, names)
-    growth = first_growth + second_growth
+    first, second = F.col("first"), F.col("second")
+    first_growth = F.col("first_growth")
+    growth = first_growth + F.col("second_growth")
     target_length = F.col("length") - growth
 
-    def piece(from_part, to_part, moved):
+    def piece(from_part: Column | int, to_part: Column | int, moved: Column | int) -> Column:
         start, end = (F.floor(part * target_length / _PARTS) for part in (from_part, to_part))
         return F.substring(column, (start + moved + 1).cast("int"), (end - start).cast("int"))
 
@@ -54,6 +59,15 @@ def _keys(texts: DataFrame, column: str, growths: list[tuple[int, int]]) -> Data
         piece(first + 1, second, first_growth),
         piece(second + 1, _PARTS, growth),
     )
-    measured = texts.withColumn("length", F.length(column))
-    spread = measured.select("*", F.inline(F.expr(f"array({cases})")).alias(*names))
-    return spread.where(target_length >= 0).select(column, key.alias("key"))
+    return (
+        texts.withColumn("length", F.length(column))
+        .select("*", _each_of(growths).alias("first_growth", "second_growth"))
+        .where(target_length >= 0)
+        .select("*", _each_of(_SPOILED).alias("first", "second"))
+        .select(column, key.alias("key"))
+    )
+
+
+def _each_of(pairs: list[tuple[int, int]]) -> Column:
+    structs = ", ".join(f"struct{pair}" for pair in pairs)
+    return F.inline(F.expr(f"array({structs})"))

@@ -62,7 +62,7 @@ def extract(
             seed=int(job_id, 16) if seed is None else seed,
             year=year or datetime.now(UTC).year,
         )
-        write_job(rows, raw_path)
+        write_job(rows, raw_root, job_id)
     except Exception as error:
         ledger.record([Outcome.failure(job_id, error)])
         raise

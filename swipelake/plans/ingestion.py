@@ -1,16 +1,22 @@
 """The ingestion job: delivered CSV files into a typed table and a quarantine."""
 
+import logging
 from functools import partial
+from itertools import islice
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from swipelake.session import run_together, use_utc
 from swipelake.sources import landing
-from swipelake.sources.lines import read_job_lines
-from swipelake.sources.receipts import load_once
+from swipelake.sources.lines import list_job_files, read_lines
+from swipelake.sources.receipts import load_once, read_receipts
 from swipelake.sources.versioned import VersionedTable
 
+logger = logging.getLogger(__name__)
+
+FILES_PER_WAVE = 10_000
+
 
 class Ingested(NamedTuple):
     """The two tables that ingestion keeps under its root."""
@@ -18,6 +24,11 @@ class Ingested(NamedTuple):
     transactions: VersionedTable
     quarantine: VersionedTable
 
+    @classmethod
+    def open(cls, spark: SparkSession, root: str) -> "Ingested":
+        """The latest version of both."""
+        return cls(*(VersionedTable.open(spark, f"{root}/{name}") for name in cls._fields))
+
 
 def ingest_lines(lines: DataFrame, root: str, match_by_name: bool = False) -> Ingested:
     """Load the files among ``lines`` that the tables have not taken in before.
@@ -32,17 +43,29 @@ def ingest_lines(lines: DataFrame, root: str, match_by_name: bool = False) -> In
     spark = lines.sparkSession
     use_utc(spark)
     records = landing.records_by_name(lines) if match_by_name else landing.declared_records(lines)
-
-    def load(name: str, rows: DataFrame) -> VersionedTable:
-        table = VersionedTable.open(spark, f"{root}/{name}")
-        return load_once(table, rows, "file_path", offered=lines)
-
-    loads = (partial(load, name, rows) for name, rows in zip(Ingested._fields, records))
+    loads = (
+        partial(load_once, table, rows, "file_path", offered=lines)
+        for table, rows in zip(Ingested.open(spark, root), records)
+    )
     return Ingested(*run_together(spark, loads))
 
 
 def ingest_folders(
-    spark: SparkSession, raw_root: str, root: str, match_by_name: bool = False
+    spark: SparkSession,
+    raw_root: str,
+    root: str,
+    match_by_name: bool = False,
+    files_per_wave: int = FILES_PER_WAVE,
 ) -> Ingested:
-    """``ingest_lines`` for the files in the job folders under ``raw_root``."""
-    return ingest_lines(read_job_lines(spark, raw_root), root, match_by_name)
+    """``ingest_lines`` for the job folders under ``raw_root``, opening only files that are new.
+
+    Files are committed in waves, so a stop in the middle of a long backlog loses little work.
+    """
+    tables = Ingested.open(spark, root)
+    in_one, in_other = (read_receipts(table, "file_path") for table in tables)
+    new = list_job_files(spark, raw_root).subtract(in_one.intersect(in_other))
+    waiting = (row.file_path for row in new.toLocalIterator())
+    while (paths := list(islice(waiting, files_per_wave))) or not tables.transactions.version:
+        tables = ingest_lines(read_lines(spark, paths), root, match_by_name)
+        logger.info("Ingested %d files into %s", len(paths), root)
+    return tables

@@ -1,16 +1,17 @@
 """The extraction, ingestion and report jobs, run on a dataset.
 
-Each run writes into a new folder of the shared folder, and returns what it finds there afterwards.
+Each writes under ``root`` and answers from what it finds there afterwards. Running again with the
+same root does only what is left to do; without one, a new folder in the shared folder is used.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swipelake.domain import EXTRACTED, RUNNING, TRANSACTION_COLUMNS
+from swipelake.domain import CODED_FIELDS, EXTRACTED, RUNNING, TRANSACTION_COLUMNS
 from swipelake.functions.money import or_zero, total
 from swipelake.functions.parsing import read_decimal
 from swipelake.ledger.events import latest_state
-from swipelake.ledger.store import JobLedger, working_ledger
+from swipelake.ledger.store import JobLedger
 from swipelake.plans.extraction import ROWS_PER_JOB, extract
 from swipelake.plans.ingestion import ingest_lines
 from swipelake.plans.reporting import LandingSource, report_on_waiting_jobs
@@ -18,7 +19,7 @@ from swipelake.reports.bundle import read_job_manifests
 from swipelake.session import run_folder
 from swipelake.sources import job_folders, landing
 from swipelake.sources.dataset import read_table, read_transactions, with_types
-from swipelake.sources.generator import CODED_FIELDS, expected_shares
+from swipelake.sources.generator import expected_shares
 from swipelake.sources.lookups import LOOKUP_FIELDS, read_lookup_tables, value_weights
 from swipelake.sources.schema import specs_from_table
 
@@ -30,10 +31,14 @@ def lookup_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extraction_job(
-    spark: SparkSession, data_dir: str, row_count: int = ROWS_PER_JOB, seed: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    row_count: int = ROWS_PER_JOB,
+    seed: int = 0,
+    root: str | None = None,
 ) -> DataFrame:
     """Extract one delivery, and compare how often each value is in its files with expectation."""
-    root = run_folder(spark, "extraction")
+    root = root or run_folder(spark, "extraction")
     specs = specs_from_table(read_table(spark, data_dir, "field_specs"))
     lookups = read_lookup_tables(spark, data_dir)
     ledger = JobLedger(spark, f"{root}/ledger")
@@ -51,9 +56,9 @@ def extraction_job(
     )
 
 
-def raw_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_csv_export(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Write the transactions as CSV job folders, and return control totals read back from them."""
-    root = run_folder(spark, "raw")
+    root = root or run_folder(spark, "raw")
     raw = read_table(spark, data_dir, "card_txns")
     job_folders.write_jobs(raw.withColumn("txn_amount", read_decimal(F.col("txn_amount"))), root)
     written = with_types(job_folders.read_jobs(spark, root))
@@ -70,19 +75,21 @@ def landing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.audit_files(read_table(spark, data_dir, "landing_lines"))
 
 
-def csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_ingest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Ingest the delivered files that have the declared header, and return the typed table."""
     lines = read_table(spark, data_dir, "landing_lines")
-    ingested = ingest_lines(lines, run_folder(spark, "ingested"))
+    ingested = ingest_lines(lines, root or run_folder(spark, "ingested"))
     return ingested.transactions.read().select("job_id", *TRANSACTION_COLUMNS)
 
 
-def schema_evolution_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def schema_evolution_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Ingest delivered files by column name, and show the columns in which feeds tend to differ."""
+    root = root or run_folder(spark, "ingested")
     lines = read_table(spark, data_dir, "landing_lines")
-    table = ingest_lines(lines, run_folder(spark, "ingested"), match_by_name=True).transactions
-    channel = F.col("channel") if "channel" in table.schema.names else None
-    return table.read().select(
+    loaded = ingest_lines(lines, root, match_by_name=True).transactions.read()
+    if "channel" not in loaded.columns:
+        loaded = loaded.withColumn("channel", F.col(landing.OTHER_COLUMNS)["channel"])
+    return loaded.select(
         "file_path",
         "job_id",
         "person_name",
@@ -91,23 +98,26 @@ def schema_evolution_load(spark: SparkSession, data_dir: str) -> DataFrame:
         "txn_amount",
         "currency",
         "txn_status",
-        (F.col(landing.OTHER_COLUMNS)["channel"] if channel is None else channel).alias("channel"),
+        "channel",
     )
 
 
-def transformation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def transformation_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Report on every waiting job, and return the manifests of the bundles."""
-    bundles = run_folder(spark, "bundles")
+    root = root or run_folder(spark, "reporting")
     txns = read_transactions(spark, data_dir)
-    report_on_waiting_jobs(working_ledger(spark, data_dir), lambda _: txns, bundles)
-    return read_job_manifests(spark, bundles).drop("sheet_no")
+    ledger = _ledger(root, read_table(spark, data_dir, "job_ledger"))
+    report_on_waiting_jobs(ledger, lambda _: txns, f"{root}/bundles")
+    return read_job_manifests(spark, f"{root}/bundles").drop("sheet_no")
 
 
-def transformation_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+def transformation_restart(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Restart the report job on the ledger of a stopped worker; show each job before and after."""
-    bundles = run_folder(spark, "bundles")
-    txns = read_transactions(spark, data_dir)
-    ledger = working_ledger(spark, data_dir)
+    root = root or run_folder(spark, "reporting")
+    txns, bundles = read_transactions(spark, data_dir), f"{root}/bundles"
+    ledger = _ledger(root, read_table(spark, data_dir, "job_ledger"))
     before = ledger.jobs().select("job_id", F.col("status").alias("old_status"))
     report_on_waiting_jobs(ledger, lambda _: txns, bundles, take_over=True)
 
@@ -127,12 +137,12 @@ def transformation_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def landing_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def landing_to_reports(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Take the jobs last written as EXTRACTED from raw files to bundles, and summarise each."""
-    root = run_folder(spark, "reporting")
+    root = root or run_folder(spark, "reporting")
     lines = read_table(spark, data_dir, "landing_lines")
     events = read_table(spark, data_dir, "job_events")
-    ledger = JobLedger.create(f"{root}/ledger", latest_state(events))
+    ledger = _ledger(root, latest_state(events))
     published = ledger.jobs().where(F.col("status") == EXTRACTED).select("job_id")
     source = LandingSource(spark, lambda ids: lines.where(landing.path_job_id().isin(ids)), root)
     report_on_waiting_jobs(ledger, source, f"{root}/bundles")
@@ -155,3 +165,8 @@ def landing_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("approved_amount", or_zero(F.col("approved_amount")))
         .select("job_id", *counts, "approved_amount", "status")
     )
+
+
+def _ledger(root: str, jobs: DataFrame) -> JobLedger:
+    """The ledger under ``root``, which the first run starts as a copy of ``jobs``."""
+    return JobLedger.create(f"{root}/ledger", jobs, exist_ok=True)

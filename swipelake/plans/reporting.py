@@ -67,8 +67,9 @@ def report_on_raw_files(
 
     ``output_root`` gets the folders ``bundles``, ``quarantine`` and ``intake``.
     """
-    source = LandingSource(ledger.spark, partial(read_job_lines, ledger.spark, raw_root), output_root)
-    return report_on_waiting_jobs(ledger, source, f"{output_root}/bundles", take_over, jobs_per_wave)
+    spark, bundle_root = ledger.spark, f"{output_root}/bundles"
+    source = LandingSource(spark, partial(read_job_lines, spark, raw_root), output_root)
+    return report_on_waiting_jobs(ledger, source, bundle_root, take_over, jobs_per_wave)
 
 
 class LandingSource:

@@ -28,8 +28,12 @@ def resolve_merchant_names(raw: DataFrame, listed: DataFrame) -> DataFrame:
         listed.toDF("merch_name").distinct().withColumn("target", name_form(F.col("merch_name")))
     )
     first_names = listed.groupBy("target").agg(F.min("merch_name").alias("name"))
-    nearest = (
-        near_matches(used.select("form"), listed.select("target"))
+    exact = first_names.select(
+        F.col("target").alias("form"), F.struct(F.lit(0).alias("edits"), "name").alias("nearest")
+    )
+    misspelled = used.select("form").distinct().join(exact, "form", "left_anti")
+    nearest = exact.unionByName(
+        near_matches(misspelled, listed.select("target"))
         .join(first_names, "target")
         .groupBy(F.col("probe").alias("form"))
         .agg(F.min(F.struct("edits", "name")).alias("nearest"))

@@ -9,7 +9,7 @@ from swipelake.domain import TRANSACTION_COLUMNS
 from swipelake.functions.money import total
 from swipelake.functions.periods import cycle_number, txn_month
 from swipelake.functions.text import most_frequent
-from swipelake.operators.joins import attach
+from swipelake.operators.joins import Lookup
 from swipelake.sources.lookups import LOOKUP_FIELDS
 
 FIELD_VALUE = ("field_name", "field_value")
@@ -40,11 +40,19 @@ def column_profile(raw: DataFrame, columns: Sequence[str] = TRANSACTION_COLUMNS)
 def unknown_values(raw: DataFrame, lookups: DataFrame) -> DataFrame:
     """Values in use that their lookup list lacks, with the rows and jobs that bring them."""
     used = raw.unpivot(["job_id"], list(LOOKUP_FIELDS.values()), *FIELD_VALUE)
-    known = lookups.select("field_name", F.col("list_value").alias("field_value")).distinct()
-    unknown = attach(used.where(F.isnotnull("field_value")), known, FIELD_VALUE, "left_anti")
-    return unknown.groupBy(*FIELD_VALUE).agg(
-        F.count("*").alias("row_count"), F.count_distinct("job_id").alias("job_count")
-    )
+    used = used.where(F.isnotnull("field_value"))
+    listed = lookups.select("field_name", F.col("list_value").alias("field_value"))
+    known = Lookup(listed.distinct(), FIELD_VALUE)
+
+    def counted(values: DataFrame) -> DataFrame:
+        return values.groupBy(*FIELD_VALUE).agg(
+            F.count("*").alias("row_count"), F.count_distinct("job_id").alias("job_count")
+        )
+
+    # Short lists remove the known values during the scan. Long ones meet one row per value.
+    if known.fits_broadcast:
+        return counted(known.join(used, "left_anti"))
+    return counted(used).join(known.rows, list(FIELD_VALUE), "left_anti")
 
 
 def bill_cycle_consistency(txns: DataFrame) -> DataFrame:

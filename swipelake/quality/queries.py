@@ -1,10 +1,13 @@
-"""Quality checks over a dataset."""
+"""Quality checks over a dataset.
+
+Those that store results do so under ``root``, by default a new folder in the shared folder.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipelake.operators.sampling import stratified_sample
-from swipelake.quality import deliveries, profiles, rules
+from swipelake.quality import codes, deliveries, profiles, rules
 from swipelake.quality.merchant_names import resolve_merchant_names
 from swipelake.session import run_folder
 from swipelake.sources.dataset import read_table, read_transactions
@@ -13,24 +16,26 @@ from swipelake.sources.schema import specs_from_table
 from swipelake.sources.versioned import publish
 
 
-def schema_rule_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def schema_rule_metrics(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store and return, per column, how many values break its declared length, scale or format."""
     specs = specs_from_table(read_table(spark, data_dir, "field_specs"))
     metrics = rules.rule_metrics(read_table(spark, data_dir, "card_txns"), specs)
-    return publish(metrics, run_folder(spark, "rule-metrics")).read()
+    return publish(metrics, root or run_folder(spark, "rule-metrics")).read()
 
 
-def validate_and_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_and_quarantine(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Split the transactions into a valid table and a quarantine, and return the quarantine."""
     specs = specs_from_table(read_table(spark, data_dir, "field_specs"))
     raw = read_table(spark, data_dir, "card_txns")
-    return rules.validate(raw, specs, run_folder(spark, "validated")).quarantine.read()
+    return rules.validate(raw, specs, root or run_folder(spark, "validated")).quarantine.read()
 
 
-def job_quality_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def job_quality_metrics(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store and return each job's counts of flawed rows, and whether 90% are clean."""
     raw = read_table(spark, data_dir, "card_txns")
-    return deliveries.store_job_metrics(raw, run_folder(spark, "job-metrics")).read()
+    return deliveries.store_job_metrics(raw, root or run_folder(spark, "job-metrics")).read()
 
 
 def unknown_lookup_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,6 +45,11 @@ def unknown_lookup_values(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def coded_value_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spoiled categories, methods, types, statuses, cycles and currencies, and what they mean."""
+    return codes.spoiled_codes(read_table(spark, data_dir, "card_txns"))
+
+
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile of the raw text in each of the transaction columns."""
     return profiles.column_profile(read_table(spark, data_dir, "card_txns"))

@@ -77,7 +77,9 @@ def validate(raw: DataFrame, specs: Sequence[FieldSpec], root: str) -> Validated
     """Store the valid rows with their types, and the others as they came, with ``reasons``."""
     specs = _applicable(raw, specs)
     breaches = {
-        f"{spec.name}:{name}": rule(spec) for spec in specs for name, rule in REJECTING_RULES.items()
+        f"{spec.name}:{name}": rule(spec)
+        for spec in specs
+        for name, rule in REJECTING_RULES.items()
     }
     is_rejected = any_of(breaches.values())
     reasons = F.concat_ws(",", *(F.when(breaches[label], label) for label in sorted(breaches)))

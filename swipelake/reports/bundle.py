@@ -10,6 +10,7 @@ A bundle is complete once it has its manifest. The files of a ranked report hold
 taken by name.
 """
 
+import logging
 import uuid
 from collections.abc import Callable, Collection, Mapping
 from datetime import UTC, datetime
@@ -23,29 +24,31 @@ from swipelake.reports import standard
 from swipelake.session import run_together
 from swipelake.sources import files
 from swipelake.sources.dataset import TABLES, with_types
-from swipelake.sources.job_folders import folder_job_id, job_folder, write_job
+from swipelake.sources.job_folders import csv_writer, folder_job_id, job_folder
 from swipelake.sources.literals import literal_rows, no_rows
 
+logger = logging.getLogger(__name__)
+
 
 class Sheet(NamedTuple):
-    """A report of the bundle, and whether its rows come in an order."""
+    """A report of the bundle, and the column, if any, by which its rows descend."""
 
     report: Callable[..., DataFrame]
-    is_ranked: bool = False
+    ranked_by: str | None = None
 
 
 # The sheets of a bundle, in order.
 SHEETS = {
     "High_Risk_Txns": Sheet(standard.high_risk_transactions),
-    "Merchant_Performance": Sheet(standard.merchant_performance, is_ranked=True),
+    "Merchant_Performance": Sheet(standard.merchant_performance, "total_revenue"),
     "Customer_Segments": Sheet(standard.customer_segments),
     "Fraud_Alerts": Sheet(standard.fraud_alerts),
-    "Category_Revenue": Sheet(standard.category_revenue, is_ranked=True),
+    "Category_Revenue": Sheet(standard.category_revenue, "category_revenue"),
     "Reversal_Impact": Sheet(standard.reversal_impact),
     "Bill_Cycle_Anomaly": Sheet(standard.bill_cycle_anomaly),
-    "Payment_Method": Sheet(standard.payment_method_efficiency, is_ranked=True),
+    "Payment_Method": Sheet(standard.payment_method_efficiency, "processed_volume"),
     "Geographic_Risk": Sheet(standard.geographic_risk),
-    "Card_Company_Performance": Sheet(standard.card_company_performance, is_ranked=True),
+    "Card_Company_Performance": Sheet(standard.card_company_performance, "approved_amount"),
 }
 
 MANIFEST = "Manifest"
@@ -77,7 +80,6 @@ def publish_bundle(
     ``reports`` defaults to the standard ten over all of ``txns``. With ``as_csv`` the sheets are
     CSV files for spreadsheets; the manifest is always Parquet.
     """
-    spark = txns.sparkSession
     reports = run_reports(txns) if reports is None else reports
     sheets = {name[:SHEET_NAME_LENGTH]: report for name, report in reports.items()}
     if len(sheets) < len(reports) or MANIFEST in sheets:
@@ -85,15 +87,14 @@ def publish_bundle(
             f"Sheet names must differ from {MANIFEST}, and from each other within their first "
             f"{SHEET_NAME_LENGTH} characters."
         )
-    bundle = f"{root}/run={datetime.now(UTC):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:8]}"
-    writes = (
-        partial(_write_sheet, report, sheet_path(bundle, name), as_csv)
-        for name, report in sheets.items()
-    )
-    total_rows, *counts = run_together(spark, [txns.count, *writes])
-    manifest = _manifest(dict(zip(sheets, counts)), total_rows)
-    literal_rows(spark, manifest, MANIFEST_SCHEMA).write.parquet(sheet_path(bundle, MANIFEST))
-    return bundle
+    return _write_bundle(txns.sparkSession, sheets, txns.count, root, as_csv)
+
+
+def export_as_csv(spark: SparkSession, bundle: str, root: str) -> str:
+    """Copy a Parquet bundle, a job's for instance, into ``root`` as CSV, and return its path."""
+    manifest = sorted(read_manifest(spark, bundle).collect())
+    sheets = {entry.sheet_name: read_sheet(spark, bundle, entry.sheet_name) for entry in manifest}
+    return _write_bundle(spark, sheets, lambda: manifest[0].total_rows, root, as_csv=True)
 
 
 def publish_job_bundles(txns: DataFrame, job_ids: Collection[str], root: str) -> dict[str, str]:
@@ -142,12 +143,34 @@ def read_job_manifests(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_sheet(spark: SparkSession, bundle: str, name: str) -> DataFrame:
-    """One report of a complete Parquet bundle. A job's empty reports have no folder."""
+    """One report of a complete Parquet bundle, in its order if it has one."""
     if not files.exists(spark, sheet_path(bundle, MANIFEST)):
         raise FileNotFoundError(f"There is no complete bundle at {bundle}.")
-    if files.exists(spark, sheet_path(bundle, name)):
-        return spark.read.parquet(sheet_path(bundle, name))
-    return SHEETS[name].report(with_types(no_rows(spark, TABLES["card_txns"])))
+    if not files.exists(spark, sheet_path(bundle, name)):
+        # A job's empty reports have no folder.
+        return SHEETS[name].report(with_types(no_rows(spark, TABLES["card_txns"])))
+    rows = spark.read.parquet(sheet_path(bundle, name))
+    ranked_by = SHEETS[name].ranked_by if name in SHEETS else None
+    return rows.orderBy(F.desc(ranked_by), *rows.columns) if ranked_by in rows.columns else rows
+
+
+def _write_bundle(
+    spark: SparkSession,
+    sheets: Mapping[str, DataFrame],
+    count_input: Callable[[], int],
+    root: str,
+    as_csv: bool,
+) -> str:
+    bundle = f"{root}/run={datetime.now(UTC):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:8]}"
+    writes = (
+        partial(_write_sheet, report, sheet_path(bundle, name), as_csv)
+        for name, report in sheets.items()
+    )
+    total_rows, *counts = run_together(spark, [count_input, *writes])
+    manifest = _manifest(dict(zip(sheets, counts)), total_rows)
+    literal_rows(spark, manifest, MANIFEST_SCHEMA).write.parquet(sheet_path(bundle, MANIFEST))
+    logger.info("Published %d sheets over %d rows at %s", len(sheets), total_rows, bundle)
+    return bundle
 
 
 def _manifest(counts: Mapping[str, int], total_rows: int) -> list[dict]:
@@ -164,7 +187,7 @@ def _write_sheet(report: DataFrame, path: str, as_csv: bool) -> int:
     observation = Observation()
     shown = shown.observe(observation, F.count("*").alias("rows"))
     if as_csv:
-        write_job(shown, path)
+        csv_writer(shown).save(path)
     else:
         shown.write.parquet(path)
     return observation.get["rows"]
@@ -176,7 +199,8 @@ def _write_job_sheets(txns: DataFrame, name: str, root: str, earlier: Mapping[st
     report = sheet.report(txns, per=["job_id"])
     paths = {job_id: sheet_path(bundle, name) for job_id, bundle in earlier.items()}
     rewritten = {job_id for job_id, path in paths.items() if files.exists(txns.sparkSession, path)}
-    _replace_job_sheets(report if sheet.is_ranked else report.hint("rebalance", "job_id"), name, root)
+    by_job = report if sheet.ranked_by else report.hint("rebalance", "job_id")
+    _replace_job_sheets(by_job, name, root)
     if rewritten:
         # A partitioned write skips a job whose report has become empty.
         filled = report.where(F.col("job_id").isin(*rewritten)).select("job_id").distinct()

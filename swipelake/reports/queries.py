@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from swipelake.reports import bundle, standard
+from swipelake.reports import bundle, controls, standard
 from swipelake.session import run_folder
 from swipelake.sources.dataset import read_transactions
 
@@ -57,7 +57,15 @@ def card_company_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return standard.card_company_performance(read_transactions(spark, data_dir))
 
 
-def report_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_bundle(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Publish all ten reports as one bundle and return its manifest."""
-    path = bundle.publish_bundle(read_transactions(spark, data_dir), run_folder(spark, "bundles"))
+    root = root or run_folder(spark, "bundles")
+    path = bundle.publish_bundle(read_transactions(spark, data_dir), root)
     return bundle.read_manifest(spark, path)
+
+
+def report_control_totals(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Publish a bundle, and check that its stored sheets add up to the transactions."""
+    root = root or run_folder(spark, "bundles")
+    txns = read_transactions(spark, data_dir)
+    return controls.control_totals(txns, bundle.publish_bundle(txns, root))

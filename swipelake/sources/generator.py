@@ -11,7 +11,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from swipelake import domain
+from swipelake.domain import CODED_FIELDS, TIME_FORMAT
 from swipelake.operators.joins import Lookup
 from swipelake.operators.sequences import block_of, in_sequence
 from swipelake.sources.job_folders import ROWS_PER_FILE
@@ -19,16 +19,6 @@ from swipelake.sources.literals import literal_rows
 from swipelake.sources.lookups import LOOKUP_FIELDS, value_weights
 from swipelake.sources.schema import FieldSpec
 
-# The fields that are drawn evenly from fixed values.
-CODED_FIELDS = {
-    "merch_cat": domain.CATEGORIES,
-    "pay_meth": domain.PAYMENT_METHODS,
-    "txn_type": domain.TRANSACTION_TYPES,
-    "txn_status": domain.TRANSACTION_STATUSES,
-    "bill_cyc": domain.BILLING_CYCLES,
-    "currency": (domain.CURRENCY,),
-}
-
 # Amounts run from 0.00 to 99999.99.
 _AMOUNTS_IN_PAISE = 10_000_000
 
@@ -111,5 +101,5 @@ def _numbered_lines(lookups: DataFrame) -> tuple[Lookup, dict[str, int]]:
 
 def _as_declared(value: Column, spec: FieldSpec) -> Column:
     if spec.name == "txn_datetime" and spec.datatype != "TIMESTAMP":
-        value = F.date_format(value, spec.date_format or domain.TIME_FORMAT)
+        value = F.date_format(value, spec.date_format or TIME_FORMAT)
     return value.try_cast(spec.spark_type).alias(spec.name)

@@ -3,9 +3,10 @@
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamReader
 
 from swipelake.domain import TIME_FORMAT, TRANSACTION_COLUMNS
 from swipelake.sources import files
@@ -38,18 +39,20 @@ def folder_job_id() -> Column:
     return F.coalesce("job_id", F.lit("")).alias("job_id")
 
 
-def write_job(rows: DataFrame, folder: str, rows_per_file: int = ROWS_PER_FILE) -> None:
-    """Write one delivery in place of the content of its folder."""
-    writer = rows.write.options(**_WRITE_OPTIONS, maxRecordsPerFile=rows_per_file)
-    writer.csv(folder, mode="overwrite")
+def csv_writer(rows: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> DataFrameWriter:
+    """A writer of CSV files with a header, from which every text comes back unchanged."""
+    return rows.write.format("csv").options(**_WRITE_OPTIONS, maxRecordsPerFile=rows_per_file)
+
+
+def write_job(rows: DataFrame, root: str, job_id: str, rows_per_file: int = ROWS_PER_FILE) -> None:
+    """Write the folder of one job anew. Unlike ``write_jobs``, this needs no shuffle."""
+    csv_writer(rows, rows_per_file).save(job_folder(root, job_id), mode="overwrite")
 
 
 def write_jobs(rows: DataFrame, root: str, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Write the folder of every job in ``rows`` anew, and leave those of other jobs alone."""
-    writer = rows.hint("rebalance", "job_id").write.partitionBy("job_id")
-    writer.options(
-        **_WRITE_OPTIONS, maxRecordsPerFile=rows_per_file, partitionOverwriteMode="dynamic"
-    ).csv(root, mode="overwrite")
+    writer = csv_writer(rows.hint("rebalance", "job_id"), rows_per_file).partitionBy("job_id")
+    writer.save(root, mode="overwrite", partitionOverwriteMode="dynamic")
 
 
 def read_job(
@@ -78,7 +81,9 @@ def stream_jobs(
     return _scan(spark.readStream.option("maxFilesPerTrigger", files_per_batch), root, columns)
 
 
-def _scan(reader, root: str, columns: Sequence[str]) -> DataFrame:
+def _scan(
+    reader: DataFrameReader | DataStreamReader, root: str, columns: Sequence[str]
+) -> DataFrame:
     # Declaring job_id keeps ids such as 007260 and 412e07 from being inferred as numbers.
     reader = reader.schema(_text_schema([*columns, "job_id"]))
     reader = reader.options(**_READ_OPTIONS, basePath=root, pathGlobFilter="*.csv")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from swipelake.domain import TRANSACTION_COLUMNS
 from swipelake.functions.conditions import all_of
-from swipelake.functions.csv import field_value, split_fields
+from swipelake.functions.csv import field_at, split_fields
 from swipelake.functions.text import is_blank
 from swipelake.operators.joins import attach
 from swipelake.session import checkpoint
@@ -94,7 +94,7 @@ def records_by_name(lines: DataFrame) -> Records:
         F.map_filter("indexed", lambda name, _: ~name.isin(*columns)).alias("other_positions"),
     )
     positions = {name: F.col("positions")[index] for index, name in enumerate(columns)}
-    others = F.transform_values("other_positions", lambda _, position: _field_at(position))
+    others = F.transform_values("other_positions", lambda _, at: field_at(F.col("fields"), at))
     return _records(lines, layouts, positions, others.alias(OTHER_COLUMNS))
 
 
@@ -112,20 +112,18 @@ def _new_columns(headers: DataFrame) -> list[str]:
     return sorted(row.name for row in commonest.collect())
 
 
-def _field_at(position: Column) -> Column:
-    return field_value(F.get("fields", position))
-
-
 def _records(
     lines: DataFrame, layouts: DataFrame, positions: Mapping[str, Column], *more: Column
 ) -> Records:
     """Split the lines of the files in ``layouts``, and set aside all other data lines."""
-    text = F.col("line_text")
-    split = attach(lines, layouts, ["file_path"]).withColumn("fields", split_fields(text))
-    is_header, fits = F.col("line_no") == 1, F.size("fields") == F.col("width")
+    text, fields = F.col("line_text"), F.col("fields")
+    # Behind a generator, the split is done once instead of being copied into the filters below.
+    split_once = F.explode(F.array(split_fields(text)))
+    split = attach(lines, layouts, ["file_path"]).withColumn("fields", split_once)
+    is_header, fits = F.col("line_no") == 1, F.size(fields) == F.col("width")
     is_record = ~is_header & ~is_blank(text)
 
-    values = (_field_at(position).alias(name) for name, position in positions.items())
+    values = (field_at(fields, position).alias(name) for name, position in positions.items())
     loaded = split.where(is_record & fits).select("file_path", "job_id", *values, *more)
 
     # The first line of a rejected file is kept too: it may be a record whose header is missing.

@@ -1,8 +1,9 @@
 """Text files as numbered lines: ``file_path``, ``line_no`` and ``line_text``."""
 
+import re
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from swipelake.operators.joins import attach
@@ -12,16 +13,17 @@ from swipelake.sources.dataset import TABLES
 from swipelake.sources.job_folders import job_folder
 from swipelake.sources.literals import no_rows
 
+_WILDCARD = re.compile(r"[\\*?\[\]{}]")
+
 
 def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Every line of the files, numbered from 1, however the files are split over tasks."""
+    """Every line of some files or folders, numbered from 1, however they are split over tasks."""
     if not paths:
         return no_rows(spark, TABLES["landing_lines"])
-    location = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
     # Ids are consecutive within a split, but only within one scan, so the scan is stored.
     scanned = stage(
-        spark.read.text(list(paths)).select(
-            location.alias("file_path"),
+        spark.read.text([_WILDCARD.sub(r"\\\g<0>", path) for path in paths]).select(
+            _file_path(),
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("scan_id"),
             F.col("value").alias("line_text"),
@@ -36,12 +38,21 @@ def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     )
 
 
-def read_job_lines(
-    spark: SparkSession, raw_root: str, job_ids: Collection[str] | None = None
-) -> DataFrame:
-    """The lines in the folders of some jobs, or of all. A missing folder has no lines."""
-    if job_ids is None:
-        patterns = [f"{raw_root}/job_id=*"]
-    else:
-        patterns = [job_folder(raw_root, job_id) for job_id in job_ids]
-    return read_lines(spark, [path for path in patterns if files.matches_any(spark, path)])
+def read_job_lines(spark: SparkSession, raw_root: str, job_ids: Collection[str]) -> DataFrame:
+    """The lines in the folders of some jobs. A missing folder has no lines."""
+    folders = (job_folder(raw_root, job_id) for job_id in job_ids)
+    return read_lines(spark, [folder for folder in folders if files.exists(spark, folder)])
+
+
+def list_job_files(spark: SparkSession, raw_root: str) -> DataFrame:
+    """The ``file_path`` of every CSV file in the job folders. None of them is opened."""
+    folders = f"{raw_root}/job_id=*"
+    if not files.matches_any(spark, folders):
+        return no_rows(spark, "file_path string")
+    return spark.read.load(folders, "binaryFile", pathGlobFilter="*.csv").select(_file_path())
+
+
+def _file_path() -> Column:
+    """The path of the file being read, which Spark reports as a URL."""
+    url = F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))
+    return F.url_decode(url).alias("file_path")

@@ -6,11 +6,14 @@ with the data, so a load that is repeated, or started again after a stop, adds n
 
 import uuid
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swipelake.operators.joins import Lookup
+from swipelake.session import run_together
+from swipelake.sources.literals import no_rows
 from swipelake.sources.versioned import VersionedTable
 
 
@@ -27,13 +30,15 @@ def load_once(
     """
     receipts = (rows if offered is None else offered).select(unit).distinct()
     if "receipts" in table.notes:
-        taken = _read_receipts(table, unit)
+        taken = read_receipts(table, unit)
         fresh = Lookup(receipts.join(taken, unit, "left_anti"), [unit])
         if fresh.row_count == 0:
             return table
-        rows = fresh.join(rows, "left_semi")
+        rows = fresh.select_from(rows)
         receipts = taken.unionByName(fresh.rows).hint("rebalance")
-    return load(table, rows).commit(receipts=_write_receipts(table, receipts))
+    writes = [partial(load, table, rows), partial(_write_receipts, table, receipts)]
+    loaded, folder = run_together(table.spark, writes)
+    return loaded.commit(receipts=folder)
 
 
 def unload(table: VersionedTable, units: DataFrame) -> VersionedTable:
@@ -42,7 +47,7 @@ def unload(table: VersionedTable, units: DataFrame) -> VersionedTable:
     Only partitions that hold such rows are rewritten; without any, nothing is committed.
     """
     (unit,) = units.columns
-    unwanted = Lookup(units.distinct(), [unit])
+    unwanted = Lookup(units.distinct(), [unit]).narrowed_to(table.read())
     partition = table.partition_by or F.lit(None)
     found = unwanted.join(table.read(), "left_semi").select(partition).distinct()
     touched = [value for (value,) in found.collect()]
@@ -51,11 +56,14 @@ def unload(table: VersionedTable, units: DataFrame) -> VersionedTable:
     changed = table.replace_partitions(touched, unwanted.join(table.read(touched), "left_anti"))
     if "receipts" not in table.notes:
         return changed.commit()
-    receipts = unwanted.join(_read_receipts(table, unit), "left_anti")
+    receipts = unwanted.join(read_receipts(table, unit), "left_anti")
     return changed.commit(receipts=_write_receipts(table, receipts))
 
 
-def _read_receipts(table: VersionedTable, unit: str) -> DataFrame:
+def read_receipts(table: VersionedTable, unit: str) -> DataFrame:
+    """The units that the table has taken in, as a single column."""
+    if "receipts" not in table.notes:
+        return no_rows(table.spark, f"{unit} string")
     reader = table.spark.read.schema(f"{unit} string")
     return reader.parquet(f"{table.root}/{table.notes['receipts']}")
 

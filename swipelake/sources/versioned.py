@@ -34,6 +34,7 @@ from swipelake.sources.literals import no_rows
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _COMMIT_FILE = "commit.json"
 _ATTEMPTS = 20
+_FOLDERS_PER_PARTITION = 32
 
 
 class ConcurrentCommit(RuntimeError):
@@ -86,7 +87,8 @@ class VersionedTable:
         if version == 0:
             schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
             return cls(spark, root, partition_by, schema)
-        saved = json.loads(files.read_text(spark, f"{_commit_folder(root, version)}/{_COMMIT_FILE}"))
+        commit_file = f"{_commit_folder(root, version)}/{_COMMIT_FILE}"
+        saved = json.loads(files.read_text(spark, commit_file))
         schema = StructType.fromJson(saved["schema"])
         return cls(
             spark, root, saved["partition_by"], schema, version, saved["folders"], saved["notes"]
@@ -97,12 +99,13 @@ class VersionedTable:
         if self.schema is None:
             raise FileNotFoundError(f"There is no table at {self.root}.")
         names = self.folders if partitions is None else _partition_names(partitions)
-        paths = [f"{self.root}/data/{path}" for name in names for path in self.folders.get(name, ())]
+        data = f"{self.root}/data"
+        paths = [f"{data}/{path}" for name in names for path in self.folders.get(name, ())]
         if not paths:
             return no_rows(self.spark, self.schema)
         # Declaring the folder name as text keeps Spark from reading some of them as numbers.
         schema = StructType(list(self.schema)).add("_write", "string")
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/data")
+        reader = self.spark.read.schema(schema).option("basePath", data)
         return reader.parquet(*paths).select(*self.schema.names)
 
     def since(self, earlier: VersionedTable) -> VersionedTable:
@@ -133,6 +136,11 @@ class VersionedTable:
         kept = {name: paths for name, paths in self.folders.items() if name not in dropped}
         return replace(self, folders=kept).append(rows)
 
+    def compacted(self, most_folders: int = _FOLDERS_PER_PARTITION) -> VersionedTable:
+        """The same rows, with the partitions that many small appends have scattered rewritten."""
+        scattered = [name for name, paths in self.folders.items() if len(paths) > most_folders]
+        return self.replace_partitions(scattered, self.read(scattered)) if scattered else self
+
     def merge(
         self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
     ) -> VersionedTable:

@@ -10,7 +10,7 @@ from swipelake.domain import DECLINED
 from swipelake.fraud.verdicts import CARD_DAY, defrauded_cards
 from swipelake.functions.conditions import has_status, present
 from swipelake.functions.periods import txn_date, txn_month
-from swipelake.operators.joins import attach
+from swipelake.operators.joins import Lookup, attach
 from swipelake.operators.sequences import block_of, in_sequence
 from swipelake.reports.standard import DECLINES_ABOVE, fraud_alerts, geographic_risk, is_high_risk
 from swipelake.session import checkpoint
@@ -48,7 +48,9 @@ def final_fraud_alerts(
     return append_to_files(closed_days.where(F.col("decline_count") > above).drop("window"), root)
 
 
-def high_risk_alerts(txns: DataFrame, read_reviews: Callable[[], DataFrame], root: str) -> StreamJob:
+def high_risk_alerts(
+    txns: DataFrame, read_reviews: Callable[[], DataFrame], root: str
+) -> StreamJob:
     """Append each high-risk transaction, marked if its card was known as defrauded at the time.
 
     ``read_reviews`` is called for every batch, so a running stream sees new verdicts.
@@ -66,7 +68,7 @@ def high_risk_alerts(txns: DataFrame, read_reviews: Callable[[], DataFrame], roo
     def append_marked(table: VersionedTable, batch: DataFrame) -> VersionedTable:
         confirmed = defrauded_cards(read_reviews()).select("card_number", "confirmed_at")
         known = F.coalesce(F.col("confirmed_at") <= F.col("txn_time"), F.lit(False))
-        marked = attach(batch, confirmed, ["card_number"])
+        marked = Lookup(confirmed, ["card_number"]).narrowed_to(batch).join(batch)
         return table.append(marked.select(*batch.columns, known.alias("known_fraud")))
 
     schema = StructType(list(alerts.schema)).add("known_fraud", "boolean")
@@ -91,7 +93,8 @@ def rank_cities(cities: DataFrame) -> DataFrame:
     """
     place = F.coalesce(-F.col("risk_score").cast("long"), F.lit(2**32))
     placed = cities.withColumn("place", place)
-    scores = in_sequence(placed.groupBy("place").count(), [], ["place"], block_of("place"), weight="count")
+    counted = placed.groupBy("place").count()
+    scores = in_sequence(counted, [], ["place"], block_of("place"), weight="count")
     rank = (F.col("position") - F.col("count") + 1).cast("int").alias("risk_rank")
     ranked = attach(placed, scores.select("place", "count", rank), ["place"], load="count")
     return ranked.select(*cities.columns, "risk_rank")

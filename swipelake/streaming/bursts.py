@@ -59,8 +59,9 @@ def _join_up(spans: DataFrame, gap: int) -> DataFrame:
     history = Window.partitionBy("card_number").orderBy("first_time", "last_time")
     covered = F.max("last_time").over(history.rowsBetween(Window.unboundedPreceding, -1))
     pause = F.unix_seconds("first_time") - F.unix_seconds(covered)
-    runs = spans.withColumn("starts", F.when(pause <= gap, 0).otherwise(1))
-    return _spans(runs.withColumn("part", F.sum("starts").over(history)).groupBy("card_number", "part"))
+    marked = spans.withColumn("starts", F.when(pause <= gap, 0).otherwise(1))
+    runs = marked.withColumn("part", F.sum("starts").over(history))
+    return _spans(runs.groupBy("card_number", "part"))
 
 
 def _spans(parts: GroupedData) -> DataFrame:

@@ -7,6 +7,7 @@ from swipelake.domain import TRANSACTION_COLUMNS
 from swipelake.functions.money import total
 from swipelake.functions.text import fingerprint
 from swipelake.ledger.events import latest_state
+from swipelake.operators.copies import drop_copies
 from swipelake.session import use_utc
 from swipelake.sources.dataset import with_types
 from swipelake.sources.job_folders import stream_jobs
@@ -35,7 +36,7 @@ def first_copies(raw: DataFrame, root: str) -> StreamJob:
     Since nothing may be forgotten, the state holds only a 16-byte fingerprint of each row.
     """
     marked = raw.withColumn("fingerprint", fingerprint(*TRANSACTION_COLUMNS))
-    unique = marked.dropDuplicates(["fingerprint"]).drop("fingerprint")
+    unique = drop_copies(marked, "fingerprint").drop("fingerprint")
     return append_to_files(with_types(unique), root)
 
 

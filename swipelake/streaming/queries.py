@@ -1,4 +1,8 @@
-"""The streaming jobs, fed with the tables of a dataset until nothing is left waiting."""
+"""The streaming jobs, fed with the tables of a dataset until nothing is left waiting.
+
+Each keeps its table and its progress under ``root``. Running again with the same root takes up
+only the files that have arrived since; without one, a new folder in the shared folder is used.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,50 +16,57 @@ from swipelake.sources.dataset import read_table, stream_table, with_types
 from swipelake.streaming import alerts, bursts, ingestion
 
 
-def stream_fraud_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_fraud_alerts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The live table of card-days with four or more declines."""
-    job = alerts.live_fraud_alerts(_transactions(spark, data_dir), run_folder(spark, "live-alerts"))
+    root = root or run_folder(spark, "live-alerts")
+    job = alerts.live_fraud_alerts(_transactions(spark, data_dir), root)
     return job.catch_up().drop("txn_month")
 
 
-def stream_fraud_alerts_closed_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_fraud_alerts_closed_days(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """The final alerts of those days for which late rows are no longer awaited."""
-    job = alerts.final_fraud_alerts(_transactions(spark, data_dir), run_folder(spark, "alerts"))
-    return job.catch_up()
+    root = root or run_folder(spark, "final-alerts")
+    return alerts.final_fraud_alerts(_transactions(spark, data_dir), root).catch_up()
 
 
-def stream_high_risk_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_high_risk_alerts(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """An alert for every high-risk transaction, saying whether the card was known as defrauded."""
     job = alerts.high_risk_alerts(
         _transactions(spark, data_dir),
         lambda: read_table(spark, data_dir, "fraud_reviews"),
-        run_folder(spark, "high-risk-alerts"),
+        root or run_folder(spark, "high-risk-alerts"),
     )
     return job.catch_up()
 
 
-def stream_city_risk_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_city_risk_ranking(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """The latest published ranking of the cities by risk score."""
-    job = alerts.city_risk_ranking(_transactions(spark, data_dir), run_folder(spark, "ranking"))
-    return job.catch_up()
+    root = root or run_folder(spark, "ranking")
+    return alerts.city_risk_ranking(_transactions(spark, data_dir), root).catch_up()
 
 
-def stream_decline_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_decline_bursts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Runs of four or more declines of a card with no pause longer than thirty minutes."""
-    job = bursts.decline_bursts(_transactions(spark, data_dir), run_folder(spark, "bursts"))
-    return job.catch_up()
+    root = root or run_folder(spark, "bursts")
+    return bursts.decline_bursts(_transactions(spark, data_dir), root).catch_up()
 
 
-def stream_ledger_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ledger_state(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The latest state of each job according to the stream of ledger writes."""
     events = stream_table(spark, data_dir, "job_events")
-    return ingestion.job_states(events, run_folder(spark, "job-states")).catch_up()
+    return ingestion.job_states(events, root or run_folder(spark, "job-states")).catch_up()
 
 
-def stream_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_deduplicate(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Daily totals of the transactions that remain when the stream drops all later copies."""
     raw = stream_table(spark, data_dir, "card_txns")
-    written = ingestion.first_copies(raw, run_folder(spark, "first-copies")).catch_up()
+    written = ingestion.first_copies(raw, root or run_folder(spark, "first-copies")).catch_up()
     return written.groupBy(txn_date()).agg(
         F.count("*").alias("txn_count"),
         F.count_if(has_status(DECLINED)).alias("decline_count"),

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from swipelake.session import use_utc
-from swipelake.sources.versioned import VersionedTable
+from swipelake.sources.versioned import VersionedTable, retrying
 
 # Unless the session says otherwise, state lives in RocksDB, where it may outgrow the heap, and
 # each batch saves only its changes.
@@ -67,6 +67,7 @@ def apply_to_table(
             rows.sparkSession, f"{root}/table", partition_by, schema or rows.schema
         )
 
+    @retrying
     def commit(batch: DataFrame, batch_id: int) -> None:
         table = open_table()
         if batch_id > table.notes.get("batch_id", -1):

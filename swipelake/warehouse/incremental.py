@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from swipelake.domain import BILLING_CYCLES, FAILED
 from swipelake.functions.money import total
 from swipelake.functions.periods import txn_date
-from swipelake.operators.joins import attach
+from swipelake.operators.joins import Lookup
 from swipelake.reports.standard import MERCHANT, merchant_totals
 from swipelake.sources.receipts import load_once, unload
 from swipelake.sources.versioned import VersionedTable
@@ -14,7 +14,7 @@ from swipelake.sources.versioned import VersionedTable
 
 def rows_of_jobs(txns: DataFrame, jobs: DataFrame) -> DataFrame:
     """The transactions delivered by some jobs of the ledger."""
-    return attach(txns, jobs.select("job_id"), ["job_id"], "left_semi")
+    return Lookup(jobs.select("job_id"), ["job_id"]).select_from(txns)
 
 
 def load_by_date(txns: DataFrame, root: str) -> VersionedTable:
@@ -44,11 +44,10 @@ def merge_merchant_totals(txns: DataFrame, root: str) -> VersionedTable:
     """Add the jobs that are new to the stored sums from which the merchant report is derived."""
 
     def add(stored: DataFrame, new: DataFrame) -> DataFrame:
-        counts = ("total_txns", "approved_txns", "amount_count")
-        return (
-            stored.unionByName(new)
-            .groupBy(*MERCHANT)
-            .agg(*(F.sum(name).alias(name) for name in counts), total("amount_sum").alias("amount_sum"))
+        merchants = stored.unionByName(new).groupBy(*MERCHANT)
+        return merchants.agg(
+            *(F.sum(name).alias(name) for name in ("total_txns", "approved_txns", "amount_count")),
+            total("amount_sum").alias("amount_sum"),
         )
 
     def merge(table: VersionedTable, new_rows: DataFrame) -> VersionedTable:

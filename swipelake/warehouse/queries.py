@@ -1,6 +1,7 @@
 """The warehouse loads, run on a dataset.
 
-Each run builds its tables in a new folder of the shared folder and answers from what it stored.
+Each load keeps its tables under ``root`` and answers from what it stored. Running again with the
+same root brings them up to date; without one, a new folder in the shared folder is used.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,43 +14,61 @@ from swipelake.reports.standard import MERCHANT, merchant_figures
 from swipelake.session import run_folder
 from swipelake.sources.dataset import read_table, read_transactions
 from swipelake.sources.versioned import publish
-from swipelake.warehouse import curated, incremental, redeliveries, segments
+from swipelake.warehouse import curated, incremental, redeliveries, segments, settlements
 from swipelake.warehouse.incremental import rows_of_jobs
 from swipelake.warehouse.star import StarSchema
 
 
-def typed_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def typed_transactions(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store every transaction with real types, flagging the values that could not be read."""
     typed = curated.typed_with_flags(read_table(spark, data_dir, "card_txns"))
-    return publish(typed, run_folder(spark, "typed")).read()
+    return publish(typed, root or run_folder(spark, "typed")).read()
 
 
-def masked_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def masked_export(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store the transactions in a form that analysts may see."""
     rows = curated.masked(read_transactions(spark, data_dir), curated.masking_secret(spark))
-    return publish(rows, run_folder(spark, "masked")).read()
+    return publish(rows, root or run_folder(spark, "masked")).read()
 
 
-def deduplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+def deduplicate_deliveries(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Store each raw row once, with its number of copies and the first job that held it."""
     rows = redeliveries.deduplicate(
         read_table(spark, data_dir, "card_txns"), read_table(spark, data_dir, "job_ledger")
     )
-    return publish(rows, run_folder(spark, "deduplicated")).read()
+    return publish(rows, root or run_folder(spark, "deduplicated")).read()
 
 
-def transaction_status_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def transaction_status_upsert(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Each transaction's current status: stored for the finished jobs, then updated by the rest."""
-    root = run_folder(spark, "statuses")
+    root = root or run_folder(spark, "statuses")
     raw, jobs = read_table(spark, data_dir, "card_txns"), read_table(spark, data_dir, "job_ledger")
     redeliveries.merge_statuses(rows_of_jobs(raw, _in_status(jobs, TRANSFORMED)), jobs, root)
     current = redeliveries.merge_statuses(raw, jobs, root).current
     return current.read().select(*redeliveries.IDENTITY, "txn_status", "job_id", "deliveries")
 
 
-def incremental_load_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+def pending_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each month's pending transactions ended, and how long the settlement took to arrive."""
+    return settlements.pending_outcomes(
+        read_transactions(spark, data_dir), read_table(spark, data_dir, "job_ledger")
+    )
+
+
+def revenue_overstatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each category's reported revenue is copies and pending rows since settled."""
+    return settlements.revenue_overstatement(read_transactions(spark, data_dir))
+
+
+def incremental_load_by_date(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Load the finished jobs by date, add the extracted ones, and show what each date received."""
-    root = run_folder(spark, "by-date")
+    root = root or run_folder(spark, "by-date")
     txns, jobs = read_transactions(spark, data_dir), read_table(spark, data_dir, "job_ledger")
     initial = incremental.load_by_date(rows_of_jobs(txns, _in_status(jobs, TRANSFORMED)), root)
     final = incremental.load_by_date(rows_of_jobs(txns, _in_status(jobs, EXTRACTED)), root)
@@ -69,9 +88,10 @@ def incremental_load_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def failed_job_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
+def failed_job_rollback(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Load all rows by billing cycle, roll the failed jobs back, and compare the two versions."""
-    loaded = incremental.load_by_cycle(read_transactions(spark, data_dir), run_folder(spark, "cycles"))
+    root = root or run_folder(spark, "cycles")
+    loaded = incremental.load_by_cycle(read_transactions(spark, data_dir), root)
     cleaned = incremental.roll_back_failed_jobs(loaded, read_table(spark, data_dir, "job_ledger"))
 
     before = loaded.read().groupBy("billing_cycle").agg(F.count("*").alias("rows_before"))
@@ -85,9 +105,11 @@ def failed_job_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def incremental_merchant_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_merchant_performance(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """The merchant report from totals stored for the finished jobs and updated by all others."""
-    root = run_folder(spark, "merchant-totals")
+    root = root or run_folder(spark, "merchant-totals")
     txns, jobs = read_transactions(spark, data_dir), read_table(spark, data_dir, "job_ledger")
     finished = rows_of_jobs(txns, _in_status(jobs, TRANSFORMED))
     history = incremental.merge_merchant_totals(finished, root).read()
@@ -101,10 +123,10 @@ def incremental_merchant_performance(spark: SparkSession, data_dir: str) -> Data
 
 
 def segments_time_travel(
-    spark: SparkSession, data_dir: str, as_of: str = "2025-07-01 00:00:00"
+    spark: SparkSession, data_dir: str, as_of: str = "2025-07-01 00:00:00", root: str | None = None
 ) -> DataFrame:
     """Who has changed segment since the version built from the jobs delivered before ``as_of``."""
-    root = run_folder(spark, "segments")
+    root = root or run_folder(spark, "segments")
     txns, jobs = read_transactions(spark, data_dir), read_table(spark, data_dir, "job_ledger")
     delivered = jobs.where(F.col("created_at") < F.lit(as_of).cast("timestamp"))
     then = segments.publish_segments(rows_of_jobs(txns, delivered), root)
@@ -112,7 +134,7 @@ def segments_time_travel(
     return segments.segment_changes(spark, root, then, now)
 
 
-def star_schema_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def star_schema_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Load the dashboard warehouse, and summarise it by month, card company and category."""
     warehouse = StarSchema(spark, run_folder(spark, "star"))
     warehouse.load(read_transactions(spark, data_dir))

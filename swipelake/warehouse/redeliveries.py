@@ -10,7 +10,7 @@ from swipelake.domain import PENDING, TRANSACTION_COLUMNS
 from swipelake.functions.conditions import has_status, present
 from swipelake.functions.parsing import read_decimal, read_time
 from swipelake.functions.periods import txn_month
-from swipelake.operators.joins import attach
+from swipelake.operators.joins import Lookup
 from swipelake.session import run_together
 from swipelake.sources.dataset import with_types
 from swipelake.sources.receipts import load_once
@@ -34,7 +34,7 @@ def deduplicate(raw: DataFrame, jobs: DataFrame) -> DataFrame:
     """
     arrival = F.struct(F.isnull("created_at"), "created_at", "job_id")
     # The aggregation sorts. With a hash in front, nearly every comparison ends after 8 bytes.
-    copies = _with_delivery_time(raw, jobs).groupBy(
+    copies = with_delivery_time(raw, jobs).groupBy(
         F.xxhash64(*TRANSACTION_COLUMNS).alias("row_hash"), *TRANSACTION_COLUMNS
     )
     return copies.agg(
@@ -51,10 +51,12 @@ def merge_statuses(raw: DataFrame, jobs: DataFrame, root: str) -> CurrentStatuse
     spark = raw.sparkSession
 
     def merge(table: VersionedTable, new_rows: DataFrame) -> VersionedTable:
-        names = {"txn_datetime": "txn_time", "txn_amount": "amount"}
-        identified = with_types(new_rows).withColumnsRenamed(names).where(present(*IDENTITY))
-        latest = _latest(_with_delivery_time(identified, jobs), F.count_distinct("job_id"))
-        return table.merge(latest, lambda old, new: _latest(old.unionByName(new), F.sum("deliveries")))
+        identified = with_identity(with_types(with_delivery_time(new_rows, jobs)))
+        latest = _latest(identified.where(present(*IDENTITY)), F.count_distinct("job_id"))
+        return table.merge(latest, combine)
+
+    def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
+        return _latest(stored.unionByName(new), F.sum("deliveries"))
 
     def set_aside(table: VersionedTable, new_rows: DataFrame) -> VersionedTable:
         is_incomplete = (
@@ -73,8 +75,14 @@ def merge_statuses(raw: DataFrame, jobs: DataFrame, root: str) -> CurrentStatuse
     return CurrentStatuses(*run_together(spark, loads))
 
 
-def _with_delivery_time(rows: DataFrame, jobs: DataFrame) -> DataFrame:
-    return attach(rows, jobs.select("job_id", "created_at"), ["job_id"])
+def with_identity(txns: DataFrame) -> DataFrame:
+    """Typed transactions with their time and amount named as in ``IDENTITY``."""
+    return txns.withColumnsRenamed({"txn_datetime": "txn_time", "txn_amount": "amount"})
+
+
+def with_delivery_time(rows: DataFrame, jobs: DataFrame) -> DataFrame:
+    """Add ``created_at``, the registration of each row's job; null for jobs outside the ledger."""
+    return Lookup(jobs.select("job_id", "created_at"), ["job_id"]).narrowed_to(rows).join(rows)
 
 
 def _latest(rows: DataFrame, deliveries: Column) -> DataFrame:

@@ -20,12 +20,14 @@ def publish_segments(txns: DataFrame, root: str) -> int:
     return publish(segments, root).version
 
 
-def segment_changes(spark: SparkSession, root: str, old_version: int, new_version: int) -> DataFrame:
+def segment_changes(
+    spark: SparkSession, root: str, old_version: int, new_version: int
+) -> DataFrame:
     """The customers that are new in the later version, or are in another segment there."""
 
     def read(version: int, prefix: str) -> DataFrame:
-        segments = VersionedTable.open(spark, root, version=version).read()
-        return segments.withColumnsRenamed({name: f"{prefix}_{name}" for name in ("segment", "spend")})
+        names = {name: f"{prefix}_{name}" for name in ("segment", "spend")}
+        return VersionedTable.open(spark, root, version=version).read().withColumnsRenamed(names)
 
     both = join_null_safe(read(new_version, "new"), read(old_version, "old"), CUSTOMER, "left")
     return both.where(~F.col("old_segment").eqNullSafe(F.col("new_segment"))).select(

@@ -86,7 +86,8 @@ def _transactions(rng: random.Random) -> list[dict]:
             status = rng.choice(["Approved", "Pending", *["Declined"] * 5])
             rows.append(txn(card_number=f"tested{number}", txn_datetime=time, txn_status=status))
         for _ in range(10):
-            time = later(time, 86400 * rng.choice([0, 26, 27, 30, 30, 30, 33, 34]) + rng.choice([0, 1]))
+            days = rng.choice([0, 26, 27, 30, 30, 30, 33, 34])
+            time = later(time, 86400 * days + rng.choice([0, 1]))
             status = rng.choice(["Reversed", *["Approved"] * 5])
             rows.append(txn(card_number=f"monthly{number}", txn_datetime=time, txn_status=status))
     rows += [decline("1969-07-20 20:17:40", card_company="Void", city="Void", txn_amount=None)] * 4
@@ -158,7 +159,9 @@ def _ledger(rng: random.Random) -> list[dict]:
     times = [datetime(2025, 6, 30, 23, 59, 59), datetime(2025, 7, 1), datetime(2025, 2, 1), None]
     last = datetime(2025, 12, 31)
     updates = [last - timedelta(seconds=seconds) for seconds in (0, 900, 900.000001, 9999)]
-    return [{**job, "created_at": rng.choice(times), "updated_at": _pick(rng, updates)} for job in jobs]
+    return [
+        {**job, "created_at": rng.choice(times), "updated_at": _pick(rng, updates)} for job in jobs
+    ]
 
 
 def _events(rng: random.Random) -> list[dict]:

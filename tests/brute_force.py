@@ -26,7 +26,7 @@ def time(text: str | None) -> datetime | None:
 
 
 def typed(row: dict) -> dict:
-    return {**row, "txn_amount": amount(row["txn_amount"]), "txn_datetime": time(row["txn_datetime"])}
+    return dict(row, txn_amount=amount(row["txn_amount"]), txn_datetime=time(row["txn_datetime"]))
 
 
 def transactions(data_dir: str) -> list[dict]:
@@ -46,7 +46,7 @@ def data_files(data_dir: str):
         *_, folder, name = path.split("/")
         if folder.startswith("job_id=") and name.endswith(".csv") and name[0] not in "_.":
             header = lines[1].split(",") if 1 in lines else []
-            body = {number: text for number, text in lines.items() if number > 1 and text.strip(" ")}
+            body = {at: text for at, text in lines.items() if at > 1 and text.strip(" ")}
             yield path, folder.removeprefix("job_id="), header, body
 
 

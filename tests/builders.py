@@ -42,12 +42,13 @@ _USUAL = {
     "txn_status": "Approved",
 }
 
+_TEXT = {"datatype": "STRING", "max_length": 20}
+_DECLARED = {
+    "txn_datetime": {**_TEXT, "date_format": TIME_FORMAT},
+    "txn_amount": {"datatype": "DECIMAL", "num_precision": 12, "num_scale": 2},
+}
 FIELD_SPECS = [
-    {"field_name": name, "field_pos": position, "datatype": "STRING", "max_length": 20}
-    | {
-        "txn_datetime": {"date_format": TIME_FORMAT},
-        "txn_amount": {"datatype": "DECIMAL", "max_length": None, "num_precision": 12, "num_scale": 2},
-    }.get(name, {})
+    {"field_name": name, "field_pos": position, **_DECLARED.get(name, _TEXT)}
     for position, name in enumerate(TRANSACTION_COLUMNS, start=1)
 ]
 

@@ -2,9 +2,12 @@
 
 from pathlib import Path
 
+import pytest
+
 from swipelake.catalog import all_queries
 from swipelake.cli import main
 from swipelake.reports.bundle import read_job_manifests, read_manifest
+from swipelake.sources.versioned import VersionedTable
 
 EXAMPLES = Path(__file__).parent.parent / "examples"
 
@@ -22,13 +25,19 @@ def test_from_lookup_lists_to_bundles(spark, root, capsys):
         f"--company-list={EXAMPLES}/companies.txt",
         f"--merchant-list={EXAMPLES}/merchants.txt",
     ]
-    assert Path(run("extract", ledger, raw, *inputs, "--strict", "--rows=500")).is_dir()
+    delivery = Path(run("extract", ledger, raw, *inputs, "--strict", "--rows=500"))
+    assert delivery.is_dir()
     assert "TRANSFORMED" in run("report", ledger, raw, f"--output={root}/out")
     assert run("report", ledger, raw, f"--output={root}/out") == "No job is waiting."
     assert "TRANSFORMED" in run("jobs", ledger)
+    sheets = run("export", f"--bundle={root}/out/bundles/{delivery.name}", f"--output={root}/csv")
+    assert len(list(Path(sheets).glob("*/*.csv"))) == 10
+    run("requeue", ledger, f"--job={delivery.name.removeprefix('job_id=')}")
+    assert "EXTRACTED" in run("jobs", ledger)
 
     table = run("ingest", raw, f"--output={root}/typed")
-    bundle = run("bundle", f"--table={table}", f"--output={root}/history", "--csv")
+    assert run("compact", f"--table={table}") == "Nothing to do."
+    bundle = run("bundle", f"--table={table}", f"--output={root}/all", "--csv", "--repair-codes")
     of_job = read_job_manifests(spark, f"{root}/out/bundles").drop("job_id")
     assert sorted(read_manifest(spark, bundle).collect()) == sorted(of_job.collect())
 
@@ -43,3 +52,10 @@ def test_queries_are_listed_and_run(spark, sample_data, root, capsys):
 
     main(["query", "card_company_performance", f"--data={sample_data}", f"--output={root}"])
     assert "approval_rate_pct" in spark.read.parquet(root).columns
+
+
+def test_only_queries_that_keep_tables_take_a_root(spark, sample_data, root):
+    main(["query", "typed_transactions", f"--data={sample_data}", f"--root={root}"])
+    assert "amount_bad" in VersionedTable.open(spark, root).read().columns
+    with pytest.raises(SystemExit, match="keeps no tables"):
+        main(["query", "fraud_alerts", f"--data={sample_data}", f"--root={root}"])

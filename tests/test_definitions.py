@@ -14,6 +14,7 @@ JOINING = (
     "unknown_lookup_values",
     "job_distribution_drift",
     "deduplicate_deliveries",
+    "pending_outcomes",
     "failed_job_rollback",
     "star_schema_load",
     "customer_risk_overview",

@@ -40,8 +40,8 @@ def test_sketches_of_overlapping_deliveries_combine(spark):
             F.lit("2025-01-01").cast("timestamp").alias("txn_datetime"),
         )
 
-    sketches = estimates.card_sketches(delivery(0)).union(estimates.card_sketches(delivery(100_000)))
-    for row in estimates.active_cards(sketches).collect():
+    one, other = (estimates.card_sketches(delivery(first_card)) for first_card in (0, 100_000))
+    for row in estimates.active_cards(one.union(other)).collect():
         assert (row.txn_count, row.active_cards) == (400_000, pytest.approx(300_000, rel=0.03))
 
 

@@ -50,7 +50,8 @@ def test_values_are_drawn_as_often_as_their_weights_say(spark, request, data):
         assert abs(count - expected) <= 5 * math.sqrt(expected) + 5
     assert list(totals.values()) == [row_count] * 10
 
-    lines = Counter(filter(None, (row["line_text"].strip() for row in load(data_dir, "company_lines"))))
+    stripped = (row["line_text"].strip() for row in load(data_dir, "company_lines"))
+    lines = Counter(filter(None, stripped))
     assert_same_rows(
         [row[1:3] for row in drawn if row[0] == "card_company"],
         [(value, row_count * count / lines.total()) for value, count in lines.items()],
@@ -64,7 +65,7 @@ def test_rows_depend_on_the_seed_alone(spark, sample_data, request, monkeypatch)
     other = generator.generate_transactions(lookups, specs, 5000, seed=2, year=2024)
     assert first.intersect(other).isEmpty()
 
-    extremes = (extreme(name) for name in ("txn_amount", "txn_datetime") for extreme in (F.min, F.max))
+    extremes = (end(name) for name in ("txn_amount", "txn_datetime") for end in (F.min, F.max))
     ((low, high, start, end),) = rows_of(first.agg(*extremes))
     assert 0 <= low < 200 and 99_800 < high < 100_000
     assert start.startswith("2024-01-01 ") and end.startswith("2024-12-31 ")
@@ -75,13 +76,13 @@ def test_rows_depend_on_the_seed_alone(spark, sample_data, request, monkeypatch)
     assert_same_rows(again, first)
 
 
-def test_extraction_from_files_is_published_once_complete(spark, tmp_path, schema_file, monkeypatch):
+def test_a_delivery_is_published_once_complete(spark, tmp_path, schema_file, monkeypatch):
     write_files(tmp_path, {"persons.txt": [" ann\t", "", "bob\r"]})
     ledger, states = JobLedger(spark, str(tmp_path / "ledger")), []
     write_job = extraction.write_job
 
-    def write_and_look(rows, folder):
-        write_job(rows, folder)
+    def write_and_look(*arguments):
+        write_job(*arguments)
         states.extend(rows_of(ledger.jobs().select("status", "raw_path")))
 
     monkeypatch.setattr(extraction, "write_job", write_and_look)

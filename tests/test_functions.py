@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from swipelake.functions.csv import field_value, split_fields
+from swipelake.functions.csv import field_at, split_fields
 from swipelake.functions.money import whole_score
 from swipelake.functions.parsing import read_decimal, read_time
 from swipelake.functions.text import fingerprint, keyed_token, mask_card
@@ -72,12 +72,16 @@ def test_csv_fields(spark):
         ',"x"': [None, "x"],
         '"' + "long" * 50_000 + '",b': ["long" * 50_000, "b"],
     }
-    values = applied(spark, lambda line: F.transform(split_fields(line), field_value), expected)
-    assert values == expected
+
+    def values(line):
+        return F.transform(split_fields(line), lambda _, at: field_at(split_fields(line), at))
+
+    assert applied(spark, values, expected) == expected
 
 
 def test_scores_are_cut_toward_zero_and_never_overflow(spark):
-    expected = {"1.99": 1, "-1.99": -1, "9999999999": 2**31 - 1, "-9999999999": -(2**31), None: None}
+    expected = {"1.99": 1, "-1.99": -1, "9999999999": 2**31 - 1, "-9999999999": -(2**31)}
+    expected[None] = None
     assert applied(spark, lambda text: whole_score(read_decimal(text)), expected) == expected
 
 

@@ -4,19 +4,30 @@ import pytest
 from pyspark.sql import functions as F
 
 from swipelake.domain import TRANSACTION_COLUMNS
-from swipelake.plans import queries
+from swipelake.plans import ingestion, queries
 from swipelake.plans.ingestion import ingest_folders, ingest_lines
 from swipelake.sources import job_folders, landing
 from swipelake.sources.dataset import read_table
 from swipelake.sources.lines import read_lines
 from tests import awkward, brute_force
-from tests.builders import HEADER, csv_line, data_files, frame, lines_of, raw_frame, txn, write_files
+from tests.builders import (
+    HEADER,
+    csv_line,
+    data_files,
+    frame,
+    lines_of,
+    raw_frame,
+    txn,
+    write_files,
+)
 from tests.comparison import assert_same_rows, rows_of
 
 
 def test_job_folders_give_back_exactly_what_was_written(spark, root):
     texts = [*filter(None, awkward.NAMES), None, " padded ", "a\r\nb", '\\"', "#note", "\0"]
-    rows = [txn(job_id=job, person_name=text, txn_status=text) for job in awkward.JOBS for text in texts]
+    rows = [
+        txn(job_id=job, person_name=text, txn_status=text) for job in awkward.JOBS for text in texts
+    ]
     raw = raw_frame(spark, [*rows, txn(job_id=""), txn(**dict.fromkeys(TRANSACTION_COLUMNS))])
     job_folders.write_jobs(raw, root)
     write_files(root, {"stray.csv": ["left here by hand"], "job_id=7260/notes.txt": ["no data"]})
@@ -26,11 +37,12 @@ def test_job_folders_give_back_exactly_what_was_written(spark, root):
 def test_rewriting_a_job_leaves_the_others_alone_and_caps_its_files(spark, root):
     job_folders.write_jobs(raw_frame(spark, [txn(job_id="keep"), txn(job_id="redo")]), root)
     kept = data_files(f"{root}/job_id=keep")
-    job_folders.write_jobs(raw_frame(spark, [txn(job_id="redo", city="Y")] * 5), root, rows_per_file=2)
+    redone = raw_frame(spark, [txn(job_id="redo", city="Y")] * 5)
+    job_folders.write_jobs(redone, root, rows_per_file=2)
 
     assert data_files(f"{root}/job_id=keep") == kept
-    lengths = [len(Path(name).read_text().splitlines()) for name in data_files(f"{root}/job_id=redo")]
-    assert sorted(lengths) == [2, 3, 3]
+    texts = [Path(name).read_text() for name in data_files(f"{root}/job_id=redo")]
+    assert sorted(len(text.splitlines()) for text in texts) == [2, 3, 3]
     cities = job_folders.read_jobs(spark, root).select("job_id", "city")
     assert_same_rows(cities, [("keep", "X"), *[("redo", "Y")] * 5])
 
@@ -122,3 +134,21 @@ def test_a_rerun_takes_only_new_files(spark, tmp_path, root):
         again.quarantine.read().select("line_text", "reason"),
         [("cut,short", "wrong_field_count"), ("odd", "bad_header")],
     )
+
+
+def test_each_file_is_opened_in_one_wave_only(spark, tmp_path, root, monkeypatch):
+    raw, waves = str(tmp_path / "raw"), []
+
+    def read_and_note(spark, paths):
+        waves.append([Path(path).name for path in paths])
+        return read_lines(spark, paths)
+
+    assert ingest_folders(spark, raw, root).transactions.read().isEmpty()
+    monkeypatch.setattr(ingestion, "read_lines", read_and_note)
+    names = ["a1.csv", "a[1] {50%}.csv", "a*.csv"]
+    write_files(raw, {f"job_id=1/{name}": [HEADER, csv_line(city=name)] for name in names})
+    for _ in range(2):
+        tables = ingest_folders(spark, raw, root, files_per_wave=2)
+
+    assert [len(wave) for wave in waves] == [2, 1] and sorted(sum(waves, [])) == sorted(names)
+    assert_same_rows(tables.transactions.read().select("city"), zip(names))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from swipelake.ledger.store import JobLedger, Outcome
 from swipelake.sources.dataset import read_table
-from swipelake.sources.versioned import ConcurrentCommit
+from swipelake.sources.versioned import ConcurrentCommit, VersionedTable
 from tests.builders import frame, load
 from tests.comparison import assert_same_rows, rows_of
 
@@ -65,10 +65,8 @@ def test_a_job_goes_through_its_life_cycle(spark, root):
 @pytest.fixture
 def waiting(spark, root):
     old = datetime(2020, 1, 1)
-    jobs = [
-        {"job_id": f"j{n:02}", "status": "EXTRACTED", "created_at": old if n else None, "updated_at": old}
-        for n in range(12)
-    ]
+    alike = {"status": "EXTRACTED", "updated_at": old}
+    jobs = [{"job_id": f"j{n:02}", "created_at": old if n else None, **alike} for n in range(12)]
     return JobLedger.create(root, frame(spark, jobs, "job_ledger"))
 
 
@@ -90,3 +88,21 @@ def test_concurrent_workers_never_share_a_job(spark, waiting):
 def test_an_existing_ledger_cannot_be_created_again(waiting):
     with pytest.raises(ConcurrentCommit):
         JobLedger.create(waiting.root, waiting.jobs())
+
+
+def test_daily_work_does_not_rewrite_finished_jobs(spark, waiting):
+    waiting.record([Outcome("j00", "TRANSFORMED")])
+    before = VersionedTable.open(spark, f"{waiting.root}/jobs")
+    waiting.record([Outcome(claim.job_id, "FAILED") for claim in waiting.claim(2)])
+
+    rewritten = VersionedTable.open(spark, before.root).since(before).read()
+    assert_same_rows(rewritten.groupBy("status").count(), [("FAILED", 2), ("EXTRACTED", 9)])
+    assert waiting.jobs().count() == 12
+
+
+def test_only_silent_running_jobs_are_queued_again(waiting):
+    claims = waiting.claim(2)
+    waiting.requeue_stalled(seconds=3600)
+    assert waiting.jobs().where("status = 'RUNNING'").count() == 2
+    waiting.requeue_stalled(seconds=0)
+    assert waiting.claim(2) == claims

@@ -26,9 +26,10 @@ def assert_same_scores(one, other, column: str):
 def test_declines_are_ranked_and_calibrated_on_later_payments(spark, larger_data):
     scored = queries.decline_probability_model(spark, larger_data)
     declined, probability = zip(*rows_of(scored.select("declined", "decline_probability")))
-    statuses = [row["txn_status"] for row in brute_force.transactions(larger_data) if is_held_out(row)]
+    held_out = filter(is_held_out, brute_force.transactions(larger_data))
+    statuses = Counter(row["txn_status"] for row in held_out)
 
-    assert Counter(declined) == {True: statuses.count("Declined"), False: statuses.count("Approved")}
+    assert Counter(declined) == {True: statuses["Declined"], False: statuses["Approved"]}
     assert brute_force.area_under_roc(declined, probability) > 0.68
     assert np.mean(probability) == pytest.approx(np.mean(declined), abs=0.015)
 
@@ -92,7 +93,8 @@ def test_clusters_are_tight_and_stable(spark, request, data):
     for row in load(data_dir, "card_txns"):
         if row["txn_status"] == "Approved" and row["merch_cat"] in CATEGORIES:
             counts[row["person_name"]][CATEGORIES.index(row["merch_cat"])] += 1
-    sizes = {name: row.sum() for name, row in counts.items() if name is not None and row.sum() >= 10}
+    counts.pop(None, None)
+    sizes = {name: row.sum() for name, row in counts.items() if row.sum() >= 10}
     names, txn_counts, labels, distances = zip(*rows_of(queries.customer_clusters(spark, data_dir)))
 
     assert dict(zip(names, txn_counts)) == sizes and set(labels) <= set(range(5))
@@ -158,10 +160,10 @@ def test_a_row_is_categorised_by_its_merchant_and_not_by_its_own_label(spark, tm
 
 
 def test_planted_anomalies_score_highest_for_the_right_reason(spark):
+    noons = (later("2025-01-01 12:00:00", day * 86400) for day in range(200))
     usual = [
-        txn(job_id="usual", txn_amount=str(400 + day * 7 % 200), txn_datetime=later(start, day * 86400))
-        for start in ["2025-01-01 12:00:00"]
-        for day in range(200)
+        txn(job_id="usual", txn_amount=str(400 + day * 7 % 200), txn_datetime=noon)
+        for day, noon in enumerate(noons)
     ]
     planted = [
         txn(job_id="amount", txn_amount="90000"),
@@ -173,7 +175,8 @@ def test_planted_anomalies_score_highest_for_the_right_reason(spark):
     other = {"card_number": "c2", "txn_amount": "90000", "city": "Far", "merch_name": "New"}
     usual += [txn(job_id="usual", **other)] * 50 + [txn(job_id="usual", card_number=None)]
     scored = anomalies.anomaly_scores(typed_frame(spark, usual + planted))
-    ranked = rows_of(scored.orderBy(F.desc("anomaly_score")).select("job_id", "main_reason", "anomaly_score"))
+    shown = scored.select("job_id", "main_reason", "anomaly_score")
+    ranked = rows_of(shown.orderBy(F.desc("anomaly_score")))
 
     assert len(ranked) == len(usual) + len(planted)
     assert all(kind == reason and score > 4 for kind, reason, score in ranked[:4])

@@ -20,7 +20,8 @@ def linked_persons(rows: list[dict]) -> dict[str, set[str]]:
 
 
 def defrauded(data_dir: str) -> set[str]:
-    return {row["card_number"] for row in load(data_dir, "fraud_reviews") if row["is_fraud"]} - {None}
+    reviews = load(data_dir, "fraud_reviews")
+    return {row["card_number"] for row in reviews if row["is_fraud"]} - {None}
 
 
 def test_linked_customer_groups(spark, any_data):

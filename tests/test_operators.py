@@ -51,11 +51,26 @@ def test_broadcast_depends_on_measured_bytes(spark, labels):
     spark.conf.set(BROADCAST_SETTING, "100000")
     try:
         assert Lookup(labels, ["key"]).fits_broadcast
-        assert not Lookup(labels.withColumn("label", F.repeat("label", 500)), ["key"]).fits_broadcast
+        wide = Lookup(labels.withColumn("label", F.repeat("label", 500)), ["key"])
+        assert not wide.fits_broadcast
+
+        few_keys = spark.range(100).select((F.col("id") % 3).alias("key"))
+        narrowed = wide.narrowed_to(few_keys)
+        assert narrowed.fits_broadcast
+        assert_same_rows(narrowed.join(few_keys), wide.join(few_keys))
     finally:
         spark.conf.unset(BROADCAST_SETTING)
 
 
+@pytest.mark.parametrize("key_count", [0, 3, 600])
+def test_selecting_by_a_few_keys_reaches_the_scan(spark, skewed, root, key_count):
+    skewed.write.parquet(root)
+    keys = Lookup(spark.range(key_count).toDF("key"), ["key"])
+    selected = keys.select_from(spark.read.parquet(root))
+    assert_same_rows(selected, skewed.where(F.col("key") < key_count))
+    assert ("PushedFilters: [In(key" in plan_of(selected)) == (key_count == 3)
+
+
 def test_sequence_in_stretches_equals_one_window(skewed):
     weighted = skewed.withColumn("weight", F.col("id") % 3)
     block = F.floor(F.col("id") / 700)
@@ -130,6 +145,17 @@ def test_copies_are_sampled_one_by_one(spark, monkeypatch):
     assert 150 < sum(row[3] == "copy" for row in sample) < 250
 
 
+def test_early_rejection_does_not_change_the_sample(spark, monkeypatch):
+    # Rows come once, or up to nine times.
+    copies = F.explode(F.sequence(F.lit(0), F.col("id") % 9))
+    rows = spark.range(20_000).select(F.hex(F.col("id") % 2), F.hex("id"), copies).drop("col")
+    rows = rows.toDF("stratum", "value")
+    sample = rows_of(stratified_sample(rows, ["stratum"], one_in=100))
+
+    monkeypatch.setattr(sampling, "_cutoff", lambda *_: F.lit(1.0))
+    assert_same_rows(stratified_sample(rows, ["stratum"], one_in=100), sample)
+
+
 def tangled_memberships(chain: int) -> list[tuple[str, str]]:
     """A shuffled chain, a large hub, a node on many links, and nodes on their own."""
     names = random.Random(3).sample([f"n{number}" for number in range(chain + 1)], chain + 1)
@@ -154,9 +180,13 @@ def test_components_follow_chains_to_the_end(spark, request, chain, fixtures):
         assert members == brute_force.distances_from(component, around).keys()
 
 
-def test_search_finds_the_nearest_source_and_breaks_ties_by_name(spark, monkeypatch):
-    monkeypatch.setattr(graph, "_LAYERS_PER_UNION", 3)
-    memberships = tangled_memberships(chain=12)
+@pytest.mark.parametrize("chain, memberships_per_task", [(12, 0), (12, 100), (3000, 10_000)])
+def test_search_finds_the_nearest_source_and_breaks_ties_by_name(
+    spark, monkeypatch, chain, memberships_per_task
+):
+    monkeypatch.setattr(graph, "_LAYERS_PER_SPLIT", 3)
+    monkeypatch.setattr(graph, "_MEMBERSHIPS_PER_TASK", memberships_per_task)
+    memberships = tangled_memberships(chain)
     sources = [memberships[0][0], memberships[23][0], "far3", "far20", "alone", "unknown"]
     around = brute_force.neighbours(memberships)
     best = {}
@@ -173,7 +203,6 @@ def test_search_finds_the_nearest_source_and_breaks_ties_by_name(spark, monkeypa
 def test_spreading_equals_full_iterations_with_sharded_nodes(spark, monkeypatch, iterations):
     monkeypatch.setattr(graph, "_LINKS_PER_SHARD", 7)
     memberships, seeds = tangled_memberships(chain=12), {"member7", "n3", "unknown"}
-    scores = graph.spread_to_links(
-        frame(spark, memberships, MEMBERSHIPS), frame(spark, zip(seeds), "node string"), iterations, 0.2
-    )
+    pairs, seeded = frame(spark, memberships, MEMBERSHIPS), frame(spark, zip(seeds), "node string")
+    scores = graph.spread_to_links(pairs, seeded, iterations, 0.2)
     assert_same_rows(scores, brute_force.page_rank(set(memberships), seeds, iterations, 0.2))

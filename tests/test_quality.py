@@ -2,7 +2,8 @@ import math
 import re
 from collections import Counter
 
-from swipelake.quality import deliveries, queries, rules
+from swipelake.domain import CODED_FIELDS
+from swipelake.quality import codes, deliveries, queries, rules
 from swipelake.quality.merchant_names import resolve_merchant_names
 from swipelake.sources.dataset import read_table
 from swipelake.sources.schema import FieldSpec, specs_from_table
@@ -78,7 +79,8 @@ def test_rules_come_from_the_declared_fields(spark):
 def test_checking_a_job_again_replaces_its_metrics(spark, root):
     first = [txn(job_id="kept"), txn(city=None)]
     deliveries.store_job_metrics(raw_frame(spark, first), root)
-    table = deliveries.store_job_metrics(raw_frame(spark, [txn()] * 9 + [txn(txn_amount="x")]), root)
+    second = [txn()] * 9 + [txn(txn_amount="x")]
+    table = deliveries.store_job_metrics(raw_frame(spark, second), root)
     expected = [("kept", 1, 0, 0, 0, 1, 0, True), ("j1", 10, 0, 1, 0, 9, 8, True)]
     assert_same_rows(table.read(), expected)
 
@@ -129,3 +131,35 @@ def test_stratified_audit_sample(spark, any_data):
         [(*key, n + 1, size) for key, size in sizes.items() for n in range(math.ceil(size / 100))],
     )
     assert Counter(row[2:] for row in sample) <= Counter(tuple(row.values()) for row in rows)
+
+
+def test_coded_value_repairs(spark, any_data):
+    def meant(value: str, valid: tuple[str, ...]) -> str | None:
+        form = value.strip(" \t\r\n").lower()
+        edits = {code: brute_force.edit_distance(form, code.lower()) for code in valid}
+        near = [code for code in valid if edits[code] == 0] or [
+            code for code in valid if edits[code] <= min(len(code) // 4, 2)
+        ]
+        return near[0] if len(near) == 1 else None
+
+    spoiled = Counter(
+        (name, row[name])
+        for row in load(any_data, "card_txns")
+        for name, valid in CODED_FIELDS.items()
+        if row[name] not in (None, *valid)
+    )
+    expected = [
+        (name, value, count, meant(value, CODED_FIELDS[name]))
+        for (name, value), count in spoiled.items()
+    ]
+    assert_same_rows(queries.coded_value_repairs(spark, any_data), expected)
+
+
+def test_only_unmistakable_codes_are_repaired(spark):
+    # The misspellings are made up for the test. "Jule" is as near to June as to July.
+    doubtful = {"currency": "IDR", "bill_cyc": "Jule", "txn_type": None}
+    spoiled = txn(txn_status=" approved", merch_cat="Gorcery ", pay_meth="upi", **doubtful)
+    typo = txn(merch_cat="Elecronics")
+    repaired = codes.with_repaired_codes(raw_frame(spark, [spoiled, typo]))
+    expected = [txn(merch_cat="Gorcery ", **doubtful), txn(merch_cat="Electronics")]
+    assert_same_rows(repaired, [row.values() for row in expected])

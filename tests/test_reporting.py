@@ -31,7 +31,8 @@ def test_a_failing_job_does_not_take_its_wave_along(spark, root):
     assert ended == {"TRANSFORMED": 1, "FAILED": 2}
     jobs = {job.job_id: job for job in ledger.jobs().collect()}
     assert bundle.read_manifest(spark, jobs["a"].processed_path).count() == 10
-    assert "unreadable block" in jobs["bad"].error_message and "no rows" in jobs["empty"].error_message
+    assert "unreadable block" in jobs["bad"].error_message
+    assert "no rows" in jobs["empty"].error_message
     assert jobs["z"].status == "CREATED"
     assert not report_on_waiting_jobs(ledger, lambda _: txns, f"{root}/out")
 
@@ -52,7 +53,8 @@ def test_a_restart_finishes_what_a_stop_left(spark, root, monkeypatch, owner, st
         report_on_waiting_jobs(ledger, lambda _: txns, output, jobs_per_wave=1)
     assert ledger.jobs().where("job_id = 'cut'").first().status == "RUNNING"
 
-    assert report_on_waiting_jobs(ledger, lambda _: txns, output, take_over=True) == {"TRANSFORMED": 2}
+    ended = report_on_waiting_jobs(ledger, lambda _: txns, output, take_over=True)
+    assert ended == {"TRANSFORMED": 2}
     assert data_files(f"{output}/job_id=done") == finished
     merchants = bundle.read_job_manifests(spark, output).where("sheet_no = 2")
     assert_same_rows(
@@ -72,7 +74,8 @@ def test_raw_files_of_published_jobs_become_bundles(spark, root):
     waiting = dict.fromkeys(["good", "renamed", "missing"], "EXTRACTED")
     ledger = ledger_of(spark, root, **waiting, unpublished="CREATED")
 
-    assert report_on_raw_files(ledger, f"{root}/raw", f"{root}/out") == {"TRANSFORMED": 1, "FAILED": 2}
+    ended = report_on_raw_files(ledger, f"{root}/raw", f"{root}/out")
+    assert ended == {"TRANSFORMED": 1, "FAILED": 2}
     assert [path.name for path in Path(root, "out/bundles").glob("job_id=*")] == ["job_id=good"]
     assert_same_rows(
         VersionedTable.open(spark, f"{root}/out/quarantine").read().select("job_id", "line_no"),

@@ -9,14 +9,17 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from swipelake.reports import bundle, standard
+from swipelake.reports import bundle, controls, standard
 from swipelake.sources.dataset import read_transactions
 from tests.builders import data_files, decline, plan_of, txn, typed_frame
 from tests.comparison import assert_same_rows, rows_of
 
 # Made-up transactions that sit on the limits of the reports; a dash is a null.
+EDGE_COLUMNS = (
+    "person_name card_company card_number day time merch_name merch_cat txn_amount pay_meth city "
+    "bill_cyc txn_status"
+).split()
 EDGE_CASES = """
-person_name card_company card_number day time merch_name merch_cat txn_amount pay_meth city bill_cyc txn_status
 p1 A c1 01-01 00:00:00 m1 Travel   50000.49 UPI  X January Declined
 p1 A c1 01-01 08:00:00 m1 Travel   50000.50 UPI  X January Declined
 p1 A c1 01-01 12:00:00 m1 Dining   99999.99 UPI  X January Declined
@@ -36,8 +39,10 @@ p5 C c5 05-05 00:00:00 m3 Travel   60000.00 UPI  X May     -
 
 @pytest.fixture(scope="module")
 def edge(spark):
-    header, *lines = (line.split() for line in EDGE_CASES.strip().splitlines())
-    rows = [{name: None if text == "-" else text for name, text in zip(header, line)} for line in lines]
+    rows = [
+        {name: None if text == "-" else text for name, text in zip(EDGE_COLUMNS, line.split())}
+        for line in EDGE_CASES.strip().splitlines()
+    ]
     return typed_frame(spark, [txn(**r, txn_datetime=f"2025-{r['day']} {r['time']}") for r in rows])
 
 
@@ -104,7 +109,8 @@ def test_payment_methods_without_name_get_no_rate(edge):
 def test_geographic_risk_builds_on_the_published_mean(spark, edge):
     assert_same_rows(standard.geographic_risk(edge), [("X", 4, 75000.24, 0), ("Y", 1, 0.0, 0)])
     just_below = [decline("", txn_amount=amount) for amount in ("250000.00", "249999.99")]
-    assert_same_rows(standard.geographic_risk(typed_frame(spark, just_below)), [("X", 2, 250000.0, 1)])
+    scored = standard.geographic_risk(typed_frame(spark, just_below))
+    assert_same_rows(scored, [("X", 2, 250000.0, 1)])
 
 
 def test_card_company_performance(edge):
@@ -146,7 +152,37 @@ def test_bundles_hold_every_report_and_keep_earlier_runs(spark, edge, root):
     for name, report in reports.items():
         assert_same_rows(bundle.read_sheet(spark, first, name), report)
     counts = [2, 6, 4, 1, 5, 2, 0, 3, 2, 4]
-    assert_same_rows(bundle.read_manifest(spark, first), zip(range(1, 11), reports, counts, [14] * 10))
+    manifest = zip(range(1, 11), reports, counts, [14] * 10)
+    assert_same_rows(bundle.read_manifest(spark, first), manifest)
+
+
+def test_control_totals_notice_a_row_that_the_bundle_lacks(spark, edge, root):
+    path = bundle.publish_bundle(edge, root)
+    delivered_since = typed_frame(spark, [txn(txn_status="Reversed", txn_amount="0.01")])
+    checked = controls.control_totals(edge.unionByName(delivered_since), path)
+    assert_same_rows(
+        checked.where("NOT agrees").select("sheet_name", "column_name"),
+        [
+            ("Merchant_Performance", "total_txns"),
+            ("Merchant_Performance", "total_revenue"),
+            ("Reversal_Impact", "reversal_count"),
+            ("Reversal_Impact", "total_reversed_amount"),
+            ("Card_Company_Performance", "total_txns"),
+        ],
+    )
+
+
+def test_a_job_bundle_is_exported_in_order_and_with_its_empty_sheets(spark, edge, root):
+    (stored,) = bundle.publish_job_bundles(edge, ["j1"], f"{root}/jobs").values()
+    exported = bundle.export_as_csv(spark, stored, f"{root}/csv")
+
+    def first_column(name: str) -> list[str]:
+        (file,) = Path(bundle.sheet_path(exported, name)).glob("*.csv")
+        return [row[0] for row in csv.reader(file.read_text().splitlines())]
+
+    assert first_column("Card_Company_Performance") == ["card_company", "A", "B", "b", "C"]
+    assert first_column("Bill_Cycle_Anomaly") == ["person_name"]
+    assert_same_rows(bundle.read_manifest(spark, exported), bundle.read_manifest(spark, stored))
 
 
 def test_a_bundle_with_a_failed_report_has_no_manifest(edge, root):

@@ -8,9 +8,11 @@ from swipelake.session import SHARED_FOLDER_SETTING, run_folder, run_together, s
 
 def test_work_goes_to_the_folder_that_the_session_names(spark, root, monkeypatch):
     get = spark.conf.get
-    monkeypatch.setattr(
-        spark.conf, "get", lambda key, *rest: root if key == SHARED_FOLDER_SETTING else get(key, *rest)
-    )
+
+    def setting(key, *default):
+        return root if key == SHARED_FOLDER_SETTING else get(key, *default)
+
+    monkeypatch.setattr(spark.conf, "get", setting)
     assert run_folder(spark, "a").startswith(f"{root}/a-")
     assert run_folder(spark, "a") != run_folder(spark, "a")
     assert stage(spark.range(3)).count() == 3 and list(Path(root).glob("stage-*/part-*"))

@@ -113,6 +113,17 @@ def test_copies_are_recognised_after_a_restart(spark, awkward_data, feed, root):
     assert_same_rows(written.drop("job_id"), with_types(distinct))
 
 
+def test_a_flood_of_copies_does_not_reach_the_state(feed, root):
+    feed.arrive([decline("2025-01-01 10:00:00")] * 30_000 + [decline("2025-01-01 11:00:00")])
+    job = ingestion.first_copies(feed.raw, root)
+    query = job.writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+
+    (state,) = query.recentProgress[0].stateOperators
+    assert job.read().count() == state.numRowsTotal == 2
+    assert state.customMetrics["numDroppedDuplicateRows"] <= 3
+
+
 def test_job_folders_are_picked_up_once(spark, awkward_data, root):
     # In CSV, an empty field is a null.
     raw, raw_root = read_table(spark, awkward_data, "card_txns").replace("", None), f"{root}/raw"

@@ -83,3 +83,15 @@ def test_units_are_loaded_once_until_they_are_unloaded(spark, root):
     table = unload(table, frame(spark, [("k2",)], "key string"))
     assert_same_rows(table.read(), first)
     assert_same_rows(load_once(table, both, "key").read(), first + second)
+
+
+def test_compaction_rewrites_only_scattered_partitions(spark, root):
+    rows = [("k", part, value) for value, part in enumerate("abaa")]
+    table = VersionedTable.open(spark, root, "part")
+    for row in rows:
+        table = table.append(frame(spark, [row], SCHEMA))
+    compacted = table.compacted(most_folders=2)
+
+    assert_same_rows(compacted.read(), rows)
+    assert len(compacted.folders["a"]) == 1 and compacted.folders["b"] == table.folders["b"]
+    assert compacted.compacted(most_folders=2) is compacted

@@ -24,7 +24,8 @@ def test_masked_export(spark, any_data):
 
     def mask(row: dict) -> tuple:
         name, digits = row["person_name"], re.sub("[^0-9]", "", row["card_number"] or "")
-        token = None if name is None else hmac.digest(secret.encode(), name.encode(), "sha256").hex()
+        key = secret.encode()
+        token = None if name is None else hmac.digest(key, name.encode(), "sha256").hex()
         card = digits[-4:].rjust(len(digits), "X") if len(digits) > 4 else None
         shown = "card_company txn_datetime merch_name merch_cat txn_amount city txn_status".split()
         return row["job_id"], token, card, *map(row.get, shown)
