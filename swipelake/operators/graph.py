@@ -2,7 +2,7 @@
 
 Graphs are given as ``memberships``: text columns ``node`` and ``link``. All nodes of a link are
 neighbours. A link with a million members stays a million rows; pairs are never formed. Every
-iteration ends in a reliable checkpoint, which keeps plans short and survives lost executors.
+iteration is stored in the shared folder, which keeps plans short and survives lost executors.
 """
 
 from collections import defaultdict
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swipelake.operators.joins import Lookup, attach
-from swipelake.session import checkpoint, checkpoint_and_measure
+from swipelake.session import checkpoint, checkpoint_and_measure, stage
 
 _LAYERS_PER_SPLIT = 16
 _MEMBERSHIPS_PER_TASK = 500_000
@@ -140,7 +140,7 @@ def _distinct_edges(rows: DataFrame, one: str, other: str) -> tuple[DataFrame, i
     edges = rows.where(F.col(one) != F.col(other)).select(
         F.least(one, other).alias("low"), F.greatest(one, other).alias("high")
     )
-    edges, found = checkpoint_and_measure(edges.distinct(), edges=F.count("*"))
+    edges, found = checkpoint_and_measure(edges.distinct(), stage, edges=F.count("*"))
     return edges, found["edges"]
 
 
@@ -161,9 +161,9 @@ def _first_source(rows: DataFrame, key: str) -> DataFrame:
 
 def _components_ahead(memberships: DataFrame, frontier: Lookup) -> DataFrame:
     """The memberships that the frontier can reach, with their ``component`` and its ``size``."""
-    memberships = checkpoint(memberships)
+    memberships = stage(memberships)
     placed = attach(memberships, connected_components(memberships), ["node"], "inner")
-    placed = checkpoint(frontier.join(placed))
+    placed = stage(frontier.join(placed))
     size_if_reached = F.when(F.count("source") > 0, F.count("*"))
     sizes = placed.groupBy("component").agg(size_if_reached.alias("size")).dropna()
     return attach(placed, sizes, ["component"], "inner", load="size")

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swipelake.functions.conditions import any_of
-from swipelake.functions.text import row_text
 from swipelake.operators.joins import attach
 from swipelake.operators.sequences import block_of, in_sequence
 from swipelake.session import checkpoint
@@ -27,13 +26,13 @@ _CERTAINTY = 70
 def stratified_sample(
     rows: DataFrame, strata: Sequence[str], one_in: int, seed: int = 0
 ) -> DataFrame:
-    """From each stratum of a table of text, one row per started ``one_in``, all equally likely.
+    """From each stratum, one row per started ``one_in``, all equally likely.
 
     Adds ``sample_no`` and ``stratum_rows``.
     """
-    hashed = rows.withColumns(
-        {"_stratum": F.struct(*strata), "_hash": F.xxhash64(F.lit(seed), row_text(*rows.columns))}
-    )
+    # The hash skips nulls, so it is also told where they are.
+    content = F.xxhash64(F.lit(seed), *rows.columns, *map(F.isnull, rows.columns))
+    hashed = rows.withColumns({"_stratum": F.struct(*strata), "_hash": content})
     size = F.col("stratum_rows")
     sizes = hashed.groupBy("_stratum").agg(F.count("*").alias("stratum_rows"))
     cutoffs = sizes.withColumn("_cutoff", _cutoff(F.ceil(size / one_in), size))

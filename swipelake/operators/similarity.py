@@ -11,6 +11,8 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from swipelake.session import shuffle_tasks
+
 MAX_EDITS = 2
 
 _PARTS = 6
@@ -26,7 +28,7 @@ def near_matches(probes: DataFrame, targets: DataFrame) -> DataFrame:
     An edit inserts, deletes or replaces one code point. No such pair is missed.
     """
     # A probe costs far more than its bytes suggest, so Spark's own sizing would use too few tasks.
-    spread = probes.toDF("probe").repartition(_task_count(probes), "probe")
+    spread = probes.toDF("probe").repartition(shuffle_tasks(probes.sparkSession), "probe")
     candidates = (
         _keys(spread.distinct(), "probe", _GROWTHS)
         .join(_keys(targets.toDF("target").distinct(), "target", [(0, 0)]), "key")
@@ -36,10 +38,6 @@ def near_matches(probes: DataFrame, targets: DataFrame) -> DataFrame:
     return measured.where(F.col("edits") >= 0).distinct()
 
 
-def _task_count(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _keys(texts: DataFrame, column: str, growths: list[tuple[int, int]]) -> DataFrame:
     """One key for each way in which the text could be a target with two spoiled parts."""
     first, second = F.col("first"), F.col("second")

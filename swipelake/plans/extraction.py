@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from swipelake.domain import EXTRACTED
 from swipelake.ledger.store import JobLedger, Outcome
-from swipelake.session import use_utc
+from swipelake.session import prepare
 from swipelake.sources.generator import generate_transactions
 from swipelake.sources.job_folders import job_folder, write_job
 from swipelake.sources.lookups import read_lookup_files
@@ -49,7 +49,7 @@ def extract(
     any error it is marked FAILED with the reason, and the error is raised again.
     """
     spark = ledger.spark
-    use_utc(spark)
+    prepare(spark)
     started = time.monotonic()
     job_id = uuid.uuid4().hex
     raw_path = job_folder(raw_root, job_id)

@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from swipelake.session import run_together, use_utc
+from swipelake.session import prepare, run_together, short_lived_stages
 from swipelake.sources import landing
 from swipelake.sources.lines import list_job_files, read_lines
 from swipelake.sources.receipts import load_once, read_receipts
@@ -41,7 +41,7 @@ def ingest_lines(lines: DataFrame, root: str, match_by_name: bool = False) -> In
     between the two.
     """
     spark = lines.sparkSession
-    use_utc(spark)
+    prepare(spark)
     records = landing.records_by_name(lines) if match_by_name else landing.declared_records(lines)
     loads = (
         partial(load_once, table, rows, "file_path", offered=lines)
@@ -66,6 +66,7 @@ def ingest_folders(
     new = list_job_files(spark, raw_root).subtract(in_one.intersect(in_other))
     waiting = (row.file_path for row in new.toLocalIterator())
     while (paths := list(islice(waiting, files_per_wave))) or not tables.transactions.version:
-        tables = ingest_lines(read_lines(spark, paths), root, match_by_name)
+        with short_lived_stages(spark):
+            tables = ingest_lines(read_lines(spark, paths), root, match_by_name)
         logger.info("Ingested %d files into %s", len(paths), root)
     return tables

@@ -7,7 +7,7 @@ of small deliveries fills the cluster as well as one large delivery does.
 
 import logging
 from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +18,7 @@ from swipelake.functions.conditions import has_status
 from swipelake.functions.money import or_zero, total
 from swipelake.ledger.store import JobLedger, Outcome
 from swipelake.reports.bundle import publish_job_bundles
-from swipelake.session import run_together, stage, use_utc
+from swipelake.session import prepare, run_together, short_lived_stages, stage
 from swipelake.sources import landing
 from swipelake.sources.lines import read_job_lines
 from swipelake.sources.receipts import load_once
@@ -26,7 +26,7 @@ from swipelake.sources.versioned import VersionedTable, retrying
 
 logger = logging.getLogger(__name__)
 
-JOBS_PER_WAVE = 500
+JOBS_PER_WAVE = 2_000
 
 # Given job ids, typed transactions with ``job_id`` that include all rows of those jobs. They are
 # scanned once per report, so they should come from columnar files.
@@ -43,13 +43,18 @@ def report_on_waiting_jobs(
     """Work until no job is waiting, and return how many jobs ended in each status.
 
     Several workers may share a ledger. ``take_over`` is for a restart, when no other worker is
-    alive: jobs left in RUNNING are then done again, and their partial output is replaced.
+    alive: jobs left in RUNNING are then done again, and any output of theirs is replaced.
     """
-    use_utc(ledger.spark)
+
+    def publish(job_ids: Sequence[str]) -> Mapping[str, str]:
+        with short_lived_stages(ledger.spark):
+            return publish_job_bundles(source(job_ids), job_ids, bundle_root)
+
+    prepare(ledger.spark)
     claimable = (EXTRACTED, RUNNING) if take_over else (EXTRACTED,)
     ended = Counter()
     while claims := ledger.claim(jobs_per_wave, claimable):
-        outcomes = _report_on([claim.job_id for claim in claims], source, bundle_root)
+        outcomes = _report_on([claim.job_id for claim in claims], publish)
         ledger.record(outcomes)
         ended.update(outcome.status for outcome in outcomes)
         logger.info("Jobs ended so far: %s", dict(ended))
@@ -127,10 +132,12 @@ class LandingSource:
         self.intake().upsert(totals, ["job_id"]).commit()
 
 
-def _report_on(job_ids: Sequence[str], source: JobSource, bundle_root: str) -> list[Outcome]:
+def _report_on(
+    job_ids: Sequence[str], publish: Callable[[Sequence[str]], Mapping[str, str]]
+) -> list[Outcome]:
     """Report on a wave. If that fails, halve it until the jobs at fault stand alone."""
     try:
-        bundles = publish_job_bundles(source(job_ids), job_ids, bundle_root)
+        bundles = publish(job_ids)
     except Exception as error:
         if len(job_ids) == 1:
             logger.exception("Job %s failed", job_ids[0])
@@ -144,4 +151,4 @@ def _report_on(job_ids: Sequence[str], source: JobSource, bundle_root: str) -> l
         ]
     middle = len(job_ids) // 2
     halves = (job_ids[:middle], job_ids[middle:])
-    return [outcome for half in halves for outcome in _report_on(half, source, bundle_root)]
+    return [outcome for half in halves for outcome in _report_on(half, publish)]

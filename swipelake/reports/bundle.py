@@ -11,44 +11,58 @@ taken by name.
 """
 
 import logging
-import uuid
-from collections.abc import Callable, Collection, Mapping
-from datetime import UTC, datetime
+from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from swipelake.reports import standard
-from swipelake.session import run_together
+from swipelake.reports.standard import CUSTOMER, MERCHANT
+from swipelake.session import run_together, shuffle_tasks
 from swipelake.sources import files
 from swipelake.sources.dataset import TABLES, with_types
-from swipelake.sources.job_folders import csv_writer, folder_job_id, job_folder
+from swipelake.sources.job_folders import (
+    csv_writer,
+    folder_job_id,
+    job_folder,
+    replacing_job_folders,
+)
 from swipelake.sources.literals import literal_rows, no_rows
 
 logger = logging.getLogger(__name__)
 
 
 class Sheet(NamedTuple):
-    """A report of the bundle, and the column, if any, by which its rows descend."""
+    """A report of the bundle.
+
+    ``keys`` identify its rows, unless it lists transactions. They descend by ``ranked_by``, if any.
+    """
 
     report: Callable[..., DataFrame]
+    keys: Sequence[str] = ()
     ranked_by: str | None = None
 
+    def order(self) -> list[Column | str]:
+        """The order in which the rows are stored and shown."""
+        return [F.desc(self.ranked_by), *self.keys] if self.ranked_by else [*self.keys]
+
 
 # The sheets of a bundle, in order.
 SHEETS = {
     "High_Risk_Txns": Sheet(standard.high_risk_transactions),
-    "Merchant_Performance": Sheet(standard.merchant_performance, "total_revenue"),
-    "Customer_Segments": Sheet(standard.customer_segments),
-    "Fraud_Alerts": Sheet(standard.fraud_alerts),
-    "Category_Revenue": Sheet(standard.category_revenue, "category_revenue"),
-    "Reversal_Impact": Sheet(standard.reversal_impact),
-    "Bill_Cycle_Anomaly": Sheet(standard.bill_cycle_anomaly),
-    "Payment_Method": Sheet(standard.payment_method_efficiency, "processed_volume"),
-    "Geographic_Risk": Sheet(standard.geographic_risk),
-    "Card_Company_Performance": Sheet(standard.card_company_performance, "approved_amount"),
+    "Merchant_Performance": Sheet(standard.merchant_performance, MERCHANT, "total_revenue"),
+    "Customer_Segments": Sheet(standard.customer_segments, CUSTOMER),
+    "Fraud_Alerts": Sheet(standard.fraud_alerts, ("card_number", "txn_date")),
+    "Category_Revenue": Sheet(standard.category_revenue, ("merch_cat", "city"), "category_revenue"),
+    "Reversal_Impact": Sheet(standard.reversal_impact, CUSTOMER),
+    "Bill_Cycle_Anomaly": Sheet(standard.bill_cycle_anomaly, ("person_name", "bill_cyc")),
+    "Payment_Method": Sheet(standard.payment_method_efficiency, ("pay_meth",), "processed_volume"),
+    "Geographic_Risk": Sheet(standard.geographic_risk, ("city",)),
+    "Card_Company_Performance": Sheet(
+        standard.card_company_performance, ("card_company",), "approved_amount"
+    ),
 }
 
 MANIFEST = "Manifest"
@@ -100,31 +114,17 @@ def export_as_csv(spark: SparkSession, bundle: str, root: str) -> str:
 def publish_job_bundles(txns: DataFrame, job_ids: Collection[str], root: str) -> dict[str, str]:
     """Write one bundle ``<root>/job_id=<id>`` for each of the jobs that has rows in ``txns``.
 
-    Every report is computed once for all the jobs. Whatever an earlier attempt left of their
-    bundles is replaced, and other jobs' bundles are not touched. Returns the paths by job.
+    Every report is computed once for all the jobs. Each bundle appears whole, in place of whatever
+    an earlier attempt left; see ``replacing_job_folders``. Returns the paths by job.
     """
     spark = txns.sparkSession
     txns = txns.where(F.col("job_id").isin(*job_ids))
     total_rows = dict(txns.groupBy("job_id").count().collect())
-    bundles = {job_id: job_folder(root, job_id) for job_id in total_rows}
-    if not bundles:
-        return bundles
-    earlier = {job_id: path for job_id, path in bundles.items() if files.exists(spark, path)}
-    run_together(spark, (partial(_write_job_sheets, txns, name, root, earlier) for name in SHEETS))
-
-    # Parquet footers answer this count; no report is read or computed again.
-    written = spark.read.schema("job_id string, sheet string").option("basePath", root)
-    counted = written.parquet(*bundles.values()).groupBy(folder_job_id(), "sheet").count()
-    counts = {(job_id, name): count for job_id, name, count in counted.collect()}
-    manifests = [
-        {"job_id": job_id, **entry}
-        for job_id, rows in total_rows.items()
-        for entry in _manifest({name: counts.get((job_id, name), 0) for name in SHEETS}, rows)
-    ]
-    entries = literal_rows(spark, manifests, f"job_id string, {MANIFEST_SCHEMA}")
-    writers = min(len(bundles), spark.sparkContext.defaultParallelism)
-    _replace_job_sheets(entries.repartition(writers, "job_id"), MANIFEST, root)
-    return bundles
+    if total_rows:
+        with replacing_job_folders(spark, root) as draft:
+            run_together(spark, (partial(_write_job_reports, txns, name, draft) for name in SHEETS))
+            _write_job_manifests(spark, total_rows, draft)
+    return {job_id: job_folder(root, job_id) for job_id in total_rows}
 
 
 def read_manifest(spark: SparkSession, bundle: str) -> DataFrame:
@@ -150,8 +150,8 @@ def read_sheet(spark: SparkSession, bundle: str, name: str) -> DataFrame:
         # A job's empty reports have no folder.
         return SHEETS[name].report(with_types(no_rows(spark, TABLES["card_txns"])))
     rows = spark.read.parquet(sheet_path(bundle, name))
-    ranked_by = SHEETS[name].ranked_by if name in SHEETS else None
-    return rows.orderBy(F.desc(ranked_by), *rows.columns) if ranked_by in rows.columns else rows
+    is_ranked = name in SHEETS and SHEETS[name].ranked_by in rows.columns
+    return rows.orderBy(*SHEETS[name].order()) if is_ranked else rows
 
 
 def _write_bundle(
@@ -161,7 +161,7 @@ def _write_bundle(
     root: str,
     as_csv: bool,
 ) -> str:
-    bundle = f"{root}/run={datetime.now(UTC):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:8]}"
+    bundle = f"{root}/run={files.run_stamp()}"
     writes = (
         partial(_write_sheet, report, sheet_path(bundle, name), as_csv)
         for name, report in sheets.items()
@@ -193,21 +193,35 @@ def _write_sheet(report: DataFrame, path: str, as_csv: bool) -> int:
     return observation.get["rows"]
 
 
-def _write_job_sheets(txns: DataFrame, name: str, root: str, earlier: Mapping[str, str]) -> None:
-    """Write one report into the bundle of every job. ``earlier`` are the bundles that existed."""
+def _write_job_reports(txns: DataFrame, name: str, draft: str) -> None:
+    """Write one report into the bundle of every job."""
     sheet = SHEETS[name]
-    report = sheet.report(txns, per=["job_id"])
-    paths = {job_id: sheet_path(bundle, name) for job_id, bundle in earlier.items()}
-    rewritten = {job_id for job_id, path in paths.items() if files.exists(txns.sparkSession, path)}
-    by_job = report if sheet.ranked_by else report.hint("rebalance", "job_id")
-    _replace_job_sheets(by_job, name, root)
-    if rewritten:
-        # A partitioned write skips a job whose report has become empty.
-        filled = report.where(F.col("job_id").isin(*rewritten)).select("job_id").distinct()
-        for job_id in rewritten - {row.job_id for row in filled.collect()}:
-            report.drop("job_id").limit(0).write.parquet(paths[job_id], mode="overwrite")
-
-
-def _replace_job_sheets(rows: DataFrame, name: str, root: str) -> None:
-    writer = rows.withColumn("sheet", F.lit(name)).write.partitionBy("job_id", "sheet")
-    writer.option("partitionOverwriteMode", "dynamic").parquet(root, mode="overwrite")
+    report = sheet.report(txns, per=["job_id"]).withColumn("sheet", F.lit(name))
+    if sheet.keys:
+        # Ranges split a huge job over many tasks, and share out the many files of small ones.
+        tasks = shuffle_tasks(txns.sparkSession)
+        spread = report.repartitionByRange(tasks, "job_id", *sheet.order())
+    else:
+        spread = report.hint("rebalance", "job_id")
+    _write_job_sheets(spread.sortWithinPartitions("job_id", "sheet", *sheet.order()), draft)
+
+
+def _write_job_manifests(spark: SparkSession, total_rows: Mapping[str, int], draft: str) -> None:
+    # Parquet footers answer this count; no report is read or computed again.
+    written = spark.read.schema("job_id string, sheet string").parquet(draft)
+    counted = written.groupBy(folder_job_id(), "sheet").count()
+    counts = {(job_id, name): count for job_id, name, count in counted.collect()}
+    manifests = [
+        {"job_id": job_id, "sheet": MANIFEST, **entry}
+        for job_id, rows in total_rows.items()
+        for entry in _manifest({name: counts.get((job_id, name), 0) for name in SHEETS}, rows)
+    ]
+    entries = literal_rows(spark, manifests, f"job_id string, sheet string, {MANIFEST_SCHEMA}")
+    tasks = min(len(total_rows), shuffle_tasks(spark))
+    _write_job_sheets(entries.repartition(tasks, "job_id"), draft)
+
+
+def _write_job_sheets(rows: DataFrame, draft: str) -> None:
+    # The draft is new. This mode is chosen because it lets several writers share one root.
+    writer = rows.write.partitionBy("job_id", "sheet").option("partitionOverwriteMode", "dynamic")
+    writer.parquet(draft, mode="overwrite")

@@ -2,13 +2,17 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from swipelake.sources import files
+
 T = TypeVar("T")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -27,6 +31,11 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_FEWEST_LISTING_TASKS = 32
+
+_stage_folder: ContextVar[str | None] = ContextVar("stage_folder", default=None)
+
 
 def build_session(
     app_name: str = "swipelake",
@@ -38,9 +47,26 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def use_utc(spark: SparkSession) -> None:
-    """Make the session read times and cut days in UTC, as all tables of this library do."""
+def prepare(spark: SparkSession) -> None:
+    """Make any session read times and cut days in UTC, as all tables of this library do.
+
+    Unless the session has a setting of its own, it also stops starting a task for every single
+    job or date folder that it lists.
+    """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    tasks = max(spark.sparkContext.defaultParallelism, _FEWEST_LISTING_TASKS)
+    set_defaults(spark, {_LISTING_TASKS_SETTING: str(tasks)})
+
+
+def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Apply those of the settings for which the session has no value of its own."""
+    for name, value in settings.items():
+        spark.conf.set(name, spark.conf.get(name, value))
+
+
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The full width of a shuffle, for work that costs more than its few bytes suggest."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -70,20 +96,37 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stage(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet: readers skip columns, and Spark knows the true size.
+
+    Rows that a loop carries forward must be staged. A checkpoint keeps the size estimate of its
+    input, which every join multiplies, until planning spends minutes on that one number.
+    """
+    spark = rows.sparkSession
+    folder = _stage_folder.get() or files.folder_until_exit(spark, f"{shared_folder(spark)}/stages")
+    path = f"{folder}/{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def short_lived_stages(spark: SparkSession) -> Iterator[None]:
+    """Free what is staged inside the block when the block ends, not when the application does."""
+    with files.temporary_folder(spark, f"{shared_folder(spark)}/stages") as folder:
+        outer = _stage_folder.set(folder)
+        try:
+            yield
+        finally:
+            _stage_folder.reset(outer)
+
+
 def checkpoint_and_measure(
-    rows: DataFrame, /, **metrics: Column
+    rows: DataFrame, store: Callable[[DataFrame], DataFrame] = checkpoint, /, **metrics: Column
 ) -> tuple[DataFrame, dict[str, Any]]:
-    """Checkpoint ``rows`` and evaluate the aggregates ``metrics`` in the same pass."""
+    """Store ``rows`` and evaluate the aggregates ``metrics`` in the same pass."""
     observation = Observation()
     named = [metric.alias(name) for name, metric in metrics.items()]
-    return checkpoint(rows.observe(observation, *named)), observation.get
-
-
-def stage(rows: DataFrame) -> DataFrame:
-    """Like ``checkpoint``, but as Parquet, for wide rows of which each reader needs only a part."""
-    path = run_folder(rows.sparkSession, "stage")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return store(rows.observe(observation, *named)), observation.get
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
@@ -91,7 +134,7 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
 
     All of them have ended by the time this returns their results or raises the first error.
     """
-    actions = list(actions)
+    actions = [inheritable_thread_target(spark)(action) for action in actions]
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, action) for action in actions]
     return [future.result() for future in futures]

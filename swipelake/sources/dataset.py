@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from swipelake.domain import TRANSACTION_COLUMNS
 from swipelake.functions.parsing import read_decimal, read_time
-from swipelake.session import use_utc
+from swipelake.session import prepare
 
 _LOOKUP_LINES = "line_id bigint, line_text string"
 
@@ -37,13 +37,13 @@ TABLES = {
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of the dataset. Its times mean UTC, and the session is set to match."""
-    use_utc(spark)
+    prepare(spark)
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of the dataset as a stream of its files."""
-    use_utc(spark)
+    prepare(spark)
     # The file source wants a folder or a pattern; the braces make a pattern of a single file too.
     return spark.readStream.schema(TABLES[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
 

@@ -1,16 +1,20 @@
 """Small metadata operations on any file system that Spark can read.
 
-Data never passes through here, and nothing here deletes.
+Data never passes through here. The only folders that are ever removed are the temporary ones that
+this module has named and made itself.
 """
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+def run_stamp() -> str:
+    """A folder name that sorts by time and that no other run uses."""
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:8]}"
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -63,5 +67,49 @@ def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> bool
     write_text(spark, f"{draft}/{name}", text)
     system, target = _resolve(spark, folder)
     if not system.exists(target):
-        system.rename(_resolve(spark, draft)[1], target)
+        system.rename(_hadoop_path(spark, draft), target)
     return read_text(spark, f"{folder}/{name}") == text
+
+
+def move(spark: SparkSession, source: str, destination: str) -> None:
+    """Give a file or folder another path. One that is taken is an error."""
+    system, target = _resolve(spark, destination)
+    system.mkdirs(target.getParent())
+    if system.exists(target) or not system.rename(_hadoop_path(spark, source), target):
+        raise OSError(f"Could not move {source} to {destination}.")
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new folder in ``parent`` that lasts until the end of the block."""
+    folder = _new_folder(spark, parent)
+    try:
+        yield folder
+    finally:
+        system, target = _resolve(spark, folder)
+        system.delete(target, True)
+
+
+def folder_until_exit(spark: SparkSession, parent: str) -> str:
+    """A new folder in ``parent`` that lasts until the application ends."""
+    folder = _new_folder(spark, parent)
+    system, target = _resolve(spark, folder)
+    system.deleteOnExit(target)
+    return folder
+
+
+def _new_folder(spark: SparkSession, parent: str) -> str:
+    folder = f"{parent}/{uuid.uuid4().hex}"
+    system, target = _resolve(spark, folder)
+    system.mkdirs(target)
+    return folder
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    # Asking for the full name takes one call to the JVM instead of one per package.
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+
+
+def _resolve(spark: SparkSession, path: str):
+    target = _hadoop_path(spark, path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()), target

@@ -1,7 +1,8 @@
 """Raw deliveries as CSV with a header, in one folder ``job_id=<id>`` per job."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -44,15 +45,35 @@ def csv_writer(rows: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> DataFrame
     return rows.write.format("csv").options(**_WRITE_OPTIONS, maxRecordsPerFile=rows_per_file)
 
 
+@contextmanager
+def replacing_job_folders(spark: SparkSession, root: str) -> Iterator[str]:
+    """A draft root to write job folders into. If the block succeeds, they move into ``root``.
+
+    Readers and streams therefore never meet half a job. The folder that a job had before is kept
+    under ``<root>/_superseded``, where Spark does not look, and other jobs are not touched.
+    """
+    root = root.rstrip("/")
+    superseded = f"{root}/_superseded/{files.run_stamp()}"
+    with files.temporary_folder(spark, f"{root}/_drafts") as draft:
+        yield draft
+        written = [name for name in files.list_names(spark, draft) if name.startswith("job_id=")]
+        for name in written:
+            if files.exists(spark, f"{root}/{name}"):
+                files.move(spark, f"{root}/{name}", f"{superseded}/{name}")
+            files.move(spark, f"{draft}/{name}", f"{root}/{name}")
+
+
 def write_job(rows: DataFrame, root: str, job_id: str, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Write the folder of one job anew. Unlike ``write_jobs``, this needs no shuffle."""
-    csv_writer(rows, rows_per_file).save(job_folder(root, job_id), mode="overwrite")
+    with replacing_job_folders(rows.sparkSession, root) as draft:
+        csv_writer(rows, rows_per_file).save(job_folder(draft, job_id))
 
 
 def write_jobs(rows: DataFrame, root: str, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Write the folder of every job in ``rows`` anew, and leave those of other jobs alone."""
     writer = csv_writer(rows.hint("rebalance", "job_id"), rows_per_file).partitionBy("job_id")
-    writer.save(root, mode="overwrite", partitionOverwriteMode="dynamic")
+    with replacing_job_folders(rows.sparkSession, root) as draft:
+        writer.save(draft, mode="append")
 
 
 def read_job(

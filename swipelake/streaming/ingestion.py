@@ -8,7 +8,7 @@ from swipelake.functions.money import total
 from swipelake.functions.text import fingerprint
 from swipelake.ledger.events import latest_state
 from swipelake.operators.copies import drop_copies
-from swipelake.session import use_utc
+from swipelake.session import prepare
 from swipelake.sources.dataset import with_types
 from swipelake.sources.job_folders import stream_jobs
 from swipelake.streaming.sinks import StreamJob, append_to_files, apply_to_table
@@ -16,7 +16,7 @@ from swipelake.streaming.sinks import StreamJob, append_to_files, apply_to_table
 
 def pick_up_jobs(spark: SparkSession, raw_root: str, root: str) -> StreamJob:
     """Append the typed rows of every file that appears in a job folder under ``raw_root``."""
-    use_utc(spark)
+    prepare(spark)
     return append_to_files(with_types(stream_jobs(spark, raw_root)), root)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from swipelake.session import use_utc
+from swipelake.session import prepare, set_defaults
 from swipelake.sources.versioned import VersionedTable, retrying
 
 # Unless the session says otherwise, state lives in RocksDB, where it may outgrow the heap, and
@@ -81,8 +81,6 @@ def apply_to_table(
 
 
 def _writer(rows: DataFrame, root: str) -> DataStreamWriter:
-    spark = rows.sparkSession
-    use_utc(spark)
-    for name, value in _STATE_SETTINGS.items():
-        spark.conf.set(name, spark.conf.get(name, value))
+    prepare(rows.sparkSession)
+    set_defaults(rows.sparkSession, _STATE_SETTINGS)
     return rows.writeStream.option("checkpointLocation", f"{root}/checkpoint")

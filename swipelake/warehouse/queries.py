@@ -136,7 +136,7 @@ def segments_time_travel(
 
 def star_schema_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Load the dashboard warehouse, and summarise it by month, card company and category."""
-    warehouse = StarSchema(spark, run_folder(spark, "star"))
+    warehouse = StarSchema(spark, root or run_folder(spark, "star"))
     warehouse.load(read_transactions(spark, data_dir))
     return warehouse.monthly_summary()
 

@@ -47,6 +47,20 @@ def test_rewriting_a_job_leaves_the_others_alone_and_caps_its_files(spark, root)
     assert_same_rows(cities, [("keep", "X"), *[("redo", "Y")] * 5])
 
 
+def test_a_replaced_delivery_is_kept_and_a_failed_one_leaves_no_trace(spark, root):
+    job_folders.write_jobs(raw_frame(spark, [txn(city="First")]), root)
+    job_folders.write_job(raw_frame(spark, [txn(city="Second")]).drop("job_id"), root, "j1")
+    (superseded,) = data_files(f"{root}/_superseded")
+    assert "First" in Path(superseded).read_text()
+
+    before = data_files(root)
+    doomed = raw_frame(spark, [txn()]).repartition(2).withColumn("city", F.raise_error("lost"))
+    with pytest.raises(Exception, match="lost"):
+        job_folders.write_jobs(doomed.withColumn("city", F.col("city").cast("string")), root)
+    assert data_files(root) == before and not list(Path(root, "_drafts").iterdir())
+    assert_same_rows(spark.read.csv(root, header=True).select("city"), [("Second",)])
+
+
 def test_a_renamed_header_stops_a_plain_read(spark, root):
     write_files(root, {"job_id=j1/part.csv": [HEADER.replace("person_name", "holder"), csv_line()]})
     with pytest.raises(Exception, match="(?s)FAILED_READ_FILE|does not conform"):

@@ -210,7 +210,7 @@ def test_job_bundles_equal_the_reports_of_each_job_alone(spark, awkward_data, ro
             stored, expected = bundle.read_sheet(spark, bundles[job_id], name), rows_of(report)
             assert stored.dtypes == report.dtypes
             assert_same_rows(stored, expected)
-            if bundle.SHEETS[name].is_ranked:
+            if bundle.SHEETS[name].ranked_by:
                 parts = sorted(data_files(bundle.sheet_path(bundles[job_id], name)))
                 rows = [row for part in parts for row in pq.ParquetFile(part).read().to_pylist()]
                 assert [tuple(row.values()) for row in rows] == expected

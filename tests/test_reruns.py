@@ -3,6 +3,7 @@
 import pytest
 
 from swipelake.catalog import all_queries
+from swipelake.warehouse.star import StarSchema
 from tests.builders import data_files
 from tests.comparison import assert_same_rows, rows_of
 
@@ -28,6 +29,12 @@ def test_a_second_run_writes_nothing(spark, awkward_data, root, name):
     assert data_files(root) == written
 
 
+def test_the_warehouse_is_reloaded_under_its_root(spark, awkward_data, root):
+    for _ in range(2):
+        QUERIES["star_schema_load"](spark, awkward_data, root=root)
+    assert StarSchema(spark, root).facts().version == 2
+
+
 def test_a_second_claim_takes_other_jobs(spark, awkward_data, root):
     first, second = (
         {row.job_id for row in QUERIES["ledger_claim"](spark, awkward_data, root=root).collect()}

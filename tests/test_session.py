@@ -1,9 +1,17 @@
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
-from swipelake.session import SHARED_FOLDER_SETTING, run_folder, run_together, shared_folder, stage
+from swipelake.session import (
+    SHARED_FOLDER_SETTING,
+    run_folder,
+    run_together,
+    shared_folder,
+    short_lived_stages,
+    stage,
+)
 
 
 def test_work_goes_to_the_folder_that_the_session_names(spark, root, monkeypatch):
@@ -15,7 +23,17 @@ def test_work_goes_to_the_folder_that_the_session_names(spark, root, monkeypatch
     monkeypatch.setattr(spark.conf, "get", setting)
     assert run_folder(spark, "a").startswith(f"{root}/a-")
     assert run_folder(spark, "a") != run_folder(spark, "a")
-    assert stage(spark.range(3)).count() == 3 and list(Path(root).glob("stage-*/part-*"))
+    assert stage(spark.range(3)).count() == 3 and list(Path(root).rglob("part-*"))
+
+
+def test_a_block_frees_its_own_stages_and_no_others(spark):
+    lasting = stage(spark.range(3))
+    with short_lived_stages(spark):
+        (passing,) = run_together(spark, [lambda: stage(spark.range(5))])
+        stored = [Path(urlparse(name).path) for name in passing.inputFiles()]
+        assert stored and all(path.exists() for path in stored)
+    assert not any(path.exists() for path in stored)
+    assert lasting.count() == 3 and stage(spark.range(2)).count() == 2
 
 
 def test_a_cluster_never_falls_back_on_a_local_folder():
