@@ -1,54 +1,79 @@
 """How likely a payment is to be declined, from what is known when it is attempted.
 
-The model is a ridge logistic regression on hashed categories. Hashing needs no vocabulary and no
-join, has a fixed size however many cards there are, and lets unseen values pass harmlessly.
+A ridge logistic regression on hashed categories gives the odds of such a payment on an ordinary
+card. Hashing needs no vocabulary, has a fixed size and lets unseen values pass harmlessly. Cards
+grow with the data, so what each card's own record adds is kept in a table and joined.
 """
 
+from typing import NamedTuple
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipelake.domain import APPROVED, DECLINED
-from swipelake.functions.conditions import has_status
+from swipelake.functions.conditions import has_status, present
 from swipelake.models.features import amount_band, positive_probability, store, with_every_label
+from swipelake.operators.joins import attach
 from swipelake.session import checkpoint_and_measure
 
-_CATEGORICAL = (
-    "card_number",
-    "card_company",
-    "merch_name",
-    "merch_cat",
-    "pay_meth",
-    "city",
-    "txn_type",
-)
+_CATEGORICAL = ("card_company", "merch_name", "merch_cat", "pay_meth", "city", "txn_type")
+_HASH_BUCKETS = 2**14
 
 # The precision of the prior on each weight: a value needs some dozens of rows to earn one.
 _RIDGE = 8.0
-_MIN_HASH_BITS, _MAX_HASH_BITS = 12, 20
+# A card's record is blended with this many payments that went just as the regression expects.
+_PRIOR_ROWS = 60
+
+
+class DeclineModel(NamedTuple):
+    """The regression, and per card the factor by which its odds of a decline differ from it."""
+
+    regression: PipelineModel
+    cards: DataFrame
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "DeclineModel":
+        """The model that ``train`` stored at ``path``."""
+        return cls(PipelineModel.load(f"{path}/regression"), spark.read.parquet(f"{path}/cards"))
 
-def train(history: DataFrame, path: str) -> PipelineModel:
+
+def train(history: DataFrame, path: str) -> DeclineModel:
     """Fit the model to the approved and declined rows, and store it at ``path``."""
     traits = _traits()
+    label = has_status(DECLINED).cast("double").alias("label")
     decided = history.where(has_status(APPROVED, DECLINED)).withColumns(traits)
-    labelled = decided.select(has_status(DECLINED).cast("double").alias("label"), *traits)
-    examples, found = checkpoint_and_measure(with_every_label(labelled, [0, 1]), rows=F.count("*"))
+    hasher = FeatureHasher(inputCols=list(traits), outputCol="features", numFeatures=_HASH_BUCKETS)
+    labelled = with_every_label(decided.select(label, "card_number", *traits), [0, 1])
+    hashed = hasher.transform(labelled).drop(*traits)
+    examples, found = checkpoint_and_measure(hashed, rows=F.count("*"))
 
-    bits = min(max(found["rows"].bit_length() - 2, _MIN_HASH_BITS), _MAX_HASH_BITS)
-    hasher = FeatureHasher(inputCols=list(traits), outputCol="features", numFeatures=2**bits)
-    regression = LogisticRegression(
+    fitted = LogisticRegression(
         regParam=_RIDGE / found["rows"], standardization=False, maxIter=40, tol=1e-5
-    )
-    return store(PipelineModel([hasher, regression.fit(hasher.transform(examples))]), path)
+    ).fit(examples)
+    regression = store(PipelineModel([hasher, fitted]), f"{path}/regression")
+    _card_factors(regression.stages[-1].transform(examples)).write.parquet(f"{path}/cards")
+    return DeclineModel(regression, history.sparkSession.read.parquet(f"{path}/cards"))
 
 
-def score(model: PipelineModel, txns: DataFrame) -> DataFrame:
+def score(model: DeclineModel, txns: DataFrame) -> DataFrame:
     """Add ``decline_probability`` to typed transactions. Their status is not looked at."""
-    scored = model.transform(txns.withColumns(_traits()))
-    return scored.select(*txns.columns, positive_probability().alias("decline_probability"))
+    known = attach(txns, model.cards, ["card_number"], load="card_rows")
+    scored = model.regression.transform(known.withColumns(_traits()))
+    usual = positive_probability()
+    weighted = usual * F.coalesce("odds_factor", F.lit(1.0))
+    probability = weighted / (weighted + (1 - usual))
+    return scored.select(*txns.columns, probability.alias("decline_probability"))
+
+
+def _card_factors(scored: DataFrame) -> DataFrame:
+    rows, expected = F.count("*"), F.avg(positive_probability())
+    observed = (F.sum("label") + _PRIOR_ROWS * expected) / (rows + _PRIOR_ROWS)
+    factor = F.try_divide(observed * (1 - expected), (1 - observed) * expected)
+    cards = scored.where(present("card_number")).groupBy("card_number")
+    return cards.agg(rows.alias("card_rows"), factor.alias("odds_factor"))
 
 
 def _traits() -> dict[str, Column]:

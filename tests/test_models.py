@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from swipelake.domain import CATEGORIES
-from swipelake.models import anomalies, queries
+from swipelake.models import anomalies, declines, queries
 from tests import brute_force
 from tests.builders import later, load, txn, typed_frame, write_dataset
 from tests.comparison import assert_same_rows, rows_of
@@ -34,6 +34,17 @@ def test_declines_are_ranked_and_calibrated_on_later_payments(spark, larger_data
     assert np.mean(probability) == pytest.approx(np.mean(declined), abs=0.015)
 
 
+def test_a_stored_decline_model_remembers_each_card(spark, root):
+    history = [txn(card_number="bad", txn_status="Declined")] * 50 + [txn(card_number="good")] * 200
+    declines.train(typed_frame(spark, history), root)
+    cards = ["good", "unseen", None, "bad"]
+    attempts = typed_frame(spark, [txn(card_number=card, txn_status=None) for card in cards])
+    scored = declines.score(declines.DeclineModel.load(spark, root), attempts)
+    by_card = dict(rows_of(scored.select("card_number", "decline_probability")))
+    good, unseen, unknown, bad = map(by_card.get, cards)
+    assert 0 < good < 0.1 and unseen == unknown == pytest.approx(0.2, abs=0.02) and 0.5 < bad < 1
+
+
 def test_later_statuses_do_not_reach_the_decline_model(spark, awkward_data, tmp_path):
     swapped = {"Approved": "Declined", "Declined": "Approved"}
     rows = [
