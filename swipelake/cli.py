@@ -16,12 +16,14 @@ from swipelake.plans.extraction import DEFAULT_FEED, ROWS_PER_JOB, extract
 from swipelake.plans.ingestion import ingest_folders
 from swipelake.plans.reporting import JOBS_PER_WAVE, report_on_raw_files
 from swipelake.quality.codes import with_repaired_codes
-from swipelake.reports.bundle import export_as_csv, publish_bundle
+from swipelake.reports.bundle import export_as_csv, publish_bundle, read_reports
+from swipelake.reports.comparison import compare_reports
 from swipelake.session import build_session
 from swipelake.sources.lookups import LOOKUP_FIELDS
 from swipelake.sources.schema import specs_from_json
 from swipelake.sources.versioned import VersionedTable
 from swipelake.streaming.ingestion import pick_up_jobs
+from swipelake.streaming.reporting import report_on_arrivals
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -94,6 +96,13 @@ def _export(arguments: argparse.Namespace) -> None:
     print(export_as_csv(_session(arguments), arguments.bundle, arguments.output))
 
 
+def _compare(arguments: argparse.Namespace) -> None:
+    """Count, sheet by sheet, the rows in which a bundle differs from an earlier one."""
+    spark = _session(arguments)
+    old, new = (read_reports(spark, path) for path in (arguments.earlier, arguments.bundle))
+    compare_reports(old, new).show(truncate=False)
+
+
 def _compact(arguments: argparse.Namespace) -> None:
     """Rewrite the partitions of a table that many small loads have scattered."""
     table = VersionedTable.open(_session(arguments), arguments.table)
@@ -102,8 +111,9 @@ def _compact(arguments: argparse.Namespace) -> None:
 
 
 def _pickup(arguments: argparse.Namespace) -> None:
-    """Stream new job folders into a Parquet table."""
-    job = pick_up_jobs(_session(arguments), arguments.raw_root, arguments.output)
+    """Stream new job folders into a Parquet table, or into a bundle for each job."""
+    start = report_on_arrivals if arguments.reports else pick_up_jobs
+    job = start(_session(arguments), arguments.raw_root, arguments.output)
     if arguments.follow:
         job.follow().awaitTermination()
     else:
@@ -148,6 +158,7 @@ def _parser() -> argparse.ArgumentParser:
         "--raw-root": "folder that holds the job_id=<id> folders",
         "--table": "folder of a stored table, such as the one that ingest prints",
         "--bundle": "folder of a bundle, such as a job's processed_path",
+        "--earlier": "folder of the bundle to compare with",
         "--data": "folder that holds card_txns.parquet and the other tables",
         "--output": "folder to write to",
     }
@@ -185,9 +196,11 @@ def _parser() -> argparse.ArgumentParser:
     bundle.add_argument("--repair-codes", action="store_true", help='count "declined " as Declined')
 
     command("export", _export, "--bundle", "--output")
+    command("compare", _compare, "--bundle", "--earlier")
     command("compact", _compact, "--table")
 
     pickup = command("pickup", _pickup, "--raw-root", "--output")
+    pickup.add_argument("--reports", action="store_true", help="write bundles, not a table")
     pickup.add_argument("--follow", action="store_true", help="keep waiting for new folders")
 
     query = command("query", _query, "--data")

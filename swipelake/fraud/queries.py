@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from swipelake.fraud import network, patterns, verdicts
+from swipelake.fraud import network, patterns, triage, verdicts
 from swipelake.sources.dataset import read_table, read_transactions
 
 
@@ -46,6 +46,16 @@ def alert_threshold_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.backtest_thresholds(*_with_reviews(spark, data_dir))
 
 
+def fraud_rule_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each of the alert rules, and their combination, has fared against the verdicts."""
+    return triage.rule_scorecard(*_with_reviews(spark, data_dir))
+
+
+def fraud_case_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alerted card-days that await a verdict, ranked by how similar cases ended."""
+    return triage.case_queue(*_with_reviews(spark, data_dir))
+
+
 def common_point_of_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merchants at which defrauded cards were used in the month before their first fraud."""
     return verdicts.common_points_of_purchase(*_with_reviews(spark, data_dir))

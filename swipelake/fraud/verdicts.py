@@ -1,5 +1,7 @@
 """Learning from the verdicts that analysts have given on card-days."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,22 +36,30 @@ def backtest_thresholds(txns: DataFrame, reviews: DataFrame, highest: int = 10)
     declines = daily_declines(txns).where(present(*CARD_DAY))
     level = F.least(F.zeroifnull("decline_count"), F.lit(highest + 1)).alias("level")
     card_days = declines.join(judged_card_days(reviews), CARD_DAY, "full")
-    histogram = card_days.groupBy(level, "is_fraud").count()
+    alerts = {threshold: F.col("level") > threshold for threshold in range(highest + 1)}
+    return alert_outcomes(card_days.groupBy(level, "is_fraud").count(), "threshold", alerts)
+
+
+def alert_outcomes(
+    histogram: DataFrame, label: str, alerts: Mapping[int | str, Column]
+) -> DataFrame:
+    """One row for each of the ``alerts``, conditions on a ``count`` of card-days by verdict."""
 
     def days(condition: Column) -> Column:
         return F.zeroifnull(F.sum(F.when(condition, F.col("count"))))
 
-    def outcome(threshold: int) -> Column:
-        alerted, fraud = F.col("level") > threshold, F.col("is_fraud")
-        return F.struct(
-            F.lit(threshold).alias("threshold"),
+    fraud = F.col("is_fraud")
+    counts = (
+        F.struct(
+            F.lit(name).alias(label),
             days(alerted).alias("alerts"),
             days(alerted & fraud).alias("true_alerts"),
             days(alerted & ~fraud).alias("false_alerts"),
             days(~alerted & fraud).alias("missed"),
         )
-
-    outcomes = histogram.agg(F.array(*map(outcome, range(highest + 1))).alias("outcomes"))
+        for name, alerted in alerts.items()
+    )
+    outcomes = histogram.agg(F.array(*counts).alias("outcomes"))
     hits = F.col("true_alerts")
     return outcomes.select(F.inline("outcomes")).withColumns(
         {

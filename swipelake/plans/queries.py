@@ -15,7 +15,7 @@ from swipelake.ledger.store import JobLedger
 from swipelake.plans.extraction import ROWS_PER_JOB, extract
 from swipelake.plans.ingestion import ingest_lines
 from swipelake.plans.reporting import LandingSource, report_on_waiting_jobs
-from swipelake.reports.bundle import read_job_manifests
+from swipelake.reports.job_bundles import read_job_manifests
 from swipelake.session import run_folder
 from swipelake.sources import job_folders, landing
 from swipelake.sources.dataset import read_table, read_transactions, with_types

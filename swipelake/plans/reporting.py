@@ -17,7 +17,7 @@ from swipelake.domain import APPROVED, EXTRACTED, FAILED, RUNNING, TRANSFORMED
 from swipelake.functions.conditions import has_status
 from swipelake.functions.money import or_zero, total
 from swipelake.ledger.store import JobLedger, Outcome
-from swipelake.reports.bundle import publish_job_bundles
+from swipelake.reports.job_bundles import publish_job_bundles
 from swipelake.session import prepare, run_together, short_lived_stages, stage
 from swipelake.sources import landing
 from swipelake.sources.lines import read_job_lines

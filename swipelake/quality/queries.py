@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipelake.operators.sampling import stratified_sample
-from swipelake.quality import codes, deliveries, profiles, rules
+from swipelake.quality import codes, deliveries, profiles, recovery, rules
 from swipelake.quality.merchant_names import resolve_merchant_names
 from swipelake.session import run_folder
 from swipelake.sources.dataset import read_table, read_transactions
@@ -32,6 +32,14 @@ def validate_and_quarantine(
     return rules.validate(raw, specs, root or run_folder(spark, "validated")).quarantine.read()
 
 
+def quarantine_recovery(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Store the rejected rows that pass once rewritten as declared, and count them by reason."""
+    specs = specs_from_table(read_table(spark, data_dir, "field_specs"))
+    rejected = rules.rejected_rows(read_table(spark, data_dir, "card_txns"), specs)
+    recovered = recovery.recover(rejected, specs, root or run_folder(spark, "recovered"))
+    return recovery.recovery_summary(recovered)
+
+
 def job_quality_metrics(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store and return each job's counts of flawed rows, and whether 90% are clean."""
     raw = read_table(spark, data_dir, "card_txns")

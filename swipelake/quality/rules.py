@@ -73,23 +73,32 @@ def rule_metrics(raw: DataFrame, specs: Sequence[FieldSpec]) -> DataFrame:
     return raw.agg(metrics.alias("metrics")).select(F.inline("metrics"))
 
 
+def valid_rows(raw: DataFrame, specs: Sequence[FieldSpec]) -> DataFrame:
+    """The rows that break no rule, with their declared types."""
+    typed = {spec.name: spec.read(F.col(spec.name)) for spec in _applicable(raw, specs)}
+    return raw.where(~any_of(_breaches(raw, specs).values())).withColumns(typed)
+
+
+def rejected_rows(raw: DataFrame, specs: Sequence[FieldSpec]) -> DataFrame:
+    """All other rows as they came, with ``reasons`` such as "city:too_long"."""
+    breaches = _breaches(raw, specs)
+    reasons = F.concat_ws(",", *(F.when(breaches[label], label) for label in sorted(breaches)))
+    return raw.where(any_of(breaches.values())).withColumn("reasons", reasons)
+
+
 def validate(raw: DataFrame, specs: Sequence[FieldSpec], root: str) -> Validated:
-    """Store the valid rows with their types, and the others as they came, with ``reasons``."""
-    specs = _applicable(raw, specs)
-    breaches = {
+    """Store the valid rows as a typed table, and the rejected ones as a quarantine."""
+    outputs = zip(Validated._fields, (valid_rows(raw, specs), rejected_rows(raw, specs)))
+    writes = (partial(publish, rows, f"{root}/{name}") for name, rows in outputs)
+    return Validated(*run_together(raw.sparkSession, writes))
+
+
+def _breaches(raw: DataFrame, specs: Sequence[FieldSpec]) -> dict[str, Column]:
+    return {
         f"{spec.name}:{name}": rule(spec)
-        for spec in specs
+        for spec in _applicable(raw, specs)
         for name, rule in REJECTING_RULES.items()
     }
-    is_rejected = any_of(breaches.values())
-    reasons = F.concat_ws(",", *(F.when(breaches[label], label) for label in sorted(breaches)))
-    typed = {spec.name: spec.read(F.col(spec.name)) for spec in specs}
-    outputs = {
-        "valid": raw.where(~is_rejected).withColumns(typed),
-        "quarantine": raw.where(is_rejected).withColumn("reasons", reasons),
-    }
-    writes = (partial(publish, rows, f"{root}/{name}") for name, rows in outputs.items())
-    return Validated(*run_together(raw.sparkSession, writes))
 
 
 def _applicable(raw: DataFrame, specs: Sequence[FieldSpec]) -> list[FieldSpec]:

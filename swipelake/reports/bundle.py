@@ -7,29 +7,24 @@
     <bundle>/sheet=Manifest/part-*
 
 A bundle is complete once it has its manifest. The files of a ranked report hold its order when
-taken by name.
+taken by name. The bundles of single jobs are packed more tightly, see ``job_bundles``; the readers
+here take both kinds.
 """
 
 import logging
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from swipelake.reports import standard
 from swipelake.reports.standard import CUSTOMER, MERCHANT
-from swipelake.session import run_together, shuffle_tasks
+from swipelake.session import run_together
 from swipelake.sources import files
-from swipelake.sources.dataset import TABLES, with_types
-from swipelake.sources.job_folders import (
-    csv_writer,
-    folder_job_id,
-    job_folder,
-    replacing_job_folders,
-)
-from swipelake.sources.literals import literal_rows, no_rows
+from swipelake.sources.job_folders import csv_writer
+from swipelake.sources.literals import literal_rows
 
 logger = logging.getLogger(__name__)
 
@@ -44,10 +39,6 @@ class Sheet(NamedTuple):
     keys: Sequence[str] = ()
     ranked_by: str | None = None
 
-    def order(self) -> list[Column | str]:
-        """The order in which the rows are stored and shown."""
-        return [F.desc(self.ranked_by), *self.keys] if self.ranked_by else [*self.keys]
-
 
 # The sheets of a bundle, in order.
 SHEETS = {
@@ -64,7 +55,9 @@ SHEETS = {
         standard.card_company_performance, ("card_company",), "approved_amount"
     ),
 }
+SHEET_NUMBERS = {name: number for number, name in enumerate(SHEETS, start=1)}
 
+WORKBOOK = "Workbook"
 MANIFEST = "Manifest"
 MANIFEST_SCHEMA = "sheet_no int, sheet_name string, sheet_rows bigint, total_rows bigint"
 
@@ -111,47 +104,28 @@ def export_as_csv(spark: SparkSession, bundle: str, root: str) -> str:
     return _write_bundle(spark, sheets, lambda: manifest[0].total_rows, root, as_csv=True)
 
 
-def publish_job_bundles(txns: DataFrame, job_ids: Collection[str], root: str) -> dict[str, str]:
-    """Write one bundle ``<root>/job_id=<id>`` for each of the jobs that has rows in ``txns``.
-
-    Every report is computed once for all the jobs. Each bundle appears whole, in place of whatever
-    an earlier attempt left; see ``replacing_job_folders``. Returns the paths by job.
-    """
-    spark = txns.sparkSession
-    txns = txns.where(F.col("job_id").isin(*job_ids))
-    total_rows = dict(txns.groupBy("job_id").count().collect())
-    if total_rows:
-        with replacing_job_folders(spark, root) as draft:
-            run_together(spark, (partial(_write_job_reports, txns, name, draft) for name in SHEETS))
-            _write_job_manifests(spark, total_rows, draft)
-    return {job_id: job_folder(root, job_id) for job_id in total_rows}
-
-
 def read_manifest(spark: SparkSession, bundle: str) -> DataFrame:
     """The sheets of a bundle with their row counts. An incomplete bundle is an error."""
     return spark.read.schema(MANIFEST_SCHEMA).parquet(sheet_path(bundle, MANIFEST))
 
 
-def read_job_manifests(spark: SparkSession, root: str) -> DataFrame:
-    """The manifests of all complete job bundles under ``root``, with ``job_id``."""
-    schema = f"job_id string, {MANIFEST_SCHEMA}"
-    pattern = sheet_path(f"{root}/job_id=*", MANIFEST)
-    if not files.matches_any(spark, pattern):
-        return no_rows(spark, schema)
-    manifests = spark.read.schema(schema).option("basePath", root).parquet(pattern)
-    return manifests.select(folder_job_id(), "sheet_no", "sheet_name", "sheet_rows", "total_rows")
-
-
 def read_sheet(spark: SparkSession, bundle: str, name: str) -> DataFrame:
     """One report of a complete Parquet bundle, in its order if it has one."""
     if not files.exists(spark, sheet_path(bundle, MANIFEST)):
         raise FileNotFoundError(f"There is no complete bundle at {bundle}.")
-    if not files.exists(spark, sheet_path(bundle, name)):
-        # A job's empty reports have no folder.
-        return SHEETS[name].report(with_types(no_rows(spark, TABLES["card_txns"])))
-    rows = spark.read.parquet(sheet_path(bundle, name))
-    is_ranked = name in SHEETS and SHEETS[name].ranked_by in rows.columns
-    return rows.orderBy(*SHEETS[name].order()) if is_ranked else rows
+    if files.exists(spark, sheet_path(bundle, name)):
+        rows = spark.read.parquet(sheet_path(bundle, name))
+    else:
+        workbook = spark.read.parquet(sheet_path(bundle, WORKBOOK))
+        rows = workbook.where(F.col("sheet_no") == SHEET_NUMBERS[name]).select(f"{name}.*")
+    sheet = SHEETS.get(name)
+    is_ranked = sheet and sheet.ranked_by in rows.columns
+    return rows.orderBy(F.desc(sheet.ranked_by), *sheet.keys) if is_ranked else rows
+
+
+def read_reports(spark: SparkSession, bundle: str) -> dict[str, DataFrame]:
+    """The ten reports of a complete Parquet bundle, by sheet name."""
+    return {name: read_sheet(spark, bundle, name) for name in SHEETS}
 
 
 def _write_bundle(
@@ -167,19 +141,15 @@ def _write_bundle(
         for name, report in sheets.items()
     )
     total_rows, *counts = run_together(spark, [count_input, *writes])
-    manifest = _manifest(dict(zip(sheets, counts)), total_rows)
+    manifest = [
+        {"sheet_no": number, "sheet_name": name, "sheet_rows": count, "total_rows": total_rows}
+        for number, (name, count) in enumerate(zip(sheets, counts), start=1)
+    ]
     literal_rows(spark, manifest, MANIFEST_SCHEMA).write.parquet(sheet_path(bundle, MANIFEST))
     logger.info("Published %d sheets over %d rows at %s", len(sheets), total_rows, bundle)
     return bundle
 
 
-def _manifest(counts: Mapping[str, int], total_rows: int) -> list[dict]:
-    return [
-        {"sheet_no": number, "sheet_name": name, "sheet_rows": count, "total_rows": total_rows}
-        for number, (name, count) in enumerate(counts.items(), start=1)
-    ]
-
-
 def _write_sheet(report: DataFrame, path: str, as_csv: bool) -> int:
     """Write one report and return the number of its rows, counted on the way."""
     figures = [name for name, datatype in report.dtypes if datatype == "double"]
@@ -191,37 +161,3 @@ def _write_sheet(report: DataFrame, path: str, as_csv: bool) -> int:
     else:
         shown.write.parquet(path)
     return observation.get["rows"]
-
-
-def _write_job_reports(txns: DataFrame, name: str, draft: str) -> None:
-    """Write one report into the bundle of every job."""
-    sheet = SHEETS[name]
-    report = sheet.report(txns, per=["job_id"]).withColumn("sheet", F.lit(name))
-    if sheet.keys:
-        # Ranges split a huge job over many tasks, and share out the many files of small ones.
-        tasks = shuffle_tasks(txns.sparkSession)
-        spread = report.repartitionByRange(tasks, "job_id", *sheet.order())
-    else:
-        spread = report.hint("rebalance", "job_id")
-    _write_job_sheets(spread.sortWithinPartitions("job_id", "sheet", *sheet.order()), draft)
-
-
-def _write_job_manifests(spark: SparkSession, total_rows: Mapping[str, int], draft: str) -> None:
-    # Parquet footers answer this count; no report is read or computed again.
-    written = spark.read.schema("job_id string, sheet string").parquet(draft)
-    counted = written.groupBy(folder_job_id(), "sheet").count()
-    counts = {(job_id, name): count for job_id, name, count in counted.collect()}
-    manifests = [
-        {"job_id": job_id, "sheet": MANIFEST, **entry}
-        for job_id, rows in total_rows.items()
-        for entry in _manifest({name: counts.get((job_id, name), 0) for name in SHEETS}, rows)
-    ]
-    entries = literal_rows(spark, manifests, f"job_id string, sheet string, {MANIFEST_SCHEMA}")
-    tasks = min(len(total_rows), shuffle_tasks(spark))
-    _write_job_sheets(entries.repartition(tasks, "job_id"), draft)
-
-
-def _write_job_sheets(rows: DataFrame, draft: str) -> None:
-    # The draft is new. This mode is chosen because it lets several writers share one root.
-    writer = rows.write.partitionBy("job_id", "sheet").option("partitionOverwriteMode", "dynamic")
-    writer.parquet(draft, mode="overwrite")

@@ -1,10 +1,13 @@
 """The standard reports over all transactions of a dataset."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from swipelake.reports import bundle, controls, standard
+from swipelake.domain import FAILED
+from swipelake.operators.joins import attach
+from swipelake.reports import bundle, comparison, controls, standard
 from swipelake.session import run_folder
-from swipelake.sources.dataset import read_transactions
+from swipelake.sources.dataset import read_table, read_transactions
 
 
 def high_risk_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,3 +72,11 @@ def report_control_totals(spark: SparkSession, data_dir: str, root: str | None =
     root = root or run_folder(spark, "bundles")
     txns = read_transactions(spark, data_dir)
     return controls.control_totals(txns, bundle.publish_bundle(txns, root))
+
+
+def failed_job_report_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows of each report change or vanish if the failed jobs are rolled back."""
+    txns = read_transactions(spark, data_dir)
+    failed = read_table(spark, data_dir, "job_ledger").where(F.col("status") == FAILED)
+    cleaned = attach(txns, failed.select("job_id"), ["job_id"], "left_anti")
+    return comparison.compare_reports(bundle.run_reports(txns), bundle.run_reports(cleaned))

@@ -3,7 +3,8 @@
 Each is one scan and at most one aggregation, combined on the map side, so a dominant card or
 merchant costs no more than any other. Null keys form groups and repeated rows all count.
 
-``per`` names extra leading keys. With ``per=["job_id"]`` one pass yields the report of every job.
+``per`` names extra leading keys. With ``per=["job_id"]`` one pass yields the report of every job,
+whose rows the caller then puts in order.
 """
 
 from collections.abc import Sequence
@@ -76,7 +77,7 @@ def merchant_figures() -> list[Column]:
 def merchant_performance(txns: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Merchants by revenue in each category. Every status counts as revenue."""
     report = merchant_totals(txns, per).select(*per, *MERCHANT, "total_txns", *merchant_figures())
-    return report.orderBy(*per, F.desc("total_revenue"), *MERCHANT)
+    return _ranked(report, per, "total_revenue", *MERCHANT)
 
 
 def segment_of(
@@ -125,7 +126,7 @@ def category_revenue(txns: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     report = earning.groupBy(*per, "merch_cat", "city").agg(
         _figure(total(), "category_revenue"), F.count("*").alias("txn_volume")
     )
-    return report.orderBy(*per, F.desc("category_revenue"), "merch_cat", "city")
+    return _ranked(report, per, "category_revenue", "merch_cat", "city")
 
 
 def reversal_impact(
@@ -169,7 +170,7 @@ def payment_method_efficiency(txns: DataFrame, per: Sequence[str] = ()) -> DataF
         percentage(successes, attempts, 2).cast("decimal(5,2)").alias("success_rate"),
     )
     report = methods.where(F.col("successful_txns") > 0)
-    return report.orderBy(*per, F.desc("processed_volume"), "pay_meth")
+    return _ranked(report, per, "processed_volume", "pay_meth")
 
 
 def geographic_risk(
@@ -200,7 +201,11 @@ def card_company_performance(txns: DataFrame, per: Sequence[str] = ()) -> DataFr
         _figure(amount_in(DECLINED), "declined_amount"),
         _figure(approval_rate, "approval_rate_pct"),
     )
-    return report.orderBy(*per, F.desc("approved_amount"), "card_company")
+    return _ranked(report, per, "approved_amount", "card_company")
+
+
+def _ranked(report: DataFrame, per: Sequence[str], measure: str, *ties: str) -> DataFrame:
+    return report if per else report.orderBy(F.desc(measure), *ties)
 
 
 def _figure(exact: Column, name: str) -> Column:

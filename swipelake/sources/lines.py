@@ -14,6 +14,7 @@ from swipelake.sources.job_folders import job_folder
 from swipelake.sources.literals import no_rows
 
 _WILDCARD = re.compile(r"[\\*?\[\]{}]")
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -52,6 +53,13 @@ def list_job_files(spark: SparkSession, raw_root: str) -> DataFrame:
     return spark.read.load(folders, "binaryFile", pathGlobFilter="*.csv").select(_file_path())
 
 
+def stream_job_files(spark: SparkSession, raw_root: str, files_per_batch: int) -> DataFrame:
+    """The same paths as ``list_job_files``, as a stream that names each new file once."""
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
+    reader = reader.options(pathGlobFilter="*.csv", maxFilesPerTrigger=files_per_batch)
+    return reader.load(f"{raw_root}/job_id=*").select(_file_path())
+
+
 def _file_path() -> Column:
     """The path of the file being read, which Spark reports as a URL."""
     url = F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))

@@ -1,7 +1,7 @@
-"""The two ways in which streams store their results, both exactly once.
+"""The ways in which streams store their results, each exactly once.
 
-Either keeps the output under ``<root>/table`` and the stream's progress under
-``<root>/checkpoint``. Starting a job again with the same root resumes it.
+A table is kept under ``<root>/table`` and the stream's progress under ``<root>/checkpoint``.
+Starting a job again with the same root resumes it.
 """
 
 from collections.abc import Callable
@@ -80,6 +80,13 @@ def apply_to_table(
     return StreamJob(writer, lambda: open_table().read())
 
 
+def for_each_batch(
+    rows: DataFrame, root: str, action: Callable[[DataFrame], None], read: Callable[[], DataFrame]
+) -> StreamJob:
+    """Run ``action`` on each batch. It must be harmless to repeat, as it is after a stop."""
+    return StreamJob(_writer(rows, root).foreachBatch(lambda batch, _: action(batch)), read)
+
+
 def _writer(rows: DataFrame, root: str) -> DataStreamWriter:
     prepare(rows.sparkSession)
     set_defaults(rows.sparkSession, _STATE_SETTINGS)

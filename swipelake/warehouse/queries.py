@@ -134,6 +134,11 @@ def segments_time_travel(
     return segments.segment_changes(spark, root, then, now)
 
 
+def customer_segment_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From which month to which each customer was Low-Value, Regular and Premium."""
+    return segments.segment_history(read_transactions(spark, data_dir))
+
+
 def star_schema_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Load the dashboard warehouse, and summarise it by month, card company and category."""
     warehouse = StarSchema(spark, root or run_folder(spark, "star"))

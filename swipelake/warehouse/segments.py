@@ -1,11 +1,12 @@
-"""Customer segments as a versioned table, and the moves between two versions."""
+"""Customer segments over time: as versions of a table, and as periods of each customer."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from swipelake.domain import APPROVED
-from swipelake.functions.conditions import has_status
-from swipelake.functions.money import total
+from swipelake.functions.conditions import has_status, present
+from swipelake.functions.money import TOTAL, total
+from swipelake.functions.periods import txn_month
 from swipelake.operators.joins import join_null_safe
 from swipelake.reports.standard import CUSTOMER, segment_of
 from swipelake.sources.versioned import VersionedTable, publish
@@ -33,3 +34,23 @@ def segment_changes(
     return both.where(~F.col("old_segment").eqNullSafe(F.col("new_segment"))).select(
         *CUSTOMER, "old_segment", "old_spend", "new_segment", "new_spend"
     )
+
+
+def segment_history(txns: DataFrame) -> DataFrame:
+    """Each customer's periods in one segment, judged by all their spending up to each month's end.
+
+    A period starts with the month ``valid_from`` and ends before ``valid_to``, which is null while
+    it lasts. Approvals without a time belong to no month and do not count.
+    """
+    months = Window.partitionBy(*CUSTOMER).orderBy("valid_from")
+    return (
+        txns.where(has_status(APPROVED) & present("txn_datetime"))
+        .groupBy(*CUSTOMER, txn_month().alias("valid_from"))
+        .agg(total().alias("spend"))
+        .withColumn("spend_so_far", F.sum("spend").over(months).cast(TOTAL))
+        .withColumn("segment", segment_of(F.col("spend_so_far")))
+        .withColumn("previous_segment", F.lag("segment").over(months))
+        .where(~F.col("segment").eqNullSafe(F.col("previous_segment")))
+        .withColumn("valid_to", F.lead("valid_from").over(months))
+        .select(*CUSTOMER, "valid_from", "valid_to", "segment", "previous_segment", "spend_so_far")
+    )

@@ -6,7 +6,8 @@ import pytest
 
 from swipelake.catalog import all_queries
 from swipelake.cli import main
-from swipelake.reports.bundle import read_job_manifests, read_manifest
+from swipelake.reports.bundle import read_manifest
+from swipelake.reports.job_bundles import read_job_manifests
 from swipelake.sources.versioned import VersionedTable
 
 EXAMPLES = Path(__file__).parent.parent / "examples"
@@ -44,6 +45,11 @@ def test_from_lookup_lists_to_bundles(spark, root, capsys):
     run("pickup", raw, f"--output={root}/stream")
     assert spark.read.parquet(f"{root}/stream/table").count() == of_job.first().total_rows == 500
 
+    run("pickup", raw, f"--output={root}/live", "--reports")
+    claimed, streamed = (f"{root}/{name}/bundles/{delivery.name}" for name in ("out", "live"))
+    shown = run("compare", f"--earlier={claimed}", f"--bundle={streamed}").replace(" ", "")
+    assert shown.count("|0|0|0|\n") == 10
+
 
 def test_queries_are_listed_and_run(spark, sample_data, root, capsys):
     main(["list"])

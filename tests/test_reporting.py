@@ -8,7 +8,8 @@ from swipelake.domain import TRANSACTION_COLUMNS
 from swipelake.ledger.store import JobLedger
 from swipelake.plans import queries
 from swipelake.plans.reporting import report_on_raw_files, report_on_waiting_jobs
-from swipelake.reports import bundle
+from swipelake.reports import bundle, job_bundles
+from swipelake.reports.job_bundles import publish_job_bundles, read_job_manifests
 from swipelake.sources.versioned import VersionedTable
 from tests import brute_force
 from tests.builders import HEADER, csv_line, data_files, frame, load, txn, typed_frame, write_files
@@ -37,11 +38,11 @@ def test_a_failing_job_does_not_take_its_wave_along(spark, root):
     assert not report_on_waiting_jobs(ledger, lambda _: txns, f"{root}/out")
 
 
-@pytest.mark.parametrize("owner, step", [(bundle, "_manifest"), (JobLedger, "record")])
+@pytest.mark.parametrize("owner, step", [(job_bundles, "_manifests"), (JobLedger, "record")])
 def test_a_restart_finishes_what_a_stop_left(spark, root, monkeypatch, owner, step):
     txns = typed_frame(spark, [txn(job_id=job) for job in ("done", "cut", "cut", "waiting")])
     output = f"{root}/out"
-    bundle.publish_job_bundles(txns, ["done"], output)
+    publish_job_bundles(txns, ["done"], output)
     finished = data_files(f"{output}/job_id=done")
     ledger = ledger_of(spark, root, done="TRANSFORMED", cut="EXTRACTED", waiting="EXTRACTED")
 
@@ -56,7 +57,7 @@ def test_a_restart_finishes_what_a_stop_left(spark, root, monkeypatch, owner, st
     ended = report_on_waiting_jobs(ledger, lambda _: txns, output, take_over=True)
     assert ended == {"TRANSFORMED": 2}
     assert data_files(f"{output}/job_id=done") == finished
-    merchants = bundle.read_job_manifests(spark, output).where("sheet_no = 2")
+    merchants = read_job_manifests(spark, output).where("sheet_no = 2")
     assert_same_rows(
         merchants.select("job_id", "sheet_rows", "total_rows"),
         [("done", 1, 1), ("cut", 1, 2), ("waiting", 1, 1)],

@@ -10,6 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from swipelake.reports import bundle, controls, standard
+from swipelake.reports.job_bundles import publish_job_bundles
 from swipelake.sources.dataset import read_transactions
 from tests.builders import data_files, decline, plan_of, txn, typed_frame
 from tests.comparison import assert_same_rows, rows_of
@@ -173,7 +174,7 @@ def test_control_totals_notice_a_row_that_the_bundle_lacks(spark, edge, root):
 
 
 def test_a_job_bundle_is_exported_in_order_and_with_its_empty_sheets(spark, edge, root):
-    (stored,) = bundle.publish_job_bundles(edge, ["j1"], f"{root}/jobs").values()
+    (stored,) = publish_job_bundles(edge, ["j1"], f"{root}/jobs").values()
     exported = bundle.export_as_csv(spark, stored, f"{root}/csv")
 
     def first_column(name: str) -> list[str]:
@@ -203,7 +204,7 @@ def test_csv_sheets_suit_a_spreadsheet(spark, edge, root):
 
 def test_job_bundles_equal_the_reports_of_each_job_alone(spark, awkward_data, root):
     txns = read_transactions(spark, awkward_data)
-    bundles = bundle.publish_job_bundles(txns, ["007260", "7260", "a b:c%", "absent"], root)
+    bundles = publish_job_bundles(txns, ["007260", "7260", "a b:c%", "absent"], root)
     assert bundles.keys() == {"007260", "7260", "a b:c%"}
     for job_id in ("007260", "a b:c%"):
         for name, report in bundle.run_reports(txns.where(F.col("job_id") == job_id)).items():
@@ -211,14 +212,26 @@ def test_job_bundles_equal_the_reports_of_each_job_alone(spark, awkward_data, ro
             assert stored.dtypes == report.dtypes
             assert_same_rows(stored, expected)
             if bundle.SHEETS[name].ranked_by:
-                parts = sorted(data_files(bundle.sheet_path(bundles[job_id], name)))
+                parts = sorted(data_files(bundle.sheet_path(bundles[job_id], bundle.WORKBOOK)))
                 rows = [row for part in parts for row in pq.ParquetFile(part).read().to_pylist()]
-                assert [tuple(row.values()) for row in rows] == expected
+                assert [tuple(row[name].values()) for row in rows if row[name]] == expected
+
+
+def test_a_flood_of_one_risky_row_is_written_by_several_tasks(spark, root):
+    risky = txn(txn_status="Declined", merch_cat="Travel", txn_amount="60000")
+    typed_frame(spark, [risky] * 4000).repartition(8).write.parquet(f"{root}/txns")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        bundles = publish_job_bundles(spark.read.parquet(f"{root}/txns"), ["j1"], f"{root}/out")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert bundle.read_sheet(spark, bundles["j1"], "High_Risk_Txns").count() == 4000
+    assert max(pq.read_metadata(part).num_rows for part in data_files(bundles["j1"])) < 3000
 
 
 def test_a_rewritten_job_bundle_keeps_nothing_stale(spark, edge, root):
-    bundle.publish_job_bundles(edge, ["j1"], root)
-    (path,) = bundle.publish_job_bundles(typed_frame(spark, [txn()]), ["j1"], root).values()
+    publish_job_bundles(edge, ["j1"], root)
+    (path,) = publish_job_bundles(typed_frame(spark, [txn()]), ["j1"], root).values()
     assert bundle.read_sheet(spark, path, "Fraud_Alerts").isEmpty()
     counts = bundle.read_manifest(spark, path).orderBy("sheet_no").select("sheet_rows")
     assert [count for (count,) in rows_of(counts)] == [0, 1, 1, 0, 1, 0, 0, 1, 0, 1]

@@ -12,8 +12,17 @@ from swipelake.definitions import sql_definitions
 from swipelake.sources import job_folders
 from swipelake.sources.dataset import TABLES, read_table, stream_table, with_types
 from swipelake.sources.versioned import VersionedTable
-from swipelake.streaming import alerts, bursts, ingestion
-from tests.builders import HEADER, arrow_table, csv_line, decline, later, load, write_files
+from swipelake.streaming import alerts, bursts, ingestion, reporting
+from tests.builders import (
+    HEADER,
+    arrow_table,
+    csv_line,
+    data_files,
+    decline,
+    later,
+    load,
+    write_files,
+)
 from tests.comparison import assert_matches_sql, assert_same_rows
 
 
@@ -142,6 +151,20 @@ def test_job_folders_are_picked_up_once(spark, awkward_data, root):
     assert_same_rows(added.select("job_id", "city"), [("007260", "Later")])
 
 
+def test_each_arrival_renews_the_bundles_of_its_own_jobs(spark, root):
+    def total_rows_after(arrived: dict):
+        write_files(f"{root}/raw", arrived)
+        manifests = reporting.report_on_arrivals(spark, f"{root}/raw", f"{root}/out").catch_up()
+        return manifests.select("job_id", "total_rows").distinct()
+
+    delivery = [HEADER, csv_line(), csv_line()]
+    first = {"job_id=007/a.csv": delivery, "job_id=1e3/a.csv": delivery, "job_id=x/a.csv": ["odd"]}
+    assert_same_rows(total_rows_after(first), [("007", 2), ("1e3", 2)])
+    untouched = data_files(f"{root}/out/bundles/job_id=1e3")
+    assert_same_rows(total_rows_after({"job_id=007/b.csv": delivery}), [("007", 4), ("1e3", 2)])
+    assert data_files(f"{root}/out/bundles/job_id=1e3") == untouched
+
+
 def test_a_following_stream_publishes_after_each_arrival(feed, root):
     job = alerts.city_risk_ranking(with_types(feed.raw), root)
     query = job.follow("100 milliseconds")
