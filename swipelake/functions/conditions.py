@@ -1,7 +1,7 @@
 """Row conditions that many jobs share. Text compares exactly, case and spaces included."""
 
 import operator
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from functools import reduce
 
 from pyspark.sql import Column
@@ -23,6 +23,15 @@ def present(*columns: str) -> Column:
     return all_of(F.isnotnull(column) for column in columns)
 
 
+def is_among(column: str, values: Collection) -> Column:
+    """``isin`` for thousands of texts, which that method would pass to the JVM one by one."""
+    if not values or not all(isinstance(value, str) for value in values):
+        return F.col(column).isin(*values)
+    # Written in hex, no text needs quoting. The optimizer folds them back into a set.
+    texts = ", ".join(f"CAST(X'{value.encode().hex()}' AS STRING)" for value in values)
+    return F.expr(f"`{column}` IN ({texts})")
+
+
 def has_status(*statuses: str) -> Column:
     """True for transactions in one of the statuses."""
     return F.col("txn_status").isin(*statuses)

@@ -14,17 +14,26 @@ _QUOTED = r'"((?:[^"\\]++|\\.?)*+)(?:"|\z)'
 
 def split_fields(line: Column) -> Column:
     """The fields of a line, without their quotes. Nothing is trimmed."""
-    pattern = F.lit(rf"(?s),({_QUOTED}(?=,|\z)|[^,]*+)")
-    as_written = F.regexp_extract_all(F.concat(F.lit(","), line), pattern, 1)
-    with_quotes = F.transform(as_written, _unquote)
+    with_quotes = F.transform(_as_written(line), _unquote)
     return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
 
 
+def field_count(line: Column) -> Column:
+    """How many fields a line has. One without quotes need not be split for that."""
+    commas = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
+    return F.when(line.contains('"'), F.size(_as_written(line))).otherwise(commas + 1)
+
+
 def field_at(fields: Column, position: Column) -> Column:
     """One of the fields, counting from 0; null if it is empty or the line has no such field."""
     return F.nullif(F.get(fields, position), F.lit(""))
 
 
+def _as_written(line: Column) -> Column:
+    pattern = F.lit(rf"(?s),({_QUOTED}(?=,|\z)|[^,]*+)")
+    return F.regexp_extract_all(F.concat(F.lit(","), line), pattern, 1)
+
+
 def _unquote(field: Column) -> Column:
     pattern = rf"(?s)^{_QUOTED}\z"
     content = F.regexp_replace(F.regexp_extract(field, pattern, 1), r'\\(["\\])', "$1")

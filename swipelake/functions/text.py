@@ -21,21 +21,15 @@ def is_blank(text: Column) -> Column:
     return F.trim(text) == ""
 
 
-def row_text(*columns: str) -> Column:
-    """Text columns as one text that no other combination of values, nulls included, gives."""
-    fields = (
-        F.coalesce(F.concat(F.octet_length(name).cast("string"), F.lit(":"), name), F.lit("-"))
-        for name in columns
-    )
-    return F.concat(*fields)
-
-
 def fingerprint(*columns: str) -> Column:
-    """16 bytes of SHA-256 that stand for the values of text columns.
+    """16 bytes of SHA-256 that stand for the values of text columns, nulls included.
 
     Among a trillion different rows, the chance that any two share one is below 1e-14.
     """
-    return F.unhex(F.substring(F.sha2(row_text(*columns), 256), 1, 32))
+    # Neither byte ever occurs in UTF-8 text.
+    null, separator = (F.lit(byte).cast("string") for byte in (b"\xfe", b"\xff"))
+    row = F.concat(*(part for name in columns for part in (F.coalesce(name, null), separator)))
+    return F.unhex(F.substring(F.sha2(row, 256), 1, 32))
 
 
 def keyed_token(text: Column, secret: bytes) -> Column:

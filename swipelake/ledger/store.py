@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from swipelake.domain import CREATED, EXTRACTED, FAILED, RUNNING, UNFINISHED
+from swipelake.functions.conditions import is_among
 from swipelake.ledger.events import SEQUENCE_COLUMNS, merge_events, rejected_inserts, set_where
 from swipelake.ledger.monitoring import STUCK_AFTER, is_silent
 from swipelake.sources.dataset import TABLES
@@ -117,7 +118,7 @@ class JobLedger:
         oldest = waiting.orderBy(F.asc_nulls_last("created_at"), "job_id").limit(limit)
         claims = [Claim(*row) for row in oldest.select(*Claim._fields).collect()]
         if claims:
-            _move(table, F.col("job_id").isin([claim.job_id for claim in claims]), RUNNING)
+            _move(table, is_among("job_id", [claim.job_id for claim in claims]), RUNNING)
         return claims
 
     @retrying

@@ -36,9 +36,10 @@ def anomaly_scores(txns: DataFrame) -> DataFrame:
     habits = dict(zip(_HABITS, run_together(txns.sparkSession, counts)))
     cards = _card_profiles(of_cards, habits)
 
-    compared = cards.join(txns)
-    for counted in habits.values():
-        compared = counted.join(compared)
+    # The wide profiles come last, so that the rows are still narrow in the other joins.
+    compared = txns
+    for lookup in (*habits.values(), cards):
+        compared = lookup.join(compared)
     scores = {
         "amount": _amount_score(cards.rows),
         "hour": _rarity(F.get("hours", _hour_band()), F.col("hour_usual")),

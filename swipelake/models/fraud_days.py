@@ -11,6 +11,7 @@ from swipelake.fraud.verdicts import CARD_DAY
 from swipelake.functions.conditions import has_status, present
 from swipelake.functions.periods import txn_date
 from swipelake.models.features import log_amount, positive_probability, store, with_every_label
+from swipelake.operators.joins import Lookup
 
 # Thieves try a card on amounts below this many rupees before they spend on it.
 _PROBE_BELOW = 100
@@ -36,6 +37,10 @@ def describe(card_days: DataFrame, txns: DataFrame) -> DataFrame:
 
     A card's history is one row per day, so its window is small even for the busiest card.
     """
+    cards = Lookup(card_days.select("card_number").distinct(), ["card_number"])
+    if cards.fits_broadcast:
+        # All other cards can be left out during the scan.
+        txns = cards.join(txns, "left_semi")
     time = F.unix_seconds("txn_datetime")
     days = (
         txns.where(present("card_number", "txn_datetime"))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from swipelake.functions.conditions import all_of
+from swipelake.functions.conditions import all_of, is_among
 from swipelake.session import checkpoint_and_measure
 
 BROADCAST_SETTING = "spark.swipelake.broadcastBytes"
@@ -73,7 +73,7 @@ class Lookup:
         (key,) = self.keys
         if self.row_count > _FILTER_KEYS:
             return self.narrowed_to(facts).join(facts, "left_semi").select(*facts.columns)
-        return facts.where(F.col(key).isin([row[key] for row in self.rows.collect()]))
+        return facts.where(is_among(key, [row[key] for row in self.rows.collect()]))
 
     def _hot_key_hashes(self, facts: DataFrame, keys: Sequence[str]) -> list[int]:
         """The busiest keys. They decide where rows are joined, never what is joined."""

@@ -4,6 +4,8 @@ Each writes under ``root`` and answers from what it finds there afterwards. Runn
 same root does only what is left to do; without one, a new folder in the shared folder is used.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -144,7 +146,7 @@ def landing_to_reports(spark: SparkSession, data_dir: str, root: str | None = No
     events = read_table(spark, data_dir, "job_events")
     ledger = _ledger(root, latest_state(events))
     published = ledger.jobs().where(F.col("status") == EXTRACTED).select("job_id")
-    source = LandingSource(spark, lambda ids: lines.where(landing.path_job_id().isin(ids)), root)
+    source = LandingSource(spark, partial(landing.lines_of_jobs, lines), root)
     report_on_waiting_jobs(ledger, source, f"{root}/bundles")
 
     def rows_of(sheet: str) -> Column:

@@ -18,8 +18,8 @@ from swipelake.functions.conditions import has_status
 from swipelake.functions.money import or_zero, total
 from swipelake.ledger.store import JobLedger, Outcome
 from swipelake.reports.job_bundles import publish_job_bundles
-from swipelake.session import prepare, run_together, short_lived_stages, stage
-from swipelake.sources import landing
+from swipelake.session import prepare, run_together, shared_folder, short_lived_stages, stage
+from swipelake.sources import files, landing
 from swipelake.sources.lines import read_job_lines
 from swipelake.sources.receipts import load_once
 from swipelake.sources.versioned import VersionedTable, retrying
@@ -51,6 +51,9 @@ def report_on_waiting_jobs(
             return publish_job_bundles(source(job_ids), job_ids, bundle_root)
 
     prepare(ledger.spark)
+    # A worker that is set up wrongly must stop here, and not fail one job after another.
+    for folder in (shared_folder(ledger.spark), bundle_root):
+        files.check_writable(ledger.spark, folder)
     claimable = (EXTRACTED, RUNNING) if take_over else (EXTRACTED,)
     ended = Counter()
     while claims := ledger.claim(jobs_per_wave, claimable):

@@ -16,6 +16,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from swipelake.functions.conditions import is_among
 from swipelake.reports.bundle import (
     MANIFEST,
     MANIFEST_SCHEMA,
@@ -36,7 +37,7 @@ def publish_job_bundles(txns: DataFrame, job_ids: Collection[str], root: str) ->
     Each bundle appears whole, in place of whatever an earlier attempt left of it.
     """
     spark = txns.sparkSession
-    workbooks = _workbooks(txns.where(F.col("job_id").isin(*job_ids)))
+    workbooks = _workbooks(txns.where(is_among("job_id", job_ids)))
     with replacing_job_folders(spark, root) as draft:
         _write(workbooks, draft)
         _write(_manifests(spark.read.schema(workbooks.schema).parquet(draft)), draft)
@@ -94,7 +95,7 @@ def _manifests(workbooks: DataFrame) -> DataFrame:
         for name, number in SHEET_NUMBERS.items()
     )
     jobs = workbooks.groupBy("job_id").agg(F.array(*entries).alias("entries"))
-    spread = jobs.repartition(shuffle_tasks(workbooks.sparkSession), "job_id")
+    spread = jobs.repartition(shuffle_tasks(workbooks.sparkSession))
     return spread.select("job_id", F.lit(MANIFEST).alias("sheet"), F.inline("entries"))
 
 

@@ -90,6 +90,12 @@ def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
         system.delete(target, True)
 
 
+def check_writable(spark: SparkSession, folder: str) -> None:
+    """Raise unless ``folder`` can be written to."""
+    with temporary_folder(spark, f"{folder}/_drafts"):
+        pass
+
+
 def folder_until_exit(spark: SparkSession, parent: str) -> str:
     """A new folder in ``parent`` that lasts until the application ends."""
     folder = _new_folder(spark, parent)
@@ -101,7 +107,8 @@ def folder_until_exit(spark: SparkSession, parent: str) -> str:
 def _new_folder(spark: SparkSession, parent: str) -> str:
     folder = f"{parent}/{uuid.uuid4().hex}"
     system, target = _resolve(spark, folder)
-    system.mkdirs(target)
+    if not system.mkdirs(target):
+        raise OSError(f"Could not make a folder in {parent}.")
     return folder
 
 

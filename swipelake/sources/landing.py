@@ -4,15 +4,15 @@ The input is a frame of numbered lines, see ``swipelake.sources.lines``. Headers
 per file and joined to the lines, so even a huge file is worked on by many tasks.
 """
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swipelake.domain import TRANSACTION_COLUMNS
-from swipelake.functions.conditions import all_of
-from swipelake.functions.csv import field_at, split_fields
+from swipelake.functions.conditions import all_of, is_among
+from swipelake.functions.csv import field_at, field_count, split_fields
 from swipelake.functions.text import is_blank
 from swipelake.operators.joins import attach
 from swipelake.session import checkpoint
@@ -39,7 +39,12 @@ class Records(NamedTuple):
 
 def path_job_id() -> Column:
     """The job that a data file belongs to; null for hidden, temporary and stray files."""
-    return F.get(F.regexp_extract_all("file_path", F.lit(_DATA_FILE), 1), 0).alias("job_id")
+    return F.get(_path_job_ids(), 0).alias("job_id")
+
+
+def lines_of_jobs(lines: DataFrame, job_ids: Collection[str]) -> DataFrame:
+    """The lines of the data files of some jobs."""
+    return lines.select("*", path_job_id()).where(is_among("job_id", job_ids)).drop("job_id")
 
 
 def audit_files(lines: DataFrame) -> DataFrame:
@@ -55,7 +60,7 @@ def audit_files(lines: DataFrame) -> DataFrame:
     missing = F.array_join(F.array_except(declared, names), ",")
     extra = F.size(F.filter(names, lambda name: ~name.isin(*TRANSACTION_COLUMNS)))
     sizes = lines.groupBy("file_path").agg(F.count("*").alias("line_count"), path_job_id())
-    return sizes.join(_headers(lines), "file_path", "left").select(
+    return sizes.join(_headers(lines).drop("job_id"), "file_path", "left").select(
         "file_path",
         "job_id",
         "line_count",
@@ -68,7 +73,7 @@ def audit_files(lines: DataFrame) -> DataFrame:
 def declared_records(lines: DataFrame) -> Records:
     """Typed records of the files whose header is exactly the declared one."""
     accepted = _headers(lines).where(F.col("names") == F.lit(list(TRANSACTION_COLUMNS)))
-    layouts = accepted.select("file_path", path_job_id(), F.size("names").alias("width"))
+    layouts = accepted.select("file_path", "job_id", F.size("names").alias("width"))
     positions = {name: F.lit(index) for index, name in enumerate(TRANSACTION_COLUMNS)}
     return _records(lines, layouts, positions)
 
@@ -88,7 +93,7 @@ def records_by_name(lines: DataFrame) -> Records:
     indexed = F.map_from_arrays(names, F.sequence(F.lit(0), F.size(names) - 1))
     layouts = usable.withColumn("indexed", indexed).select(
         "file_path",
-        path_job_id(),
+        "job_id",
         F.size(names).alias("width"),
         F.array(*(F.col("indexed")[name] for name in columns)).alias("positions"),
         F.map_filter("indexed", lambda name, _: ~name.isin(*columns)).alias("other_positions"),
@@ -99,8 +104,15 @@ def records_by_name(lines: DataFrame) -> Records:
 
 
 def _headers(lines: DataFrame) -> DataFrame:
-    first_lines = lines.where((F.col("line_no") == 1) & F.col("file_path").rlike(_DATA_FILE))
-    return first_lines.select("file_path", F.split("line_text", ",").alias("names"))
+    """The first line of every data file, cut into ``names``."""
+    # Unlike a filter on the path, this is not carried over the joins to be repeated on every line.
+    job_id = F.explode(_path_job_ids()).alias("job_id")
+    first_lines = lines.where(F.col("line_no") == 1)
+    return first_lines.select("file_path", job_id, F.split("line_text", ",").alias("names"))
+
+
+def _path_job_ids() -> Column:
+    return F.regexp_extract_all("file_path", F.lit(_DATA_FILE), 1)
 
 
 def _new_columns(headers: DataFrame) -> list[str]:
@@ -117,21 +129,20 @@ def _records(
 ) -> Records:
     """Split the lines of the files in ``layouts``, and set aside all other data lines."""
     text, fields = F.col("line_text"), F.col("fields")
-    # Behind a generator, the split is done once instead of being copied into the filters below.
-    split_once = F.explode(F.array(split_fields(text)))
-    split = attach(lines, layouts, ["file_path"]).withColumn("fields", split_once)
-    is_header, fits = F.col("line_no") == 1, F.size(fields) == F.col("width")
+    judged = attach(lines, layouts, ["file_path"])
+    is_header, fits = F.col("line_no") == 1, field_count(text) == F.col("width")
     is_record = ~is_header & ~is_blank(text)
 
     values = (field_at(fields, position).alias(name) for name, position in positions.items())
-    loaded = split.where(is_record & fits).select("file_path", "job_id", *values, *more)
+    split = judged.where(is_record & fits).withColumn("fields", split_fields(text))
+    loaded = split.select("file_path", "job_id", *values, *more)
 
     # The first line of a rejected file is kept too: it may be a record whose header is missing.
     is_rejected = F.isnull("width") & F.col("file_path").rlike(_DATA_FILE)
     reason = F.when(is_rejected & (is_header | is_record), "bad_header").when(
         is_record & ~fits, "wrong_field_count"
     )
-    quarantined = split.select(
+    quarantined = judged.select(
         "file_path", path_job_id(), "line_no", "line_text", reason.alias("reason")
     )
     return Records(with_types(loaded), quarantined.where(F.isnotnull("reason")))

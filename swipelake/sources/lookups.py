@@ -1,12 +1,13 @@
 """The lookup lists of known persons, cards, card companies and merchants."""
 
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipelake.functions.text import strip
+from swipelake.session import run_together
 from swipelake.sources.dataset import read_table
 from swipelake.sources.lines import read_lines
 
@@ -42,12 +43,9 @@ def read_lookup_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_lookup_files(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
     """The values of lists kept as text files with one value per line, given by list name."""
-    return lookup_values(
-        {
-            name: read_lines(spark, [path]).withColumnRenamed("line_no", "line_id")
-            for name, path in paths.items()
-        }
-    )
+    texts = run_together(spark, (partial(read_lines, spark, [path]) for path in paths.values()))
+    lists = (lines.withColumnRenamed("line_no", "line_id") for lines in texts)
+    return lookup_values(dict(zip(paths, lists)))
 
 
 def value_weights(values: DataFrame) -> DataFrame:

@@ -9,7 +9,6 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from swipelake.operators.joins import Lookup
 from swipelake.session import run_together
@@ -44,16 +43,13 @@ def load_once(
 def unload(table: VersionedTable, units: DataFrame) -> VersionedTable:
     """Take out the rows of ``units``, a single column, so that they could be loaded anew.
 
-    Only partitions that hold such rows are rewritten; without any, nothing is committed.
+    Only folders that hold such rows are rewritten; without any, nothing is committed.
     """
     (unit,) = units.columns
     unwanted = Lookup(units.distinct(), [unit]).narrowed_to(table.read())
-    partition = table.partition_by or F.lit(None)
-    found = unwanted.join(table.read(), "left_semi").select(partition).distinct()
-    touched = [value for (value,) in found.collect()]
-    if not touched:
+    changed = table.without(unwanted)
+    if changed is table:
         return table
-    changed = table.replace_partitions(touched, unwanted.join(table.read(touched), "left_anti"))
     if "receipts" not in table.notes:
         return changed.commit()
     receipts = unwanted.join(read_receipts(table, unit), "left_anti")

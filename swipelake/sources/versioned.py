@@ -22,11 +22,11 @@ from functools import wraps
 from typing import Any
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from swipelake.operators.joins import join_null_safe
+from swipelake.operators.joins import Lookup, join_null_safe
 from swipelake.session import checkpoint_and_measure
 from swipelake.sources import files
 from swipelake.sources.literals import no_rows
@@ -96,17 +96,7 @@ class VersionedTable:
 
     def read(self, partitions: Collection[Any] | None = None) -> DataFrame:
         """The rows, optionally of some partition values only, without listing the others."""
-        if self.schema is None:
-            raise FileNotFoundError(f"There is no table at {self.root}.")
-        names = self.folders if partitions is None else _partition_names(partitions)
-        data = f"{self.root}/data"
-        paths = [f"{data}/{path}" for name in names for path in self.folders.get(name, ())]
-        if not paths:
-            return no_rows(self.spark, self.schema)
-        # Declaring the folder name as text keeps Spark from reading some of them as numbers.
-        schema = StructType(list(self.schema)).add("_write", "string")
-        reader = self.spark.read.schema(schema).option("basePath", data)
-        return reader.parquet(*paths).select(*self.schema.names)
+        return self._scan(partitions).drop("_write")
 
     def since(self, earlier: VersionedTable) -> VersionedTable:
         """For reading: the part of the table that was written after an earlier state of it."""
@@ -116,11 +106,17 @@ class VersionedTable:
         }
         return replace(self, folders=folders)
 
-    def append(self, rows: DataFrame) -> VersionedTable:
-        """Add rows. New columns widen the table, and read as null in older rows."""
+    def append(self, rows: DataFrame, rebalance: bool = True) -> VersionedTable:
+        """Add rows. New columns widen the table, and read as null in older rows.
+
+        Rebalancing gives small partitions one file each and spreads large ones over many tasks.
+        Rows that are grouped by partition already can do without that shuffle.
+        """
         # Starting from the table's own session keeps adaptive execution on in streaming sinks.
         known = no_rows(self.spark, self.schema or rows.schema)
         rows = known.unionByName(rows, allowMissingColumns=True)
+        if rebalance and self.partition_by:
+            rows = rows.hint("rebalance", self.partition_by)
         folders = dict(self.folders)
         for name, path in self._write(rows).items():
             folders[name] = [*folders.get(name, ()), path]
@@ -136,6 +132,23 @@ class VersionedTable:
         kept = {name: paths for name, paths in self.folders.items() if name not in dropped}
         return replace(self, folders=kept).append(rows)
 
+    def without(self, unwanted: Lookup) -> VersionedTable:
+        """Leave out the rows whose key is in ``unwanted``; the same state if there are none.
+
+        Only the folders that hold such rows are rewritten, not their whole partitions.
+        """
+        found = unwanted.select_from(self._scan()).select(self._partition_name(), "_write")
+        # No more places than the commit file lists.
+        places = set(map(tuple, found.distinct().collect()))
+        if not places:
+            return self
+        folders = {
+            name: [path for path in paths if (name, _write_id(path)) not in places]
+            for name, paths in self.folders.items()
+        }
+        spared = replace(self, folders={name: paths for name, paths in folders.items() if paths})
+        return spared.append(unwanted.join(self.since(spared).read(), "left_anti"), rebalance=False)
+
     def compacted(self, most_folders: int = _FOLDERS_PER_PARTITION) -> VersionedTable:
         """The same rows, with the partitions that many small appends have scattered rewritten."""
         scattered = [name for name, paths in self.folders.items() if len(paths) > most_folders]
@@ -150,9 +163,7 @@ class VersionedTable:
         """
         if not self.folders:
             return self.append(rows)
-        partition = F.col(self.partition_by) if self.partition_by else F.lit(None)
-        name = F.coalesce(partition.cast("string"), F.lit(_NULL_PARTITION))
-        rows, found = checkpoint_and_measure(rows, partitions=F.collect_set(name))
+        rows, found = checkpoint_and_measure(rows, partitions=F.collect_set(self._partition_name()))
         touched = found["partitions"]
         if not touched:
             return self
@@ -181,6 +192,24 @@ class VersionedTable:
             raise ConcurrentCommit(f"Version {published.version} of {self.root} exists already.")
         return published
 
+    def _scan(self, partitions: Collection[Any] | None = None) -> DataFrame:
+        """The rows, each with the id of the ``_write`` that stored it."""
+        if self.schema is None:
+            raise FileNotFoundError(f"There is no table at {self.root}.")
+        names = self.folders if partitions is None else _partition_names(partitions)
+        data = f"{self.root}/data"
+        paths = [f"{data}/{path}" for name in names for path in self.folders.get(name, ())]
+        # Declaring the id as text keeps Spark from reading some of them as numbers.
+        schema = StructType(list(self.schema)).add("_write", "string")
+        if not paths:
+            return no_rows(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", data)
+        return reader.parquet(*paths).select(*schema.names)
+
+    def _partition_name(self) -> Column:
+        partition = F.col(self.partition_by) if self.partition_by else F.lit(None)
+        return F.coalesce(partition.cast("string"), F.lit(_NULL_PARTITION))
+
     def _write(self, rows: DataFrame) -> dict[str, str]:
         """Write a new data folder and return the path of each partition in it."""
         folder = f"_write={uuid.uuid4().hex}"
@@ -188,8 +217,7 @@ class VersionedTable:
         if self.partition_by is None:
             rows.write.parquet(path)
             return {_NULL_PARTITION: folder}
-        # Rebalancing gives small partitions one file each and spreads large ones over many tasks.
-        rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by).parquet(path)
+        rows.write.partitionBy(self.partition_by).parquet(path)
         prefix = f"{self.partition_by}="
         return {
             unquote(name.removeprefix(prefix)): f"{folder}/{name}"
@@ -207,6 +235,10 @@ def _partition_names(values: Collection[Any]) -> set[str]:
     return {_NULL_PARTITION if value is None else str(value) for value in values}
 
 
+def _write_id(path: str) -> str:
+    return path.partition("/")[0].removeprefix("_write=")
+
+
 def _commit_folder(root: str, version: int) -> str:
     return f"{root}/commits/{version:010d}"
 

@@ -36,7 +36,7 @@ def load_by_cycle(txns: DataFrame, root: str) -> VersionedTable:
 
 
 def roll_back_failed_jobs(table: VersionedTable, jobs: DataFrame) -> VersionedTable:
-    """Take the rows of FAILED jobs out of a transaction table, sparing all other partitions."""
+    """Take the rows of FAILED jobs out of a transaction table, sparing all other folders."""
     return unload(table, jobs.where(F.col("status") == FAILED).select("job_id"))
 
 

@@ -1,14 +1,19 @@
 """Every query that has an SQL definition returns exactly what that definition says."""
 
+import re
+
 import pytest
 
 from swipelake.catalog import all_queries
 from swipelake.definitions import sql_definitions
+from tests.builders import plan_of
 from tests.comparison import assert_matches_sql, connect
 
 QUERIES = all_queries()
 DEFINITIONS = sql_definitions()
 
+UNSCALABLE_STEPS = "CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython"
+
 # The queries whose joins are planned differently when no side is small.
 JOINING = (
     "unknown_lookup_values",
@@ -26,7 +31,9 @@ JOINING = (
 
 @pytest.mark.parametrize("name", DEFINITIONS)
 def test_query_matches_its_definition(spark, any_data, name):
-    assert_matches_sql(QUERIES[name](spark, any_data), DEFINITIONS[name], any_data)
+    result = QUERIES[name](spark, any_data)
+    assert not re.search(UNSCALABLE_STEPS, plan_of(result))
+    assert_matches_sql(result, DEFINITIONS[name], any_data)
 
 
 @pytest.mark.parametrize("name", JOINING)

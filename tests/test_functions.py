@@ -6,11 +6,12 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from swipelake.functions.csv import field_at, split_fields
+from swipelake.functions.conditions import is_among
+from swipelake.functions.csv import field_at, field_count, split_fields
 from swipelake.functions.money import whole_score
 from swipelake.functions.parsing import read_decimal, read_time
 from swipelake.functions.text import fingerprint, keyed_token, mask_card
-from tests.builders import frame
+from tests.builders import frame, plan_of
 from tests.comparison import rows_of
 
 
@@ -62,6 +63,15 @@ def test_other_time_formats_are_just_as_strict(spark):
     assert applied(spark, lambda text: read_time(text, "dd/MM/yyyy"), expected) == expected
 
 
+def test_any_text_can_be_filtered_for_at_the_scan(spark, root):
+    wanted = ["", "it's", "back\\", "${env:HOME}", "😀", "007"]
+    frame(spark, zip([*wanted, "7", "its", None]), "text string").write.parquet(root)
+    stored = spark.read.parquet(root)
+    assert_same_rows(stored.where(is_among("text", wanted)), zip(wanted))
+    assert "PushedFilters: [In(text" in plan_of(stored.where(is_among("text", wanted)))
+    assert stored.where(is_among("text", [])).isEmpty()
+
+
 def test_csv_fields(spark):
     expected = {
         "a,,b,": ["a", None, "b", None],
@@ -77,6 +87,7 @@ def test_csv_fields(spark):
         return F.transform(split_fields(line), lambda _, at: field_at(split_fields(line), at))
 
     assert applied(spark, values, expected) == expected
+    assert applied(spark, field_count, expected) == {k: len(v) for k, v in expected.items()}
 
 
 def test_scores_are_cut_toward_zero_and_never_overflow(spark):

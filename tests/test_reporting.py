@@ -38,6 +38,14 @@ def test_a_failing_job_does_not_take_its_wave_along(spark, root):
     assert not report_on_waiting_jobs(ledger, lambda _: txns, f"{root}/out")
 
 
+def test_a_worker_that_cannot_write_claims_nothing(spark, root):
+    ledger = ledger_of(spark, root, j1="EXTRACTED")
+    write_files(root, {"out": ["a file where the bundles should go"]})
+    with pytest.raises(Exception, match="not a directory|Could not make"):
+        report_on_waiting_jobs(ledger, lambda _: typed_frame(spark, [txn()]), f"{root}/out")
+    assert ledger.jobs().first().status == "EXTRACTED"
+
+
 @pytest.mark.parametrize("owner, step", [(job_bundles, "_manifests"), (JobLedger, "record")])
 def test_a_restart_finishes_what_a_stop_left(spark, root, monkeypatch, owner, step):
     txns = typed_frame(spark, [txn(job_id=job) for job in ("done", "cut", "cut", "waiting")])

@@ -94,6 +94,17 @@ def test_a_rollback_rewrites_only_the_cycles_of_failed_jobs(spark, root):
     assert incremental.roll_back_failed_jobs(after, jobs).version == after.version
 
 
+def test_a_rollback_spares_the_other_loads_of_a_touched_cycle(spark, root):
+    incremental.load_by_cycle(typed_frame(spark, [txn(job_id="early")]), root)
+    together = typed_frame(spark, [txn(job_id="bad"), txn(job_id="beside")])
+    before = incremental.load_by_cycle(together, root)
+    jobs = frame(spark, [("bad", "FAILED")], "job_id string, status string")
+    after = incremental.roll_back_failed_jobs(before, jobs)
+
+    assert_same_rows(after.read().select("job_id"), [("early",), ("beside",)])
+    assert_same_rows(after.since(before).read().select("job_id"), [("beside",)])
+
+
 def test_merchant_totals_take_each_job_once(spark, root):
     history, new = [txn()], [txn(job_id="j2", txn_amount=None, txn_status="Declined")]
     for rows in (history, new, history + new):
