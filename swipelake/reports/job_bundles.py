@@ -17,14 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipelake.functions.conditions import is_among
-from swipelake.reports.bundle import (
-    MANIFEST,
-    MANIFEST_SCHEMA,
-    SHEET_NUMBERS,
-    SHEETS,
-    WORKBOOK,
-    sheet_path,
-)
+from swipelake.reports.bundle import MANIFEST, MANIFEST_SCHEMA, SHEET_NUMBERS, SHEETS, WORKBOOK
 from swipelake.session import shuffle_tasks
 from swipelake.sources import files
 from swipelake.sources.job_folders import folder_job_id, job_folder, replacing_job_folders

@@ -10,7 +10,13 @@ from tests.builders import write_dataset
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.log.level": "ERROR"}
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.log.level": "ERROR",
+        "spark.driver.memory": "4g",
+        # Most queries run on several datasets, and need to be compiled only once.
+        "spark.sql.codegen.cache.maxEntries": "5000",
+    }
     return build_session("swipelake-tests", "local[*]", settings)
 
 
