@@ -16,7 +16,7 @@ from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from swipelake.reports import standard
@@ -157,7 +157,13 @@ def _write_sheet(report: DataFrame, path: str, as_csv: bool) -> int:
     observation = Observation()
     shown = shown.observe(observation, F.count("*").alias("rows"))
     if as_csv:
-        csv_writer(shown).save(path)
+        csv_writer(shown.withColumns({name: _in_full(F.col(name)) for name in figures})).save(path)
     else:
         shown.write.parquet(path)
     return observation.get["rows"]
+
+
+def _in_full(figure: Column) -> Column:
+    """A figure as text. Spark would write one of ten million or more with an exponent."""
+    plain = figure.try_cast(f"decimal(38,{FIGURE_PLACES})")
+    return F.coalesce(plain.cast("string"), figure.cast("string"))

@@ -92,7 +92,7 @@ def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
 
 def check_writable(spark: SparkSession, folder: str) -> None:
     """Raise unless ``folder`` can be written to."""
-    with temporary_folder(spark, f"{folder}/_drafts"):
+    with temporary_folder(spark, folder):
         pass
 
 

@@ -194,10 +194,11 @@ def test_a_bundle_with_a_failed_report_has_no_manifest(edge, root):
 
 
 def test_csv_sheets_suit_a_spreadsheet(spark, edge, root):
-    report = spark.range(0, 1, 1, 1).select(F.lit(2 / 3).alias("share"))
+    report = spark.range(0, 1, 1, 1).select(F.lit(2 / 3), F.lit(2117026949.07)).toDF("a", "b")
     path = bundle.publish_bundle(edge, root, {"N" * 40: report}, as_csv=True)
     (file,) = Path(bundle.sheet_path(path, "N" * 31)).glob("*.csv")
-    assert list(csv.reader(file.read_text().splitlines())) == [["share"], ["0.667"]]
+    rows = list(csv.reader(file.read_text().splitlines()))
+    assert rows == [["a", "b"], ["0.667", "2117026949.070"]]
     with pytest.raises(ValueError):
         bundle.publish_bundle(edge, root, {"N" * 40: report, "N" * 41: report})
 
