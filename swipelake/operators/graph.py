@@ -5,31 +5,35 @@ neighbours. A link with a million members stays a million rows; pairs are never
 iteration is stored in the shared folder, which keeps plans short and survives lost executors.
 """
 
-from collections import defaultdict
 from functools import reduce
 from itertools import count
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swipelake.operators.joins import Lookup, attach
 from swipelake.session import checkpoint, checkpoint_and_measure, stage
 
-_LAYERS_PER_SPLIT = 16
-_MEMBERSHIPS_PER_TASK = 500_000
+_ORDERED_ITERATIONS = 3
+_LAYERS_PER_PLAN = 16
 _LINKS_PER_SHARD = 100_000
 
 
 def connected_components(memberships: DataFrame) -> DataFrame:
-    """The ``component`` of each ``node`` that has a neighbour, named after one of its nodes.
+    """The ``component`` of each ``node`` that has a neighbour, named after one of its nodes."""
+    joined = _shared_links(memberships).join(memberships, "inner")
+    return components_of_edges(joined, "node", "anchor")
+
+
+def components_of_edges(rows: DataFrame, one: str, other: str) -> DataFrame:
+    """Like ``connected_components``, for edges between two columns of any ordered type.
 
     Uses randomised contraction (Boegeholz, Brand and Todor, 2020): every node merges into the
     lowest-hashed node around it. The graph shrinks by a constant factor each time, so even a long
-    chain takes a logarithmic number of iterations.
+    chain takes a logarithmic number of iterations. The first iterations merge into the smallest
+    node instead, which finishes a star around its smallest node at once.
     """
-    joined = _shared_links(memberships).join(memberships, "inner")
-    edges, edge_count = _distinct_edges(joined, "node", "anchor")
+    edges, edge_count = _distinct_edges(rows, one, other)
     labels = None
     for iteration in count():
         if edge_count == 0:
@@ -51,9 +55,6 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
 
     Ties go to the first source in order. The search is breadth first, and runs until nothing new
     is reached. Neighbours of a layer can only lie in it or next to it, so no visited set is kept.
-
-    A long chain would take one Spark job per link. So every few layers, what is left of the graph
-    is split into its components, and those of a measured, small size are finished in one pass.
     """
     memberships = checkpoint(_shared_links(memberships).join(memberships, "left_semi"))
     start = sources.toDF("node").distinct().withColumn("source", F.col("node"))
@@ -63,13 +64,8 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
         layers.append(frontier.rows.select("node", F.lit(hops).alias("hops"), "source"))
         if frontier.row_count == 0:
             break
-        if len(layers) == _LAYERS_PER_SPLIT:
-            settled = checkpoint(reduce(DataFrame.union, layers).hint("rebalance"))
-            passed = settled.where(F.col("hops") < hops).select("node")
-            ahead = _components_ahead(attach(memberships, passed, ["node"], "left_anti"), frontier)
-            is_small = F.col("size") <= _MEMBERSHIPS_PER_TASK
-            layers = [settled, _search_each_component(ahead.where(is_small), hops)]
-            memberships = ahead.where(~is_small).select("node", "link")
+        if len(layers) == _LAYERS_PER_PLAN:
+            layers = [stage(reduce(DataFrame.union, layers).hint("rebalance"))]
         links = _first_source(frontier.join(memberships, "inner"), "link")
         reached = _first_source(attach(memberships, links, ["link"], "inner"), "node")
         for known in filter(None, (frontier, previous)):
@@ -145,7 +141,8 @@ def _distinct_edges(rows: DataFrame, one: str, other: str) -> tuple[DataFrame, i
 
 
 def _ranked(node: str, iteration: int) -> Column:
-    return F.struct(F.xxhash64(F.lit(iteration), node).alias("rank"), F.col(node).alias("node"))
+    rank = F.lit(0) if iteration < _ORDERED_ITERATIONS else F.xxhash64(F.lit(iteration), node)
+    return F.struct(rank.alias("rank"), F.col(node).alias("node"))
 
 
 def _relabel(labels: DataFrame, merges: Lookup) -> DataFrame:
@@ -157,39 +154,3 @@ def _relabel(labels: DataFrame, merges: Lookup) -> DataFrame:
 
 def _first_source(rows: DataFrame, key: str) -> DataFrame:
     return rows.groupBy(key).agg(F.min("source").alias("source"))
-
-
-def _components_ahead(memberships: DataFrame, frontier: Lookup) -> DataFrame:
-    """The memberships that the frontier can reach, with their ``component`` and its ``size``."""
-    memberships = stage(memberships)
-    placed = attach(memberships, connected_components(memberships), ["node"], "inner")
-    placed = stage(frontier.join(placed))
-    size_if_reached = F.when(F.count("source") > 0, F.count("*"))
-    sizes = placed.groupBy("component").agg(size_if_reached.alias("size")).dropna()
-    return attach(placed, sizes, ["component"], "inner", load="size")
-
-
-def _search_each_component(memberships: DataFrame, hops_so_far: int) -> DataFrame:
-    """The nodes beyond those that have a ``source``, each component being searched in one task."""
-
-    def search(component: pa.Table) -> pa.Table:
-        nodes_of, links_of, layer = defaultdict(list), defaultdict(list), {}
-        for node, link, source in zip(*component.drop_columns("component").to_pydict().values()):
-            nodes_of[link].append(node)
-            links_of[node].append(link)
-            if source is not None:
-                layer[node] = source
-        # A queue that starts in order of source stays so within every layer, which breaks ties.
-        queue = [(node, hops_so_far, layer[node]) for node in sorted(layer, key=layer.get)]
-        seen = set(layer)
-        for node, hops, source in queue:
-            for link in links_of[node]:
-                new = set(nodes_of.pop(link, ())) - seen
-                seen |= new
-                queue.extend((other, hops + 1, source) for other in new)
-        nodes, distances, sources = zip(*queue)
-        found = {"node": nodes, "hops": pa.array(distances, pa.int32()), "source": sources}
-        return pa.table(found).slice(len(layer))
-
-    components = memberships.select("component", "node", "link", "source").groupBy("component")
-    return components.applyInArrow(search, "node string, hops int, source string")

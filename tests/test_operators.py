@@ -180,13 +180,8 @@ def test_components_follow_chains_to_the_end(spark, request, chain, fixtures):
         assert members == brute_force.distances_from(component, around).keys()
 
 
-@pytest.mark.parametrize("chain, memberships_per_task", [(12, 0), (12, 100), (3000, 10_000)])
-def test_search_finds_the_nearest_source_and_breaks_ties_by_name(
-    spark, monkeypatch, chain, memberships_per_task
-):
-    monkeypatch.setattr(graph, "_LAYERS_PER_SPLIT", 3)
-    monkeypatch.setattr(graph, "_MEMBERSHIPS_PER_TASK", memberships_per_task)
-    memberships = tangled_memberships(chain)
+def test_search_follows_a_chain_to_its_end_and_breaks_ties_by_name(spark):
+    memberships = tangled_memberships(chain=48)
     sources = [memberships[0][0], memberships[23][0], "far3", "far20", "alone", "unknown"]
     around = brute_force.neighbours(memberships)
     best = {}
