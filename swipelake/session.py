@@ -64,6 +64,17 @@ def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
         spark.conf.set(name, spark.conf.get(name, value))
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a setting of the session another value until the end of the block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def shuffle_tasks(spark: SparkSession) -> int:
     """The full width of a shuffle, for work that costs more than its few bytes suggest."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -96,7 +107,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Like ``checkpoint``, but as Parquet: readers skip columns, and Spark knows the true size.
 
     Rows that a loop carries forward must be staged. A checkpoint keeps the size estimate of its
@@ -105,7 +116,7 @@ def stage(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = _stage_folder.get() or files.folder_until_exit(spark, f"{shared_folder(spark)}/stages")
     path = f"{folder}/{uuid.uuid4().hex}"
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 
