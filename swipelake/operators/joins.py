@@ -55,6 +55,11 @@ class Lookup:
         salted = lookup.withColumn("_salt", every_salt).hint("merge")
         return facts.withColumn("_salt", own_salt).join(salted, [*keys, "_salt"], how).drop("_salt")
 
+    def join_unique(self, facts: DataFrame, how: str = "left") -> DataFrame:
+        """Like ``join``, for ``facts`` that have each key once: they are never salted or sorted."""
+        lookup = F.broadcast(self.rows) if self.fits_broadcast else self.rows.hint("shuffle_hash")
+        return facts.join(lookup, self.keys, how)
+
     def narrowed_to(self, facts: DataFrame) -> "Lookup":
         """The lookup, cut down to the keys of ``facts`` if it is too large to broadcast.
 
