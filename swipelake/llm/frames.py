@@ -58,8 +58,7 @@ def without_rows(keyed: DataFrame, dropped: DataFrame) -> DataFrame:
     """The original rows of ``with_row_keys`` whose ``row_key`` is not in ``dropped``."""
     with freeing_shuffles(keyed.sparkSession):
         keys = Lookup(dropped.select("row_key"), ["row_key"])
-    gone = F.broadcast(keys.rows) if keys.fits_broadcast else keys.rows.hint("shuffle_hash")
-    return keyed.join(gone, "row_key", "left_anti").select("row.*")
+    return keys.join_unique(keyed, "left_anti").select("row.*")
 
 
 def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:

@@ -1,10 +1,19 @@
 """The corpus operators applied to the ``documents``, ``labels`` and ``embeddings`` of a dataset."""
 
+import os
+from collections.abc import Sequence
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipelake.llm.exact_dedup import find_copies
 from swipelake.llm.languages import identify_languages, train_language_model
+from swipelake.llm.licenses import scan_licenses
+from swipelake.llm.mixing import Source, plan_mix
+from swipelake.llm.near_duplicates import find_near_duplicates
+from swipelake.llm.neighbours import build_index, search
+from swipelake.llm.packing import cut_into_pieces, pack_pieces
 from swipelake.llm.quality import QualityModel, score_quality, train_quality_model
 
 QUALITY_THRESHOLD = 0.3
@@ -31,6 +40,21 @@ def fit_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> QualityM
     return train_quality_model(docs, labels.select("doc_id", F.col("quality").alias("label")))
 
 
+def rotating_weights(sources: Sequence[Source]) -> list[int]:
+    """The weights 1, 2, 3, 1, 2, ... for sources in order."""
+    return [1 + place % 3 for place in range(len(sources))]
+
+
+def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The packed pieces of ``docs``, each with a checksum in place of its token ids.
+
+    The tokenizer is ``byte_bpe_50k.json`` in a local folder, by default ``$TOKENIZER_DIR``.
+    """
+    tokenizer = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    pieces = cut_into_pieces(docs, f"file://{tokenizer.resolve()}")
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
 def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality score of every document; a fifth of the labels is held out to judge it by."""
     docs = read_documents(spark, data_dir)
@@ -40,6 +64,18 @@ def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best evidenced licence of every document, null if it has none, and all that it has."""
+    best = F.get("licenses", 0)
+    return scan_licenses(read_documents(spark, data_dir)).select(
+        "doc_id",
+        best["license"].alias("license"),
+        best["score"].alias("score"),
+        F.size("licenses").alias("n_licenses"),
+        F.array_join("licenses.license", ",").alias("all_licenses"),
+    )
+
+
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main language of every document and its switches; a third of them is held out."""
     docs, held_out = read_documents(spark, data_dir), _in_fold(1, of=3)
@@ -48,6 +84,30 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return tagged.select("doc_id", held_out, "lang_pred", "score", switches)
 
 
+def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, its class of near copies and the number of documents it is linked to."""
+    return find_near_duplicates(read_documents(spark, data_dir))
+
+
+def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of every document lies in sequences of at most 2,048 tokens."""
+    return packing_plan(read_documents(spark, data_dir))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words taken from every document so that the sources weigh 1, 2, 3, 1, 2, ..."""
+    taken = (F.col("size") * F.col("copies")).alias("taken")
+    return plan_mix(read_documents(spark, data_dir), rotating_weights).select(
+        "doc_id", "size", "source_size", "target", taken, "rate", "copies"
+    )
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest among all embeddings, for those whose id is a multiple of 100."""
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    return search(build_index(vectors), vectors.where(F.col("vec_id") % 100 == 0))
+
+
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the first one with the same text apart from white space."""
     return find_copies(read_documents(spark, data_dir))
