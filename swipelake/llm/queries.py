@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipelake.llm.exact_dedup import find_copies
+from swipelake.llm.katz import score_katz, train_katz
 from swipelake.llm.languages import identify_languages, train_language_model
 from swipelake.llm.licenses import scan_licenses
 from swipelake.llm.mixing import Source, plan_mix
@@ -15,6 +16,7 @@ from swipelake.llm.near_duplicates import find_near_duplicates
 from swipelake.llm.neighbours import build_index, search
 from swipelake.llm.packing import cut_into_pieces, pack_pieces
 from swipelake.llm.quality import QualityModel, score_quality, train_quality_model
+from swipelake.llm.repeats import remove_repeats
 
 QUALITY_THRESHOLD = 0.3
 
@@ -64,6 +66,17 @@ def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document loses to 50-byte strings of earlier ones, and a digest of the rest."""
+    return remove_repeats(read_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best evidenced licence of every document, null if it has none, and all that it has."""
     best = F.get("licenses", 0)
@@ -89,6 +102,16 @@ def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_near_duplicates(read_documents(spark, data_dir))
 
 
+def katz_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log10 probability of every document under a model of nine tenths of them."""
+    docs, held_out = read_documents(spark, data_dir), _in_fold(0, of=10)
+    model = train_katz(docs.where(~held_out))
+    train_tokens = F.lit(model.tokens).cast("long").alias("train_tokens")
+    return score_katz(docs, model).select(
+        "doc_id", held_out, "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
 def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of every document lies in sequences of at most 2,048 tokens."""
     return packing_plan(read_documents(spark, data_dir))
