@@ -35,6 +35,7 @@ _LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.paralleli
 _FEWEST_LISTING_TASKS = 32
 
 _stage_folder: ContextVar[str | None] = ContextVar("stage_folder", default=None)
+_most_files: ContextVar[int | None] = ContextVar("most_files", default=None)
 
 
 def build_session(
@@ -104,7 +105,7 @@ def run_folder(spark: SparkSession, label: str) -> str:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive lost executors."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    return _in_allowed_files(rows).checkpoint()
 
 
 def stage(rows: DataFrame, compression: str | None = None) -> DataFrame:
@@ -116,7 +117,7 @@ def stage(rows: DataFrame, compression: str | None = None) -> DataFrame:
     spark = rows.sparkSession
     folder = _stage_folder.get() or files.folder_until_exit(spark, f"{shared_folder(spark)}/stages")
     path = f"{folder}/{uuid.uuid4().hex}"
-    rows.write.parquet(path, compression=compression)
+    _in_allowed_files(rows).write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -131,6 +132,23 @@ def short_lived_stages(spark: SparkSession) -> Iterator[None]:
             _stage_folder.reset(outer)
 
 
+@contextmanager
+def in_few_files(count: int) -> Iterator[None]:
+    """Inside the block, a checkpoint or a stage is written by ``count`` tasks at most.
+
+    For steps that are known to be small, which would else leave a file per shuffle partition.
+    """
+    outer = _most_files.set(count)
+    try:
+        yield
+    finally:
+        _most_files.reset(outer)
+
+
+def _in_allowed_files(rows: DataFrame) -> DataFrame:
+    return rows.coalesce(count) if (count := _most_files.get()) else rows
+
+
 def checkpoint_and_measure(
     rows: DataFrame, store: Callable[[DataFrame], DataFrame] = checkpoint, /, **metrics: Column
 ) -> tuple[DataFrame, dict[str, Any]]:
