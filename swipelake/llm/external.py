@@ -14,6 +14,7 @@ from pyarrow import fs
 _MAX_RUNS = 10
 _RUNS_PER_MERGE = 7
 _PAGES_PER_RUN = 8
+_SPARE_ROWS = 256
 
 
 class Workspace:
@@ -156,7 +157,11 @@ class Queue:
         """Up to ``rows`` of the smallest records in order; none only if the queue is empty."""
         if len(self.front) == 0:
             self._flush()
-            self.front = _take_smallest(self.runs, min(2 * rows, self.workspace.page_rows))
+            self.front = _take_smallest(self.runs, min(rows + _SPARE_ROWS, self.workspace.page_rows))
+        elif len(self.front) > 6 * (rows + _SPARE_ROWS):
+            # A push into the front copies all of it, so it is kept near the size in demand.
+            self.front, surplus = np.split(self.front, [2 * (rows + _SPARE_ROWS)])
+            self.push(surplus)
         return self.front[:rows]
 
     def pop(self, rows: int) -> np.ndarray:

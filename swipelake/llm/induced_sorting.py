@@ -4,7 +4,7 @@ After Bingmann, Fischer and Osipov (2013). A suffix is *small* if it sorts befor
 follows it in the text, and *large* otherwise. *Samples* are the small suffixes that follow a large
 one, and enough others that no two are over ``REACH`` apart. The *piece* of a sample runs to the
 next sample. Naming the pieces gives a text of at most half the length, whose suffix order, found by
-recursion, is that of the samples.
+recursion, is that of the samples. The recursion ends when that text is a few pages long.
 
 Two passes through a priority queue then induce the rest: the large suffixes from the small samples
 in ascending order, and the small from the large in descending order. A tuple in the queue carries
@@ -17,6 +17,7 @@ from itertools import chain
 
 import numpy as np
 
+from swipelake.llm.arrays import changes
 from swipelake.llm.external import Queue, Reader, Tape, keys, numbered, records, sort
 
 REACH = 5
@@ -34,6 +35,7 @@ _PIECE = REACH + 1
 _CODES, _RUNS, _TAIL = slice(0, _PIECE), slice(_PIECE, 2 * _PIECE), slice(2 * _PIECE, None)
 
 _MOST_PER_STEP = 8192
+_BASE_CASE_PAGES = 12
 
 
 def sort_suffixes(text: Tape, alphabet: int, limit: int) -> Tape:
@@ -50,7 +52,10 @@ def sort_suffixes(text: Tape, alphabet: int, limit: int) -> Tape:
         order = (records(block[:, 1], np.zeros(len(block), np.int32)) for block in named)
     else:
         reduced = (block[:, 0] for block in sort(workspace, named))
-        order = sort_suffixes(Tape(workspace, reduced), names, limit)
+        if len(named.pages) > _BASE_CASE_PAGES:
+            order = sort_suffixes(Tape(workspace, reduced), names, limit)
+        else:
+            order = [_sort_in_memory(np.concatenate(list(reduced)), limit)]
     seeds = Tape(workspace, _seeds(samples, Tape(workspace, order), limit))
     small = Tape(workspace, _as_given(block[block[:, _TIME] == 1] for block in seeds))
     rising = Tape(workspace, (block[block[:, _TIME] == 0, _BEFORE] for block in seeds))
@@ -67,6 +72,22 @@ def sort_suffixes(text: Tape, alphabet: int, limit: int) -> Tape:
     return Tape(workspace, _shift_common(Tape(workspace, found).backwards(), 1))
 
 
+def _sort_in_memory(names: np.ndarray, limit: int) -> np.ndarray:
+    """The base case, by prefix doubling: ``ranks[k]`` orders the first ``2 ** k`` symbols."""
+    order, ranks = np.argsort(names), [names]
+    while ranks[-1][order[-1]] < len(names) - 1:
+        later = ranks[-1].take(order + (1 << len(ranks) - 1), mode="clip")
+        pairs = keys(records(later, ranks[-1][order]))
+        refined = pairs.argsort(kind="stable")
+        order = order[refined]
+        ranks.append(np.empty_like(names))
+        ranks[-1][order] = np.cumsum(changes(pairs[refined])) - 1
+    common = np.zeros_like(order)
+    for level, rank in reversed(list(enumerate(ranks[: limit.bit_length()]))):
+        common[1:] += (rank[order[1:] + common[1:]] == rank[order[:-1] + common[1:]]) << level
+    return records(order, np.minimum(common, limit))
+
+
 def _classify(backwards: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
     """From the end, each symbol doubled plus one if small, and how often it repeats from there."""
     last_symbol, last_is_small, last_run = 0, True, 0

@@ -1,4 +1,4 @@
-"""Removing passages that an earlier document has already, with suffix arrays (Lee and others, 2022).
+"""Removing passages that an earlier document has, with suffix arrays (Lee and others, 2022).
 
 A suffix array only finds what lies in its own shard, so the corpus is sharded by content:
 
@@ -45,13 +45,13 @@ _BLOCK_BYTES = 4 << 20
 _SLICE_BYTES = 1 << 17
 _BLOCKS_PER_TASK = 4
 _ANCHORS_PER_SHARD = 1_000_000
-_ANCHORS_PER_FRAGMENT = 64
-_MAX_FRAGMENT_WINDOWS = 4096
+_ANCHORS_PER_FRAGMENT = 48
+_MAX_FRAGMENT_WINDOWS = 768
 
-# An anchor of about a thousand documents is hot. Its windows are their own anchors, which spreads
+# An anchor of a few hundred documents is hot. Its windows are their own anchors, which spreads
 # them over many routes. A sample finds these anchors, and only the most frequent are collected.
 _HOT_SAMPLE_RATE = 0.02
-_HOT_SAMPLE_COUNT = 20
+_HOT_SAMPLE_COUNT = 6
 _MAX_HOT_ANCHORS = 250_000
 
 _SEPARATOR, _ALPHABET = 1, 258
@@ -86,7 +86,11 @@ def remove_repeats(
         fragments = _cut_fragments(corpus, anchoring)
         digest = F.unhex(F.substring(F.sha2("text", 256), 1, 32))
         fragments = stage(fragments.withColumn("digest", digest), "zstd")
-        verdicts = _judge_fragments(fragments, length, shard_bytes, workspace)
+        distinct = fragments.groupBy("route", "digest", "text").agg(
+            F.min("order").alias("first"), F.count("*").alias("uses")
+        )
+        distinct = distinct.coalesce(corpus.exchange.shards)
+        verdicts = _judge_fragments(distinct, length, shard_bytes, workspace)
         verdicts = Lookup(verdicts, ["digest"], load="uses")
     runs = verdicts.join(fragments.drop("text"), "inner").select("*", F.inline("runs"))
     bounds = ((F.col("offset") + F.col(end)).alias(end) for end in ("start", "stop"))
@@ -115,11 +119,11 @@ class _Corpus:
 
 
 class _Anchoring:
-    """A window's anchor is its minimiser: the lowest hash of the cores, half as long, within it."""
+    """A window's anchor is its minimiser: the lowest hash of its cores, two thirds as long."""
 
     def __init__(self, length: int, hot: np.ndarray):
         self.length, self.hot = length, np.append(np.sort(hot), np.uint64(0))
-        self.core = max(length // 16 * 8, min(length, 8))
+        self.core = max(length // 12 * 8, min(length, 8))
 
     @property
     def spacing(self) -> float:
@@ -199,16 +203,19 @@ def _cut_fragments(corpus: _Corpus, anchoring: _Anchoring) -> DataFrame:
         for stored in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
             block = unpack(stored)
             runs = anchoring.runs(block)
-            order = arrays.order_of(runs["anchor"])
-            firsts = np.flatnonzero(arrays.changes(runs["anchor"][order]))
-            anchors = runs["anchor"][order[firsts]]
-            holders = arrays.mix(block["order"].to_numpy())[runs["row"][order]]
-            lowest = np.minimum.reduceat(holders, firsts)
+            leaders = _first_runs(runs["anchor"])
+            firsts = np.flatnonzero(leaders == np.arange(len(leaders)))
+            anchors = runs["anchor"][firsts]
+            holders = arrays.mix(block["order"].to_numpy())[runs["row"]]
+            others = np.flatnonzero(holders != holders[leaders])
+            np.minimum.at(holders, leaders[others], holders[others])
+            counts = np.ones(len(leaders), np.int8)
+            counts[leaders[others]] = 2
             questions = {
                 "tag": anchors.astype(np.int32),
-                "route": (lowest >> 33).astype(np.int32),
-                "holders": (lowest != np.maximum.reduceat(holders, firsts)) + np.int8(1),
-                "number": np.arange(len(firsts), dtype=np.int32),
+                "route": (holders[firsts] >> 33).astype(np.int32),
+                "holders": counts[firsts],
+                "run": firsts.astype(np.int32),
                 "block": pa.repeat(stored["block"][0], len(firsts)),
                 "home": pa.repeat(stored["shard"][0], len(firsts)),
             }
@@ -220,7 +227,7 @@ def _cut_fragments(corpus: _Corpus, anchoring: _Anchoring) -> DataFrame:
         routes = questions["route"].to_numpy()[firsts]
         np.minimum.at(routes, anchors, questions["route"].to_numpy())
         shared = np.flatnonzero(np.bincount(anchors, questions["holders"])[anchors] > 1)
-        answers = questions.select(["block", "number"]).take(shared)
+        answers = questions.select(["block", "run"]).take(shared)
         answers = answers.append_column("route", pa.array(routes[anchors[shared]]))
         return answering.pack(answers, questions["home"].to_numpy()[shared])
 
@@ -234,13 +241,18 @@ def _cut_fragments(corpus: _Corpus, anchoring: _Anchoring) -> DataFrame:
     return corpus.grouped().cogroup(answering.deliver(answers)).applyInArrow(cut, _FRAGMENTS)
 
 
+def _first_runs(anchors: np.ndarray) -> np.ndarray:
+    """For each run of a block, the first one with its anchor, which asks for all of them."""
+    firsts, numbers = arrays.group(anchors)
+    return firsts[numbers]
+
+
 def _fragments_of(stored: pa.Table, answers: pa.Table, anchoring: _Anchoring) -> pa.Table:
     block = unpack(stored)
     runs = anchoring.runs(block)
-    firsts, numbers = arrays.group(runs["anchor"])
-    routes = np.full(len(firsts), -1, np.int32)
-    routes[answers["number"].to_numpy()] = answers["route"].to_numpy()
-    routes = routes[numbers]
+    routes = np.full(len(runs["anchor"]), -1, np.int32)
+    routes[answers["run"].to_numpy()] = answers["route"].to_numpy()
+    routes = routes[_first_runs(runs["anchor"])]
     heads = np.flatnonzero(arrays.changes(routes) | arrays.changes(runs["row"]) | runs["is_break"])
     windows = np.add.reduceat(runs["windows"], heads) * (routes[heads] >= 0)
 
@@ -262,7 +274,7 @@ def _fragments_of(stored: pa.Table, answers: pa.Table, anchoring: _Anchoring) ->
 
 
 def _judge_fragments(
-    fragments: DataFrame, length: int, shard_bytes: int, new_workspace: Callable[[], Workspace]
+    distinct: DataFrame, length: int, shard_bytes: int, new_workspace: Callable[[], Workspace]
 ) -> DataFrame:
     """For each distinct fragment, byte ranges with the earliest document that has their windows."""
 
@@ -283,9 +295,6 @@ def _judge_fragments(
                 copies = _copied_windows(sort_suffixes(text, _ALPHABET, length), length)
                 yield _verdicts(pa.concat_batches(seen), copies, length)
 
-    distinct = fragments.groupBy("route", "digest", "text").agg(
-        F.min("order").alias("first"), F.count("*").alias("uses")
-    )
     distinct, found = store_and_measure(distinct, size=F.sum(F.length("text")))
     shards = shards_for(found["size"], shard_bytes)
     dealt = distinct.repartitionById(shards, hash_shard(shards, "route"))

@@ -7,7 +7,7 @@ from os.path import commonprefix
 import numpy as np
 import pytest
 
-from swipelake.llm import queries, repeats
+from swipelake.llm import induced_sorting, queries, repeats
 from swipelake.llm.external import Tape, Workspace, keys, sort
 from swipelake.llm.induced_sorting import sort_suffixes
 from tests.comparison import assert_same_rows
@@ -36,8 +36,11 @@ def repetitive_symbols(source: random.Random, size: int, alphabet: int) -> list[
     return symbols[:size] + [0]
 
 
-@pytest.mark.parametrize("memory_bytes", [4000, 1 << 24])
-def test_suffixes_and_common_prefixes_equal_a_plain_sort(tmp_path, memory_bytes):
+@pytest.mark.parametrize("memory_bytes, base_case_pages", [(4000, 0), (4000, 2), (1 << 24, 0)])
+def test_suffixes_and_common_prefixes_equal_a_plain_sort(
+    tmp_path, monkeypatch, memory_bytes, base_case_pages
+):
+    monkeypatch.setattr(induced_sorting, "_BASE_CASE_PAGES", base_case_pages)
     source = random.Random(5)
     for size, alphabet in [(s, a) for s in (1, 2, 9, 150, 1500) for a in (1, 2, 3, 40)]:
         text, limit = repetitive_symbols(source, size, alphabet), source.choice([3, 50, 300])
