@@ -21,14 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from swipelake.llm.frames import (
-    freeing_shuffles,
-    id_order,
-    store_and_measure,
-    text_of,
-    with_row_keys,
-    without_rows,
-)
+from swipelake.llm.frames import KeyedRows, freeing_shuffles, id_order, store_and_measure, text_of
 from swipelake.llm.texts import in_blocks
 from swipelake.session import shared_folder, stage
 from swipelake.sources import files
@@ -73,9 +66,9 @@ def find_copies(docs: DataFrame) -> DataFrame:
 
 def drop_copies(docs: DataFrame) -> DataFrame:
     """The rows that ``find_copies`` keeps, with all their columns unchanged."""
-    keyed = with_row_keys(docs)
+    keyed = KeyedRows(docs)
     verdicts = _throwaway_index(docs.sparkSession).add_keyed(keyed)
-    return without_rows(keyed, verdicts.where(~F.col("kept")))
+    return keyed.without(verdicts.where(~F.col("kept")))
 
 
 class Directory:
@@ -124,10 +117,10 @@ class ExactIndex:
 
         The index changes only once all buckets are written, so a call that failed can be repeated.
         """
-        return self.add_keyed(with_row_keys(docs.select("doc_id", "text"))).drop("row_key")
+        return self.add_keyed(KeyedRows(docs.select("doc_id", "text"))).drop("row_key")
 
-    def add_keyed(self, keyed: DataFrame) -> DataFrame:
-        """``add`` for the result of ``with_row_keys``; the verdicts carry the ``row_key``."""
+    def add_keyed(self, keyed: KeyedRows) -> DataFrame:
+        """``add`` for rows that have keys already; the verdicts carry the ``row_key``."""
         version, folders = self.buckets()
         directory = Directory(folders)
         arrivals, size = self._arrivals(keyed)
@@ -159,12 +152,12 @@ class ExactIndex:
             raise ValueError(f"The index at {self.root} has keys of {state['key_bits']} bits.")
         return version, {int(bucket): folder for bucket, folder in state["folders"].items()}
 
-    def _arrivals(self, keyed: DataFrame) -> tuple[DataFrame, int]:
+    def _arrivals(self, keyed: KeyedRows) -> tuple[DataFrame, int]:
         """The normalised texts, those of one task combined, and how many bytes they have."""
         normal = F.regexp_replace(text_of("row.text"), _UNEVEN_SPACE, " ").cast("binary")
         doc_id = F.col("row.doc_id").cast("long").alias("doc_id")
         member = F.struct(id_order("row.doc_id").alias("order"), "row_key", doc_id)
-        rows = keyed.select(normal.alias("text"), member.alias("member"))
+        rows = keyed.rows.select(normal.alias("text"), member.alias("member"))
         digest = F.conv(F.substring("sha256", 1, 15), 16, 10).cast("long")
         first = F.array_min("members")
         arrivals = rows.mapInArrow(_combine_copies, from_arrow_schema(_ARRIVALS)).withColumns(

@@ -1,20 +1,23 @@
 """What the corpus operators share on the Spark side: row identity, stored steps and shards."""
 
 import math
-from collections.abc import Callable
-from contextlib import AbstractContextManager
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from swipelake.operators.joins import Lookup
-from swipelake.session import checkpoint, checkpoint_and_measure, setting
+from swipelake.session import checkpoint, checkpoint_and_measure, in_few_files, setting
 
 LAST_ID = 2**63 - 1
+# Enough files for a training sample, whose size is bounded.
+SAMPLE_FILES = 8
 
 _FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _COPIES_PER_TASK = 50_000
+_ROWS_PER_FILE = 50_000
 
 
 def text_of(column: str = "text") -> Column:
@@ -27,38 +30,45 @@ def id_order(column: str = "doc_id") -> Column:
     return F.coalesce(F.col(column).cast("long"), F.lit(LAST_ID))
 
 
-def with_row_keys(rows: DataFrame, id_column: str = "doc_id") -> DataFrame:
+class KeyedRows:
     """Every row as a struct ``row``, beside a unique ``row_key`` that is the same in every run.
 
     The key is the id, unless several rows have that id. Those get a hash of their content and of
     their number among identical rows, which are counted before the shuffle and laid out again.
     Inside the struct, no column of the caller can clash with one of an operator.
     """
-    keyed = rows.select(id_order(id_column).alias("row_key"), F.struct("*").alias("row"))
-    ids = keyed.groupBy("row_key").count()
-    with freeing_shuffles(rows.sparkSession):
-        repeated = Lookup(ids.where(F.col("count") > 1), ["row_key"], load="count")
-    if repeated.row_count == 0:
-        return keyed
-    counted = repeated.join(keyed, "left_semi").groupBy("row").count()
-    numbered = lay_out_copies(counted, "count")
-    own_key = F.xxhash64(F.to_json("row"), "copy").alias("row_key")
-    return repeated.join(keyed, "left_anti").union(numbered.select(own_key, "row"))
-
-
-def lay_out_copies(rows: DataFrame, count: str) -> DataFrame:
-    """Each row ``count`` times, at least once, with ``copy`` from 0; many copies in many tasks."""
-    starts = F.explode(F.sequence(F.lit(0), F.col(count) - 1, F.lit(_COPIES_PER_TASK)))
-    chunks = rows.withColumn("first_copy", starts).hint("rebalance")
-    last = F.least(count, F.col("first_copy") + _COPIES_PER_TASK) - 1
-    return chunks.withColumn("copy", F.explode(F.sequence("first_copy", last))).drop("first_copy")
-
-
-def without_rows(keyed: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The original rows of ``with_row_keys`` whose ``row_key`` is not in ``dropped``."""
-    with freeing_shuffles(keyed.sparkSession):
-        keys = Lookup(dropped.select("row_key"), ["row_key"])
-    return keys.join_unique(keyed, "left_anti").select("row.*")
+
+    def __init__(self, rows: DataFrame, id_column: str = "doc_id"):
+        self.spark = rows.sparkSession
+        self.rows = rows.select(id_order(id_column).alias("row_key"), F.struct("*").alias("row"))
+        ids = self.rows.groupBy("row_key").count()
+        self.count, distinct = ids.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
+        if distinct < self.count:
+            with self.slim_steps():
+                repeated = Lookup(ids.where(F.col("count") > 1), ["row_key"], load="count")
+            copies = _lay_out_copies(repeated.join(self.rows, "left_semi").groupBy("row").count())
+            rekeyed = copies.select(F.xxhash64(F.to_json("row"), "copy"), "row")
+            self.rows = repeated.join(self.rows, "left_anti").union(rekeyed)
+
+    @contextmanager
+    def slim_steps(self) -> Iterator[None]:
+        """For steps that store a few numbers per row at most: few files, and no shuffle left."""
+        with freeing_shuffles(self.spark), in_few_files(shards_for(self.count, _ROWS_PER_FILE)):
+            yield
+
+    def without(self, dropped: DataFrame) -> DataFrame:
+        """The original rows whose ``row_key`` is not in ``dropped``."""
+        with self.slim_steps():
+            keys = Lookup(dropped.select("row_key"), ["row_key"])
+        return keys.join_unique(self.rows, "left_anti").select("row.*")
+
+
+def _lay_out_copies(counted: DataFrame) -> DataFrame:
+    """Each ``row`` ``count`` times, with ``copy`` from 0; very many copies in many tasks."""
+    starts = F.explode(F.sequence(F.lit(0), F.col("count") - 1, F.lit(_COPIES_PER_TASK)))
+    chunks = counted.withColumn("start", starts).hint("rebalance")
+    last = F.least("count", F.col("start") + _COPIES_PER_TASK) - 1
+    return chunks.select("row", F.explode(F.sequence("start", last)).alias("copy"))
 
 
 def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:

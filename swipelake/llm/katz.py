@@ -24,14 +24,7 @@ from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from swipelake.llm import arrays
-from swipelake.llm.frames import (
-    by_shard,
-    freeing_shuffles,
-    shards_for,
-    store,
-    text_of,
-    with_row_keys,
-)
+from swipelake.llm.frames import KeyedRows, by_shard, freeing_shuffles, shards_for, store, text_of
 from swipelake.llm.parcels import PARCELS, Exchange, parcel_for, unpack
 from swipelake.llm.texts import Texts, in_blocks, is_visible, lower_case
 from swipelake.session import shared_folder
@@ -141,7 +134,7 @@ def score_katz(docs: DataFrame, model: KatzModel) -> DataFrame:
     A null or empty text is one boundary token. Repeated rows and null ids each get their own row,
     other columns are ignored, and no rows give no rows.
     """
-    keyed = with_row_keys(docs.select("doc_id", "text"))
+    keyed = KeyedRows(docs.select("doc_id", "text")).rows
     layout, order = model.layout, len(model.levels)
     replies = Exchange(shards_for(layout.exchange.shards, 4))
 

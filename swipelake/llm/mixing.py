@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from swipelake.llm.frames import hash_shard, store, text_of, with_row_keys
+from swipelake.llm.frames import KeyedRows, hash_shard, store, text_of
 from swipelake.llm.texts import Texts, in_blocks
 from swipelake.operators.joins import Lookup, join_null_safe
 
@@ -52,7 +52,7 @@ def plan_mix(
     documents, ties are broken by a hash of the id, and reruns agree however the input is
     partitioned. Other columns are ignored, and no rows give no rows.
     """
-    keyed = with_row_keys(docs.select("doc_id", "text", "source"))
+    keyed = KeyedRows(docs.select("doc_id", "text", "source"))
     return _plan(keyed, weights, max_copies, share).drop("row_key")
 
 
@@ -60,10 +60,12 @@ def mix_sources(
     docs: DataFrame, weights: Weights, max_copies: int = 3, share: float = 1.0
 ) -> DataFrame:
     """The rows of ``docs``, unchanged, each as often as ``plan_mix`` says."""
-    keyed = with_row_keys(docs)
+    keyed = KeyedRows(docs)
     plan = _plan(keyed, weights, max_copies, share).select("row_key", "copies")
-    taken = Lookup(plan.where(F.col("copies") > 0), ["row_key"]).join_unique(keyed, "inner")
-    return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+    with keyed.slim_steps():
+        taken = Lookup(plan.where(F.col("copies") > 0), ["row_key"])
+    copies = F.explode(F.sequence(F.lit(1), "copies"))
+    return taken.join_unique(keyed.rows, "inner").select("row", copies).select("row.*")
 
 
 def share_targets(ceilings: np.ndarray, weights: np.ndarray, total: float) -> np.ndarray:
@@ -81,11 +83,12 @@ def share_targets(ceilings: np.ndarray, weights: np.ndarray, total: float) -> np
     return targets
 
 
-def _plan(keyed: DataFrame, weights: Weights, max_copies: int, share: float) -> DataFrame:
+def _plan(keyed: KeyedRows, weights: Weights, max_copies: int, share: float) -> DataFrame:
     doc_id, source = F.col("row.doc_id").cast("long"), F.col("row.source").cast("string")
-    sized = keyed.select("row_key", doc_id, source, _word_count(text_of("row.text")))
+    sized = keyed.rows.select("row_key", doc_id, source, _word_count(text_of("row.text")))
     sized = store(sized.toDF("row_key", "doc_id", "source", "size"))
-    classes = store(sized.groupBy("source", "size").count())
+    with keyed.slim_steps():
+        classes = store(sized.groupBy("source", "size").count())
 
     sources = _sources(classes)
     names, sizes = sources["source"].to_pylist(), sources["source_size"].to_numpy()

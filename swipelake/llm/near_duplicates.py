@@ -22,16 +22,14 @@ from pyspark.sql import functions as F
 from swipelake.llm import arrays
 from swipelake.llm.chosen_path import MAX_DEPTH, TOKENS, ChosenPath, unite
 from swipelake.llm.frames import (
+    KeyedRows,
     by_shard,
-    freeing_shuffles,
     hash_shard,
     id_order,
     shards_for,
     store,
     store_and_measure,
     text_of,
-    with_row_keys,
-    without_rows,
 )
 from swipelake.llm.texts import Texts, in_blocks
 from swipelake.operators.graph import components_of_edges
@@ -61,7 +59,7 @@ def find_near_duplicates(
     largest, and exactly one row with that id is kept. Repeated rows are linked like any copies.
     Other columns are ignored, and no rows give no rows.
     """
-    keyed = with_row_keys(docs.select("doc_id", "text"))
+    keyed = KeyedRows(docs.select("doc_id", "text"))
     return _classify(keyed, threshold, ngram, recall).drop("row_key")
 
 
@@ -69,23 +67,25 @@ def drop_near_duplicates(
     docs: DataFrame, threshold: float = 0.8, ngram: int = 5, recall: float = 0.995
 ) -> DataFrame:
     """The rows that ``find_near_duplicates`` keeps, with all their columns unchanged."""
-    keyed = with_row_keys(docs)
-    return without_rows(keyed, _classify(keyed, threshold, ngram, recall).where(~F.col("kept")))
+    keyed = KeyedRows(docs)
+    return keyed.without(_classify(keyed, threshold, ngram, recall).where(~F.col("kept")))
 
 
-def _classify(keyed: DataFrame, threshold: float, ngram: int, recall: float) -> DataFrame:
+def _classify(keyed: KeyedRows, threshold: float, ngram: int, recall: float) -> DataFrame:
     search = ChosenPath.for_recall(threshold, recall)
     doc_id = F.col("row.doc_id").cast("long").alias("doc_id")
-    texts = keyed.select("row_key", doc_id, text_of("row.text"))
-    with freeing_shuffles(keyed.sparkSession):
-        signed = stage(_sign(texts, search, ngram))
-        first = F.min(F.struct(id_order().alias("order"), "row_key", "doc_id"))
-        sets = signed.groupBy("digest", "size", "sketch", "paths").agg(
-            first.alias("first"), first["row_key"].alias("node"), F.count("*").alias("weight")
-        )
+    texts = keyed.rows.select("row_key", doc_id, text_of("row.text"))
+    signed = stage(_sign(texts, search, ngram))
+    first = F.min(F.struct(id_order().alias("order"), "row_key", "doc_id"))
+    sets = signed.groupBy("digest", "size", "sketch", "paths").agg(
+        first.alias("first"), first["row_key"].alias("node"), F.count("*").alias("weight")
+    )
+    with keyed.slim_steps():
         sets, found = store_and_measure(sets, stage, sets=F.count("*"))
         trees = components_of_edges(_likely_edges(sets, found["sets"], search), "node", "anchor")
-        checked = store(_check_exactly(trees.join(sets, "node"), texts, threshold, ngram))
+        checked = _check_exactly(trees.join(sets, "node"), texts, threshold, ngram)
+    checked = store(checked)
+    with keyed.slim_steps():
         verdicts = Lookup(_summarise(sets, checked), ["digest"], load="weight")
     return verdicts.join(signed.select("row_key", "doc_id", "digest")).select(
         "doc_id",

@@ -21,12 +21,12 @@ from pyspark.sql import functions as F
 
 from swipelake.llm import arrays
 from swipelake.llm.frames import (
+    KeyedRows,
     by_shard,
     hash_shard,
     shards_for,
     store,
     store_and_measure,
-    with_row_keys,
 )
 
 _COLUMNS_PER_BLOCK = 16
@@ -232,7 +232,7 @@ def _usable(vectors: DataFrame) -> DataFrame:
     typed = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
     is_finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
     is_usable = F.isnotnull("vec_id") & is_finite & F.exists("embedding", lambda value: value != 0)
-    return with_row_keys(typed.where(is_usable), "vec_id").select("row_key", "row.*")
+    return KeyedRows(typed.where(is_usable), "vec_id").rows.select("row_key", "row.*")
 
 
 def _draw(usable: DataFrame, rows: int, limit: int, seed: int) -> DataFrame:

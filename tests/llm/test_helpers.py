@@ -5,7 +5,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from swipelake.llm import arrays
-from swipelake.llm.frames import with_row_keys
+from swipelake.llm.frames import KeyedRows
 from swipelake.llm.parcels import PARCELS, Exchange, unpack
 from swipelake.llm.texts import Texts, in_blocks
 from tests.comparison import rows_of
@@ -40,7 +40,7 @@ def test_hashes_that_differ_only_in_low_bits_are_grouped_apart():
 def test_row_keys_are_unique_and_do_not_depend_on_partitioning(spark):
     docs = documents(spark, odd_rows())
     first, second = (
-        dict(rows_of(with_row_keys(frame).select("row_key", F.to_json("row"))))
+        dict(rows_of(KeyedRows(frame).rows.select("row_key", F.to_json("row"))))
         for frame in (docs, docs.coalesce(1))
     )
     assert first == second and len(first) == len(odd_rows())
