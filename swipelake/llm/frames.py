@@ -18,6 +18,7 @@ SAMPLE_FILES = 8
 _FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _COPIES_PER_TASK = 50_000
 _ROWS_PER_FILE = 50_000
+_SHARDS_PER_TASK = 8
 
 
 def text_of(column: str = "text") -> Column:
@@ -101,6 +102,12 @@ def hash_shard(shards: int | Column, *columns: str | Column) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(shards)).cast("int").alias("shard")
 
 
+def tasks_for(spark: SparkSession, shards: int) -> int:
+    """Whole waves of tasks with several shards each, so that they do not write tiny files."""
+    cores = spark.sparkContext.defaultParallelism
+    return min(shards, cores * shards_for(shards, cores * _SHARDS_PER_TASK))
+
+
 def by_shard(rows: DataFrame, shards: int) -> GroupedData:
-    """The rows grouped by ``shard``, a number below ``shards``, with one task for each."""
-    return rows.repartitionById(shards, "shard").groupBy("shard")
+    """The rows grouped by ``shard``, a number below ``shards``, and dealt evenly to the tasks."""
+    return rows.repartitionById(tasks_for(rows.sparkSession, shards), "shard").groupBy("shard")

@@ -32,6 +32,7 @@ from swipelake.llm.frames import (
     id_order,
     shards_for,
     store_and_measure,
+    tasks_for,
     text_of,
 )
 from swipelake.llm.induced_sorting import sort_suffixes
@@ -89,7 +90,7 @@ def remove_repeats(
         distinct = fragments.groupBy("route", "digest", "text").agg(
             F.min("order").alias("first"), F.count("*").alias("uses")
         )
-        distinct = distinct.coalesce(corpus.exchange.shards)
+        distinct = distinct.coalesce(tasks_for(spark, corpus.exchange.shards))
         verdicts = _judge_fragments(distinct, length, shard_bytes, workspace)
         verdicts = Lookup(verdicts, ["digest"], load="uses")
     runs = verdicts.join(fragments.drop("text"), "inner").select("*", F.inline("runs"))
@@ -298,7 +299,8 @@ def _judge_fragments(
     distinct, found = store_and_measure(distinct, size=F.sum(F.length("text")))
     shards = shards_for(found["size"], shard_bytes)
     dealt = distinct.repartitionById(shards, hash_shard(shards, "route"))
-    return dealt.sortWithinPartitions("first").mapInArrow(judge, _VERDICTS)
+    verdicts = dealt.sortWithinPartitions("first").mapInArrow(judge, _VERDICTS)
+    return verdicts.coalesce(tasks_for(distinct.sparkSession, shards))
 
 
 def _copied_windows(suffixes: Tape, length: int) -> Iterator[np.ndarray]:
