@@ -10,7 +10,8 @@ A very frequent context would overfill its partition, so its n-grams are spread
 Only the figures of those hot word sequences, a million at most, are collected and broadcast.
 
 Tokens are the words between ASCII white space, with A to Z in lower case, and then one boundary,
-which is written as the empty word. Boundaries are also the context of a text's first words.
+which is also the context of a text's first words. A word is known by its 64-bit hash or, if it is
+among the 65,535 most common in a sample, by its rank there, which takes far less room.
 """
 
 import json
@@ -25,20 +26,22 @@ from pyspark.sql import functions as F
 
 from swipelake.llm import arrays
 from swipelake.llm.frames import KeyedRows, by_shard, freeing_shuffles, shards_for, store, text_of
-from swipelake.llm.parcels import PARCELS, Exchange, parcel_for, unpack
-from swipelake.llm.texts import Texts, in_blocks, is_visible, lower_case
-from swipelake.session import shared_folder
+from swipelake.llm.parcels import PARCELS, Exchange, Records, parcel_for, unpack
+from swipelake.llm.texts import Texts, in_blocks, lower_case
+from swipelake.session import shared_folder, short_lived_stages, stage
 from swipelake.sources import files
-from swipelake.sources.literals import no_rows
 
 # Counts above this one are trusted as they are.
 LARGEST_DISCOUNTED = 5
 # What the additive unigram baseline adds to every count.
 BASELINE_PRIOR = 0.1
 
-_BLOCK_BYTES = 6 << 20
+_BLOCK_BYTES = 7 << 20
+_SLICE_BYTES = 1 << 19
 _MAX_HOT_SEQUENCES = 1_000_000
-_HOT_SAMPLE_COUNT = 500
+_HOT_SAMPLE_COUNT = 3000
+_MAX_RANK = 2**16 - 1
+_BOUNDARY = np.uint64(2**64 - 1)
 # The partition of a table that holds figures on hot sequences instead of n-grams.
 _HOT_SHARD = -1
 _COUNT_CLASSES = LARGEST_DISCOUNTED + 3
@@ -49,9 +52,14 @@ _SUMS = ("n_tokens", "n_known", "base_score", "score")
 
 @dataclass(frozen=True)
 class Layout:
-    """Where n-grams lie. ``hot`` holds hashes of word sequences, the empty one among them."""
+    """Where and how n-grams are stored.
+
+    ``common`` holds the hashes of the words that have a rank, and ``hot`` those of the hot word
+    sequences, the empty one among them.
+    """
 
     exchange: Exchange
+    common: np.ndarray
     hot: np.ndarray
 
     def shard_of(self, keys: np.ndarray, if_hot: np.ndarray) -> np.ndarray:
@@ -83,13 +91,14 @@ class KatzModel:
     def load(cls, spark: SparkSession, root: str) -> "KatzModel":
         """The model that ``train_katz`` has stored under ``root``."""
         saved = json.loads(files.read_text(spark, f"{root}/model.json"))
-        layout = Layout(Exchange(saved["shards"]), np.array(saved["hot"], np.uint64))
+        hashes = (np.array(saved[name], np.uint64) for name in ("common", "hot"))
+        layout = Layout(Exchange(saved["shards"]), *hashes)
         levels = [HotFigures(*map(np.array, level)) for level in saved["levels"]]
         return cls(root, layout, levels, saved["tokens"], saved["vocabulary"])
 
 
 def train_katz(
-    docs: DataFrame, order: int = 2, root: str | None = None, shard_bytes: int = 6 << 20
+    docs: DataFrame, order: int = 2, root: str | None = None, shard_bytes: int = 8 << 20
 ) -> KatzModel:
     """Count the n-grams of all whole texts, and store a model of ``order`` two or more.
 
@@ -104,21 +113,22 @@ def train_katz(
     layout = _lay_out(texts, order, shard_bytes)
     levels, totals = [], []
     # Below the unigrams lies a model that gives every known word probability zero.
-    lower, figures = no_rows(spark, PARCELS), HotFigures(*np.zeros((3, len(layout.hot))))
+    lower, figures = None, HotFigures(*np.zeros((3, len(layout.hot))))
     for size in range(1, order + 1):
-        with freeing_shuffles(spark):
-            counted = store(_count(texts, size, layout, lower, figures))
+        with freeing_shuffles(spark), short_lived_stages(spark):
+            counted = stage(_count(texts, size, layout, lower, figures), "none")
             classes = _count_classes(counted, layout)
             freed = good_turing_discounts(classes["ngrams"].sum(axis=0))
             counts, hot_freed = classes["tokens"].sum(axis=1)[1:], (classes["ngrams"] @ freed)[1:]
             hot_sums = np.array([counts, hot_freed, classes["lower"].sum(axis=1)[1:]])
             table = _weigh(counted, size, layout, freed, hot_sums)
-            table.write.partitionBy("shard").parquet(f"{root}/{size}-grams", compression="none")
+            table.write.parquet(f"{root}/{size}-grams", compression="none")
         lower = _read_table(spark, root, size)
         figures = HotFigures(counts, _normalise(*hot_sums)[1], _hot_probabilities(lower, layout))
         levels.append([values.tolist() for values in vars(figures).values()])
         totals.append({"tokens": classes["tokens"].sum(), "vocabulary": classes["ngrams"].sum()})
-    saved = {"shards": layout.exchange.shards, "hot": layout.hot.tolist(), "levels": levels}
+    saved = {"shards": layout.exchange.shards, "levels": levels}
+    saved |= {"common": layout.common.tolist(), "hot": layout.hot.tolist()}
     saved |= {name: int(total) for name, total in totals[0].items()}
     files.write_text(spark, f"{root}/model.json", json.dumps(saved))
     return KatzModel.load(spark, root)
@@ -139,9 +149,9 @@ def score_katz(docs: DataFrame, model: KatzModel) -> DataFrame:
     replies = Exchange(shards_for(layout.exchange.shards, 4))
 
     def ask(block: pa.RecordBatch) -> pa.Table:
-        grams, offsets = _Grams.of_texts(Texts.of(block["text"]), order)
+        grams, offsets = _Grams.of_texts(block, order, layout)
         keys = np.repeat(block["row_key"].to_numpy(), np.diff(offsets))
-        return grams.pack_by_context(layout, row_key=keys, is_open=np.ones(len(keys), np.int8))
+        return grams.pack_by_context(layout, row_key=keys, is_open=np.ones(len(keys), bool))
 
     tokens, sums = _map_blocks(keyed.select("row_key", text_of("row.text")), ask, PARCELS), []
     for size in range(order, 0, -1):
@@ -151,7 +161,7 @@ def score_katz(docs: DataFrame, model: KatzModel) -> DataFrame:
 
     def add_up(parcels: pa.Table) -> pa.Table:
         parts = unpack(parcels)
-        firsts, rows = arrays.group(arrays.mix(parts["row_key"].to_numpy()))
+        firsts, rows = arrays.group(arrays.mix(parts["row_key"]))
         totals = {name: np.bincount(rows, parts[name]) for name in _SUMS}
         return pa.table({"row_key": parts["row_key"].take(firsts), **totals})
 
@@ -179,45 +189,52 @@ def good_turing_discounts(ngrams_by_count: np.ndarray) -> np.ndarray:
     return freed
 
 
+@dataclass(frozen=True)
 class _Grams:
-    """N-grams as one column of words for each position, with the hashes of the words."""
+    """N-grams: for each position the words' hashes, and their ranks from 1 or else zero."""
 
-    def __init__(self, words: list[pa.Array], hashes: list[np.ndarray]):
-        self.words, self.hashes = words, hashes
+    hashes: list[np.ndarray]
+    ranks: list[np.ndarray]
 
     @classmethod
-    def of_texts(cls, texts: Texts, size: int) -> tuple["_Grams", np.ndarray]:
+    def of_texts(
+        cls, block: pa.RecordBatch, size: int, layout: Layout
+    ) -> tuple["_Grams", np.ndarray]:
         """The n-gram that ends at each token, and the offsets of the texts among the tokens."""
-        texts = lower_case(texts)
-        visible = is_visible(texts.data)
-        spans = texts.runs(visible)
-        lengths = np.insert(spans.lengths, spans.offsets[1:], 0)
-        tokens = Texts(texts.data[visible], arrays.offsets_of(lengths))
-        words, hashes = arrays.binary_array(tokens.data, tokens.offsets), tokens.hashes()
-        places, boundary = arrays.ranges(0, spans.counts + 1), len(lengths) - 1
-        columns = [
-            np.where(places >= back, np.arange(len(places)) - back, boundary)
-            for back in reversed(range(size))
-        ]
-        coded = [pa.DictionaryArray.from_arrays(column, words, safe=False) for column in columns]
-        return cls(coded, [hashes[at] for at in columns]), arrays.offsets_of(spans.counts + 1)
+        hashes, counts = [], []
+        for piece in in_blocks([block], _SLICE_BYTES):
+            texts = lower_case(Texts.of(piece["text"]))
+            words = texts.words()
+            hashes.append(np.insert(texts.hashes(words), words.offsets[1:], _BOUNDARY))
+            counts.append(words.counts + 1)
+        tokens, offsets = np.concatenate(hashes), arrays.offsets_of(np.concatenate(counts))
+        grams = cls([tokens], [(arrays.find(tokens, layout.common) + 1).astype(np.uint16)])
+        for columns in (grams.hashes, grams.ranks):
+            while len(columns) < size:
+                columns.insert(0, np.roll(columns[0], 1))
+                columns[0][offsets[:-1]] = columns[-1][-1]
+        return grams, offsets
 
     @classmethod
-    def of_records(cls, records: pa.Table, size: int) -> "_Grams":
-        words = [records[f"word_{place}"] for place in range(size)]
-        return cls(words, [Texts.of(column).hashes() for column in words])
+    def of_records(cls, records: Records, size: int, layout: Layout) -> "_Grams":
+        ranks = [records.pop(f"rank_{place}") for place in range(size)]
+        hashes = [records.pop(f"rare_{place}") for place in range(size)]
+        for rare, rank in zip(hashes, ranks):
+            rare |= np.insert(layout.common, 0, 0).take(rank)
+        return cls(hashes, ranks)
+
+    def records(self, **values: np.ndarray) -> Records:
+        for place, (hashes, ranks) in enumerate(zip(self.hashes, self.ranks)):
+            values |= {f"rank_{place}": ranks, f"rare_{place}": hashes * (ranks == 0)}
+        return values
 
     def key(self, start: int = 0, stop: int | None = None) -> np.ndarray:
         """The hash of some of the words of each n-gram; zero for none."""
-        empty = np.zeros(len(self.hashes[0]), np.uint64)
-        return reduce(arrays.extend, self.hashes[start:stop], empty)
+        return reduce(arrays.extend, self.hashes[start:stop] or [np.zeros_like(self.hashes[0])])
 
     def take(self, rows: np.ndarray, start: int = 0) -> "_Grams":
-        words = [column.take(rows) for column in self.words[start:]]
-        return _Grams(words, [hashes[rows] for hashes in self.hashes[start:]])
-
-    def records(self, **values: np.ndarray) -> dict:
-        return {f"word_{place}": column for place, column in enumerate(self.words)} | values
+        parts = (self.hashes, self.ranks)
+        return _Grams(*([column.take(rows) for column in part[start:]] for part in parts))
 
     def pack_by_context(self, layout: Layout, **values: np.ndarray) -> pa.Table:
         shards = layout.shard_of(self.key(0, -1), self.key())
@@ -235,29 +252,34 @@ def _map_blocks(
 
 
 def _lay_out(texts: DataFrame, order: int, shard_bytes: int) -> Layout:
-    """Find in a sample the contexts that would fill a quarter of a shard.
+    """Find in a sample the common words, and the contexts that would fill a quarter of a shard.
 
-    They only decide where n-grams are counted, never what is counted.
+    They only decide how and where n-grams are stored, never what is counted.
     """
     size = texts.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0
+    plain = Layout(Exchange(shards_for(size, shard_bytes)), *np.zeros((2, 0), np.uint64))
     hot_count = shard_bytes / 24
     rate = min(1.0, _HOT_SAMPLE_COUNT / hot_count)
 
     def contexts(block: pa.RecordBatch) -> pa.Table:
-        grams, _ = _Grams.of_texts(Texts.of(block["text"]), order)
-        keys = np.concatenate([grams.key(start, -1) for start in range(order - 1)])
-        keys, counts = np.unique(keys, return_counts=True)
-        return pa.table({"key": keys.view(np.int64), "count": counts})
-
-    sampled = _map_blocks(texts.sample(rate, seed=0), contexts, "key long, count long")
-    counts = sampled.groupBy("key").agg(F.sum("count").alias("count"))
-    frequent = counts.where(F.col("count") >= hot_count * rate).orderBy(F.desc("count"))
-    hot = frequent.limit(_MAX_HOT_SEQUENCES).toArrow()["key"].to_numpy()
-    return Layout(Exchange(shards_for(size, shard_bytes)), np.append(hot, 0).view(np.uint64))
+        grams, tables = _Grams.of_texts(block, order, plain)[0], []
+        for words in range(1, order):
+            keys, counts = np.unique(grams.key(-1 - words, -1).view(np.int64), return_counts=True)
+            tables.append(pa.table({"key": keys, "words": np.full_like(keys, words), "count": counts}))
+        return pa.concat_tables(tables)
+
+    sampled = _map_blocks(texts.sample(rate, seed=0), contexts, "key long, words long, count long")
+    counts = sampled.groupBy("key", "words").agg(F.sum("count").alias("count"))
+    is_common = (F.col("words") == 1) & (F.col("count") > 1)
+    frequent = counts.where(is_common | (F.col("count") >= hot_count * rate))
+    found = frequent.orderBy(F.desc("count"), "key").limit(_MAX_HOT_SEQUENCES).toArrow()
+    keys, words, counts = (column.to_numpy().view(np.uint64) for column in found.columns)
+    hot = np.insert(keys[counts >= hot_count * rate], 0, 0)
+    return Layout(plain.exchange, keys[words == 1][:_MAX_RANK], hot)
 
 
 def _count(
-    texts: DataFrame, size: int, layout: Layout, lower: DataFrame, hot: HotFigures
+    texts: DataFrame, size: int, layout: Layout, lower: DataFrame | None, hot: HotFigures
 ) -> DataFrame:
     """Parcels by context of each n-gram's ``count`` and its ``lower``-order probability.
 
@@ -265,7 +287,7 @@ def _count(
     """
 
     def count_block(block: pa.RecordBatch) -> pa.Table:
-        grams, _ = _Grams.of_texts(Texts.of(block["text"]), size)
+        grams, _ = _Grams.of_texts(block, size, layout)
         firsts, numbers = arrays.group(grams.key())
         grams = grams.take(firsts)
         suffixes = grams.key(1)
@@ -274,32 +296,33 @@ def _count(
             arrays.scale(grams.key(), layout.exchange.shards),
             layout.shard_of(grams.key(1, -1), suffixes),
         )
-        counts = np.bincount(numbers).astype(np.int32)
-        return layout.exchange.pack(grams.records(count=counts), shards)
+        return layout.exchange.pack(grams.records(count=_narrow(np.bincount(numbers))), shards)
 
-    def merge(parcels: pa.Table, shorter: pa.Table) -> pa.Table:
+    def merge(parcels: pa.Table, shorter: pa.Table | None) -> pa.Table:
         if len(parcels) == 0:
             return parcels
         records = unpack(parcels)
-        grams = _Grams.of_records(records, size)
+        grams = _Grams.of_records(records, size, layout)
         firsts, numbers = arrays.group(grams.key())
         grams, counts = grams.take(firsts), np.bincount(numbers, records["count"]).astype(np.int64)
         suffixes = grams.key(1)
         below = arrays.pick(hot.probabilities, arrays.find(suffixes, layout.hot), 0)
-        if len(shorter):
+        if shorter:
             entries = unpack(shorter)
-            found = arrays.find(suffixes, _Grams.of_records(entries, size - 1).key())
-            below = np.maximum(below, arrays.pick(entries["probability"].to_numpy(), found, 0))
+            found = arrays.find(suffixes, _Grams.of_records(entries, size - 1, layout).key())
+            below = np.maximum(below, arrays.pick(entries["probability"], found, 0))
 
         context = arrays.find(grams.key(0, -1), layout.hot) + 1
         cells = context * _COUNT_CLASSES + np.minimum(counts, _COUNT_CLASSES - 1)
         used = np.flatnonzero(np.bincount(cells))
         values = {"ngrams": np.ones(len(cells)), "tokens": counts, "lower": below}
         summary = {"cell": used} | {name: np.bincount(cells, values[name])[used] for name in values}
-        onward = grams.pack_by_context(layout, count=counts, lower=below)
+        onward = grams.pack_by_context(layout, count=_narrow(counts), lower=below)
         return pa.concat_tables([onward, parcel_for(_HOT_SHARD, summary)])
 
     partial_counts = layout.exchange.deliver(_map_blocks(texts, count_block, PARCELS))
+    if lower is None:
+        return partial_counts.applyInArrow(lambda parcels: merge(parcels, None), PARCELS)
     return partial_counts.cogroup(_by_partition(lower, layout)).applyInArrow(merge, PARCELS)
 
 
@@ -332,12 +355,12 @@ def _weigh(
 
     def weigh(parcels: pa.Table) -> pa.Table:
         records = unpack(parcels)
-        grams = _Grams.of_records(records, size)
+        grams = _Grams.of_records(records, size, layout)
         order = arrays.order_of(grams.key(0, -1))
-        grams, counts = grams.take(order), records["count"].to_numpy()[order]
+        grams, counts = grams.take(order), records["count"][order].astype(np.int64)
         contexts, discounts = grams.key(0, -1), freed.take(counts, mode="clip")
         firsts = np.flatnonzero(arrays.changes(contexts))
-        values = counts, discounts, records["lower"].to_numpy()[order]
+        values = counts, discounts, records["lower"][order]
         sums = np.array([np.add.reduceat(column, firsts) for column in values])
         hot = arrays.find(contexts[firsts], layout.hot)
         sums[:, hot >= 0] = hot_sums[:, hot[hot >= 0]]
@@ -368,11 +391,11 @@ def _look_up(tokens: DataFrame, model: KatzModel, size: int, replies: Exchange)
         if len(parcels) == 0:
             return _marked(parcels, is_reply=False)
         asked = unpack(parcels)
-        grams, keys = _Grams.of_records(asked, size), asked["row_key"].to_numpy()
+        grams, keys = _Grams.of_records(asked, size, layout), asked["row_key"]
         is_found, factors, totals = _consult(grams, partition, layout, hot)
         if size == 1:
             factors = np.where(is_found, factors, factors / (model.vocabulary + 1))
-        is_open, firsts = asked["is_open"].to_numpy() > 0, np.flatnonzero(arrays.changes(keys))
+        is_open, firsts = asked["is_open"], np.flatnonzero(arrays.changes(keys))
         per_token = {"score": _cost(factors) * is_open}
         if size == 2:
             per_token["base_score"] = _cost((totals + BASELINE_PRIOR) / baseline_total)
@@ -383,9 +406,8 @@ def _look_up(tokens: DataFrame, model: KatzModel, size: int, replies: Exchange)
 
         is_open &= ~is_found
         going = np.flatnonzero((is_open | (size > 2)) & (size > 1))
-        onward = grams.take(going, start=min(size - 1, 1)).pack_by_context(
-            layout, row_key=keys[going], is_open=is_open[going].view(np.int8)
-        )
+        onward = grams.take(going, start=min(size - 1, 1))
+        onward = onward.pack_by_context(layout, row_key=keys[going], is_open=is_open[going])
         return pa.concat_tables([_marked(answers, is_reply=True), _marked(onward, is_reply=False)])
 
     table = _by_partition(_read_table(tokens.sparkSession, model.root, size), layout)
@@ -403,16 +425,21 @@ def _consult(
     if len(partition) == 0:
         return np.zeros(len(contexts), bool), factors, totals
     entries = unpack(partition)
-    known = _Grams.of_records(entries, len(grams.words))
-    rows = arrays.find(grams.key(), known.key())
-    is_found = rows >= 0
-    rows = rows.copy()
-    rows[~is_found] = arrays.find(contexts[~is_found], known.key(0, -1))
-    probability, backoff, total = (
-        entries[name].to_numpy()[rows] for name in ("probability", "backoff", "total")
-    )
-    factors = np.where(is_found, probability, np.where(rows >= 0, backoff, factors))
-    return is_found, factors, np.where(rows >= 0, total, totals)
+    known = _Grams.of_records(entries, len(grams.hashes), layout)
+    rows = arrays.find(grams.key(), known.key()).astype(np.int64)
+    is_found, missed = rows >= 0, np.flatnonzero(rows < 0)
+    factors = np.where(is_found, entries["probability"][rows], factors)
+    # The entries are in the order of their contexts.
+    listed = known.key(0, -1)
+    nearest = np.minimum(np.searchsorted(listed, contexts[missed]), len(listed) - 1)
+    is_listed = listed[nearest] == contexts[missed]
+    missed, nearest = missed[is_listed], nearest[is_listed]
+    rows[missed], factors[missed] = nearest, entries["backoff"][nearest]
+    return is_found, factors, np.where(rows >= 0, entries["total"][rows], totals)
+
+
+def _narrow(counts: np.ndarray) -> np.ndarray:
+    return counts.astype(np.min_scalar_type(counts.max()))
 
 
 def _cost(probabilities: np.ndarray) -> np.ndarray:
@@ -424,7 +451,7 @@ def _marked(parcels: pa.Table, is_reply: bool) -> pa.Table:
 
 
 def _read_table(spark: SparkSession, root: str, size: int) -> DataFrame:
-    return spark.read.schema(PARCELS).parquet(f"{root}/{size}-grams").select("shard", "parcel")
+    return spark.read.schema(PARCELS).parquet(f"{root}/{size}-grams")
 
 
 def _by_partition(table: DataFrame, layout: Layout) -> GroupedData:
@@ -434,7 +461,7 @@ def _by_partition(table: DataFrame, layout: Layout) -> GroupedData:
 def _hot_records(parcels: DataFrame, schema: str) -> DataFrame:
     def each_batch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from unpack(batch).to_batches()
+            yield pa.record_batch(unpack(batch))
 
     return parcels.where(F.col("shard") == _HOT_SHARD).mapInArrow(each_batch, schema)
 

@@ -1,17 +1,17 @@
 """Shuffling billions of tiny records as compressed parcels.
 
 A shuffled row costs Spark some twenty bytes and a microsecond, several times what an n-gram or a
-fingerprint is worth. So a task sends all its records for one shard as a single Parquet value.
+fingerprint is worth. So a task sends all its records for one shard as a single binary value.
 """
 
+import json
 import math
-from collections.abc import Mapping
+from collections.abc import Iterable
 from dataclasses import dataclass
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
@@ -20,7 +20,7 @@ from swipelake.llm.frames import by_shard
 
 PARCELS = "shard int, parcel binary"
 
-Records = pa.Table | Mapping[str, np.ndarray | pa.Array]
+Records = dict[str, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -36,8 +36,7 @@ class Exchange:
 
     def pack(self, records: Records, shard_of_record: np.ndarray) -> pa.Table:
         """The parcels for the first hop, as rows of ``PARCELS``."""
-        addressed = pa.table(records).append_column("shard", pa.array(shard_of_record, pa.int32()))
-        return _divide(addressed, self._widths()[0])
+        return _divide(records | {"shard": shard_of_record.astype(np.int32)}, self._widths()[0])
 
     def deliver(self, parcels: DataFrame) -> GroupedData:
         """The parcels of each shard as one group."""
@@ -53,26 +52,37 @@ class Exchange:
 
 
 def seal(records: Records) -> bytes:
-    """Columns of numbers and of binary values, which may be dictionary coded, as one parcel."""
-    table, sink = pa.table(records), pa.BufferOutputStream()
-    for place, field in enumerate(table.schema):
-        if pa.types.is_dictionary(field.type):
-            table = table.set_column(place, field.name, table[place].cast(pa.binary()))
-    encodings = {
-        field.name: "DELTA_LENGTH_BYTE_ARRAY" if field.type == pa.binary() else "BYTE_STREAM_SPLIT"
-        for field in table.schema
-        if field.type != pa.float64()
-    }
-    pq.write_table(
-        table,
-        sink,
-        compression="zstd",
-        column_encoding=encodings,
-        use_dictionary=[name for name in table.column_names if name not in encodings],
-        write_statistics=False,
-        store_schema=False,
-    )
-    return sink.getvalue().to_pybytes()
+    """Named arrays of any lengths as one parcel.
+
+    Integers compress best byte plane by byte plane, and floats as they are. Unsigned 64-bit values
+    are hashes, which do not compress: only their zeros are left out.
+    """
+    codec, header, parts = pa.Codec("zstd"), [], []
+    for name, values in records.items():
+        values = np.ascontiguousarray(values)
+        if values.dtype == np.uint64:
+            part = np.packbits(values != 0).tobytes() + values.compress(values != 0).tobytes()
+        else:
+            part = codec.compress(_planes(values).ravel(), asbytes=True)
+        header.append((name, values.dtype.str, len(values), len(part)))
+        parts.append(part)
+    return b"".join([json.dumps(header).encode(), b"\n", *parts])
+
+
+def unseal(parcel: bytes) -> Records:
+    """The arrays of a parcel."""
+    codec, start, records = pa.Codec("zstd"), parcel.index(b"\n") + 1, {}
+    for name, dtype, rows, size in json.loads(parcel[:start]):
+        part, values = np.frombuffer(parcel, np.uint8, size, start), np.zeros(rows, dtype)
+        if values.dtype == np.uint64:
+            places = np.flatnonzero(np.unpackbits(part, count=rows).view(bool))
+            values[places] = part[size - 8 * len(places) :].view(np.uint64)
+        else:
+            planes, content = _planes(values), codec.decompress(part, values.nbytes)
+            for plane, source in zip(planes, np.frombuffer(content, np.uint8).reshape(planes.shape)):
+                plane[:] = source
+        records[name], start = values, start + size
+    return records
 
 
 def parcel_for(shard: int, records: Records) -> pa.Table:
@@ -80,27 +90,33 @@ def parcel_for(shard: int, records: Records) -> pa.Table:
     return pa.table({"shard": pa.array([shard], pa.int32()), "parcel": [seal(records)]})
 
 
-def unpack(parcels: pa.Table | pa.RecordBatch) -> pa.Table:
+def unpack(parcels: pa.Table | pa.RecordBatch) -> Records:
     """The records in the column ``parcel`` of one or more rows."""
-    readers = (pq.ParquetFile(pa.BufferReader(parcel.as_buffer())) for parcel in parcels["parcel"])
-    return pa.concat_tables(reader.read(use_threads=False) for reader in readers).combine_chunks()
+    return stack(unseal(parcel.as_py()) for parcel in parcels["parcel"])
+
+
+def stack(parts: Iterable[Records]) -> Records:
+    """Some sets of records with the same columns, one after the other."""
+    parts = list(parts)
+    return {name: np.concatenate([part.pop(name) for part in parts]) for name in list(parts[0])}
+
 
+def take(records: Records, rows: np.ndarray) -> Records:
+    """The records with these numbers."""
+    return {name: values.take(rows) for name, values in records.items()}
 
-def _divide(addressed: pa.Table, width: int) -> pa.Table:
-    shards = addressed["shard"].to_numpy() // width
-    first = shards.min(initial=np.iinfo(np.int32).max)
-    ranges = (shards - first).astype(np.uint16)
-    records = addressed if width > 1 else addressed.drop_columns("shard")
-    records = records.take(np.argsort(ranges, kind="stable"))
-    offsets = arrays.offsets_of(np.bincount(ranges))
+
+def _planes(values: np.ndarray) -> np.ndarray:
+    """A view with a row for each byte of an integer, or with a single row."""
+    return values.view(np.uint8).reshape(-1, 1 if values.dtype.kind == "f" else values.itemsize).T
+
+
+def _divide(records: Records, width: int) -> pa.Table:
+    ranges = records["shard"] // width if width > 1 else records.pop("shard")
+    first = ranges.min(initial=np.iinfo(np.int32).max)
+    ranges = (ranges - first).astype(np.uint16)
+    order, offsets = np.argsort(ranges, kind="stable"), arrays.offsets_of(np.bincount(ranges))
     filled = np.flatnonzero(np.diff(offsets))
-    parcels = [seal(records[offsets[number] : offsets[number + 1]]) for number in filled]
+    parcels = [seal(take(records, order[offsets[at] : offsets[at + 1]])) for at in filled]
     addresses = pa.array((first + filled) * width, pa.int32())
     return pa.table({"shard": addresses, "parcel": pa.array(parcels, pa.binary())})
-
-
-def _relay(parcels: DataFrame, wide: int, narrow: int) -> DataFrame:
-    """Divide the parcels for ``wide`` shards among as many groups, each about a shard's worth."""
-    relay = F.pmod(F.xxhash64("parcel", F.spark_partition_id()), F.lit(wide))
-    grouped = parcels.withColumn("relay", relay).groupBy("shard", "relay")
-    return grouped.applyInArrow(lambda rows: _divide(unpack(rows), narrow), PARCELS)

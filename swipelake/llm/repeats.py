@@ -36,7 +36,7 @@ from swipelake.llm.frames import (
     text_of,
 )
 from swipelake.llm.induced_sorting import sort_suffixes
-from swipelake.llm.parcels import PARCELS, Exchange, seal, unpack
+from swipelake.llm.parcels import PARCELS, Exchange, Records, seal, stack, take, unpack
 from swipelake.llm.texts import Spans, Texts, in_blocks
 from swipelake.operators.joins import Lookup
 from swipelake.session import shared_folder, stage
@@ -106,7 +106,9 @@ class _Corpus:
     def __init__(self, texts: DataFrame):
         def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in in_blocks(batches, _BLOCK_BYTES):
-                yield pa.record_batch({"size": [block.nbytes], "parcel": [seal(block)]})
+                ids = {"order": block["order"].to_numpy(), "is_null": block["doc_id"].is_null()}
+                parcel = seal(ids | vars(Texts.of(block["text"])))
+                yield pa.record_batch({"size": [block.nbytes], "parcel": [parcel]})
 
         blocks = texts.mapInArrow(pack, "size long, parcel binary")
         blocks = blocks.withColumn("block", F.monotonically_increasing_id())
@@ -119,6 +121,12 @@ class _Corpus:
         return by_shard(self.blocks, self.exchange.shards)
 
 
+def _open_block(stored: pa.Table | pa.RecordBatch) -> pa.RecordBatch:
+    order, is_null, data, offsets = unpack(stored).values()
+    columns = [pa.array(order, mask=is_null), order, arrays.binary_array(data, offsets)]
+    return pa.record_batch(columns, names=["doc_id", "order", "text"])
+
+
 class _Anchoring:
     """A window's anchor is its minimiser: the lowest hash of its cores, two thirds as long."""
 
@@ -131,18 +139,17 @@ class _Anchoring:
         """How many windows share an anchor on average."""
         return (self.length - self.core + 2) / 2
 
-    def runs(self, block: pa.Table | pa.RecordBatch) -> dict[str, np.ndarray]:
-        """The runs of windows with one ``anchor``: ``row``, ``start``, ``windows``, ``is_break``."""
+    def runs(self, block: pa.RecordBatch) -> Records:
+        """Runs of windows with one ``anchor``: ``row``, ``start``, ``windows`` and ``is_break``."""
         parts, rows, start = [], 0, 0
-        for piece in in_blocks(pa.table(block).to_batches(), _SLICE_BYTES):
+        for piece in in_blocks([block], _SLICE_BYTES):
             texts = Texts.of(piece["text"])
-            row, starts, *others = self._runs_of(texts)
-            parts.append((row + rows, starts + start, *others))
+            runs = self._runs_of(texts)
+            parts.append(runs | {"row": runs["row"] + rows, "start": runs["start"] + start})
             rows, start = rows + len(piece), start + len(texts.data)
-        names = ("row", "start", "windows", "anchor", "is_break")
-        return {name: np.concatenate(column) for name, column in zip(names, zip(*parts))}
+        return stack(parts)
 
-    def _runs_of(self, texts: Texts) -> tuple[np.ndarray, ...]:
+    def _runs_of(self, texts: Texts) -> Records:
         size = len(texts.data)
         octets = np.concatenate([texts.octets(), np.zeros(2 * self.length, np.uint64)])
         anchors = _hash_strings(octets, slice(size + self.length), self.core)
@@ -165,9 +172,14 @@ class _Anchoring:
             windows = arrays.ranges(runs.starts[is_hot], runs.lengths[is_hot])
             anchors[windows] = _hash_strings(octets, windows, self.length)
             runs = cut()
-        kept = is_whole[runs.starts]
-        rows, starts = arrays.owners_of(runs.offsets)[kept], runs.starts[kept]
-        return rows, starts, runs.lengths[kept], arrays.mix(anchors[starts]), is_break[starts]
+        found = {
+            "row": arrays.owners_of(runs.offsets),
+            "start": runs.starts,
+            "windows": runs.lengths,
+            "anchor": arrays.mix(anchors[runs.starts]),
+            "is_break": is_break[runs.starts],
+        }
+        return take(found, np.flatnonzero(is_whole[runs.starts]))
 
 
 def _hash_strings(octets: np.ndarray, starts: np.ndarray | slice, length: int) -> np.ndarray:
@@ -202,7 +214,7 @@ def _cut_fragments(corpus: _Corpus, anchoring: _Anchoring) -> DataFrame:
 
     def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for stored in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
-            block = unpack(stored)
+            block = _open_block(stored)
             runs = anchoring.runs(block)
             leaders = _first_runs(runs["anchor"])
             firsts = np.flatnonzero(leaders == np.arange(len(leaders)))
@@ -217,25 +229,24 @@ def _cut_fragments(corpus: _Corpus, anchoring: _Anchoring) -> DataFrame:
                 "route": (holders[firsts] >> 33).astype(np.int32),
                 "holders": counts[firsts],
                 "run": firsts.astype(np.int32),
-                "block": pa.repeat(stored["block"][0], len(firsts)),
-                "home": pa.repeat(stored["shard"][0], len(firsts)),
+                "block": np.full(len(firsts), stored["block"][0].as_py()),
+                "home": np.full(len(firsts), stored["shard"][0].as_py(), np.int32),
             }
             yield from asking.pack(questions, arrays.scale(anchors, asking.shards)).to_batches()
 
     def answer(parcels: pa.Table) -> pa.Table:
         questions = unpack(parcels)
-        firsts, anchors = arrays.group(arrays.mix(questions["tag"].to_numpy()))
-        routes = questions["route"].to_numpy()[firsts]
-        np.minimum.at(routes, anchors, questions["route"].to_numpy())
-        shared = np.flatnonzero(np.bincount(anchors, questions["holders"])[anchors] > 1)
-        answers = questions.select(["block", "run"]).take(shared)
-        answers = answers.append_column("route", pa.array(routes[anchors[shared]]))
-        return answering.pack(answers, questions["home"].to_numpy()[shared])
+        firsts, anchors = arrays.group(arrays.mix(questions.pop("tag")))
+        routes = questions["route"][firsts]
+        np.minimum.at(routes, anchors, questions.pop("route"))
+        shared = np.flatnonzero((np.bincount(anchors, questions.pop("holders")) > 1)[anchors])
+        answers = take(questions, shared) | {"route": routes[anchors[shared]]}
+        return answering.pack(answers, answers.pop("home"))
 
     def cut(stored: pa.Table, parcels: pa.Table) -> pa.Table:
         if len(parcels) == 0:
             return pa.table({})
-        blocks = _with_own_rows(stored, unpack(parcels))
+        blocks = _with_own_rows(stored, pa.table(unpack(parcels)))
         return pa.concat_tables(_fragments_of(*each, anchoring) for each in blocks)
 
     answers = asking.deliver(corpus.blocks.mapInArrow(ask, PARCELS)).applyInArrow(answer, PARCELS)
@@ -249,7 +260,7 @@ def _first_runs(anchors: np.ndarray) -> np.ndarray:
 
 
 def _fragments_of(stored: pa.Table, answers: pa.Table, anchoring: _Anchoring) -> pa.Table:
-    block = unpack(stored)
+    block = _open_block(stored)
     runs = anchoring.runs(block)
     routes = np.full(len(runs["anchor"]), -1, np.int32)
     routes[answers["run"].to_numpy()] = answers["route"].to_numpy()
@@ -351,7 +362,7 @@ def _cut_out(stored: pa.Table, repeated: pa.Table) -> pa.Table:
     """The result rows of some blocks, given byte ranges in them that may overlap."""
     results = []
     for one, ranges in _with_own_rows(stored, repeated):
-        block = unpack(one)
+        block = _open_block(one)
         texts = Texts.of(block["text"])
         starts, stops = (np.sort(ranges[end].to_numpy()) for end in ("start", "stop"))
         rows = np.searchsorted(texts.offsets, starts, "right") - 1

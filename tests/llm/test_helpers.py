@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from swipelake.llm import arrays
 from swipelake.llm.frames import KeyedRows
-from swipelake.llm.parcels import PARCELS, Exchange, unpack
+from swipelake.llm.parcels import PARCELS, Exchange, seal, unpack, unseal
 from swipelake.llm.texts import Texts, in_blocks
 from tests.comparison import rows_of
 from tests.llm.corpora import documents, odd_rows, words_of
@@ -46,12 +46,19 @@ def test_row_keys_are_unique_and_do_not_depend_on_partitioning(spark):
     assert first == second and len(first) == len(odd_rows())
 
 
+def test_a_parcel_gives_back_its_arrays():
+    kinds = (np.uint64, np.int64, np.uint16, np.float64, bool)
+    records = {str(kind): np.array([0, 7, 0, 2**15] * 5, kind) for kind in kinds}
+    records |= {f"no {kind}": np.zeros(0, kind) for kind in kinds}
+    np.testing.assert_equal(unseal(seal(records)), records)
+
+
 def test_parcels_reach_their_shards_over_several_hops(spark):
     exchange = Exchange(shards=23, fan_out=3)
 
     def send(batches):
         for batch in batches:
-            parcels = exchange.pack(batch, batch["id"].to_numpy() % 23)
+            parcels = exchange.pack({"id": batch["id"].to_numpy()}, batch["id"].to_numpy() % 23)
             assert len(parcels) <= 3
             yield from parcels.to_batches()
 

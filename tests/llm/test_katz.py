@@ -66,7 +66,7 @@ class PlainKatz:
 
 def assert_close(found: list[tuple], expected: list[tuple]):
     found, expected = (
-        sorted(rows, key=lambda row: (id_order(row[0]), row[1:])) for rows in (found, expected)
+        sorted((id_order(doc_id), *rest) for doc_id, *rest in rows) for rows in (found, expected)
     )
     assert found == [pytest.approx(row, rel=1e-9, abs=1e-8) for row in expected]
 
