@@ -78,8 +78,8 @@ def unseal(parcel: bytes) -> Records:
             places = np.flatnonzero(np.unpackbits(part, count=rows).view(bool))
             values[places] = part[size - 8 * len(places) :].view(np.uint64)
         else:
-            planes, content = _planes(values), codec.decompress(part, values.nbytes)
-            for plane, source in zip(planes, np.frombuffer(content, np.uint8).reshape(planes.shape)):
+            content = np.frombuffer(codec.decompress(part, values.nbytes), np.uint8)
+            for plane, source in zip(_planes(values), content.reshape(_planes(values).shape)):
                 plane[:] = source
         records[name], start = values, start + size
     return records
@@ -120,3 +120,10 @@ def _divide(records: Records, width: int) -> pa.Table:
     parcels = [seal(take(records, order[offsets[at] : offsets[at + 1]])) for at in filled]
     addresses = pa.array((first + filled) * width, pa.int32())
     return pa.table({"shard": addresses, "parcel": pa.array(parcels, pa.binary())})
+
+
+def _relay(parcels: DataFrame, wide: int, narrow: int) -> DataFrame:
+    """Divide the parcels for ``wide`` shards among as many groups, each about a shard's worth."""
+    relay = F.pmod(F.xxhash64("parcel", F.spark_partition_id()), F.lit(wide))
+    grouped = parcels.withColumn("relay", relay).groupBy("shard", "relay")
+    return grouped.applyInArrow(lambda rows: _divide(unpack(rows), narrow), PARCELS)
