@@ -94,6 +94,20 @@ def find(keys: np.ndarray, among: np.ndarray) -> np.ndarray:
     return pc.index_in(pa.array(keys), pa.array(among)).fill_null(-1).to_numpy()
 
 
+def find_hashes(hashes: np.ndarray, among: np.ndarray) -> np.ndarray:
+    """Like ``find`` in a fraction of the memory, since high bits tell where a hash sorts to."""
+    order = order_of(among)
+    listed = np.append(among[order], np.iinfo(np.uint64).max)
+    starts = offsets_of(np.bincount(scale(listed, len(listed)), minlength=len(listed)))
+    places = starts[scale(hashes, len(listed))]
+    short = np.flatnonzero(listed[places] < hashes)
+    while len(short):
+        places[short] += 1
+        short = short[listed[places[short]] < hashes[short]]
+    places[listed[places] != hashes] = -1
+    return np.append(order, -1)[places]
+
+
 def pick(values: np.ndarray, found: np.ndarray, missing: float) -> np.ndarray:
     """The values at the indexes that ``find`` gave, and ``missing`` where it found nothing."""
     return np.append(values, np.array(missing, values.dtype))[found]

@@ -17,7 +17,7 @@ among the 65,535 most common in a sample, by its rank there, which takes far les
 import json
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +36,7 @@ LARGEST_DISCOUNTED = 5
 # What the additive unigram baseline adds to every count.
 BASELINE_PRIOR = 0.1
 
-_BLOCK_BYTES = 7 << 20
+_BLOCK_BYTES = 6 << 20
 _SLICE_BYTES = 1 << 19
 _MAX_HOT_SEQUENCES = 1_000_000
 _HOT_SAMPLE_COUNT = 3000
@@ -98,7 +98,7 @@ class KatzModel:
 
 
 def train_katz(
-    docs: DataFrame, order: int = 2, root: str | None = None, shard_bytes: int = 8 << 20
+    docs: DataFrame, order: int = 2, root: str | None = None, shard_bytes: int = 6 << 20
 ) -> KatzModel:
     """Count the n-grams of all whole texts, and store a model of ``order`` two or more.
 
@@ -134,12 +134,13 @@ def train_katz(
     return KatzModel.load(spark, root)
 
 
-def score_katz(docs: DataFrame, model: KatzModel) -> DataFrame:
+def score_katz(docs: DataFrame, model: KatzModel, waves: int = 2) -> DataFrame:
     """For every row: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
 
     ``score`` is the log10 probability of the whole text. Every token asks the table of the longest
     n-grams. If it is not found there, it takes its context's backoff weight and moves on to the
     next table without its first word. ``base_score`` is that of an additive unigram model.
+    The first table is asked in ``waves``, some of its shards at a time, to need less disk.
 
     A null or empty text is one boundary token. Repeated rows and null ids each get their own row,
     other columns are ignored, and no rows give no rows.
@@ -148,16 +149,27 @@ def score_katz(docs: DataFrame, model: KatzModel) -> DataFrame:
     layout, order = model.layout, len(model.levels)
     replies = Exchange(shards_for(layout.exchange.shards, 4))
 
-    def ask(block: pa.RecordBatch) -> pa.Table:
+    def ask(shards: range, block: pa.RecordBatch) -> pa.Table:
         grams, offsets = _Grams.of_texts(block, order, layout)
-        keys = np.repeat(block["row_key"].to_numpy(), np.diff(offsets))
-        return grams.pack_by_context(layout, row_key=keys, is_open=np.ones(len(keys), bool))
-
-    tokens, sums = _map_blocks(keyed.select("row_key", text_of("row.text")), ask, PARCELS), []
-    for size in range(order, 0, -1):
-        outcome = store(_look_up(tokens, model, size, replies))
-        tokens = outcome.where(~F.col("is_reply")).drop("is_reply")
-        sums.append(outcome.where("is_reply").drop("is_reply"))
+        homes = layout.shard_of(grams.key(0, -1), grams.key())
+        due = np.flatnonzero((homes >= shards.start) & (homes < shards.stop))
+        keys = np.repeat(block["row_key"].to_numpy(), np.diff(offsets))[due]
+        asked = grams.take(due).records(row_key=keys, is_open=np.ones(len(due), bool))
+        return layout.exchange.pack(asked, homes[due])
+
+    def parcels(outcomes: list[DataFrame], is_reply: bool) -> DataFrame:
+        together = reduce(DataFrame.union, outcomes)
+        return together.where(F.col("is_reply") == is_reply).drop("is_reply")
+
+    texts, everywhere = keyed.select("row_key", text_of("row.text")), range(layout.exchange.shards)
+    width, latest = shards_for(len(everywhere), waves), []
+    for part in (everywhere[start : start + width] for start in everywhere[::width]):
+        tokens = _map_blocks(texts, partial(ask, part), PARCELS)
+        latest.append(store(_look_up(tokens, model, order, part, replies)))
+    outcomes = list(latest)
+    for size in range(order - 1, 0, -1):
+        latest = [store(_look_up(parcels(latest, False), model, size, everywhere, replies))]
+        outcomes += latest
 
     def add_up(parcels: pa.Table) -> pa.Table:
         parts = unpack(parcels)
@@ -166,7 +178,7 @@ def score_katz(docs: DataFrame, model: KatzModel) -> DataFrame:
         return pa.table({"row_key": parts["row_key"].take(firsts), **totals})
 
     schema = ", ".join(["row_key long", *(f"{name} double" for name in _SUMS)])
-    scores = replies.deliver(reduce(DataFrame.union, sums)).applyInArrow(add_up, schema)
+    scores = replies.deliver(parcels(outcomes, True)).applyInArrow(add_up, schema)
     return scores.join(keyed.select("row_key", "row.doc_id"), "row_key").select(
         "doc_id",
         *(F.col(name).cast("long") for name in ("n_tokens", "n_known")),
@@ -265,7 +277,8 @@ def _lay_out(texts: DataFrame, order: int, shard_bytes: int) -> Layout:
         grams, tables = _Grams.of_texts(block, order, plain)[0], []
         for words in range(1, order):
             keys, counts = np.unique(grams.key(-1 - words, -1).view(np.int64), return_counts=True)
-            tables.append(pa.table({"key": keys, "words": np.full_like(keys, words), "count": counts}))
+            lengths = np.full_like(keys, words)
+            tables.append(pa.table({"key": keys, "words": lengths, "count": counts}))
         return pa.concat_tables(tables)
 
     sampled = _map_blocks(texts.sample(rate, seed=0), contexts, "key long, words long, count long")
@@ -309,7 +322,7 @@ def _count(
         below = arrays.pick(hot.probabilities, arrays.find(suffixes, layout.hot), 0)
         if shorter:
             entries = unpack(shorter)
-            found = arrays.find(suffixes, _Grams.of_records(entries, size - 1, layout).key())
+            found = arrays.find_hashes(suffixes, _Grams.of_records(entries, size - 1, layout).key())
             below = np.maximum(below, arrays.pick(entries["probability"], found, 0))
 
         context = arrays.find(grams.key(0, -1), layout.hot) + 1
@@ -378,7 +391,9 @@ def _weigh(
     return by_context.applyInArrow(weigh, PARCELS)
 
 
-def _look_up(tokens: DataFrame, model: KatzModel, size: int, replies: Exchange) -> DataFrame:
+def _look_up(
+    tokens: DataFrame, model: KatzModel, size: int, shards: range, replies: Exchange
+) -> DataFrame:
     """One step of the recursion: replies with sums by row, and the tokens for the next table.
 
     A token that is no longer open still goes as far as the bigrams. Each token is once the context
@@ -410,8 +425,9 @@ def _look_up(tokens: DataFrame, model: KatzModel, size: int, replies: Exchange)
         onward = onward.pack_by_context(layout, row_key=keys[going], is_open=is_open[going])
         return pa.concat_tables([_marked(answers, is_reply=True), _marked(onward, is_reply=False)])
 
-    table = _by_partition(_read_table(tokens.sparkSession, model.root, size), layout)
-    together = layout.exchange.deliver(tokens).cogroup(table)
+    table = _read_table(tokens.sparkSession, model.root, size)
+    table = table.where(F.col("shard").between(shards[0], shards[-1]))
+    together = layout.exchange.deliver(tokens).cogroup(_by_partition(table, layout))
     return together.applyInArrow(answer, f"{PARCELS}, is_reply boolean")
 
 
@@ -426,7 +442,7 @@ def _consult(
         return np.zeros(len(contexts), bool), factors, totals
     entries = unpack(partition)
     known = _Grams.of_records(entries, len(grams.hashes), layout)
-    rows = arrays.find(grams.key(), known.key()).astype(np.int64)
+    rows = arrays.find_hashes(grams.key(), known.key())
     is_found, missed = rows >= 0, np.flatnonzero(rows < 0)
     factors = np.where(is_found, entries["probability"][rows], factors)
     # The entries are in the order of their contexts.
