@@ -6,7 +6,7 @@ number, are the key. Everything moves a page of rows at a time, so numpy does th
 
 import uuid
 from collections import deque
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 from pyarrow import fs
@@ -155,12 +155,13 @@ class Queue:
 
     def peek(self, rows: int) -> np.ndarray:
         """Up to ``rows`` of the smallest records in order; none only if the queue is empty."""
+        enough = rows + _SPARE_ROWS
         if len(self.front) == 0:
             self._flush()
-            self.front = _take_smallest(self.runs, min(rows + _SPARE_ROWS, self.workspace.page_rows))
-        elif len(self.front) > 6 * (rows + _SPARE_ROWS):
+            self.front = _take_smallest(self.runs, min(enough, self.workspace.page_rows))
+        elif len(self.front) > 6 * enough:
             # A push into the front copies all of it, so it is kept near the size in demand.
-            self.front, surplus = np.split(self.front, [2 * (rows + _SPARE_ROWS)])
+            self.front, surplus = np.split(self.front, [2 * enough])
             self.push(surplus)
         return self.front[:rows]
 
@@ -225,7 +226,7 @@ def _loading(pages: deque) -> Iterator[np.ndarray]:
         yield pages.popleft().load()
 
 
-def _until_empty(take) -> Iterator[np.ndarray]:
+def _until_empty(take: Callable[[], np.ndarray]) -> Iterator[np.ndarray]:
     while len(block := take()):
         yield block
 

@@ -109,7 +109,7 @@ def _stretches(bigrams: Column, vocabulary: list[int]) -> Column:
 
         firsts = F.filter(places, lambda place, index: is_far(place, index - 1))
         lasts = F.filter(places, lambda place, index: is_far(place, index + 1))
-        return F.zip_with(firsts, lasts, lambda start, end: F.slice(bigrams, start, end - start + 1))
+        return F.zip_with(firsts, lasts, lambda at, end: F.slice(bigrams, at, end - at + 1))
 
     return _let(F.array_compact(marked), slices)
 

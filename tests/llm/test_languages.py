@@ -39,7 +39,7 @@ def test_switches_are_found_at_the_right_bytes(spark, model):
     parts = [(lang, prose(source, size, lang)) for lang, size in (("aa", 9), ("cc", 30), ("bb", 6))]
     text = ", ".join(part for _, part in parts)
     (row,) = identify_languages(documents(spark, [(1, text, "aa", "web")]), model).collect()
-    assert [(span.lang, text.encode()[span.start : span.end].decode()) for span in row.spans] == parts
+    assert [(lang, text.encode()[start:end].decode()) for start, end, lang in row.spans] == parts
     assert (row.lang_pred, row.score) == ("cc", pytest.approx(30 / 45, abs=0.03))
     assert (model.transitions.argmax(axis=1) == np.arange(3)).all()
 

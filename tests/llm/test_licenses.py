@@ -31,7 +31,8 @@ def test_pruning_loses_no_match(spark):
     for _, wording in templates * 60:
         words = wording.split()
         at = source.randrange(2, len(words) - 1)
-        words[at : source.randint(at, len(words) - 2)] = [f"x{n}" for n in range(source.randrange(9))]
+        inserted = [f"x{n}" for n in range(source.randrange(9))]
+        words[at : source.randint(at, len(words) - 2)] = inserted
         texts.append(" ".join(words))
     expected = [
         {name: score for name, wording in templates if (score := dice(text, wording)) >= 0.7}

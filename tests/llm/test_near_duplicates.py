@@ -75,4 +75,5 @@ def test_no_rows_give_no_rows(spark):
 
 
 def test_the_query_equals_brute_force(spark, sample_data):
-    assert_same_rows(queries.jaccard_join(spark, sample_data), brute_force(sample_rows(sample_data)))
+    expected = brute_force(sample_rows(sample_data))
+    assert_same_rows(queries.jaccard_join(spark, sample_data), expected)

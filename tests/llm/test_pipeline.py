@@ -18,7 +18,7 @@ def write_labels(folder, labels: dict[int, int]) -> None:
 
 def test_the_decisions_of_each_stage_reach_the_next(spark, tmp_path):
     source = random.Random(14)
-    clean = [(n, prose(source, 400), "aa", "big" if n % 5 else "small") for n in range(100)]
+    clean = [(n, prose(source, 400), "aa", "big" if n % 5 else "few") for n in range(100)]
     # Made-up spam.
     junk = [(n, prose(source, 60).replace(" ", "$$$ "), "aa", "big") for n in range(100, 130)]
     copies = [(200, clean[1][1].replace(" ", "\n"), "aa", "big")]
