@@ -15,10 +15,12 @@ from swipelake.ledger.store import JobLedger, Outcome
 from swipelake.plans.extraction import DEFAULT_FEED, ROWS_PER_JOB, extract
 from swipelake.plans.ingestion import ingest_folders
 from swipelake.plans.reporting import JOBS_PER_WAVE, report_on_raw_files
+from swipelake.plans.workflow import ATTEMPTS, run_workflow
 from swipelake.quality.codes import with_repaired_codes
 from swipelake.reports.bundle import export_as_csv, publish_bundle, read_reports
 from swipelake.reports.comparison import compare_reports
 from swipelake.session import build_session
+from swipelake.sources.job_folders import ROWS_PER_FILE
 from swipelake.sources.lookups import LOOKUP_FIELDS
 from swipelake.sources.schema import specs_from_json
 from swipelake.sources.versioned import VersionedTable
@@ -36,26 +38,42 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _extract(arguments: argparse.Namespace) -> None:
     """Draw one delivery from lookup lists, write it as CSV and publish it in the ledger."""
-    spark = _session(arguments)
-    schema = arguments.schema
-    delivery = extract(
-        JobLedger(spark, arguments.ledger),
-        arguments.raw_root,
-        specs_from_json(spark, schema, strict=True) if arguments.strict else schema,
-        {name: getattr(arguments, f"{name}_list") for name in LOOKUP_FIELDS},
-        arguments.rows,
-        arguments.seed,
-        arguments.year,
-        arguments.feed,
+    ledger = JobLedger(_session(arguments), arguments.ledger)
+    print(extract(ledger, arguments.raw_root, **_delivery_options(arguments)).raw_path)
+
+
+def _run(arguments: argparse.Namespace) -> int:
+    """Draw one delivery and take it all the way to ten CSV sheets, retrying stages that fail."""
+    ledger, options = JobLedger(_session(arguments), arguments.ledger), _delivery_options(arguments)
+    outcome = run_workflow(
+        ledger, arguments.raw_root, arguments.output, **options, attempts=arguments.attempts
     )
-    print(delivery.raw_path)
+    print(outcome.processed_path or outcome.error_message)
+    return 1 if outcome.status == FAILED else 0
+
+
+def _delivery_options(arguments: argparse.Namespace) -> dict:
+    spark, schema = _session(arguments), arguments.schema
+    return {
+        "schema": specs_from_json(spark, schema, strict=True) if arguments.strict else schema,
+        "lookups": {name: getattr(arguments, f"{name}_list") for name in LOOKUP_FIELDS},
+        "row_count": arguments.rows,
+        "seed": arguments.seed,
+        "year": arguments.year,
+        "job_name": arguments.feed,
+    }
 
 
 def _report(arguments: argparse.Namespace) -> int:
     """Write the ten reports for every waiting job. The exit code is 1 if a job failed."""
     ledger = JobLedger(_session(arguments), arguments.ledger)
     ended = report_on_raw_files(
-        ledger, arguments.raw_root, arguments.output, arguments.take_over, arguments.jobs_per_wave
+        ledger,
+        arguments.output,
+        arguments.raw_root,
+        arguments.take_over,
+        arguments.jobs_per_wave,
+        arguments.csv,
     )
     print(dict(ended) or "No job is waiting.")
     return 1 if ended[FAILED] else 0
@@ -106,12 +124,12 @@ def _compare(arguments: argparse.Namespace) -> None:
 def _compact(arguments: argparse.Namespace) -> None:
     """Rewrite the partitions of a table that many small loads have scattered."""
     table = VersionedTable.open(_session(arguments), arguments.table)
-    compacted = table.compacted()
+    compacted = table.in_full_files(arguments.rows_per_file)
     print("Nothing to do." if compacted is table else f"Version {compacted.commit().version}")
 
 
 def _pickup(arguments: argparse.Namespace) -> None:
-    """Stream new job folders into a Parquet table, or into a bundle for each job."""
+    """Stream new job folders into a typed table, or into a bundle for each job."""
     start = report_on_arrivals if arguments.reports else pick_up_jobs
     job = start(_session(arguments), arguments.raw_root, arguments.output)
     if arguments.follow:
@@ -170,17 +188,21 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(option, required=True, help=folders[option])
         return subparser
 
-    extraction = command("extract", _extract, "--ledger", "--raw-root")
-    extraction.add_argument("--schema", required=True, help="JSON file that declares the fields")
-    extraction.add_argument("--strict", action="store_true", help="refuse unknown datatypes")
-    for name, field in LOOKUP_FIELDS.items():
-        extraction.add_argument(f"--{name}-list", required=True, help=f"one {field} per line")
-    extraction.add_argument("--rows", type=int, default=ROWS_PER_JOB)
-    extraction.add_argument("--seed", type=int, help="equal seeds give equal rows")
-    extraction.add_argument("--year", type=int, help="of the transactions; default: this year")
-    extraction.add_argument("--feed", default=DEFAULT_FEED, help="the job's name in the ledger")
-
-    report = command("report", _report, "--ledger", "--raw-root", "--output")
+    workflow = command("run", _run, "--ledger", "--raw-root", "--output")
+    workflow.add_argument("--attempts", type=int, default=ATTEMPTS, help="for each stage")
+    for drawing in (workflow, command("extract", _extract, "--ledger", "--raw-root")):
+        drawing.add_argument("--schema", required=True, help="JSON file that declares the fields")
+        drawing.add_argument("--strict", action="store_true", help="refuse unknown datatypes")
+        for name, field in LOOKUP_FIELDS.items():
+            drawing.add_argument(f"--{name}-list", required=True, help=f"one {field} per line")
+        drawing.add_argument("--rows", type=int, default=ROWS_PER_JOB)
+        drawing.add_argument("--seed", type=int, help="equal seeds give equal rows")
+        drawing.add_argument("--year", type=int, help="of the transactions; default: this year")
+        drawing.add_argument("--feed", default=DEFAULT_FEED, help="the job's name in the ledger")
+
+    report = command("report", _report, "--ledger", "--output")
+    report.add_argument("--raw-root", help="where to look for jobs that have no raw path")
+    report.add_argument("--csv", action="store_true", help="write CSV sheets instead of Parquet")
     report.add_argument("--take-over", action="store_true", help="also redo jobs left in RUNNING")
     report.add_argument("--jobs-per-wave", type=int, default=JOBS_PER_WAVE)
 
@@ -197,7 +219,8 @@ def _parser() -> argparse.ArgumentParser:
 
     command("export", _export, "--bundle", "--output")
     command("compare", _compare, "--bundle", "--earlier")
-    command("compact", _compact, "--table")
+    compact = command("compact", _compact, "--table")
+    compact.add_argument("--rows-per-file", type=int, default=ROWS_PER_FILE)
 
     pickup = command("pickup", _pickup, "--raw-root", "--output")
     pickup.add_argument("--reports", action="store_true", help="write bundles, not a table")

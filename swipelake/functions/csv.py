@@ -18,10 +18,16 @@ def split_fields(line: Column) -> Column:
     return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
 
 
-def field_count(line: Column) -> Column:
-    """How many fields a line has. One without quotes need not be split for that."""
-    commas = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
-    return F.when(line.contains('"'), F.size(_as_written(line))).otherwise(commas + 1)
+def has_open_quote(line: Column) -> Column:
+    """Whether a line has an odd number of quotes that are not escaped."""
+    quotes = F.length(F.regexp_replace(line, r'(?s)\\.?|[^"\\]++', ""))
+    return line.contains('"') & (quotes % 2 == 1)
+
+
+def is_well_formed(record: Column) -> Column:
+    """Whether every field of a record is either without quotes or wholly inside a pair of them."""
+    field = r'(?:"(?:[^"\\]++|\\.)*+"|[^,"\n]*+)'
+    return ~record.contains('"') | record.rlike(rf"(?s)^{field}(?:,{field})*+\z")
 
 
 def field_at(fields: Column, position: Column) -> Column:

@@ -1,10 +1,18 @@
 """The stored job ledger, shared by the extraction job and any number of report workers.
 
 Unfinished and finished jobs lie in separate partitions. Claiming and finishing jobs rewrites only
-the unfinished ones, so the daily work does not slow down as the history grows.
+the unfinished ones, and now and then merges the small folders of the finished ones.
+
+A claimed job carries the id of the ``JobLedger`` object that claimed it, so each worker needs its
+own. A worker can refresh and finish only the jobs that still carry its id.
 """
 
-from collections.abc import Collection, Sequence
+import logging
+import threading
+import uuid
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,10 +27,14 @@ from swipelake.sources.dataset import TABLES
 from swipelake.sources.literals import literal_rows
 from swipelake.sources.versioned import VersionedTable, retrying
 
+logger = logging.getLogger(__name__)
+
 JOBS_PER_CLAIM = 5
+HEARTBEAT_SECONDS = STUCK_AFTER / 5
 
 # The partition column and its two values.
 _PHASE, _OPEN, _CLOSED = "phase", "open", "closed"
+_WORKER = "claimed_by"
 
 
 class Claim(NamedTuple):
@@ -53,7 +65,9 @@ class JobLedger:
         self.spark = spark
         self.root = root
         sequences = ", ".join(f"{name} bigint" for name in SEQUENCE_COLUMNS)
-        self._schema = StructType.fromDDL(f"{TABLES['job_ledger']}, {sequences}, {_PHASE} string")
+        own_columns = f"{sequences}, {_WORKER} string, {_PHASE} string"
+        self._schema = StructType.fromDDL(f"{TABLES['job_ledger']}, {own_columns}")
+        self._worker = uuid.uuid4().hex
 
     @classmethod
     def create(cls, root: str, jobs: DataFrame, exist_ok: bool = False) -> "JobLedger":
@@ -69,7 +83,7 @@ class JobLedger:
 
     def jobs(self) -> DataFrame:
         """The ledger as it is now."""
-        return self._open().read().drop(*SEQUENCE_COLUMNS, _PHASE)
+        return self._open().read().drop(*SEQUENCE_COLUMNS, _WORKER, _PHASE)
 
     @retrying
     def register(self, job_id: str, job_name: str, raw_path: str) -> None:
@@ -85,47 +99,68 @@ class JobLedger:
     @retrying
     def record(self, outcomes: Collection[Outcome]) -> None:
         """Set the status and message of some jobs; an output path of None keeps the old one."""
+        table, job_ids = self._open(), {outcome.job_id for outcome in outcomes}
+        open_jobs = table.read([_OPEN]).where(is_among("job_id", job_ids))
+        are_all_open = open_jobs.count() == len(job_ids)
+        _commit_outcomes(table, [_OPEN] if are_all_open else [_OPEN, _CLOSED], outcomes)
+
+    @retrying
+    def finish(self, outcomes: Collection[Outcome]) -> list[Outcome]:
+        """``record`` and return the outcomes of those jobs that this worker still holds."""
         table = self._open()
-        schema = ", ".join(f"{name} string" for name in Outcome._fields)
-        latest = {outcome.job_id: outcome._asdict() for outcome in outcomes}
-        news = literal_rows(self.spark, latest.values(), schema)
-        news = news.select("job_id", F.struct("*").alias("new"))
-        are_all_open = table.read([_OPEN]).join(news, "job_id").count() == len(latest)
-        phases = [_OPEN] if are_all_open else [_OPEN, _CLOSED]
-
-        new = F.col("new")
-        jobs = set_where(
-            table.read(phases).join(news, "job_id", "left"),
-            new.isNotNull(),
-            status=new.status,
-            processed_path=F.coalesce(new.processed_path, "processed_path"),
-            error_message=new.error_message,
-            updated_at=F.current_timestamp(),
-        )
-        table.replace_partitions(phases, _with_phase(jobs.drop("new"))).compacted().commit()
+        held = {job.job_id for job in table.read([_OPEN]).where(self._is_held()).collect()}
+        if accepted := [outcome for outcome in outcomes if outcome.job_id in held]:
+            _commit_outcomes(table, [_OPEN], accepted)
+        return accepted
+
+    @contextmanager
+    def holding_claims(self) -> Iterator[None]:
+        """Keep this worker's jobs from looking stalled; on an error, let them wait again."""
+        done = threading.Event()
+
+        def beat() -> None:
+            while not done.wait(HEARTBEAT_SECONDS):
+                self._try_moving_held(RUNNING)
+
+        heart = threading.Thread(target=beat, daemon=True)
+        heart.start()
+        try:
+            yield
+        except Exception:
+            self._try_moving_held(EXTRACTED)
+            raise
+        finally:
+            done.set()
+            heart.join()
 
     @retrying
     def claim(
-        self, limit: int = JOBS_PER_CLAIM, statuses: Sequence[str] = (EXTRACTED,)
+        self,
+        limit: int = JOBS_PER_CLAIM,
+        statuses: Sequence[str] = (EXTRACTED,),
+        job_id: str | None = None,
     ) -> list[Claim]:
         """Mark the ``limit`` longest-waiting jobs RUNNING and return them, oldest first.
 
         ``statuses`` are those of the unfinished jobs that count as waiting. Of two workers that
-        pick the same jobs, only one commits; the other picks again.
+        pick the same jobs, only one commits; the other picks again. ``job_id`` asks for one job.
         """
         table = self._open()
         waiting = table.read([_OPEN]).where(F.col("status").isin(*statuses))
+        if job_id is not None:
+            waiting = waiting.where(F.col("job_id") == job_id)
         oldest = waiting.orderBy(F.asc_nulls_last("created_at"), "job_id").limit(limit)
         claims = [Claim(*row) for row in oldest.select(*Claim._fields).collect()]
         if claims:
-            _move(table, is_among("job_id", [claim.job_id for claim in claims]), RUNNING)
+            is_claimed = is_among("job_id", [claim.job_id for claim in claims])
+            _move(table, is_claimed, RUNNING, self._worker)
         return claims
 
     @retrying
     def requeue_stalled(self, seconds: int = STUCK_AFTER, now: Column | None = None) -> None:
         """Let the jobs wait again that have been RUNNING without a word for over ``seconds``.
 
-        Their worker is taken for dead, so choose a time that no wave of jobs ever needs.
+        A live worker speaks up every three minutes, however long its wave takes.
         """
         is_overdue = is_silent(F.current_timestamp() if now is None else now, seconds)
         _move(self._open(), (F.col("status") == RUNNING) & is_overdue, EXTRACTED)
@@ -142,8 +177,20 @@ class JobLedger:
         """The events that tried to create a job which existed already."""
         return self._open_rejected().read()
 
+    def _is_held(self) -> Column:
+        return (F.col("status") == RUNNING) & (F.col(_WORKER) == self._worker)
+
+    def _try_moving_held(self, status: str) -> None:
+        """If the ledger is out of reach, the jobs stay as they are until they count as stalled."""
+        try:
+            retrying(lambda: _move(self._open(), self._is_held(), status, self._worker))()
+        except Exception:
+            logger.exception("Could not update the claimed jobs in %s", self.root)
+
     def _open(self, version: int | None = None) -> VersionedTable:
-        return VersionedTable.open(self.spark, f"{self.root}/jobs", _PHASE, self._schema, version)
+        table = VersionedTable.open(self.spark, f"{self.root}/jobs", _PHASE, version=version)
+        # Columns that a ledger was started without read as null.
+        return replace(table, schema=self._schema)
 
     def _open_rejected(self) -> VersionedTable:
         root = f"{self.root}/rejected_inserts"
@@ -155,9 +202,25 @@ def _with_phase(jobs: DataFrame) -> DataFrame:
     return jobs.withColumn(_PHASE, F.when(is_open, _OPEN).otherwise(_CLOSED))
 
 
-def _move(table: VersionedTable, condition: Column, status: str) -> None:
-    """Commit another unfinished status for the unfinished jobs that meet the condition."""
+def _move(table: VersionedTable, condition: Column, status: str, worker: str | None = None) -> None:
+    """Commit an unfinished status for the unfinished jobs that meet the condition."""
+    news = {"status": F.lit(status), "updated_at": F.current_timestamp(), _WORKER: F.lit(worker)}
+    table.replace_partitions([_OPEN], set_where(table.read([_OPEN]), condition, **news)).commit()
+
+
+def _commit_outcomes(
+    table: VersionedTable, phases: Sequence[str], outcomes: Collection[Outcome]
+) -> None:
+    schema = ", ".join(f"{name} string" for name in Outcome._fields)
+    latest = {outcome.job_id: outcome._asdict() for outcome in outcomes}
+    news = literal_rows(table.spark, latest.values(), schema)
+    news, new = news.select("job_id", F.struct("*").alias("new")), F.col("new")
     jobs = set_where(
-        table.read([_OPEN]), condition, status=F.lit(status), updated_at=F.current_timestamp()
+        table.read(phases).join(news, "job_id", "left"),
+        new.isNotNull(),
+        status=new.status,
+        processed_path=F.coalesce(new.processed_path, "processed_path"),
+        error_message=new.error_message,
+        updated_at=F.current_timestamp(),
     )
-    table.replace_partitions([_OPEN], jobs).commit()
+    table.replace_partitions(phases, _with_phase(jobs.drop("new"))).compacted().commit()

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from swipelake.domain import EXTRACTED
 from swipelake.ledger.store import JobLedger, Outcome
@@ -24,7 +24,7 @@ DEFAULT_FEED = "credit_card"
 
 
 class Delivery(NamedTuple):
-    """A job whose files are complete."""
+    """A job and the folder of its files."""
 
     job_id: str
     raw_path: str
@@ -48,24 +48,43 @@ def extract(
     The job is CREATED before any work starts and EXTRACTED only after its files are complete. On
     any error it is marked FAILED with the reason, and the error is raised again.
     """
-    spark = ledger.spark
-    prepare(spark)
-    started = time.monotonic()
-    job_id = uuid.uuid4().hex
-    raw_path = job_folder(raw_root, job_id)
-    ledger.register(job_id, job_name, raw_path)
+    started, delivery = time.monotonic(), register_delivery(ledger, raw_root, job_name)
+    job_id = delivery.job_id
     try:
-        rows = generate_transactions(
-            lookups if isinstance(lookups, DataFrame) else read_lookup_files(spark, lookups),
-            specs_from_json(spark, schema) if isinstance(schema, str) else schema,
-            row_count,
-            seed=int(job_id, 16) if seed is None else seed,
-            year=year or datetime.now(UTC).year,
-        )
-        write_job(rows, raw_root, job_id)
+        write_delivery(ledger.spark, raw_root, job_id, schema, lookups, row_count, seed, year)
     except Exception as error:
         ledger.record([Outcome.failure(job_id, error)])
         raise
     ledger.record([Outcome(job_id, EXTRACTED)])
     logger.info("Job %s delivered %d rows in %.1f s", job_id, row_count, time.monotonic() - started)
-    return Delivery(job_id, raw_path)
+    return delivery
+
+
+def register_delivery(ledger: JobLedger, raw_root: str, job_name: str = DEFAULT_FEED) -> Delivery:
+    """Enter a new job in the ledger as CREATED."""
+    prepare(ledger.spark)
+    job_id = uuid.uuid4().hex
+    delivery = Delivery(job_id, job_folder(raw_root, job_id))
+    ledger.register(job_id, job_name, delivery.raw_path)
+    return delivery
+
+
+def write_delivery(
+    spark: SparkSession,
+    raw_root: str,
+    job_id: str,
+    schema: str | Sequence[FieldSpec],
+    lookups: Mapping[str, str] | DataFrame,
+    row_count: int,
+    seed: int | None = None,
+    year: int | None = None,
+) -> None:
+    """Draw the rows of a job and write its folder. The arguments are those of ``extract``."""
+    rows = generate_transactions(
+        lookups if isinstance(lookups, DataFrame) else read_lookup_files(spark, lookups),
+        specs_from_json(spark, schema) if isinstance(schema, str) else schema,
+        row_count,
+        seed=int(job_id, 16) if seed is None else seed,
+        year=year or datetime.now(UTC).year,
+    )
+    write_job(rows, raw_root, job_id)

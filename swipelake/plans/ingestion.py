@@ -1,21 +1,23 @@
 """The ingestion job: delivered CSV files into a typed table and a quarantine."""
 
 import logging
+from collections.abc import Collection
 from functools import partial
 from itertools import islice
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from swipelake.session import prepare, run_together, short_lived_stages
+from swipelake.functions.conditions import is_among
+from swipelake.session import checkpoint, prepare, run_together, short_lived_stages
 from swipelake.sources import landing
-from swipelake.sources.lines import list_job_files, read_lines
-from swipelake.sources.receipts import load_once, read_receipts
+from swipelake.sources.lines import folder_of_file, list_files_in, list_job_files, read_lines
+from swipelake.sources.receipts import load_once, read_receipts, without_units
 from swipelake.sources.versioned import VersionedTable
 
 logger = logging.getLogger(__name__)
 
-FILES_PER_WAVE = 10_000
+JOBS_PER_WAVE = 2_000
 
 
 class Ingested(NamedTuple):
@@ -29,9 +31,14 @@ class Ingested(NamedTuple):
         """The latest version of both."""
         return cls(*(VersionedTable.open(spark, f"{root}/{name}") for name in cls._fields))
 
+    def new_files(self, listed: DataFrame) -> DataFrame:
+        """Those of the ``file_path`` values that have not been taken in by both tables."""
+        in_one, in_other = (read_receipts(table, "file_path") for table in self)
+        return listed.subtract(in_one.intersect(in_other))
+
 
 def ingest_lines(lines: DataFrame, root: str, match_by_name: bool = False) -> Ingested:
-    """Load the files among ``lines`` that the tables have not taken in before.
+    """Load the files in a table of ``lines`` that have not been taken in before.
 
     By default a file needs exactly the declared header. With ``match_by_name`` its columns may be
     reordered, dropped or added, and the table widens to hold them. Other files, and records with
@@ -40,14 +47,8 @@ def ingest_lines(lines: DataFrame, root: str, match_by_name: bool = False) -> In
     Each table keeps its own receipts, so running again also completes a run that stopped
     between the two.
     """
-    spark = lines.sparkSession
-    prepare(spark)
-    records = landing.records_by_name(lines) if match_by_name else landing.declared_records(lines)
-    loads = (
-        partial(load_once, table, rows, "file_path", offered=lines)
-        for table, rows in zip(Ingested.open(spark, root), records)
-    )
-    return Ingested(*run_together(spark, loads))
+    tables = Ingested.open(lines.sparkSession, root)
+    return _load(tables, lines, landing.path_job_ids(), match_by_name)
 
 
 def ingest_folders(
@@ -55,18 +56,59 @@ def ingest_folders(
     raw_root: str,
     root: str,
     match_by_name: bool = False,
-    files_per_wave: int = FILES_PER_WAVE,
+    jobs_per_wave: int = JOBS_PER_WAVE,
 ) -> Ingested:
-    """``ingest_lines`` for the job folders under ``raw_root``, opening only files that are new.
+    """``ingest_jobs`` for all job folders under ``raw_root`` that hold a new file.
 
-    Files are committed in waves, so a stop in the middle of a long backlog loses little work.
+    Jobs are committed in waves, so a stop in the middle of a long backlog loses little work.
     """
     tables = Ingested.open(spark, root)
-    in_one, in_other = (read_receipts(table, "file_path") for table in tables)
-    new = list_job_files(spark, raw_root).subtract(in_one.intersect(in_other))
-    waiting = (row.file_path for row in new.toLocalIterator())
-    while (paths := list(islice(waiting, files_per_wave))) or not tables.transactions.version:
-        with short_lived_stages(spark):
-            tables = ingest_lines(read_lines(spark, paths), root, match_by_name)
-        logger.info("Ingested %d files into %s", len(paths), root)
+    changed = tables.new_files(list_job_files(spark, raw_root)).select(folder_of_file()).distinct()
+    waiting = (row.folder for row in changed.toLocalIterator())
+    while (folders := list(islice(waiting, jobs_per_wave))) or not tables.transactions.version:
+        tables = ingest_jobs(spark, folders, root, match_by_name)
+    return tables
+
+
+def ingest_jobs(
+    spark: SparkSession, folders: Collection[str], root: str, match_by_name: bool = False
+) -> Ingested:
+    """Make the tables agree with some job folders, opening only the files that are new.
+
+    The rows of files that are no longer in these folders leave in the same commit, so a job that
+    was delivered anew replaces its earlier delivery. Otherwise this is like ``ingest_lines``.
+    """
+    tables, listed = Ingested.open(spark, root), checkpoint(list_files_in(spark, folders))
+    paths = [row.file_path for row in tables.new_files(listed).collect()]
+
+    def without_replaced(table: VersionedTable) -> VersionedTable:
+        taken = read_receipts(table, "file_path").select("*", folder_of_file())
+        replaced = taken.where(is_among("folder", folders)).drop("folder").subtract(listed)
+        return without_units(table, replaced) if paths and not replaced.isEmpty() else table
+
+    tables, lines = Ingested(*map(without_replaced, tables)), read_lines(spark, paths)
+    tables = _load(tables, lines, landing.folder_job_ids(), match_by_name, listed)
+    logger.info("Ingested %d files into %s", len(paths), root)
     return tables
+
+
+def _load(
+    tables: Ingested,
+    lines: DataFrame,
+    job_ids: Column,
+    match_by_name: bool,
+    listed: DataFrame | None = None,
+) -> Ingested:
+    spark, schema = lines.sparkSession, tables.transactions.schema
+    prepare(spark)
+    with short_lived_stages(spark):
+        if match_by_name:
+            records = landing.records_by_name(lines, job_ids, schema.names if schema else ())
+        else:
+            records = landing.declared_records(lines, job_ids)
+        offered = records.files if listed is None else listed
+        loads = (
+            partial(load_once, table, rows, "file_path", offered=offered)
+            for table, rows in zip(tables, records)
+        )
+        return Ingested(*run_together(spark, loads))

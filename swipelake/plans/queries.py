@@ -4,8 +4,6 @@ Each writes under ``root`` and answers from what it finds there afterwards. Runn
 same root does only what is left to do; without one, a new folder in the shared folder is used.
 """
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +14,16 @@ from swipelake.ledger.events import latest_state
 from swipelake.ledger.store import JobLedger
 from swipelake.plans.extraction import ROWS_PER_JOB, extract
 from swipelake.plans.ingestion import ingest_lines
-from swipelake.plans.reporting import LandingSource, report_on_waiting_jobs
+from swipelake.plans.job_sources import (
+    LandingSource,
+    TableSource,
+    lines_at_raw_paths,
+    lines_in_job_folders,
+)
+from swipelake.plans.reporting import report_on_waiting_jobs
+from swipelake.plans.workflow import run_workflow
 from swipelake.reports.job_bundles import read_job_manifests
+from swipelake.reports.job_sheets import check_sheets
 from swipelake.session import run_folder
 from swipelake.sources import job_folders, landing
 from swipelake.sources.dataset import read_table, read_transactions, with_types
@@ -89,8 +95,8 @@ def schema_evolution_load(spark: SparkSession, data_dir: str, root: str | None =
     root = root or run_folder(spark, "ingested")
     lines = read_table(spark, data_dir, "landing_lines")
     loaded = ingest_lines(lines, root, match_by_name=True).transactions.read()
-    if "channel" not in loaded.columns:
-        loaded = loaded.withColumn("channel", F.col(landing.OTHER_COLUMNS)["channel"])
+    # The name has no column if no file has it, or if "Channel" came first.
+    own = F.col("channel") if "channel" in loaded.columns else F.lit(None)
     return loaded.select(
         "file_path",
         "job_id",
@@ -100,7 +106,7 @@ def schema_evolution_load(spark: SparkSession, data_dir: str, root: str | None =
         "txn_amount",
         "currency",
         "txn_status",
-        "channel",
+        F.coalesce(own, F.col(landing.OTHER_COLUMNS)["channel"]).alias("channel"),
     )
 
 
@@ -109,7 +115,7 @@ def transformation_job(spark: SparkSession, data_dir: str, root: str | None = No
     root = root or run_folder(spark, "reporting")
     txns = read_transactions(spark, data_dir)
     ledger = _ledger(root, read_table(spark, data_dir, "job_ledger"))
-    report_on_waiting_jobs(ledger, lambda _: txns, f"{root}/bundles")
+    report_on_waiting_jobs(ledger, TableSource(txns, ledger), f"{root}/bundles")
     return read_job_manifests(spark, f"{root}/bundles").drop("sheet_no")
 
 
@@ -121,7 +127,7 @@ def transformation_restart(
     txns, bundles = read_transactions(spark, data_dir), f"{root}/bundles"
     ledger = _ledger(root, read_table(spark, data_dir, "job_ledger"))
     before = ledger.jobs().select("job_id", F.col("status").alias("old_status"))
-    report_on_waiting_jobs(ledger, lambda _: txns, bundles, take_over=True)
+    report_on_waiting_jobs(ledger, TableSource(txns, ledger, True), bundles, take_over=True)
 
     processed = read_job_manifests(spark, bundles).select("job_id", "total_rows").distinct()
     was_run = F.col("old_status").isin(EXTRACTED, RUNNING)
@@ -146,7 +152,7 @@ def landing_to_reports(spark: SparkSession, data_dir: str, root: str | None = No
     events = read_table(spark, data_dir, "job_events")
     ledger = _ledger(root, latest_state(events))
     published = ledger.jobs().where(F.col("status") == EXTRACTED).select("job_id")
-    source = LandingSource(spark, partial(landing.lines_of_jobs, lines), root)
+    source = LandingSource(spark, lines_in_job_folders(lines), root)
     report_on_waiting_jobs(ledger, source, f"{root}/bundles")
 
     def rows_of(sheet: str) -> Column:
@@ -169,6 +175,79 @@ def landing_to_reports(spark: SparkSession, data_dir: str, root: str | None = No
     )
 
 
+def raw_path_reports(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Report on each waiting job from the files in the raw path of its ledger row."""
+    root = root or run_folder(spark, "reporting")
+    ledger = _ledger(root, read_table(spark, data_dir, "job_ledger"))
+    ledger.apply_events(read_table(spark, data_dir, "job_events"))
+    waiting = ledger.jobs().where(F.col("status") == EXTRACTED).select("job_id")
+    deliveries = lines_at_raw_paths(read_table(spark, data_dir, "landing_lines"))
+    source = LandingSource(spark, deliveries, root)
+    report_on_waiting_jobs(ledger, source, f"{root}/bundles")
+
+    processed = read_job_manifests(spark, f"{root}/bundles").select("job_id", "total_rows")
+    data_files = F.zeroifnull(F.col("accepted_files") + F.col("rejected_files"))
+    failure = (
+        F.when(F.isnull("raw_path"), "no_path")
+        .when(data_files == 0, "no_files")
+        .when(F.isnull("total_rows"), "no_rows")
+    )
+    return (
+        waiting.join(ledger.jobs(), "job_id")
+        .join(source.intake().read(), "job_id", "left")
+        .join(processed.distinct(), "job_id", "left")
+        .select(
+            "job_id",
+            "raw_path",
+            data_files.alias("data_files"),
+            F.zeroifnull("total_rows").alias("total_rows"),
+            or_zero(F.col("approved_amount")).alias("approved_amount"),
+            failure.alias("failure"),
+            "status",
+        )
+    )
+
+
+def report_sheets_export(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Write ten CSV sheets for every waiting job, and return control totals read back from them."""
+    root = root or run_folder(spark, "reporting")
+    ledger = _ledger(root, read_table(spark, data_dir, "job_ledger"))
+    source = TableSource(read_transactions(spark, data_dir), ledger)
+    report_on_waiting_jobs(ledger, source, f"{root}/sheets", as_csv=True)
+    return check_sheets(spark, f"{root}/sheets", ledger.jobs()).select(
+        "job_id",
+        "sheet_no",
+        "sheet_name",
+        "header",
+        "sheet_rows",
+        "label_chars",
+        "figure_total",
+        "first_figure",
+        "last_figure",
+    )
+
+
+def extraction_to_sheets(
+    spark: SparkSession,
+    data_dir: str,
+    row_count: int = ROWS_PER_JOB,
+    seed: int = 0,
+    root: str | None = None,
+) -> DataFrame:
+    """Take one new delivery all the way to its CSV sheets, and show what each sheet covers."""
+    root = root or run_folder(spark, "workflow")
+    ledger = JobLedger(spark, f"{root}/ledger")
+    specs = specs_from_table(read_table(spark, data_dir, "field_specs"))
+    lookups = read_lookup_tables(spark, data_dir)
+    outcome = run_workflow(ledger, f"{root}/raw", root, specs, lookups, row_count, seed)
+    job = ledger.jobs().where(F.col("job_id") == outcome.job_id)
+    return (
+        check_sheets(spark, f"{root}/sheets", job)
+        .join(job, "job_id")
+        .select("sheet_no", "sheet_name", "status", "total_rows", "sheet_rows", "covered_txns")
+    )
+
+
 def _ledger(root: str, jobs: DataFrame) -> JobLedger:
     """The ledger under ``root``, which the first run starts as a copy of ``jobs``."""
     return JobLedger.create(f"{root}/ledger", jobs, exist_ok=True)

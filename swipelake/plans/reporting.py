@@ -1,4 +1,4 @@
-"""The report job: claim waiting jobs, publish a bundle for each and record the outcomes.
+"""The report job: claim waiting jobs, publish the reports of each and record the outcomes.
 
 Jobs are claimed in waves, and each report is computed once per wave with the job as an extra
 key. The number of Spark jobs therefore does not grow with the number of deliveries, and a wave
@@ -6,152 +6,105 @@ of small deliveries fills the cluster as well as one large delivery does.
 """
 
 import logging
+import re
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
-from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from swipelake.domain import APPROVED, EXTRACTED, FAILED, RUNNING, TRANSFORMED
-from swipelake.functions.conditions import has_status
-from swipelake.functions.money import or_zero, total
-from swipelake.ledger.store import JobLedger, Outcome
+from swipelake.domain import EXTRACTED, FAILED, RUNNING, TRANSFORMED
+from swipelake.ledger.store import Claim, JobLedger, Outcome
+from swipelake.plans.job_sources import JobSource, LandingSource, files_at_raw_paths
 from swipelake.reports.job_bundles import publish_job_bundles
-from swipelake.session import prepare, run_together, shared_folder, short_lived_stages, stage
-from swipelake.sources import files, landing
-from swipelake.sources.lines import read_job_lines
-from swipelake.sources.receipts import load_once
-from swipelake.sources.versioned import VersionedTable, retrying
+from swipelake.reports.job_sheets import publish_job_sheets
+from swipelake.session import prepare, shared_folder, short_lived_stages
+from swipelake.sources import files
 
 logger = logging.getLogger(__name__)
 
 JOBS_PER_WAVE = 2_000
 
-# Given job ids, typed transactions with ``job_id`` that include all rows of those jobs. They are
-# scanned once per report, so they should come from columnar files.
-JobSource = Callable[[Sequence[str]], DataFrame]
+# How Spark, Hadoop and Java word the errors that no delivery is to blame for.
+_OUTAGE = re.compile(
+    "ConnectException|SocketTimeoutException|UnknownHostException|NoRouteToHostException"
+    "|SafeModeException|StandbyException|QuotaExceededException|No space left on device"
+    "|FetchFailedException|SparkContext was shut down"
+)
+
+Publish = Callable[[Sequence[Claim]], Mapping[str, str]]
 
 
 def report_on_waiting_jobs(
     ledger: JobLedger,
     source: JobSource,
-    bundle_root: str,
+    output_root: str,
     take_over: bool = False,
     jobs_per_wave: int = JOBS_PER_WAVE,
+    as_csv: bool = False,
 ) -> Counter[str]:
     """Work until no job is waiting, and return how many jobs ended in each status.
 
-    Several workers may share a ledger. ``take_over`` is for a restart, when no other worker is
-    alive: jobs left in RUNNING are then done again, and any output of theirs is replaced.
+    Each job gets a Parquet bundle or, with ``as_csv``, ten CSV sheets. Several workers may share a
+    ledger. ``take_over`` is for a restart, when no other worker is alive: jobs left in RUNNING are
+    then done again. If the cluster or its storage fails, the wave is put back in the queue and the
+    error is raised; only a job that fails while others can succeed is marked FAILED.
     """
+    write = publish_job_sheets if as_csv else publish_job_bundles
 
-    def publish(job_ids: Sequence[str]) -> Mapping[str, str]:
+    def publish(claims: Sequence[Claim]) -> Mapping[str, str]:
         with short_lived_stages(ledger.spark):
-            return publish_job_bundles(source(job_ids), job_ids, bundle_root)
+            return write(source(claims), [claim.job_id for claim in claims], output_root)
 
     prepare(ledger.spark)
     # A worker that is set up wrongly must stop here, and not fail one job after another.
-    for folder in (shared_folder(ledger.spark), bundle_root):
+    for folder in (shared_folder(ledger.spark), output_root):
         files.check_writable(ledger.spark, folder)
     claimable = (EXTRACTED, RUNNING) if take_over else (EXTRACTED,)
     ended = Counter()
     while claims := ledger.claim(jobs_per_wave, claimable):
-        outcomes = _report_on([claim.job_id for claim in claims], publish)
-        ledger.record(outcomes)
-        ended.update(outcome.status for outcome in outcomes)
+        with ledger.holding_claims():
+            outcomes = _report_on(claims, publish)
+        ended.update(outcome.status for outcome in ledger.finish(outcomes))
         logger.info("Jobs ended so far: %s", dict(ended))
     return ended
 
 
 def report_on_raw_files(
     ledger: JobLedger,
-    raw_root: str,
     output_root: str,
+    raw_root: str | None = None,
     take_over: bool = False,
     jobs_per_wave: int = JOBS_PER_WAVE,
+    as_csv: bool = False,
 ) -> Counter[str]:
-    """The report job for CSV job folders. Only the folders of claimed jobs are read.
+    """The report job for CSV deliveries, each read from the ``raw_path`` in its ledger row.
 
-    ``output_root`` gets the folders ``bundles``, ``quarantine`` and ``intake``.
+    A job without one is looked for under ``raw_root``. ``output_root`` gets the folders
+    ``quarantine``, ``intake``, and ``bundles`` or, with ``as_csv``, ``sheets``.
     """
-    spark, bundle_root = ledger.spark, f"{output_root}/bundles"
-    source = LandingSource(spark, partial(read_job_lines, spark, raw_root), output_root)
-    return report_on_waiting_jobs(ledger, source, bundle_root, take_over, jobs_per_wave)
+    source = LandingSource(ledger.spark, files_at_raw_paths(ledger.spark, raw_root), output_root)
+    reports = f"{output_root}/{'sheets' if as_csv else 'bundles'}"
+    return report_on_waiting_jobs(ledger, source, reports, take_over, jobs_per_wave, as_csv)
 
 
-class LandingSource:
-    """A ``JobSource`` that loads delivered files, given a function from job ids to their lines.
+def outcome_of(claim: Claim, published: Mapping[str, str]) -> Outcome:
+    """How a job ends, given the output paths of the jobs that had rows."""
+    if claim.job_id in published:
+        return Outcome(claim.job_id, TRANSFORMED, processed_path=published[claim.job_id])
+    return Outcome(claim.job_id, FAILED, error_message="The job has no rows to report on.")
 
-    Bad files and records go to a quarantine, and each job's control totals to an intake table.
-    """
 
-    _INTAKE = (
-        "job_id string, accepted_files bigint, rejected_files bigint, approved_amount decimal(22,2)"
-    )
-
-    def __init__(
-        self, spark: SparkSession, lines_of: Callable[[Sequence[str]], DataFrame], root: str
-    ):
-        self.spark = spark
-        self.lines_of = lines_of
-        self.root = root
-
-    def __call__(self, job_ids: Sequence[str]) -> DataFrame:
-        lines = self.lines_of(job_ids)
-        records = landing.declared_records(lines)
-
-        def load() -> DataFrame:
-            txns = stage(records.loaded)
-            self._note_intake(lines, txns)
-            return txns
-
-        return run_together(self.spark, [load, partial(self._set_aside, lines, records)])[0]
-
-    def quarantine(self) -> VersionedTable:
-        """The lines that could not be loaded, with their path and the reason."""
-        return VersionedTable.open(self.spark, f"{self.root}/quarantine")
-
-    def intake(self) -> VersionedTable:
-        """Per job with data files: how many were accepted and rejected, and the approved amount."""
-        return VersionedTable.open(self.spark, f"{self.root}/intake", schema=self._INTAKE)
-
-    @retrying
-    def _set_aside(self, lines: DataFrame, records: landing.Records) -> None:
-        load_once(self.quarantine(), records.quarantined, "file_path", offered=lines)
-
-    @retrying
-    def _note_intake(self, lines: DataFrame, txns: DataFrame) -> None:
-        is_accepted = F.col("verdict") == "accepted"
-        data_files = landing.audit_files(lines).where(F.isnotnull("job_id"))
-        counts = data_files.groupBy("job_id").agg(
-            F.count_if(is_accepted).alias("accepted_files"),
-            F.count_if(~is_accepted).alias("rejected_files"),
-        )
-        amounts = txns.where(has_status(APPROVED)).groupBy("job_id").agg(total().alias("amount"))
-        totals = counts.join(amounts, "job_id", "left").select(
-            *counts.columns, or_zero(F.col("amount")).alias("approved_amount")
-        )
-        self.intake().upsert(totals, ["job_id"]).commit()
-
-
-def _report_on(
-    job_ids: Sequence[str], publish: Callable[[Sequence[str]], Mapping[str, str]]
-) -> list[Outcome]:
-    """Report on a wave. If that fails, halve it until the jobs at fault stand alone."""
+def _report_on(claims: Sequence[Claim], publish: Publish) -> list[Outcome]:
+    """Report on a wave. If its data is at fault, halve it until the jobs to blame stand alone."""
     try:
-        bundles = publish(job_ids)
+        published = publish(claims)
     except Exception as error:
-        if len(job_ids) == 1:
-            logger.exception("Job %s failed", job_ids[0])
-            return [Outcome.failure(job_ids[0], error)]
+        if isinstance(error, OSError) or _OUTAGE.search(str(error)):
+            raise
+        # An empty wave takes the same steps without any delivery, and raises if those are broken.
+        publish([])
+        if len(claims) == 1:
+            logger.exception("Job %s failed", claims[0].job_id)
+            return [Outcome.failure(claims[0].job_id, error)]
     else:
-        return [
-            Outcome(job_id, TRANSFORMED, processed_path=bundles[job_id])
-            if job_id in bundles
-            else Outcome(job_id, FAILED, error_message="The job has no rows to report on.")
-            for job_id in job_ids
-        ]
-    middle = len(job_ids) // 2
-    halves = (job_ids[:middle], job_ids[middle:])
-    return [outcome for half in halves for outcome in _report_on(half, publish)]
+        return [outcome_of(claim, published) for claim in claims]
+    middle = len(claims) // 2
+    return _report_on(claims[:middle], publish) + _report_on(claims[middle:], publish)

@@ -73,10 +73,15 @@ def rule_metrics(raw: DataFrame, specs: Sequence[FieldSpec]) -> DataFrame:
     return raw.agg(metrics.alias("metrics")).select(F.inline("metrics"))
 
 
+def breaks_a_rule(raw: DataFrame, specs: Sequence[FieldSpec]) -> Column:
+    """Whether a row of ``raw`` is to be rejected."""
+    return any_of(_breaches(raw, specs).values())
+
+
 def valid_rows(raw: DataFrame, specs: Sequence[FieldSpec]) -> DataFrame:
     """The rows that break no rule, with their declared types."""
     typed = {spec.name: spec.read(F.col(spec.name)) for spec in _applicable(raw, specs)}
-    return raw.where(~any_of(_breaches(raw, specs).values())).withColumns(typed)
+    return raw.where(~breaks_a_rule(raw, specs)).withColumns(typed)
 
 
 def rejected_rows(raw: DataFrame, specs: Sequence[FieldSpec]) -> DataFrame:

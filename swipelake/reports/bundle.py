@@ -128,6 +128,12 @@ def read_reports(spark: SparkSession, bundle: str) -> dict[str, DataFrame]:
     return {name: read_sheet(spark, bundle, name) for name in SHEETS}
 
 
+def as_text(report: DataFrame) -> DataFrame:
+    """A report with its figures as a CSV sheet shows them."""
+    figures = _rounded_figures(report)
+    return report.withColumns({name: _in_full(figure) for name, figure in figures.items()})
+
+
 def _write_bundle(
     spark: SparkSession,
     sheets: Mapping[str, DataFrame],
@@ -152,17 +158,19 @@ def _write_bundle(
 
 def _write_sheet(report: DataFrame, path: str, as_csv: bool) -> int:
     """Write one report and return the number of its rows, counted on the way."""
-    figures = [name for name, datatype in report.dtypes if datatype == "double"]
-    shown = report.withColumns({name: F.round(name, FIGURE_PLACES) for name in figures})
     observation = Observation()
-    shown = shown.observe(observation, F.count("*").alias("rows"))
+    counted = report.observe(observation, F.count("*").alias("rows"))
     if as_csv:
-        csv_writer(shown.withColumns({name: _in_full(F.col(name)) for name in figures})).save(path)
+        csv_writer(as_text(counted)).save(path)
     else:
-        shown.write.parquet(path)
+        counted.withColumns(_rounded_figures(report)).write.parquet(path)
     return observation.get["rows"]
 
 
+def _rounded_figures(report: DataFrame) -> dict[str, Column]:
+    return {name: F.round(name, FIGURE_PLACES) for name, kind in report.dtypes if kind == "double"}
+
+
 def _in_full(figure: Column) -> Column:
     """A figure as text. Spark would write one of ten million or more with an exponent."""
     plain = figure.try_cast(f"decimal(38,{FIGURE_PLACES})")

@@ -30,10 +30,16 @@ def publish_job_bundles(txns: DataFrame, job_ids: Collection[str], root: str) ->
     Each bundle appears whole, in place of whatever an earlier attempt left of it.
     """
     spark = txns.sparkSession
-    workbooks = _workbooks(txns.where(is_among("job_id", job_ids)))
+    ties = [name for name, sheet in SHEETS.items() if sheet.ranked_by]
+    workbooks = (
+        stack_reports(txns.where(is_among("job_id", job_ids)))
+        .withColumn("sheet", F.lit(WORKBOOK))
+        .orderBy("job_id", "sheet", "sheet_no", F.asc_nulls_last("place"), *ties)
+        .drop("place")
+    )
     with replacing_job_folders(spark, root) as draft:
         _write(workbooks, draft)
-        _write(_manifests(spark.read.schema(workbooks.schema).parquet(draft)), draft)
+        _write(count_sheets(spark.read.schema(workbooks.schema).parquet(draft)), draft)
         written = {f"{draft}/{name}" for name in files.list_names(spark, draft)}
     return {job: job_folder(root, job) for job in job_ids if job_folder(draft, job) in written}
 
@@ -49,8 +55,8 @@ def read_job_manifests(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _workbooks(txns: DataFrame) -> DataFrame:
-    """The rows of all reports of all jobs, in order. A large job spans many tasks and files."""
+def stack_reports(txns: DataFrame) -> DataFrame:
+    """The rows of all reports of all jobs, each with a ``place`` that orders it in its sheet."""
 
     def rows_of(name: str) -> DataFrame:
         sheet = SHEETS[name]
@@ -67,17 +73,11 @@ def _workbooks(txns: DataFrame) -> DataFrame:
     def stack(upper: DataFrame, lower: DataFrame) -> DataFrame:
         return upper.unionByName(lower, allowMissingColumns=True)
 
-    ties = [name for name, sheet in SHEETS.items() if sheet.ranked_by]
-    return (
-        reduce(stack, map(rows_of, SHEETS))
-        .withColumn("sheet", F.lit(WORKBOOK))
-        .orderBy("job_id", "sheet", "sheet_no", F.asc_nulls_last("place"), *ties)
-        .drop("place")
-    )
+    return reduce(stack, map(rows_of, SHEETS))
 
 
-def _manifests(workbooks: DataFrame) -> DataFrame:
-    """Count what was written. The report on card companies holds every transaction once."""
+def count_sheets(workbooks: DataFrame) -> DataFrame:
+    """The manifests. The report on card companies holds every transaction once."""
     entries = (
         F.struct(
             F.lit(number).alias("sheet_no"),

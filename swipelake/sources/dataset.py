@@ -34,6 +34,9 @@ TABLES = {
     "merchant_lines": _LOOKUP_LINES,
 }
 
+# By default a stream skips new files that are dated a week before the latest, as a backfill is.
+FILES_OF_ANY_AGE = {"maxFileAge": "3650000d"}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of the dataset. Its times mean UTC, and the session is set to match."""
@@ -44,8 +47,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of the dataset as a stream of its files."""
     prepare(spark)
+    reader = spark.readStream.schema(TABLES[name]).options(**FILES_OF_ANY_AGE)
     # The file source wants a folder or a pattern; the braces make a pattern of a single file too.
-    return spark.readStream.schema(TABLES[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
+    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
 def with_types(raw: DataFrame) -> DataFrame:

@@ -1,13 +1,17 @@
-"""Raw deliveries as CSV with a header, in one folder ``job_id=<id>`` per job."""
+"""Raw deliveries as CSV with a header, in one folder ``job_id=<id>`` per job.
+
+The readers here are for checking what the writers wrote. Deliveries from elsewhere, which may be
+huge or broken, are read by ``swipelake.sources.landing``.
+"""
 
 import re
 from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import DataStreamReader
 
 from swipelake.domain import TIME_FORMAT, TRANSACTION_COLUMNS
 from swipelake.sources import files
@@ -27,12 +31,14 @@ _READ_OPTIONS = {"header": True, "enforceSchema": False, "multiLine": True}
 
 # The characters that Spark escapes in the name of a partition folder.
 _ESCAPED = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
+_EMPTY_ID = "__HIVE_DEFAULT_PARTITION__"
+_MOVES_AT_ONCE = 32
 
 
 def job_folder(root: str, job_id: str) -> str:
     """The folder of one job, named as Spark names a partition."""
     name = _ESCAPED.sub(lambda match: f"%{ord(match[0]):02X}", job_id)
-    return f"{root.rstrip('/')}/job_id={name or '__HIVE_DEFAULT_PARTITION__'}"
+    return f"{root.rstrip('/')}/job_id={name or _EMPTY_ID}"
 
 
 def folder_job_id() -> Column:
@@ -40,6 +46,12 @@ def folder_job_id() -> Column:
     return F.coalesce("job_id", F.lit("")).alias("job_id")
 
 
+def decode_job_id(name: Column) -> Column:
+    """The job id that ``job_folder`` has written as ``name``."""
+    decoded = F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+    return F.when(name == _EMPTY_ID, "").otherwise(F.coalesce(decoded, name))
+
+
 def csv_writer(rows: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> DataFrameWriter:
     """A writer of CSV files with a header, from which every text comes back unchanged."""
     return rows.write.format("csv").options(**_WRITE_OPTIONS, maxRecordsPerFile=rows_per_file)
@@ -54,13 +66,17 @@ def replacing_job_folders(spark: SparkSession, root: str) -> Iterator[str]:
     """
     root = root.rstrip("/")
     superseded = f"{root}/_superseded/{files.run_stamp()}"
+
+    def put_in_place(name: str) -> None:
+        if files.exists(spark, f"{root}/{name}"):
+            files.move(spark, f"{root}/{name}", f"{superseded}/{name}")
+        files.move(spark, f"{draft}/{name}", f"{root}/{name}")
+
     with files.temporary_folder(spark, f"{root}/_drafts") as draft:
         yield draft
         written = [name for name in files.list_names(spark, draft) if name.startswith("job_id=")]
-        for name in written:
-            if files.exists(spark, f"{root}/{name}"):
-                files.move(spark, f"{root}/{name}", f"{superseded}/{name}")
-            files.move(spark, f"{draft}/{name}", f"{root}/{name}")
+        with ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
+            list(pool.map(put_in_place, written))
 
 
 def write_job(rows: DataFrame, root: str, job_id: str, rows_per_file: int = ROWS_PER_FILE) -> None:
@@ -89,24 +105,8 @@ def read_jobs(
     """The rows of all job folders as text, with ``job_id``. Other files in the root are ignored."""
     if not files.matches_any(spark, f"{root}/job_id=*"):
         return no_rows(spark, _text_schema(["job_id", *columns]))
-    return _scan(spark.read, root, columns)
-
-
-def stream_jobs(
-    spark: SparkSession,
-    root: str,
-    columns: Sequence[str] = TRANSACTION_COLUMNS,
-    files_per_batch: int = 10_000,
-) -> DataFrame:
-    """The same rows as ``read_jobs``, as a stream that takes up each new file once."""
-    return _scan(spark.readStream.option("maxFilesPerTrigger", files_per_batch), root, columns)
-
-
-def _scan(
-    reader: DataFrameReader | DataStreamReader, root: str, columns: Sequence[str]
-) -> DataFrame:
     # Declaring job_id keeps ids such as 007260 and 412e07 from being inferred as numbers.
-    reader = reader.schema(_text_schema([*columns, "job_id"]))
+    reader = spark.read.schema(_text_schema([*columns, "job_id"]))
     reader = reader.options(**_READ_OPTIONS, basePath=root, pathGlobFilter="*.csv")
     return reader.csv(f"{root}/job_id=*").select(folder_job_id(), *columns)
 

@@ -1,50 +1,67 @@
 """Making records of the lines of delivered files, whatever state the files are in.
 
-The input is a frame of numbered lines, see ``swipelake.sources.lines``. Headers are judged once
-per file and joined to the lines, so even a huge file is worked on by many tasks.
+Lines come from ``swipelake.sources.lines`` or from a table in which they have a ``line_no``.
+Headers are judged once per file and joined to the lines, so even a huge file is worked on by many
+tasks. One pass then stores the plain lines as typed records. Only the doubtful rest keeps its text
+and is numbered, to be put together again or set aside.
 """
 
-from collections.abc import Collection, Mapping
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from swipelake.domain import TRANSACTION_COLUMNS
-from swipelake.functions.conditions import all_of, is_among
-from swipelake.functions.csv import field_at, field_count, split_fields
+from swipelake.functions.conditions import all_of
+from swipelake.functions.csv import field_at, has_open_quote, is_well_formed, split_fields
 from swipelake.functions.text import is_blank
-from swipelake.operators.joins import attach
-from swipelake.session import checkpoint
+from swipelake.operators.joins import Lookup
+from swipelake.session import checkpoint, checkpoint_and_measure, stage
 from swipelake.sources.dataset import with_types
+from swipelake.sources.job_folders import decode_job_id
+from swipelake.sources.lines import SCAN_POSITION, with_line_numbers
+from swipelake.sources.literals import no_rows
 
 # A file cannot be matched by name without these columns.
 REQUIRED_COLUMNS = ("card_number", "txn_datetime", "txn_amount")
 
-# Undeclared names become columns of their own if they are plain and not too many at once. The
-# values under all other names are kept in the map ``other_columns``.
+# Undeclared names become columns of their own. Only the values under a name that is empty, or that
+# Spark could not tell from another column's because it ignores case, are kept in this map.
 OTHER_COLUMNS = "other_columns"
-_PLAIN_NAME = r"^[a-z][a-z0-9_]{0,127}\z"
-_NEW_COLUMNS_PER_LOAD = 100
 
-_DATA_FILE = r"/job_id=([^/]+)/[^/_.][^/]*\.csv\z"
+# An open quote is not followed further than this. The lines of a longer record are quarantined.
+MOST_LINES_PER_RECORD = 10_000
+
+_RESERVED = ("", "file_path", "job_id", "_write", OTHER_COLUMNS, *TRANSACTION_COLUMNS)
+_DATA_NAME = r"/[^/_.][^/]*\.csv\z"
+_QUARANTINE = "file_path string, job_id string, line_no bigint, line_text string, reason string"
 
 
 class Records(NamedTuple):
-    """Every non-blank line after the header of a data file is in exactly one of the two."""
+    """Every non-blank line after the header of a data file is either loaded or quarantined.
+
+    ``files`` has each data file's ``file_path`` and ``job_id``, and whether it ``is_accepted``.
+    """
 
     loaded: DataFrame
     quarantined: DataFrame
+    files: DataFrame
 
 
 def path_job_id() -> Column:
-    """The job that a data file belongs to; null for hidden, temporary and stray files."""
-    return F.get(_path_job_ids(), 0).alias("job_id")
+    """The job that a data file's path names; null for hidden, temporary and stray files."""
+    return F.get(path_job_ids(), 0).alias("job_id")
+
 
+def path_job_ids() -> Column:
+    """``path_job_id`` as a list of one job or none."""
+    return F.regexp_extract_all("file_path", F.lit(f"/job_id=([^/]+){_DATA_NAME}"), 1)
 
-def lines_of_jobs(lines: DataFrame, job_ids: Collection[str]) -> DataFrame:
-    """The lines of the data files of some jobs."""
-    return lines.select("*", path_job_id()).where(is_among("job_id", job_ids)).drop("job_id")
+
+def folder_job_ids() -> Column:
+    """``path_job_ids`` for real folders, in whose names Spark escapes some characters."""
+    return F.transform(path_job_ids(), decode_job_id)
 
 
 def audit_files(lines: DataFrame) -> DataFrame:
@@ -59,8 +76,8 @@ def audit_files(lines: DataFrame) -> DataFrame:
     )
     missing = F.array_join(F.array_except(declared, names), ",")
     extra = F.size(F.filter(names, lambda name: ~name.isin(*TRANSACTION_COLUMNS)))
-    sizes = lines.groupBy("file_path").agg(F.count("*").alias("line_count"), path_job_id())
-    return sizes.join(_headers(lines).drop("job_id"), "file_path", "left").select(
+    headers = _headers(lines).select("*", path_job_id())
+    return headers.select(
         "file_path",
         "job_id",
         "line_count",
@@ -70,79 +87,172 @@ def audit_files(lines: DataFrame) -> DataFrame:
     )
 
 
-def declared_records(lines: DataFrame) -> Records:
-    """Typed records of the files whose header is exactly the declared one."""
-    accepted = _headers(lines).where(F.col("names") == F.lit(list(TRANSACTION_COLUMNS)))
-    layouts = accepted.select("file_path", "job_id", F.size("names").alias("width"))
-    positions = {name: F.lit(index) for index, name in enumerate(TRANSACTION_COLUMNS)}
-    return _records(lines, layouts, positions)
+def declared_records(lines: DataFrame, job_ids: Column) -> Records:
+    """Typed records of the files whose header is exactly the declared one.
+
+    ``job_ids`` derives from ``file_path`` the jobs that a file belongs to. Each gets all its rows.
+    """
+    is_accepted = F.col("names") == F.lit(list(TRANSACTION_COLUMNS))
+    width = F.when(is_accepted, len(TRANSACTION_COLUMNS))
+    layouts = _data_headers(lines, job_ids).withColumn("width", width)
+    values = [field_at(F.col("fields"), F.lit(index)) for index in range(len(TRANSACTION_COLUMNS))]
+    return _records(lines, layouts, TRANSACTION_COLUMNS, values)
 
 
-def records_by_name(lines: DataFrame) -> Records:
+def records_by_name(lines: DataFrame, job_ids: Column, known: Sequence[str] = ()) -> Records:
     """Typed records of all files that name the required columns, and no column twice.
 
     Columns are matched by exact name: those that a file lacks are null, and undeclared ones are
-    kept as text.
+    kept as text. Of names that differ only in case, one that is ``known`` already gets the column.
     """
     names = F.col("names")
     is_usable = all_of(F.array_contains(names, name) for name in REQUIRED_COLUMNS) & (
         F.size(F.array_distinct(names)) == F.size(names)
     )
-    usable = checkpoint(_headers(lines).where(is_usable))
-    columns = [*TRANSACTION_COLUMNS, *_new_columns(usable)]
-    indexed = F.map_from_arrays(names, F.sequence(F.lit(0), F.size(names) - 1))
-    layouts = usable.withColumn("indexed", indexed).select(
-        "file_path",
-        "job_id",
-        F.size(names).alias("width"),
-        F.array(*(F.col("indexed")[name] for name in columns)).alias("positions"),
+    headers = _data_headers(lines, job_ids)
+    headers = checkpoint(headers.withColumn("names", F.when(is_usable, names)))
+    columns = [*TRANSACTION_COLUMNS, *_new_columns(headers, known)]
+    indexed = F.map_from_arrays(names, F.transform(names, lambda _, index: index))
+    layouts = headers.withColumn("indexed", indexed).select(
+        *headers.columns,
+        F.array_size(names).alias("width"),
+        F.transform(F.lit(columns), lambda name: F.col("indexed")[name]).alias("positions"),
         F.map_filter("indexed", lambda name, _: ~name.isin(*columns)).alias("other_positions"),
     )
-    positions = {name: F.col("positions")[index] for index, name in enumerate(columns)}
-    others = F.transform_values("other_positions", lambda _, at: field_at(F.col("fields"), at))
-    return _records(lines, layouts, positions, others.alias(OTHER_COLUMNS))
+    fields = F.col("fields")
+    values = [field_at(fields, F.get("positions", index)) for index in range(len(columns))]
+    others = F.transform_values("other_positions", lambda _, at: field_at(fields, at))
+    return _records(lines, layouts, [*columns, OTHER_COLUMNS], [*values, others])
+
+
+def _is_table(lines: DataFrame) -> bool:
+    return "line_no" in lines.columns
+
+
+def _line(lines: DataFrame) -> Column:
+    """The text of a line without its end."""
+    text = F.col("line_text")
+    return text if _is_table(lines) else _without_return(text)
+
+
+def _without_return(text: Column) -> Column:
+    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
 
 
 def _headers(lines: DataFrame) -> DataFrame:
-    """The first line of every data file, cut into ``names``."""
-    # Unlike a filter on the path, this is not carried over the joins to be repeated on every line.
-    job_id = F.explode(_path_job_ids()).alias("job_id")
-    first_lines = lines.where(F.col("line_no") == 1)
-    return first_lines.select("file_path", job_id, F.split("line_text", ",").alias("names"))
+    """Every file's ``line_count`` and first line, whole as ``header`` and cut into ``names``."""
+    if _is_table(lines):
+        first = F.max(F.when(F.col("line_no") == 1, F.col("line_text")))
+    else:
+        in_first_split = F.when(F.col("split") == 0, F.col("scan_id"))
+        first = _without_return(F.min_by("line_text", in_first_split))
+    return lines.groupBy("file_path").agg(
+        F.count("*").alias("line_count"), first.alias("header"), F.split(first, ",").alias("names")
+    )
 
 
-def _path_job_ids() -> Column:
-    return F.regexp_extract_all("file_path", F.lit(_DATA_FILE), 1)
+def _data_headers(lines: DataFrame, job_ids: Column) -> DataFrame:
+    # Unlike a filter, this is not moved before the aggregation to be repeated on every line.
+    owners = F.when(F.col("file_path").rlike(_DATA_NAME) & (F.size(job_ids) > 0), F.array(job_ids))
+    return _headers(lines).select("*", F.explode(owners).alias("job_ids"))
 
 
-def _new_columns(headers: DataFrame) -> list[str]:
-    name = F.col("name")
-    taken = ("file_path", "job_id", OTHER_COLUMNS, *TRANSACTION_COLUMNS)
-    found = headers.select(F.explode("names").alias("name"))
-    counted = found.where(name.rlike(_PLAIN_NAME) & ~name.isin(*taken)).groupBy(name).count()
-    commonest = counted.orderBy(F.desc("count"), name).limit(_NEW_COLUMNS_PER_LOAD)
-    return sorted(row.name for row in commonest.collect())
+def _new_columns(headers: DataFrame, known: Sequence[str]) -> list[str]:
+    found = {name for (name,) in headers.select(F.explode("names")).distinct().collect()}
+    holders = dict.fromkeys(_RESERVED)
+    for name in (*known, *sorted(found, reverse=True)):
+        holders.setdefault(name.upper().lower(), name)
+    return sorted(found.intersection(holders.values()))
 
 
 def _records(
-    lines: DataFrame, layouts: DataFrame, positions: Mapping[str, Column], *more: Column
+    lines: DataFrame, layouts: DataFrame, columns: Sequence[str], values: Sequence[Column]
 ) -> Records:
-    """Split the lines of the files in ``layouts``, and set aside all other data lines."""
-    text, fields = F.col("line_text"), F.col("fields")
-    judged = attach(lines, layouts, ["file_path"])
-    is_header, fits = F.col("line_no") == 1, field_count(text) == F.col("width")
-    is_record = ~is_header & ~is_blank(text)
-
-    values = (field_at(fields, position).alias(name) for name, position in positions.items())
-    split = judged.where(is_record & fits).withColumn("fields", split_fields(text))
-    loaded = split.select("file_path", "job_id", *values, *more)
-
-    # The first line of a rejected file is kept too: it may be a record whose header is missing.
-    is_rejected = F.isnull("width") & F.col("file_path").rlike(_DATA_FILE)
-    reason = F.when(is_rejected & (is_header | is_record), "bad_header").when(
-        is_record & ~fits, "wrong_field_count"
+    """Split the lines of the files whose layout has a ``width``, and set aside all others.
+
+    ``values`` take the ``columns`` from the ``fields`` of a line and the layout of its file.
+    """
+    layouts = Lookup(layouts.drop("names"), ["file_path"], load="line_count")
+    text, fields, width = _line(lines), F.col("fields"), F.col("width")
+    position = ["line_no"] if _is_table(lines) else SCAN_POSITION
+    # Undeclared names are put in only at the end, where they cannot clash with one of this module.
+    slots = [name if name in TRANSACTION_COLUMNS else f"slot_{n}" for n, name in enumerate(columns)]
+
+    def typed(split: DataFrame, *kept: str) -> DataFrame:
+        return with_types(split.select(*kept, *(one.alias(s) for one, s in zip(values, slots))))
+
+    def per_job(rows: DataFrame, *kept: str | Column) -> DataFrame:
+        return rows.select("file_path", F.explode("job_ids").alias("job_id"), *kept)
+
+    is_plain = F.isnotnull(width) & (text != F.col("header")) & is_well_formed(text)
+    fits = F.coalesce(F.array_size(fields) == width, F.lit(False))
+    judged = layouts.join(lines, "inner").withColumn("fields", F.when(is_plain, split_fields(text)))
+    judged = judged.withColumns(
+        {"fields": F.when(fits, fields), "line_text": F.when(~fits, F.col("line_text"))}
+    )
+    stored, found = checkpoint_and_measure(
+        typed(judged, "file_path", "job_ids", *position, "line_text"),
+        stage,
+        doubtful=F.count("line_text"),
+        open_quotes=F.count_if(has_open_quote(F.col("line_text"))),
+    )
+    loaded = per_job(stored.where(F.isnull("line_text")), *slots)
+    quarantined = no_rows(lines.sparkSession, _QUARANTINE)
+
+    # Clean files leave nothing in doubt but their headers.
+    if found["doubtful"] > layouts.rows.where(F.isnotnull(width)).count():
+        doubtful = stored.select("file_path", *position, "line_text").dropna(subset="line_text")
+        doubtful = layouts.join(doubtful, "inner")
+        if not _is_table(lines):
+            doubtful = with_line_numbers(doubtful, stored)
+            doubtful = _join_quoted_breaks(doubtful) if found["open_quotes"] > 1 else doubtful
+        is_header, is_record = F.col("line_no") == 1, (F.col("line_no") != 1) & ~is_blank(text)
+        # The first line of a rejected file is kept too: it may be a record whose header is missing.
+        reason = F.when(F.isnull(width) & (is_header | is_record), "bad_header").when(
+            is_record & ~fits, "wrong_field_count"
+        )
+        doubtful = stage(doubtful.withColumn("fields", split_fields(text)))
+        late = typed(doubtful.where(is_record & fits), "file_path", "job_ids")
+        loaded = loaded.union(per_job(late, *slots))
+        rejected = doubtful.where(reason.isNotNull())
+        quarantined = per_job(rejected, "line_no", text.alias("line_text"), reason.alias("reason"))
+    accepted = per_job(layouts.rows, F.isnotnull(width).alias("is_accepted"))
+    return Records(loaded.toDF("file_path", "job_id", *columns), quarantined, accepted)
+
+
+def _join_quoted_breaks(lines: DataFrame) -> DataFrame:
+    """Make one line of those from an open quote to the next, if together they are a proper record.
+
+    A line that was merely cut inside quotes fails that test, and so takes no other line with it.
+    """
+    in_file = Window.partitionBy("file_path").orderBy("line_no")
+    is_odd, number = has_open_quote(F.col("line_text")), F.col("line_no")
+    # A stretch starts at a line with an open quote, and the first line of the next may end it.
+    marked = lines.withColumns(
+        {
+            "stretch": F.count_if(is_odd).over(in_file),
+            "next_text": F.lead("line_text").over(in_file),
+            "next_no": F.lead(number).over(in_file),
+            "gap": number - F.row_number().over(in_file),
+        }
+    )
+    texts = F.sort_array(F.collect_list(F.struct(number, "next_text")))["next_text"]
+    whole = F.concat_ws("\n", F.min_by("line_text", number), texts)
+    candidates = (
+        marked.withColumn("start", F.max(F.when(is_odd, F.struct(number, "gap"))).over(in_file))
+        .where((F.col("gap") == F.col("start.gap")) & (F.col("next_no") == number + 1))
+        .where(number - F.col("start.line_no") < MOST_LINES_PER_RECORD)
+        .groupBy("file_path", "stretch", "width")
+        .agg(F.min(number).alias("line_no"), F.max("next_no").alias("end"), whole.alias("whole"))
     )
-    quarantined = judged.select(
-        "file_path", path_job_id(), "line_no", "line_text", reason.alias("reason")
+    record = _without_return(F.col("whole"))
+    is_proper = is_well_formed(record) & (F.size(split_fields(record)) == F.col("width"))
+    joined = candidates.where(is_proper).drop("stretch", "width")
+    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        lines.join(joined, ["file_path", "line_no"], "left")
+        .withColumn("taken_until", F.max("end").over(earlier))
+        .where(number > F.zeroifnull("taken_until"))
+        .withColumn("line_text", F.coalesce("whole", "line_text"))
+        .select(*lines.columns)
     )
-    return Records(with_types(loaded), quarantined.where(F.isnotnull("reason")))

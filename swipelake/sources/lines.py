@@ -1,66 +1,90 @@
-"""Text files as numbered lines: ``file_path``, ``line_no`` and ``line_text``."""
+"""Delivered files as lines of text, and the listing and watching of the folders they lie in."""
 
 import re
 from collections.abc import Collection, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from swipelake.operators.joins import attach
-from swipelake.session import stage
 from swipelake.sources import files
-from swipelake.sources.dataset import TABLES
-from swipelake.sources.job_folders import job_folder
+from swipelake.sources.dataset import FILES_OF_ANY_AGE
 from swipelake.sources.literals import no_rows
 
+# Where a line stands in its file: ids are consecutive within a split, but only within one scan.
+SCAN_POSITION = ("split", "scan_id")
+
 _WILDCARD = re.compile(r"[\\*?\[\]{}]")
+_EMPTY_HOST = r"^(\w+):///"
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Every line of some files or folders, numbered from 1, however they are split over tasks."""
+    """``file_path``, ``SCAN_POSITION`` and ``line_text`` for every line of some files or folders.
+
+    Lines end at a line feed. A carriage return stays in the text, since it may be inside quotes.
+    """
     if not paths:
-        return no_rows(spark, TABLES["landing_lines"])
-    # Ids are consecutive within a split, but only within one scan, so the scan is stored.
-    scanned = stage(
-        spark.read.text([_WILDCARD.sub(r"\\\g<0>", path) for path in paths]).select(
-            _file_path(),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("scan_id"),
-            F.col("value").alias("line_text"),
-        )
+        return no_rows(spark, "file_path string, split bigint, scan_id bigint, line_text string")
+    return spark.read.text(list(map(_literally, paths)), lineSep="\n").select(
+        _file_path(),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("scan_id"),
+        F.col("value").alias("line_text"),
     )
+
+
+def with_line_numbers(some: DataFrame, stored: DataFrame) -> DataFrame:
+    """Add ``line_no``, from 1, to ``some`` of the lines of a scan that has been ``stored``."""
     through_split = F.sum(F.count("*")).over(Window.partitionBy("file_path").orderBy("split"))
-    shifts = scanned.groupBy("file_path", "split").agg(
+    shifts = stored.groupBy("file_path", "split").agg(
         (through_split - F.max("scan_id")).alias("shift")
     )
-    return attach(scanned, shifts, ["file_path", "split"], "inner").select(
-        "file_path", (F.col("scan_id") + F.col("shift")).alias("line_no"), "line_text"
-    )
+    shifted = attach(some, shifts, ["file_path", "split"], "inner")
+    return shifted.withColumn("line_no", F.col("scan_id") + F.col("shift")).drop("shift")
+
 
+def as_file_path(spark: SparkSession, path: str) -> str:
+    """A path in the form of the column ``file_path``."""
+    return re.sub(_EMPTY_HOST, r"\1:/", unquote(files.full_uri(spark, path)))
 
-def read_job_lines(spark: SparkSession, raw_root: str, job_ids: Collection[str]) -> DataFrame:
-    """The lines in the folders of some jobs. A missing folder has no lines."""
-    folders = (job_folder(raw_root, job_id) for job_id in job_ids)
-    return read_lines(spark, [folder for folder in folders if files.exists(spark, folder)])
+
+def folder_of_file() -> Column:
+    """The ``folder`` that the file ``file_path`` lies in."""
+    return F.regexp_replace("file_path", r"/[^/]*\z", "").alias("folder")
 
 
 def list_job_files(spark: SparkSession, raw_root: str) -> DataFrame:
     """The ``file_path`` of every CSV file in the job folders. None of them is opened."""
-    folders = f"{raw_root}/job_id=*"
-    if not files.matches_any(spark, folders):
-        return no_rows(spark, "file_path string")
-    return spark.read.load(folders, "binaryFile", pathGlobFilter="*.csv").select(_file_path())
+    return _list_files(spark, [f"{raw_root}/job_id=*"])
+
+
+def list_files_in(spark: SparkSession, folders: Collection[str]) -> DataFrame:
+    """Like ``list_job_files``, for some folders. A missing one has no files."""
+    return _list_files(spark, list(map(_literally, folders)))
 
 
 def stream_job_files(spark: SparkSession, raw_root: str, files_per_batch: int) -> DataFrame:
     """The same paths as ``list_job_files``, as a stream that names each new file once."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE).options(**FILES_OF_ANY_AGE)
     reader = reader.options(pathGlobFilter="*.csv", maxFilesPerTrigger=files_per_batch)
     return reader.load(f"{raw_root}/job_id=*").select(_file_path())
 
 
+def _list_files(spark: SparkSession, patterns: Sequence[str]) -> DataFrame:
+    if not (found := [pattern for pattern in patterns if files.matches_any(spark, pattern)]):
+        return no_rows(spark, "file_path string")
+    return spark.read.load(found, "binaryFile", pathGlobFilter="*.csv").select(_file_path())
+
+
+def _literally(path: str) -> str:
+    return _WILDCARD.sub(r"\\\g<0>", path)
+
+
 def _file_path() -> Column:
     """The path of the file being read, which Spark reports as a URL."""
-    url = F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))
-    return F.url_decode(url).alias("file_path")
+    url = F.col("_metadata.file_path")
+    decoded = F.url_decode(F.replace(url, F.lit("+"), F.lit("%2B")))
+    path = F.when(url.contains("%"), decoded).otherwise(url)
+    return F.replace(path, F.lit(":///"), F.lit(":/")).alias("file_path")

@@ -26,6 +26,7 @@ def load_once(
     """``load`` and commit the rows whose value of the column ``unit`` is new to the table.
 
     ``offered`` may name the units on offer, where that is cheaper than deriving them from ``rows``.
+    The small folders that earlier loads have piled up are merged in the same commit.
     """
     receipts = (rows if offered is None else offered).select(unit).distinct()
     if "receipts" in table.notes:
@@ -35,13 +36,21 @@ def load_once(
             return table
         rows = fresh.select_from(rows)
         receipts = taken.unionByName(fresh.rows).hint("rebalance")
-    writes = [partial(load, table, rows), partial(_write_receipts, table, receipts)]
+    writes = [partial(load, table.compacted(), rows), partial(_write_receipts, table, receipts)]
     loaded, folder = run_together(table.spark, writes)
     return loaded.commit(receipts=folder)
 
 
-def unload(table: VersionedTable, units: DataFrame) -> VersionedTable:
-    """Take out the rows of ``units``, a single column, so that they could be loaded anew.
+def without_units(table: VersionedTable, units: DataFrame) -> VersionedTable:
+    """Not yet committed: the table as if it had never taken in ``units``, a single column."""
+    (unit,) = units.columns
+    unwanted = Lookup(units.distinct(), [unit])
+    receipts = unwanted.join(read_receipts(table, unit), "left_anti")
+    return table.without(unwanted).noting(receipts=_write_receipts(table, receipts))
+
+
+def withdraw(table: VersionedTable, units: DataFrame) -> VersionedTable:
+    """Take out the rows of ``units``, a single column, and keep them out until ``readmit``.
 
     Only folders that hold such rows are rewritten; without any, nothing is committed.
     """
@@ -50,18 +59,28 @@ def unload(table: VersionedTable, units: DataFrame) -> VersionedTable:
     changed = table.without(unwanted)
     if changed is table:
         return table
-    if "receipts" not in table.notes:
-        return changed.commit()
-    receipts = unwanted.join(read_receipts(table, unit), "left_anti")
-    return changed.commit(receipts=_write_receipts(table, receipts))
+    taken_out = unwanted.join(read_receipts(table, unit), "left_semi")
+    withdrawn = taken_out.union(read_receipts(table, unit, "withdrawn")).distinct()
+    return changed.commit(withdrawn=_write_receipts(table, withdrawn))
+
+
+def readmit(table: VersionedTable, still_unwanted: DataFrame) -> VersionedTable:
+    """Let the withdrawn units be loaded anew, except those in ``still_unwanted``."""
+    (unit,) = still_unwanted.columns
+    withdrawn = read_receipts(table, unit, "withdrawn")
+    if (welcome := withdrawn.subtract(still_unwanted)).isEmpty():
+        return table
+    return table.commit(
+        receipts=_write_receipts(table, read_receipts(table, unit).subtract(welcome)),
+        withdrawn=_write_receipts(table, withdrawn.subtract(welcome)),
+    )
 
 
-def read_receipts(table: VersionedTable, unit: str) -> DataFrame:
-    """The units that the table has taken in, as a single column."""
-    if "receipts" not in table.notes:
+def read_receipts(table: VersionedTable, unit: str, kind: str = "receipts") -> DataFrame:
+    """The units that the table has taken in, or of those the ``"withdrawn"``, as one column."""
+    if kind not in table.notes:
         return no_rows(table.spark, f"{unit} string")
-    reader = table.spark.read.schema(f"{unit} string")
-    return reader.parquet(f"{table.root}/{table.notes['receipts']}")
+    return table.spark.read.schema(f"{unit} string").parquet(f"{table.root}/{table.notes[kind]}")
 
 
 def _write_receipts(table: VersionedTable, receipts: DataFrame) -> str:

@@ -22,12 +22,12 @@ from functools import wraps
 from typing import Any
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from swipelake.operators.joins import Lookup, join_null_safe
-from swipelake.session import checkpoint_and_measure
+from swipelake.operators.joins import Lookup, attach, join_null_safe
+from swipelake.session import checkpoint, checkpoint_and_measure
 from swipelake.sources import files
 from swipelake.sources.literals import no_rows
 
@@ -35,6 +35,7 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _COMMIT_FILE = "commit.json"
 _ATTEMPTS = 20
 _FOLDERS_PER_PARTITION = 32
+_FILE_FACTS = StructType().add("file_path", "string").add("row_index", "long")
 
 
 class ConcurrentCommit(RuntimeError):
@@ -106,7 +107,9 @@ class VersionedTable:
         }
         return replace(self, folders=folders)
 
-    def append(self, rows: DataFrame, rebalance: bool = True) -> VersionedTable:
+    def append(
+        self, rows: DataFrame, rebalance: bool = True, rows_per_file: int = 0
+    ) -> VersionedTable:
         """Add rows. New columns widen the table, and read as null in older rows.
 
         Rebalancing gives small partitions one file each and spreads large ones over many tasks.
@@ -118,7 +121,7 @@ class VersionedTable:
         if rebalance and self.partition_by:
             rows = rows.hint("rebalance", self.partition_by)
         folders = dict(self.folders)
-        for name, path in self._write(rows).items():
+        for name, path in self._write(rows, rows_per_file).items():
             folders[name] = [*folders.get(name, ()), path]
         return replace(self, schema=rows.schema, folders=folders)
 
@@ -149,10 +152,59 @@ class VersionedTable:
         spared = replace(self, folders={name: paths for name, paths in folders.items() if paths})
         return spared.append(unwanted.join(self.since(spared).read(), "left_anti"), rebalance=False)
 
-    def compacted(self, most_folders: int = _FOLDERS_PER_PARTITION) -> VersionedTable:
-        """The same rows, with the partitions that many small appends have scattered rewritten."""
-        scattered = [name for name, paths in self.folders.items() if len(paths) > most_folders]
-        return self.replace_partitions(scattered, self.read(scattered)) if scattered else self
+    def compacted(
+        self,
+        most_folders: int = _FOLDERS_PER_PARTITION,
+        combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> VersionedTable:
+        """Merge the small folders of the partitions that many appends have scattered.
+
+        A folder that outweighs all smaller ones together stays, so a row is rewritten a logarithmic
+        number of times. A table of changes can ``combine`` the rows that are merged.
+        """
+        kept = {
+            name: self._large_folders(paths, most_folders) if len(paths) > most_folders else paths
+            for name, paths in self.folders.items()
+        }
+        if kept == self.folders:
+            return self
+        spared = replace(self, folders={name: paths for name, paths in kept.items() if paths})
+        return spared.append(combine(self.since(spared).read().hint("rebalance")))
+
+    def file_sizes(self) -> DataFrame:
+        """The ``partition``, as text, the ``file`` and the ``rows`` of each file that has any."""
+        located = self._scan(None, F.col("_metadata.file_path").alias("_file"))
+        sizes = located.groupBy(self._partition_name(), "_file").count()
+        return sizes.toDF("partition", "file", "rows")
+
+    def in_full_files(self, rows_per_file: int) -> VersionedTable:
+        """Rewrite the partitions that have over twice the files they need, or one that is too long.
+
+        Rows are numbered through the files of their partition and cut into equal slices, so even a
+        huge partition is written by many tasks and ends in the fewest files.
+        """
+        sizes = checkpoint(self.file_sizes())
+        is_scattered = F.count("*") > 2 * F.ceil(F.sum("rows") / rows_per_file)
+        judged = sizes.groupBy("partition").agg(is_scattered | (F.max("rows") > rows_per_file))
+        if not (untidy := [name for name, is_untidy in judged.collect() if is_untidy]):
+            return self
+        through = F.sum("rows").over(Window.partitionBy("partition").orderBy("file"))
+        starts = sizes.select("file", through - F.col("rows"), "rows")
+        starts = starts.toDF("_file", "_start", "_rows")
+        located = self._scan(
+            untidy,
+            F.col("_metadata.file_path").alias("_file"),
+            F.col("_metadata.row_index").alias("_row"),
+        )
+        part = F.floor((F.col("_start") + F.col("_row")) / rows_per_file)
+        sliced = attach(located, starts, ["_file"], "inner", load="_rows")
+        sliced = sliced.repartition(self._partition_name(), part).select(*_quoted(self.schema))
+        kept = {name: paths for name, paths in self.folders.items() if name not in untidy}
+        return replace(self, folders=kept).append(sliced, False, rows_per_file)
+
+    def noting(self, **notes: Any) -> VersionedTable:
+        """The same rows with further notes, which the next commit and all later ones carry."""
+        return replace(self, notes={**self.notes, **notes})
 
     def merge(
         self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
@@ -179,7 +231,7 @@ class VersionedTable:
 
     def commit(self, **notes: Any) -> VersionedTable:
         """Publish this state as the next version, with notes that later versions inherit."""
-        published = replace(self, version=self.version + 1, notes={**self.notes, **notes})
+        published = replace(self.noting(**notes), version=self.version + 1)
         record = {
             "writer": uuid.uuid4().hex,
             "partition_by": self.partition_by,
@@ -192,8 +244,8 @@ class VersionedTable:
             raise ConcurrentCommit(f"Version {published.version} of {self.root} exists already.")
         return published
 
-    def _scan(self, partitions: Collection[Any] | None = None) -> DataFrame:
-        """The rows, each with the id of the ``_write`` that stored it."""
+    def _scan(self, partitions: Collection[Any] | None = None, *of_files: Column) -> DataFrame:
+        """The rows, each with the id of the ``_write`` that stored it and facts ``of_files``."""
         if self.schema is None:
             raise FileNotFoundError(f"There is no table at {self.root}.")
         names = self.folders if partitions is None else _partition_names(partitions)
@@ -202,22 +254,31 @@ class VersionedTable:
         # Declaring the id as text keeps Spark from reading some of them as numbers.
         schema = StructType(list(self.schema)).add("_write", "string")
         if not paths:
-            return no_rows(self.spark, schema)
+            empty = no_rows(self.spark, StructType(list(schema)).add("_metadata", _FILE_FACTS))
+            return empty.select(*_quoted(schema), *of_files)
         reader = self.spark.read.schema(schema).option("basePath", data)
-        return reader.parquet(*paths).select(*schema.names)
+        return reader.parquet(*paths).select(*_quoted(schema), *of_files)
+
+    def _large_folders(self, paths: Sequence[str], most_folders: int) -> list[str]:
+        sizes = {path: files.size_of(self.spark, f"{self.root}/data/{path}") for path in paths}
+        large, rest = [], sorted(paths, key=sizes.get)
+        while len(large) < most_folders // 2 and sizes[rest[-1]] > sum(map(sizes.get, rest[:-1])):
+            large.append(rest.pop())
+        return large
 
     def _partition_name(self) -> Column:
         partition = F.col(self.partition_by) if self.partition_by else F.lit(None)
         return F.coalesce(partition.cast("string"), F.lit(_NULL_PARTITION))
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
+    def _write(self, rows: DataFrame, rows_per_file: int) -> dict[str, str]:
         """Write a new data folder and return the path of each partition in it."""
         folder = f"_write={uuid.uuid4().hex}"
         path = f"{self.root}/data/{folder}"
+        writer = rows.write.option("maxRecordsPerFile", rows_per_file)
         if self.partition_by is None:
-            rows.write.parquet(path)
+            writer.parquet(path)
             return {_NULL_PARTITION: folder}
-        rows.write.partitionBy(self.partition_by).parquet(path)
+        writer.partitionBy(self.partition_by).parquet(path)
         prefix = f"{self.partition_by}="
         return {
             unquote(name.removeprefix(prefix)): f"{folder}/{name}"
@@ -235,6 +296,10 @@ def _partition_names(values: Collection[Any]) -> set[str]:
     return {_NULL_PARTITION if value is None else str(value) for value in values}
 
 
+def _quoted(schema: StructType) -> list[str]:
+    return ["`{}`".format(name.replace("`", "``")) for name in schema.names]
+
+
 def _write_id(path: str) -> str:
     return path.partition("/")[0].removeprefix("_write=")
 

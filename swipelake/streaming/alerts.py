@@ -69,7 +69,7 @@ def high_risk_alerts(
         confirmed = defrauded_cards(read_reviews()).select("card_number", "confirmed_at")
         known = F.coalesce(F.col("confirmed_at") <= F.col("txn_time"), F.lit(False))
         marked = Lookup(confirmed, ["card_number"]).narrowed_to(batch).join(batch)
-        return table.append(marked.select(*batch.columns, known.alias("known_fraud")))
+        return table.append(marked.select(*batch.columns, known.alias("known_fraud"))).compacted()
 
     schema = StructType(list(alerts.schema)).add("known_fraud", "boolean")
     return apply_to_table(alerts, root, "append", append_marked, schema=schema)

@@ -4,12 +4,15 @@ Spark's session windows show a session only once it has closed, and sort all row
 task. Here each batch is reduced to spans, at most one per card and half hour, which are merged
 with the stored spans that they could touch. Open bursts are visible at once, and a late row may
 extend a burst or join two.
+
+A batch only appends: its new runs with a ``sign`` of 1, and those that they replace with -1. Runs
+are stored by their month, and the few that cross a month's end under a null month.
 """
 
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from swipelake.domain import DECLINED
@@ -36,22 +39,37 @@ def decline_bursts(
         F.lit(1).cast("long").alias("decline_count"),
         F.col("txn_amount").cast(TOTAL).alias("declined_amount"),
         txn_month(),
+        F.lit(1).cast("long").alias("sign"),
     )
     job = apply_to_table(declines, root, "append", partial(_extend, gap=gap), "txn_month")
     is_burst = F.col("decline_count") > above
-    return replace(job, read=lambda: job.read().where(is_burst).drop("txn_month"))
+    return replace(job, read=lambda: _net(job.read().where(is_burst)).drop("txn_month", "sign"))
 
 
 def _extend(table: VersionedTable, declines: DataFrame, gap: int) -> VersionedTable:
-    """Merge a batch into the runs, which are stored by the month in which they end."""
-    start = F.unix_seconds("first_time")
-    spans = _spans(declines.groupBy("card_number", F.floor(start / gap).alias("part")))
-    reach = F.trunc(F.timestamp_seconds(F.min(start) - gap), "month").cast("string")
-    spans, found = checkpoint_and_measure(spans, first_month=reach)
-    if found["first_month"] is None:
+    """Merge a batch into the runs of its own cards, in the months that it comes near."""
+    part = F.floor(F.unix_seconds("first_time") / gap).alias("part")
+    spans = _spans(declines.groupBy("card_number", part))
+
+    def months_at(end: str, seconds: int) -> Column:
+        return F.collect_set(F.trunc(F.timestamp_seconds(F.unix_seconds(end) + seconds), "month"))
+
+    reaches = months_at("first_time", -gap), months_at("first_time", 0), months_at("last_time", gap)
+    spans, found = checkpoint_and_measure(spans, months=F.concat(*reaches).cast("array<string>"))
+    if not found["months"]:
         return table
-    months = [month for month in table.folders if month >= found["first_month"]]
-    return table.replace_partitions(months, _join_up(table.read(months).unionByName(spans), gap))
+    nearby = table.read([None, *found["months"]])
+    cards = spans.select("card_number").distinct()
+    stored = _net(nearby.join(cards, "card_number", "left_semi"))
+    merged = _join_up(stored.drop("sign").unionByName(spans), gap).withColumn("sign", F.lit(1))
+    changes = _net(merged.unionByName(stored.withColumn("sign", -F.col("sign"))))
+    return table.append(changes).compacted(combine=_net)
+
+
+def _net(changes: DataFrame) -> DataFrame:
+    """The changes that do not cancel each other out."""
+    summed = changes.groupBy(*changes.drop("sign").columns).agg(F.sum("sign").alias("sign"))
+    return summed.where(F.col("sign") != 0)
 
 
 def _join_up(spans: DataFrame, gap: int) -> DataFrame:
@@ -71,4 +89,5 @@ def _spans(parts: GroupedData) -> DataFrame:
         F.sum("decline_count").alias("decline_count"),
         total("declined_amount").alias("declined_amount"),
     )
-    return merged.drop("part").select("*", txn_month("last_time"))
+    first, last = txn_month("first_time"), txn_month("last_time")
+    return merged.drop("part").withColumn("txn_month", F.when(first == last, last))

@@ -1,5 +1,7 @@
 """Streams that keep the transaction table and the job states current."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,16 +10,35 @@ from swipelake.functions.money import total
 from swipelake.functions.text import fingerprint
 from swipelake.ledger.events import latest_state
 from swipelake.operators.copies import drop_copies
-from swipelake.session import prepare
-from swipelake.sources.dataset import with_types
-from swipelake.sources.job_folders import stream_jobs
-from swipelake.streaming.sinks import StreamJob, append_to_files, apply_to_table
+from swipelake.plans.ingestion import JOBS_PER_WAVE, Ingested, ingest_jobs
+from swipelake.sources.dataset import TABLES, with_types
+from swipelake.sources.lines import folder_of_file, stream_job_files
+from swipelake.sources.literals import no_rows
+from swipelake.sources.versioned import VersionedTable
+from swipelake.streaming.sinks import StreamJob, append_to_files, apply_to_table, for_each_batch
+
 
+def pick_up_jobs(
+    spark: SparkSession, raw_root: str, root: str, files_per_batch: int = JOBS_PER_WAVE
+) -> StreamJob:
+    """Ingest every file that appears in a job folder under ``raw_root``, as ``ingest_jobs`` does.
+
+    Bad files and lines go to a quarantine and do not stop the stream, and a job that is delivered
+    anew replaces its rows. The tables' receipts make a replayed batch harmless.
+    """
 
-def pick_up_jobs(spark: SparkSession, raw_root: str, root: str) -> StreamJob:
-    """Append the typed rows of every file that appears in a job folder under ``raw_root``."""
-    prepare(spark)
-    return append_to_files(with_types(stream_jobs(spark, raw_root)), root)
+    def ingest(arrived: DataFrame) -> None:
+        # There are no more folders than files in a batch.
+        ingest_jobs(spark, [row.folder for row in arrived.distinct().collect()], root)
+
+    def read() -> DataFrame:
+        table = Ingested.open(spark, root).transactions
+        if table.version == 0:
+            return with_types(no_rows(spark, TABLES["card_txns"]))
+        return table.read().drop("file_path")
+
+    arrivals = stream_job_files(spark, raw_root, files_per_batch).select(folder_of_file())
+    return for_each_batch(arrivals, root, ingest, read)
 
 
 def picked_up_totals(txns: DataFrame) -> DataFrame:
@@ -41,7 +62,18 @@ def first_copies(raw: DataFrame, root: str) -> StreamJob:
 
 
 def job_states(events: DataFrame, root: str) -> StreamJob:
-    """Keep one row per job with its latest state. Late and repeated writes cannot set it back."""
-    return apply_to_table(
-        latest_state(events), root, "update", lambda table, jobs: table.upsert(jobs, ["job_id"])
-    )
+    """Keep each job's latest state. Late and repeated writes cannot set it back.
+
+    A batch appends the states that it has changed, which override earlier ones when they are read.
+    """
+
+    def upsert(table: VersionedTable, changed: DataFrame) -> VersionedTable:
+        return table.append(changed).compacted(combine=_current_states)
+
+    job = apply_to_table(latest_state(events), root, "update", upsert)
+    return replace(job, read=lambda: _current_states(job.read()))
+
+
+def _current_states(states: DataFrame) -> DataFrame:
+    current = F.max_by(F.struct("*"), "event_count").alias("current")
+    return states.groupBy("job_id").agg(current).select("current.*")

@@ -3,12 +3,15 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from swipelake.plans.reporting import JOBS_PER_WAVE, LandingSource
+from swipelake.ledger.store import Claim
+from swipelake.plans.job_sources import LandingSource, files_at_raw_paths
+from swipelake.plans.reporting import JOBS_PER_WAVE
 from swipelake.reports.job_bundles import publish_job_bundles, read_job_manifests
 from swipelake.session import short_lived_stages
-from swipelake.sources.landing import path_job_id
-from swipelake.sources.lines import read_job_lines, stream_job_files
+from swipelake.sources.landing import folder_job_ids
+from swipelake.sources.lines import folder_of_file, stream_job_files
 from swipelake.streaming.sinks import StreamJob, for_each_batch
 
 
@@ -21,13 +24,14 @@ def report_on_arrivals(
     that is replayed changes nothing. Bad files go to a quarantine and do not stop the stream.
     """
     bundle_root = f"{root}/bundles"
-    source = LandingSource(spark, partial(read_job_lines, spark, raw_root), root)
+    source = LandingSource(spark, files_at_raw_paths(spark), root)
 
     def report(arrived: DataFrame) -> None:
         # There are no more jobs than files in a batch.
-        job_ids = [row.job_id for row in arrived.dropna().distinct().collect()]
+        jobs = [Claim(*row) for row in arrived.distinct().collect()]
         with short_lived_stages(spark):
-            publish_job_bundles(source(job_ids), job_ids, bundle_root)
+            publish_job_bundles(source(jobs), [job.job_id for job in jobs], bundle_root)
 
-    arrivals = stream_job_files(spark, raw_root, files_per_batch).select(path_job_id())
+    paths = stream_job_files(spark, raw_root, files_per_batch)
+    arrivals = paths.select(F.explode(folder_job_ids()), folder_of_file())
     return for_each_batch(arrivals, root, report, partial(read_job_manifests, spark, bundle_root))

@@ -1,7 +1,5 @@
 """Row-for-row forms of the raw transactions: typed for reports, masked for analysts."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,8 +8,6 @@ from swipelake.functions.periods import txn_date
 from swipelake.functions.text import keyed_token, mask_card
 from swipelake.sources.dataset import with_types
 
-logger = logging.getLogger(__name__)
-
 SECRET_SETTING = "spark.swipelake.masking.secret"
 
 
@@ -32,6 +28,8 @@ def masked(txns: DataFrame, secret: bytes) -> DataFrame:
     A person's token is the same in every export made with the same secret, so analysts can follow
     a customer over time. The secret is part of the query plan: keep event logs as private as it.
     """
+    if not secret:
+        raise ValueError(f"Set {SECRET_SETTING}: without a secret, a token reveals its name.")
     return txns.select(
         "job_id",
         keyed_token(F.col("person_name"), secret).alias("person_token"),
@@ -47,8 +45,5 @@ def masked(txns: DataFrame, secret: bytes) -> DataFrame:
 
 
 def masking_secret(spark: SparkSession) -> bytes:
-    """The secret that the session is set up with; empty, with a warning, if there is none."""
-    secret = spark.conf.get(SECRET_SETTING, "")
-    if not secret:
-        logger.warning("%s is not set: anyone can test a name against a token.", SECRET_SETTING)
-    return secret.encode("utf-8")
+    """The secret that the session is set up with; empty if there is none."""
+    return spark.conf.get(SECRET_SETTING, "").encode("utf-8")

@@ -1,14 +1,15 @@
 """Tables that follow the deliveries job by job, without ever being loaded again in full."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipelake.domain import BILLING_CYCLES, FAILED
 from swipelake.functions.money import total
 from swipelake.functions.periods import txn_date
-from swipelake.operators.joins import Lookup
+from swipelake.operators.joins import Lookup, join_null_safe
 from swipelake.reports.standard import MERCHANT, merchant_totals
-from swipelake.sources.receipts import load_once, unload
+from swipelake.sources.job_folders import ROWS_PER_FILE
+from swipelake.sources.receipts import load_once, readmit, withdraw
 from swipelake.sources.versioned import VersionedTable
 
 
@@ -36,8 +37,37 @@ def load_by_cycle(txns: DataFrame, root: str) -> VersionedTable:
 
 
 def roll_back_failed_jobs(table: VersionedTable, jobs: DataFrame) -> VersionedTable:
-    """Take the rows of FAILED jobs out of a transaction table, sparing all other folders."""
-    return unload(table, jobs.where(F.col("status") == FAILED).select("job_id"))
+    """Take the rows of FAILED jobs out of a transaction table, sparing all other folders.
+
+    Later loads pass over these jobs until ``readmit_recovered_jobs`` finds them no longer FAILED.
+    """
+    return withdraw(table, _failed(jobs))
+
+
+def readmit_recovered_jobs(root: str, jobs: DataFrame) -> VersionedTable:
+    """Let the next load take in again the rolled-back jobs that are no longer FAILED."""
+    return readmit(VersionedTable.open(jobs.sparkSession, root), _failed(jobs))
+
+
+def compact_months(spark: SparkSession, root: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+    """Merge the small files of a table split by ``txn_month``; each month's totals and files."""
+    before = VersionedTable.open(spark, root)
+    if (after := before.in_full_files(rows_per_file)) is not before:
+        after = after.commit()
+
+    def files_of(table: VersionedTable, *figures: Column) -> DataFrame:
+        month = F.col("partition").try_cast("date").alias("txn_month")
+        return table.file_sizes().groupBy(month).agg(*figures)
+
+    totals = after.read().groupBy("txn_month").agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("job_id").alias("job_count"),
+        total().alias("total_amount"),
+    )
+    old = files_of(before, F.count("*").alias("files_before"))
+    largest = F.max("rows").alias("largest_file_rows")
+    new = files_of(after, F.count("*").alias("files_after"), largest)
+    return join_null_safe(join_null_safe(totals, old, ["txn_month"]), new, ["txn_month"])
 
 
 def merge_merchant_totals(txns: DataFrame, root: str) -> VersionedTable:
@@ -54,3 +84,7 @@ def merge_merchant_totals(txns: DataFrame, root: str) -> VersionedTable:
         return table.merge(merchant_totals(new_rows), add)
 
     return load_once(VersionedTable.open(txns.sparkSession, root), txns, "job_id", merge)
+
+
+def _failed(jobs: DataFrame) -> DataFrame:
+    return jobs.where(F.col("status") == FAILED).select("job_id")

@@ -13,8 +13,10 @@ from swipelake.operators.joins import join_null_safe
 from swipelake.reports.standard import MERCHANT, merchant_figures
 from swipelake.session import run_folder
 from swipelake.sources.dataset import read_table, read_transactions
+from swipelake.sources.lookups import read_lookup_tables
+from swipelake.sources.schema import specs_from_table
 from swipelake.sources.versioned import publish
-from swipelake.warehouse import curated, incremental, redeliveries, segments, settlements
+from swipelake.warehouse import cleansing, curated, incremental, redeliveries, segments, settlements
 from swipelake.warehouse.incremental import rows_of_jobs
 from swipelake.warehouse.star import StarSchema
 
@@ -25,9 +27,12 @@ def typed_transactions(spark: SparkSession, data_dir: str, root: str | None = No
     return publish(typed, root or run_folder(spark, "typed")).read()
 
 
-def masked_export(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Store the transactions in a form that analysts may see."""
-    rows = curated.masked(read_transactions(spark, data_dir), curated.masking_secret(spark))
+def masked_export(
+    spark: SparkSession, data_dir: str, root: str | None = None, secret: bytes | None = None
+) -> DataFrame:
+    """Store the transactions in a form that analysts may see, keyed by the session's secret."""
+    secret = secret or curated.masking_secret(spark)
+    rows = curated.masked(read_transactions(spark, data_dir), secret)
     return publish(rows, root or run_folder(spark, "masked")).read()
 
 
@@ -48,8 +53,21 @@ def transaction_status_upsert(
     root = root or run_folder(spark, "statuses")
     raw, jobs = read_table(spark, data_dir, "card_txns"), read_table(spark, data_dir, "job_ledger")
     redeliveries.merge_statuses(rows_of_jobs(raw, _in_status(jobs, TRANSFORMED)), jobs, root)
-    current = redeliveries.merge_statuses(raw, jobs, root).current
-    return current.read().select(*redeliveries.IDENTITY, "txn_status", "job_id", "deliveries")
+    current = redeliveries.merge_statuses(raw, jobs, root).current()
+    return current.select(*redeliveries.IDENTITY, "txn_status", "job_id", "deliveries")
+
+
+def curated_transactions(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Publish each transaction once, validated, repaired and with its settled status."""
+    listed = read_lookup_tables(spark, data_dir).where(F.col("list_name") == "merchant")
+    published = cleansing.publish_curated(
+        read_table(spark, data_dir, "card_txns"),
+        read_table(spark, data_dir, "job_ledger"),
+        specs_from_table(read_table(spark, data_dir, "field_specs")),
+        listed.select("list_value"),
+        root or run_folder(spark, "curated"),
+    )
+    return published.transactions.read().drop("txn_month")
 
 
 def pending_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,8 +109,10 @@ def incremental_load_by_date(
 def failed_job_rollback(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Load all rows by billing cycle, roll the failed jobs back, and compare the two versions."""
     root = root or run_folder(spark, "cycles")
+    jobs = read_table(spark, data_dir, "job_ledger")
+    incremental.readmit_recovered_jobs(root, jobs)
     loaded = incremental.load_by_cycle(read_transactions(spark, data_dir), root)
-    cleaned = incremental.roll_back_failed_jobs(loaded, read_table(spark, data_dir, "job_ledger"))
+    cleaned = incremental.roll_back_failed_jobs(loaded, jobs)
 
     before = loaded.read().groupBy("billing_cycle").agg(F.count("*").alias("rows_before"))
     after = cleaned.read().groupBy("billing_cycle")

@@ -21,11 +21,15 @@ IDENTITY = ("card_number", "txn_time", "merch_name", "amount")
 
 
 class CurrentStatuses(NamedTuple):
-    """One row per transaction, and the raw rows that could not be identified."""
+    """What each load has said of its transactions, and the rows that could not be identified."""
 
-    current: VersionedTable
+    changes: VersionedTable
     quarantine: VersionedTable
 
+    def current(self) -> DataFrame:
+        """One row per transaction."""
+        return _resolve(self.changes.read())
+
 
 def deduplicate(raw: DataFrame, jobs: DataFrame) -> DataFrame:
     """One row for each set of rows with the same raw text, with the job that brought it first.
@@ -46,17 +50,15 @@ def merge_statuses(raw: DataFrame, jobs: DataFrame, root: str) -> CurrentStatuse
     """Merge the jobs in ``raw`` that are new into the table of current statuses at ``root``.
 
     The latest job decides; within a job, a final status beats Pending, and Pending beats none.
-    That is a maximum, so jobs may be merged in any order. Only months that get rows are rewritten.
+    That is a maximum, so jobs may be merged in any order. A load only appends its own
+    transactions, however late they are; the maximum is taken on reading and on compacting.
     """
     spark = raw.sparkSession
 
     def merge(table: VersionedTable, new_rows: DataFrame) -> VersionedTable:
         identified = with_identity(with_types(with_delivery_time(new_rows, jobs)))
         latest = _latest(identified.where(present(*IDENTITY)), F.count_distinct("job_id"))
-        return table.merge(latest, combine)
-
-    def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return _latest(stored.unionByName(new), F.sum("deliveries"))
+        return table.append(latest).compacted(combine=_resolve)
 
     def set_aside(table: VersionedTable, new_rows: DataFrame) -> VersionedTable:
         is_incomplete = (
@@ -85,6 +87,10 @@ def with_delivery_time(rows: DataFrame, jobs: DataFrame) -> DataFrame:
     return Lookup(jobs.select("job_id", "created_at"), ["job_id"]).narrowed_to(rows).join(rows)
 
 
+def _resolve(changes: DataFrame) -> DataFrame:
+    return _latest(changes, F.sum("deliveries"))
+
+
 def _latest(rows: DataFrame, deliveries: Column) -> DataFrame:
     """The winning delivery of each transaction. Nulls sort lowest, so undated jobs are oldest."""
     precedence = F.struct("created_at", "job_id", ~has_status(PENDING), "txn_status")

@@ -1,7 +1,6 @@
 """Small inputs for tests. All persons, cards, accounts and merchants are made up."""
 
-import contextlib
-import io
+import re
 from collections.abc import Iterable, Mapping
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -126,8 +125,12 @@ def data_files(root: str) -> dict[str, int]:
     return {str(path): path.stat().st_mtime_ns for path in Path(root).rglob("part-*")}
 
 
+def scans_of(table: str, plans: Iterable[str]) -> int:
+    """How often some plans read a table of a dataset."""
+    return sum(len(re.findall(rf"Location: .*/{table}\.parquet", plan)) for plan in plans)
+
+
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as text."""
-    with contextlib.redirect_stdout(io.StringIO()) as text:
-        rows.explain("formatted")
-    return text.getvalue()
+    explain = rows.sparkSession._jvm.PythonSQLUtils.explainString
+    return explain(rows._jdf.queryExecution(), "formatted")

@@ -1,11 +1,12 @@
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from swipelake.operators.joins import BROADCAST_SETTING
 from swipelake.session import build_session
 from tests import awkward
-from tests.builders import write_dataset
+from tests.builders import plan_of, write_dataset
 
 
 @pytest.fixture(scope="session")
@@ -23,6 +24,8 @@ def spark():
 @pytest.fixture(scope="session")
 def data_root() -> str:
     """The folder that holds the sample datasets sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", False)
     return os.environ["TEST_DATA_DIR"]
 
 
@@ -57,6 +60,26 @@ def root(tmp_path) -> str:
     return str(tmp_path / "root")
 
 
+@pytest.fixture
+def plans(spark, monkeypatch) -> list[str]:
+    """The plans of all frames that the test stores, in which a job does its real work."""
+    seen = []
+
+    def note_before(owner: type, name: str) -> None:
+        action = getattr(owner, name)
+
+        def noting(self, *arguments, **options):
+            seen.append(plan_of(self._df if owner is DataFrameWriter else self))
+            return action(self, *arguments, **options)
+
+        monkeypatch.setattr(owner, name, noting)
+
+    for name in ("parquet", "save"):
+        note_before(DataFrameWriter, name)
+    note_before(type(spark.range(0)), "checkpoint")
+    return seen
+
+
 @pytest.fixture
 def nothing_fits_broadcast(spark):
     """Plan every join as if both of its sides were huge."""

@@ -28,22 +28,26 @@ def test_from_lookup_lists_to_bundles(spark, root, capsys):
     ]
     delivery = Path(run("extract", ledger, raw, *inputs, "--strict", "--rows=500"))
     assert delivery.is_dir()
-    assert "TRANSFORMED" in run("report", ledger, raw, f"--output={root}/out")
+    assert "TRANSFORMED" in run("report", ledger, f"--output={root}/out")
     assert run("report", ledger, raw, f"--output={root}/out") == "No job is waiting."
     assert "TRANSFORMED" in run("jobs", ledger)
     sheets = run("export", f"--bundle={root}/out/bundles/{delivery.name}", f"--output={root}/csv")
     assert len(list(Path(sheets).glob("*/*.csv"))) == 10
     run("requeue", ledger, f"--job={delivery.name.removeprefix('job_id=')}")
     assert "EXTRACTED" in run("jobs", ledger)
+    assert "TRANSFORMED" in run("report", ledger, f"--output={root}/out", "--csv")
+    assert len(list(Path(root, "out/sheets").glob("*/*/*/*.csv"))) == 10
 
     table = run("ingest", raw, f"--output={root}/typed")
-    assert run("compact", f"--table={table}") == "Nothing to do."
+    assert run("compact", f"--table={table}", "--rows-per-file=50") == "Version 2"
+    assert run("compact", f"--table={table}", "--rows-per-file=50") == "Nothing to do."
     bundle = run("bundle", f"--table={table}", f"--output={root}/all", "--csv", "--repair-codes")
     of_job = read_job_manifests(spark, f"{root}/out/bundles").drop("job_id")
     assert sorted(read_manifest(spark, bundle).collect()) == sorted(of_job.collect())
 
     run("pickup", raw, f"--output={root}/stream")
-    assert spark.read.parquet(f"{root}/stream/table").count() == of_job.first().total_rows == 500
+    picked_up = VersionedTable.open(spark, f"{root}/stream/transactions").read()
+    assert picked_up.count() == of_job.first().total_rows == 500
 
     run("pickup", raw, f"--output={root}/live", "--reports")
     claimed, streamed = (f"{root}/{name}/bundles/{delivery.name}" for name in ("out", "live"))

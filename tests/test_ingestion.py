@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from swipelake.domain import TRANSACTION_COLUMNS
 from swipelake.plans import ingestion, queries
 from swipelake.plans.ingestion import ingest_folders, ingest_lines
+from swipelake.session import stage
 from swipelake.sources import job_folders, landing
-from swipelake.sources.dataset import read_table
-from swipelake.sources.lines import read_lines
+from swipelake.sources.dataset import read_table, with_types
+from swipelake.sources.lines import read_lines, with_line_numbers
 from tests import awkward, brute_force
 from tests.builders import (
     HEADER,
@@ -32,6 +33,8 @@ def test_job_folders_give_back_exactly_what_was_written(spark, root):
     job_folders.write_jobs(raw, root)
     write_files(root, {"stray.csv": ["left here by hand"], "job_id=7260/notes.txt": ["no data"]})
     assert_same_rows(job_folders.read_jobs(spark, root), raw)
+    ingested = ingest_folders(spark, root, f"{root}-typed")
+    assert_same_rows(ingested.transactions.read().drop("file_path"), with_types(raw))
 
 
 def test_rewriting_a_job_leaves_the_others_alone_and_caps_its_files(spark, root):
@@ -72,10 +75,11 @@ def test_lines_are_numbered_across_splits(spark, root):
     write_files(root, files)
     spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
     try:
-        lines = read_lines(spark, [root])
+        lines = stage(read_lines(spark, [root]))
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
-    named = lines.withColumn("file_path", F.substring_index("file_path", "/", -1))
+    name = F.substring_index("file_path", "/", -1)
+    named = with_line_numbers(lines, lines).select(name, "line_no", "line_text")
     assert_same_rows(named, lines_of(files))
 
 
@@ -135,6 +139,37 @@ def test_undeclared_columns_are_all_kept(spark, root):
     ]
 
 
+def test_any_number_of_undeclared_names_become_columns(spark, root):
+    added = ["Channel2", "promo code", "a.b`c", "width", *(f"extra_{n}" for n in range(146))]
+    header = ",".join([*landing.REQUIRED_COLUMNS, *added])
+    record = ",".join([csv_line(landing.REQUIRED_COLUMNS), *added])
+    for path in ("/job_id=1/a.csv", "/job_id=2/a.csv"):
+        lines = frame(spark, lines_of({path: [header, record]}), "landing_lines")
+        stored = ingest_lines(lines, root, match_by_name=True).transactions.read().collect()
+    assert [[row[name] for name in added] for row in stored] == [added] * 2
+    assert not any(row.other_columns for row in stored)
+
+
+def test_a_cut_quote_costs_one_line_and_quoted_breaks_survive(spark, tmp_path, root, plans):
+    cut, good = 'p9,"cut in the mi', csv_line(merch_name='"a, b"')
+    broken = csv_line(person_name='"two\r\n\nlines"', txn_status='"ends\n"')
+    lines = [HEADER + "\r", cut, good + "\r", cut, cut, broken, broken, *[good] * 100, HEADER, cut]
+    write_files(tmp_path, {"job_id=1/a.csv": lines})
+    tables = ingest_folders(spark, str(tmp_path), root)
+
+    assert_same_rows(
+        tables.transactions.read().groupBy("person_name", "txn_status").count(),
+        [
+            ("p1", "Approved", 101),
+            ("two\r\n\nlines", "ends\n", 2),
+            ("person_name", "txn_status", 1),
+        ],
+    )
+    rejected = tables.quarantine.read().select("line_no", "line_text")
+    assert_same_rows(rejected, [(number, cut) for number in (2, 4, 5, 115)])
+    assert sum("Scan text" in plan for plan in plans) == 2
+
+
 def test_a_rerun_takes_only_new_files(spark, tmp_path, root):
     raw = str(tmp_path / "raw")
     write_files(raw, {"job_id=01234/a.csv": [HEADER, csv_line(), csv_line(), "cut,short"]})
@@ -160,9 +195,9 @@ def test_each_file_is_opened_in_one_wave_only(spark, tmp_path, root, monkeypatch
     assert ingest_folders(spark, raw, root).transactions.read().isEmpty()
     monkeypatch.setattr(ingestion, "read_lines", read_and_note)
     names = ["a1.csv", "a[1] {50%}.csv", "a*.csv"]
-    write_files(raw, {f"job_id=1/{name}": [HEADER, csv_line(city=name)] for name in names})
+    write_files(raw, {f"job_id={name}/{name}": [HEADER, csv_line(city=name)] for name in names})
     for _ in range(2):
-        tables = ingest_folders(spark, raw, root, files_per_wave=2)
+        tables = ingest_folders(spark, raw, root, jobs_per_wave=2)
 
     assert [len(wave) for wave in waves] == [2, 1] and sorted(sum(waves, [])) == sorted(names)
     assert_same_rows(tables.transactions.read().select("city"), zip(names))

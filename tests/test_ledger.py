@@ -1,9 +1,11 @@
+import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
+from swipelake.ledger import store
 from swipelake.ledger.store import JobLedger, Outcome
 from swipelake.sources.dataset import read_table
 from swipelake.sources.versioned import ConcurrentCommit, VersionedTable
@@ -100,6 +102,22 @@ def test_daily_work_does_not_rewrite_finished_jobs(spark, waiting):
     assert waiting.jobs().count() == 12
 
 
+def test_a_slow_worker_keeps_its_jobs_and_a_stale_one_cannot_finish(spark, waiting, monkeypatch):
+    monkeypatch.setattr(store, "HEARTBEAT_SECONDS", 0.05)
+    (claim,) = waiting.claim(1)
+    after_the_claim = F.timestamp_seconds(F.lit(time.time()))
+    with waiting.holding_claims():
+        time.sleep(0.5)
+    waiting.requeue_stalled(seconds=0, now=after_the_claim)
+    assert waiting.jobs().where("status = 'RUNNING'").count() == 1
+
+    waiting.requeue_stalled(seconds=0)
+    successor, done = JobLedger(spark, waiting.root), Outcome(claim.job_id, "TRANSFORMED")
+    assert successor.claim(1) == [claim]
+    assert waiting.finish([Outcome(claim.job_id, "FAILED")]) == []
+    assert successor.finish([done]) == [done]
+
+
 def test_only_silent_running_jobs_are_queued_again(waiting):
     claims = waiting.claim(2)
     waiting.requeue_stalled(seconds=3600)

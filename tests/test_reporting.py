@@ -1,3 +1,4 @@
+import re
 from collections import Counter
 from pathlib import Path
 
@@ -7,13 +8,26 @@ from pyspark.sql import functions as F
 from swipelake.domain import TRANSACTION_COLUMNS
 from swipelake.ledger.store import JobLedger
 from swipelake.plans import queries
+from swipelake.plans.job_sources import TableSource
 from swipelake.plans.reporting import report_on_raw_files, report_on_waiting_jobs
 from swipelake.reports import bundle, job_bundles
 from swipelake.reports.job_bundles import publish_job_bundles, read_job_manifests
+from swipelake.sources.dataset import read_transactions
 from swipelake.sources.versioned import VersionedTable
-from tests import brute_force
-from tests.builders import HEADER, csv_line, data_files, frame, load, txn, typed_frame, write_files
+from tests import awkward, brute_force
+from tests.builders import (
+    HEADER,
+    csv_line,
+    data_files,
+    frame,
+    load,
+    scans_of,
+    txn,
+    typed_frame,
+    write_files,
+)
 from tests.comparison import assert_same_rows
+from tests.test_ledger import replay
 
 
 def ledger_of(spark, root: str, **statuses: str) -> JobLedger:
@@ -38,6 +52,58 @@ def test_a_failing_job_does_not_take_its_wave_along(spark, root):
     assert not report_on_waiting_jobs(ledger, lambda _: txns, f"{root}/out")
 
 
+@pytest.mark.parametrize("error", [RuntimeError("no storage"), ConnectionError("no storage")])
+def test_an_outage_fails_no_job(spark, root, error):
+    ledger, attempts = ledger_of(spark, root, **{f"j{n}": "EXTRACTED" for n in range(50)}), []
+
+    def unreachable(claims):
+        attempts.append(claims)
+        raise error
+
+    with pytest.raises(type(error)):
+        report_on_waiting_jobs(ledger, unreachable, f"{root}/out")
+    assert len(attempts) <= 2
+    assert_same_rows(ledger.jobs().groupBy("status").count(), [("EXTRACTED", 50)])
+
+
+def test_three_waves_scan_the_history_once(spark, awkward_data, root, plans):
+    jobs, txns = awkward.JOBS[:3], read_transactions(spark, awkward_data)
+    ledger = ledger_of(spark, root, **dict.fromkeys(jobs, "EXTRACTED"))
+    report_on_waiting_jobs(ledger, TableSource(txns, ledger), f"{root}/waves", jobs_per_wave=1)
+    assert scans_of("card_txns", plans) == 1
+    publish_job_bundles(txns, jobs, f"{root}/direct")
+    assert_same_rows(*(read_job_manifests(spark, f"{root}/{way}") for way in ("waves", "direct")))
+
+
+def test_jobs_are_read_from_their_own_raw_paths(spark, root):
+    write_files(root, {"else where/drop/a.csv": [HEADER, csv_line(), csv_line()]})
+    paths = {"one": f"{root}/else where/drop/", "two": f"file://{root}/else where/drop", "no": None}
+    jobs = [{"job_id": job, "status": "EXTRACTED", "raw_path": path} for job, path in paths.items()]
+    ledger = JobLedger.create(f"{root}/ledger", frame(spark, jobs, "job_ledger"))
+    assert report_on_raw_files(ledger, f"{root}/out") == {"TRANSFORMED": 2, "FAILED": 1}
+    totals = read_job_manifests(spark, f"{root}/out/bundles").select("job_id", "total_rows")
+    assert_same_rows(totals.distinct(), [("one", 2), ("two", 2)])
+
+
+def test_raw_path_reports(spark, any_data):
+    files, expected = {}, []
+    for line in load(any_data, "landing_lines"):
+        files.setdefault(line["file_path"], {})[line["line_no"]] = line["line_text"]
+    for job_id, _, status, raw_path, *_ in replay(any_data)[0]:
+        pattern = re.escape((raw_path or "").rstrip("/")) + r"/[^/_.][^/]*\.csv"
+        own = [lines for path, lines in files.items() if raw_path and re.fullmatch(pattern, path)]
+        accepted = [lines for lines in own if lines.get(1) == HEADER]
+        bodies = ({n: text for n, text in lines.items() if n != 1} for lines in accepted)
+        rows = [row for body in bodies for row in brute_force.records(TRANSACTION_COLUMNS, body)]
+        approved = sum(row["txn_amount"] or 0 for row in rows if row["txn_status"] == "Approved")
+        lacks = {"no_path": raw_path is None, "no_files": not own, "no_rows": not rows}
+        failure = next((name for name, is_so in lacks.items() if is_so), None)
+        if status == "EXTRACTED":
+            ended = "FAILED" if failure else "TRANSFORMED"
+            expected.append((job_id, raw_path, len(own), len(rows), approved, failure, ended))
+    assert_same_rows(queries.raw_path_reports(spark, any_data), expected)
+
+
 def test_a_worker_that_cannot_write_claims_nothing(spark, root):
     ledger = ledger_of(spark, root, j1="EXTRACTED")
     write_files(root, {"out": ["a file where the bundles should go"]})
@@ -46,7 +112,7 @@ def test_a_worker_that_cannot_write_claims_nothing(spark, root):
     assert ledger.jobs().first().status == "EXTRACTED"
 
 
-@pytest.mark.parametrize("owner, step", [(job_bundles, "_manifests"), (JobLedger, "record")])
+@pytest.mark.parametrize("owner, step", [(job_bundles, "count_sheets"), (JobLedger, "finish")])
 def test_a_restart_finishes_what_a_stop_left(spark, root, monkeypatch, owner, step):
     txns = typed_frame(spark, [txn(job_id=job) for job in ("done", "cut", "cut", "waiting")])
     output = f"{root}/out"
@@ -83,7 +149,7 @@ def test_raw_files_of_published_jobs_become_bundles(spark, root):
     waiting = dict.fromkeys(["good", "renamed", "missing"], "EXTRACTED")
     ledger = ledger_of(spark, root, **waiting, unpublished="CREATED")
 
-    ended = report_on_raw_files(ledger, f"{root}/raw", f"{root}/out")
+    ended = report_on_raw_files(ledger, f"{root}/out", f"{root}/raw")
     assert ended == {"TRANSFORMED": 1, "FAILED": 2}
     assert [path.name for path in Path(root, "out/bundles").glob("job_id=*")] == ["job_id=good"]
     assert_same_rows(
@@ -94,7 +160,7 @@ def test_raw_files_of_published_jobs_become_bundles(spark, root):
         VersionedTable.open(spark, f"{root}/out/intake").read(),
         [("good", 2, 0, 20), ("renamed", 0, 1, 0)],
     )
-    assert not report_on_raw_files(ledger, f"{root}/raw", f"{root}/out")
+    assert not report_on_raw_files(ledger, f"{root}/out", f"{root}/raw")
 
 
 def test_landing_to_reports(spark, any_data):

@@ -1,5 +1,7 @@
 """A job that runs again with the same root finds its work done, and gives the same answer."""
 
+from pathlib import Path
+
 import pytest
 
 from swipelake.catalog import all_queries
@@ -29,6 +31,23 @@ def test_a_second_run_writes_nothing(spark, awkward_data, root, name):
     assert data_files(root) == written
 
 
+@pytest.mark.parametrize(
+    "name, unchanged",
+    [
+        ("failed_job_rollback", ["billing_cycle", "rows_after", "amount_after"]),
+        ("incremental_load_by_date", ["txn_date", "job_count", "total_amount"]),
+        ("incremental_merchant_performance", ["merch_name", "total_txns", "total_revenue"]),
+        ("landing_to_reports", None),
+    ],
+)
+def test_a_second_increment_commits_nothing(spark, awkward_data, root, name, unchanged):
+    first = QUERIES[name](spark, awkward_data, root=root)
+    written, commits = data_files(root), set(Path(root).rglob("commit.json"))
+    second = QUERIES[name](spark, awkward_data, root=root)
+    assert (data_files(root), set(Path(root).rglob("commit.json"))) == (written, commits)
+    assert_same_rows(second.select(unchanged or "*"), first.select(unchanged) if unchanged else [])
+
+
 def test_the_warehouse_is_reloaded_under_its_root(spark, awkward_data, root):
     for _ in range(2):
         QUERIES["star_schema_load"](spark, awkward_data, root=root)

@@ -1,5 +1,7 @@
 """Streams are fed in several arrivals, and stopped and started again between them."""
 
+import os
+import time
 import uuid
 from datetime import date, datetime
 from pathlib import Path
@@ -9,6 +11,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from swipelake.definitions import sql_definitions
+from swipelake.plans.ingestion import Ingested, ingest_folders
 from swipelake.sources import job_folders
 from swipelake.sources.dataset import TABLES, read_table, stream_table, with_types
 from swipelake.sources.versioned import VersionedTable
@@ -21,13 +24,19 @@ from tests.builders import (
     decline,
     later,
     load,
+    raw_frame,
+    txn,
     write_files,
 )
 from tests.comparison import assert_matches_sql, assert_same_rows
 
 
+def backdate(path: Path, years: int = 1) -> None:
+    os.utime(path, (time.time() - years * 365 * 86_400,) * 2)
+
+
 class Feed:
-    """A table that grows by one file with each arrival."""
+    """A table that grows by one file with each arrival, each dated a year before the last."""
 
     def __init__(self, spark, folder: Path, table: str = "card_txns"):
         self.schema, self.folder = TABLES[table], folder / f"{table}.parquet"
@@ -37,6 +46,7 @@ class Feed:
     def arrive(self, rows) -> None:
         hidden = self.folder / ".arriving"
         pq.write_table(arrow_table(rows, self.schema), hidden)
+        backdate(hidden, years=len(list(self.folder.iterdir())))
         hidden.rename(self.folder / f"{uuid.uuid4().hex}.parquet")
 
 
@@ -147,13 +157,34 @@ def test_job_folders_are_picked_up_once(spark, awkward_data, root):
     assert_same_rows(pick_up(), with_types(raw))
 
     write_files(raw_root, {"job_id=007260/more.csv": [HEADER, csv_line(city="Later")]})
+    backdate(Path(raw_root, "job_id=007260/more.csv"))
     added = pick_up().exceptAll(with_types(raw))
     assert_same_rows(added.select("job_id", "city"), [("007260", "Later")])
 
 
+@pytest.mark.parametrize("is_streamed", [True, False])
+def test_dirty_and_redelivered_jobs_neither_stop_nor_double_a_load(spark, root, is_streamed):
+    raw_root, output = f"{root}/raw", f"{root}/typed"
+
+    def cities():
+        if is_streamed:
+            return ingestion.pick_up_jobs(spark, raw_root, output).catch_up().select("city")
+        return ingest_folders(spark, raw_root, output).transactions.read().select("city")
+
+    dirty = {"job_id=a/a.csv": ["odd header"], "job_id=b/b.csv": [HEADER, '"cut', csv_line()]}
+    write_files(raw_root, dirty)
+    for city in ("First", "Second"):
+        job_folders.write_jobs(raw_frame(spark, [txn(city=city)] * 3), raw_root)
+        assert_same_rows(cities(), zip(["X", city, city, city]))
+    reasons = Ingested.open(spark, output).quarantine.read().select("job_id", "reason")
+    assert_same_rows(reasons, [("a", "bad_header"), ("b", "wrong_field_count")])
+
+
 def test_each_arrival_renews_the_bundles_of_its_own_jobs(spark, root):
     def total_rows_after(arrived: dict):
         write_files(f"{root}/raw", arrived)
+        for name in arrived:
+            backdate(Path(root, "raw", name), years=name.endswith("b.csv"))
         manifests = reporting.report_on_arrivals(spark, f"{root}/raw", f"{root}/out").catch_up()
         return manifests.select("job_id", "total_rows").distinct()
 

@@ -5,7 +5,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from swipelake.sources import files
-from swipelake.sources.receipts import load_once, unload
+from swipelake.sources.receipts import load_once, readmit, withdraw
 from swipelake.sources.versioned import ConcurrentCommit, VersionedTable, publish
 from tests.builders import frame, plan_of
 from tests.comparison import assert_same_rows
@@ -72,7 +72,7 @@ def test_appending_new_columns_widens_the_table(spark, root):
     assert_same_rows(VersionedTable.open(spark, root).read(), [("k1", None), ("k2", "web")])
 
 
-def test_units_are_loaded_once_until_they_are_unloaded(spark, root):
+def test_units_are_loaded_once_until_they_are_withdrawn_and_readmitted(spark, root):
     first, second = [("k1", "a", 1)] * 2, [("k2", "a", 2), ("k2", "b", 3)]
     both = frame(spark, first + second, SCHEMA)
     table = load_once(VersionedTable.open(spark, root, "part"), frame(spark, first, SCHEMA), "key")
@@ -80,11 +80,37 @@ def test_units_are_loaded_once_until_they_are_unloaded(spark, root):
     assert_same_rows(table.read(), first + second)
     assert load_once(table, both, "key").version == table.version
 
-    table = unload(table, frame(spark, [("k2",)], "key string"))
-    assert_same_rows(table.read(), first)
+    unwanted = frame(spark, [("k2",)], "key string")
+    table = readmit(withdraw(table, unwanted), still_unwanted=unwanted)
+    assert_same_rows(load_once(table, both, "key").read(), first)
+    table = readmit(table, still_unwanted=unwanted.limit(0))
     assert_same_rows(load_once(table, both, "key").read(), first + second)
 
 
+def test_compaction_leaves_a_large_folder_alone(spark, root):
+    table = VersionedTable.open(spark, root).append(spark.range(0, 50_000, 1, 1))
+    ((history,),) = table.folders.values()
+    for _ in range(3):
+        table = table.append(spark.range(0, 1, 1, 1))
+    compacted = table.compacted(most_folders=2)
+    ((large, _),) = compacted.folders.values()
+    assert large == history and compacted.since(table).read().count() == 3
+
+
+def test_files_are_filled_only_in_untidy_partitions(spark, root):
+    sizes = {"scattered": [3] * 7, "long": [25], "tidy": [10, 4], None: [1, 1, 1]}
+    table, rows = VersionedTable.open(spark, root, "part"), []
+    for part, counts in sizes.items():
+        own = [("k", part, value) for value in range(sum(counts))]
+        table, rows = table.append(frame(spark, own, SCHEMA), rows_per_file=counts[0]), rows + own
+    filled = table.in_full_files(10)
+
+    assert_same_rows(filled.read(), rows)
+    sizes = filled.file_sizes().groupBy("partition").agg(F.count("*"), F.max("rows"))
+    assert_same_rows(sizes.drop("partition"), [(3, 10), (3, 10), (2, 10), (1, 3)])
+    assert filled.folders["tidy"] == table.folders["tidy"] and filled.in_full_files(10) is filled
+
+
 def test_compaction_rewrites_only_scattered_partitions(spark, root):
     rows = [("k", part, value) for value, part in enumerate("abaa")]
     table = VersionedTable.open(spark, root, "part")

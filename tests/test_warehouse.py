@@ -10,7 +10,7 @@ from swipelake.sources.versioned import VersionedTable
 from swipelake.warehouse import curated, incremental, queries, redeliveries
 from swipelake.warehouse.star import IntegrityError, StarSchema
 from tests import awkward, brute_force
-from tests.builders import frame, raw_frame, txn, typed_frame
+from tests.builders import frame, raw_frame, txn, typed_frame, write_dataset
 from tests.comparison import assert_same_rows, rows_of
 
 
@@ -33,6 +33,37 @@ def test_masked_export(spark, any_data):
     assert_same_rows(exported, map(mask, brute_force.transactions(any_data)))
 
 
+def test_nothing_is_exported_without_a_secret(spark, sample_data):
+    with pytest.raises(ValueError, match="secret"):
+        queries.masked_export(spark, sample_data)
+
+
+def test_curated_rows_are_repaired_merged_and_accounted_for(spark, tmp_path, root):
+    rows = [
+        txn(job_id="j2", txn_status="Pending"),
+        txn(txn_status="approved ", merch_name="M1 #12"),
+        txn(txn_amount="₹10", txn_datetime="2025-01-01T12:00:00", txn_status="Declined"),
+        *[txn(card_number=None)] * 2,
+        txn(txn_amount=" n/a"),
+        txn(job_id="failed"),
+    ]
+    ledger, merchants = [{"job_id": "failed", "status": "FAILED"}], [(1, "m1")]
+    data = write_dataset(tmp_path, card_txns=rows, job_ledger=ledger, merchant_lines=merchants)
+    shown = ("job_id", "card_number", "merch_name", "txn_amount", "txn_status", "source_rows")
+    assert_same_rows(
+        queries.curated_transactions(spark, data, root).select(*shown),
+        [("j1", "c1", "m1", 10, "Approved", 3), *[("j1", None, "m1", 10, "Approved", 1)] * 2],
+    )
+    excluded = VersionedTable.open(spark, f"{root}/excluded").read().select("txn_amount", "reasons")
+    assert_same_rows(excluded, [(" n/a", "txn_amount:unreadable"), ("10.00", "failed_job")])
+
+
+def test_curating_gives_each_transaction_once(spark, any_data):
+    identity = ["card_number", "txn_datetime", "merch_name", "txn_amount"]
+    identities = rows_of(queries.curated_transactions(spark, any_data).select(identity).dropna())
+    assert len(set(identities)) == len(identities)
+
+
 def test_a_settlement_replaces_the_pending_row_whichever_comes_first(spark, root):
     jobs = [("old", datetime(2025, 1, 1)), ("new", datetime(2025, 1, 2))]
     ledger = frame(spark, jobs, "job_id string, created_at timestamp")
@@ -41,10 +72,10 @@ def test_a_settlement_replaces_the_pending_row_whichever_comes_first(spark, root
     for rows in (settled, pending, settled):
         merged = redeliveries.merge_statuses(rows, ledger, root)
 
-    current = merged.current.read().select("txn_status", "job_id", "deliveries")
+    current = merged.current().select("txn_status", "job_id", "deliveries")
     assert_same_rows(current, [("Approved", "new", 2)])
     assert_same_rows(merged.quarantine.read().select("txn_amount"), [("n/a",)])
-    assert merged.current.version == merged.quarantine.version == 2
+    assert merged.changes.version == merged.quarantine.version == 2
 
 
 def test_merging_in_parts_equals_merging_at_once(spark, awkward_data, root):
@@ -52,8 +83,9 @@ def test_merging_in_parts_equals_merging_at_once(spark, awkward_data, root):
     some = F.col("job_id").isin(awkward.JOBS[::2])
     redeliveries.merge_statuses(raw.where(~some), jobs, f"{root}/parts")
     in_parts = redeliveries.merge_statuses(raw.where(some), jobs, f"{root}/parts")
-    for part, whole in zip(in_parts, redeliveries.merge_statuses(raw, jobs, f"{root}/whole")):
-        assert_same_rows(part.read(), whole.read())
+    whole = redeliveries.merge_statuses(raw, jobs, f"{root}/whole")
+    assert_same_rows(in_parts.current(), whole.current())
+    assert_same_rows(in_parts.quarantine.read(), whole.quarantine.read())
 
 
 def test_a_second_load_only_adds_to_the_dates_it_has(spark, root, monkeypatch):
