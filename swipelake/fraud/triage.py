@@ -9,7 +9,7 @@ from swipelake.fraud import patterns
 from swipelake.fraud.verdicts import CARD_DAY, alert_outcomes, judged_card_days
 from swipelake.functions.periods import txn_date
 from swipelake.reports import standard
-from swipelake.session import checkpoint
+from swipelake.session import checkpoint, stage
 
 # Each rule: the function that finds its alerts, and the column that dates them.
 RULES = {
@@ -17,13 +17,25 @@ RULES = {
     "city_hop": (patterns.city_hops, "txn_time"),
     "daily_declines": (standard.fraud_alerts, "txn_date"),
     "decline_velocity": (patterns.decline_velocity, "txn_time"),
-    "high_risk": (standard.high_risk_transactions, "txn_datetime"),
+    "high_risk": (lambda txns: txns.where(standard.is_high_risk()), "txn_datetime"),
     "split_payment": (patterns.split_payments, "txn_date"),
 }
+_RULE_COLUMNS = (
+    "card_number",
+    "txn_datetime",
+    "txn_amount",
+    "txn_status",
+    "txn_type",
+    "merch_name",
+    "merch_cat",
+    "city",
+)
 
 
 def flagged_card_days(txns: DataFrame) -> DataFrame:
     """Each card-day that raised any alert, with a boolean column per rule."""
+    # Every rule groups by keys of its own. They share one pass that reads and types the text.
+    txns = stage(txns.select(*_RULE_COLUMNS).dropna(subset=["card_number", "txn_datetime"]))
     alerts = (
         find(txns).select("card_number", txn_date(dated_by), F.lit(rule).alias("rule"))
         for rule, (find, dated_by) in RULES.items()

@@ -75,7 +75,7 @@ def look_back(
     seconds before each row, and may hold more. Given one row per key and second, its size is
     bounded by the length of a slice. Negate the clock to look ahead.
     """
-    width = max(DAY, 2 * reach)
+    width = max(min(DAY, 8 * reach), 2 * reach, 1)
     second = F.col("_second")
     home, borrower = F.floor(second / width), F.floor((second + reach) / width)
     sliced = rows.withColumn("_second", clock).withColumn(

@@ -2,8 +2,9 @@
 
 from collections.abc import Mapping
 from functools import reduce
+from itertools import starmap
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swipelake.reports.bundle import SHEETS
@@ -15,17 +16,29 @@ def compare_reports(old: Mapping[str, DataFrame], new: Mapping[str, DataFrame])
     Rows are matched by the keys of their sheet, nulls being equal. Listed transactions have no
     key, so they are matched copy by copy and never count as changed.
     """
-    return reduce(DataFrame.union, (_compare_sheet(name, old[name], new[name]) for name in SHEETS))
 
+    def both(name: str) -> DataFrame:
+        before = old[name].withColumn("is_new", F.lit(False))
+        return before.unionByName(new[name].withColumn("is_new", F.lit(True)))
 
-def _compare_sheet(name: str, old: DataFrame, new: DataFrame) -> DataFrame:
+    return reduce(DataFrame.union, (_compare_sheet(name, both(name)) for name in SHEETS))
+
+
+def impact_of_removal(txns: DataFrame, is_removed: Column) -> DataFrame:
+    """``compare_reports`` with and without some rows; each report computes both sides at once."""
+    sided = txns.withColumn("is_new", F.explode(F.lit([False, True])))
+    sided = sided.where(~(F.col("is_new") & is_removed))
+    reports = {name: sheet.report(sided, per=["is_new"]) for name, sheet in SHEETS.items()}
+    return reduce(DataFrame.union, starmap(_compare_sheet, reports.items()))
+
+
+def _compare_sheet(name: str, both: DataFrame) -> DataFrame:
     """Both sides are counted together instead of joined, so copies are never paired up."""
-    is_new = F.col("is_new")
-    both = old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
+    is_new, columns = F.col("is_new"), both.drop("is_new").columns
     by_key = (
-        both.groupBy(*old.columns)
+        both.groupBy(*columns)
         .agg(F.count_if(~is_new).alias("before"), F.count_if(is_new).alias("after"))
-        .groupBy(*(SHEETS[name].keys or old.columns))
+        .groupBy(*(SHEETS[name].keys or columns))
         .agg(
             F.sum(F.least("before", "after")).alias("equal"),
             F.sum("before").alias("before"),

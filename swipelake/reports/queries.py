@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from swipelake.domain import FAILED
 from swipelake.operators.joins import attach
 from swipelake.reports import bundle, comparison, controls, standard
-from swipelake.session import run_folder
+from swipelake.session import run_folder, stage
 from swipelake.sources.dataset import read_table, read_transactions
 
 
@@ -78,5 +78,5 @@ def failed_job_report_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of each report change or vanish if the failed jobs are rolled back."""
     txns = read_transactions(spark, data_dir)
     failed = read_table(spark, data_dir, "job_ledger").where(F.col("status") == FAILED)
-    cleaned = attach(txns, failed.select("job_id"), ["job_id"], "left_anti")
-    return comparison.compare_reports(bundle.run_reports(txns), bundle.run_reports(cleaned))
+    marked = stage(attach(txns, failed.select("job_id", "status"), ["job_id"]))
+    return comparison.impact_of_removal(marked, F.isnotnull("status"))

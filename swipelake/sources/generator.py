@@ -7,6 +7,7 @@ rows on any cluster, and a task that runs again draws what it drew before.
 import math
 from collections.abc import Sequence
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from swipelake.domain import CODED_FIELDS, TIME_FORMAT
 from swipelake.operators.joins import Lookup
 from swipelake.operators.sequences import block_of, in_sequence
+from swipelake.session import checkpoint, run_together
 from swipelake.sources.job_folders import ROWS_PER_FILE
 from swipelake.sources.literals import literal_rows
 from swipelake.sources.lookups import LOOKUP_FIELDS, value_weights
@@ -49,13 +51,12 @@ def generate_transactions(
     tasks = max(spark.sparkContext.defaultParallelism, math.ceil(row_count / ROWS_PER_FILE))
     rows = spark.range(0, row_count, 1, tasks)
 
-    lines, list_sizes = _numbered_lines(lookups)
     listed = [spec.name for spec in specs if spec.name in LOOKUP_FIELDS.values()]
-    for name in listed:
-        if name not in list_sizes:
+    for name, lines in zip(listed, _numbered_lines(lookups, listed)):
+        if lines.row_count == 0:
             raise ValueError(f"The lookup list for {name} has no values.")
-        slot = _slot(F.lit(name), draw(name, list_sizes[name]) + 1)
-        rows = lines.join(rows.withColumn("slot", slot), list_value=name).drop("slot")
+        drawn = rows.withColumn("position", draw(name, lines.row_count) + 1)
+        rows = lines.join(drawn, list_value=name).drop("position")
 
     start, end = (int(datetime(year + ahead, 1, 1, tzinfo=UTC).timestamp()) for ahead in (0, 1))
     account_digits = F.lpad(draw("acct_num", 10**14).cast("string"), 14, "0")
@@ -85,18 +86,12 @@ def expected_shares(lookups: DataFrame) -> DataFrame:
     return listed.select(*coded.columns).unionByName(coded)
 
 
-def _slot(field_name: Column, position: Column) -> Column:
-    """One number for a line of any list, so that a single lookup serves all the lists."""
-    fields = list(LOOKUP_FIELDS.values())
-    return position * len(fields) + F.array_position(F.lit(fields), field_name)
-
-
-def _numbered_lines(lookups: DataFrame) -> tuple[Lookup, dict[str, int]]:
-    """The lines of all lists by slot, and the length of each list by field."""
+def _numbered_lines(lookups: DataFrame, fields: Sequence[str]) -> list[Lookup]:
+    """The lines of each field's list by position. A short list is broadcast whatever the others."""
     numbered = in_sequence(lookups, ["field_name"], ["line_id", "list_value"], block_of("line_id"))
-    slot = _slot(F.col("field_name"), F.col("position"))
-    lines = Lookup(numbered.select(slot.alias("slot"), "list_value"), ["slot"])
-    return lines, dict(lookups.groupBy("field_name").count().collect())
+    numbered = checkpoint(numbered.select("field_name", "position", "list_value"))
+    lists = (numbered.where(F.col("field_name") == name).drop("field_name") for name in fields)
+    return run_together(lookups.sparkSession, (partial(Lookup, one, ["position"]) for one in lists))
 
 
 def _as_declared(value: Column, spec: FieldSpec) -> Column:

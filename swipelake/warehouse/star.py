@@ -4,7 +4,9 @@ A member's key is computed from the member itself. Facts therefore get their key
 or a counter, and a member keeps its key in every load. Null is a member like any other.
 """
 
+from collections.abc import Mapping, Sequence
 from functools import partial, reduce
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +15,7 @@ from swipelake.functions.money import total
 from swipelake.functions.periods import txn_date, txn_month
 from swipelake.functions.text import fingerprint
 from swipelake.operators.joins import Lookup
-from swipelake.session import run_together
+from swipelake.session import checkpoint, run_together
 from swipelake.sources.versioned import VersionedTable
 
 # Each dimension and the columns that identify its members.
@@ -47,8 +49,8 @@ class StarSchema:
         self.root = root
 
     def facts(self) -> VersionedTable:
-        """One row per transaction."""
-        return VersionedTable.open(self.spark, f"{self.root}/fact_transaction")
+        """One row per transaction, split by ``txn_month``."""
+        return VersionedTable.open(self.spark, f"{self.root}/fact_transaction", "txn_month")
 
     def dimension(self, name: str) -> VersionedTable:
         """One row per member, identified by ``<name>_key``."""
@@ -60,19 +62,20 @@ class StarSchema:
         Members are never removed, so every version of the facts finds its own.
         """
         dated = txns.select("*", txn_date())
-        facts = dated.select(*map(_key, DIMENSIONS), *FACT_COLUMNS)
-        writes = [partial(self._add_members, name, dated) for name in DIMENSIONS]
-        written, *_ = run_together(self.spark, [partial(self.facts().overwrite, facts), *writes])
+        facts = dated.select(*map(_key, DIMENSIONS), *FACT_COLUMNS, txn_month())
+        writes = [partial(self.facts().overwrite, facts), partial(self._add_all_members, dated)]
+        written, _ = run_together(self.spark, writes)
         self.check(written.read())
         written.commit()
 
     def check(self, facts: DataFrame) -> None:
         """Raise unless every key in ``facts`` belongs to exactly one stored member."""
+        in_use = _distinct_values(facts, {name: [f"{name}_key"] for name in DIMENSIONS})
 
         def broken_keys(name: str) -> DataFrame:
             key = f"{name}_key"
             unique = self.dimension(name).read().groupBy(key).count().where(F.col("count") == 1)
-            broken = facts.select(key).distinct().join(unique, key, "left_anti")
+            broken = in_use[name].join(unique, key, "left_anti")
             return broken.select(F.lit(name).alias("dimension"))
 
         broken = reduce(DataFrame.union, map(broken_keys, DIMENSIONS))
@@ -81,26 +84,30 @@ class StarSchema:
 
     def monthly_summary(self) -> DataFrame:
         """Volume and the members in use per month, card company and category."""
-        attributes = {"date": "txn_month", "card": "card_company", "merchant": "merch_cat"}
+        attributes = {"card": "card_company", "merchant": "merch_cat"}
 
         def lookup(name: str) -> Lookup:
             members = self.dimension(name).read().select(f"{name}_key", attributes[name])
             return Lookup(members, [f"{name}_key"])
 
-        described = self.facts().read()
+        counted = ("card", "merchant", "city")
+        keys = (f"{name}_key" for name in counted)
+        combinations = self.facts().read().groupBy("txn_month", *keys)
+        described = combinations.agg(F.count("*").alias("txns"), total().alias("amount"))
         for members in run_together(self.spark, (partial(lookup, name) for name in attributes)):
             described = members.join(described, "inner")
-        return described.groupBy(*attributes.values()).agg(
-            F.count("*").alias("txn_count"),
-            total().alias("total_amount"),
-            *(
-                F.count_distinct(f"{name}_key").alias(f"{name}_count")
-                for name in ("card", "merchant", "city")
-            ),
+        return described.groupBy("txn_month", *attributes.values()).agg(
+            F.sum("txns").alias("txn_count"),
+            total("amount").alias("total_amount"),
+            *(F.count_distinct(f"{name}_key").alias(f"{name}_count") for name in counted),
         )
 
-    def _add_members(self, name: str, dated: DataFrame) -> None:
-        members = dated.select(*DIMENSIONS[name]).distinct().select(_key(name), "*")
+    def _add_all_members(self, dated: DataFrame) -> None:
+        found = _distinct_values(dated, DIMENSIONS)
+        run_together(self.spark, (partial(self._add_members, *each) for each in found.items()))
+
+    def _add_members(self, name: str, found: DataFrame) -> None:
+        members = found.select(_key(name), "*")
         if name == "date":
             members = members.select(
                 "*",
@@ -115,6 +122,14 @@ class StarSchema:
         table.append(members).commit()
 
 
+def _distinct_values(rows: DataFrame, sets: Mapping[str, Sequence[str]]) -> dict[str, DataFrame]:
+    """The distinct values of several sets of columns, by name, from a single pass."""
+    grouped = rows.groupingSets([list(each) for each in sets.values()], *chain(*sets.values()))
+    name = F.coalesce(*(F.when(F.grouping(each[0]) == 0, name) for name, each in sets.items()))
+    found = checkpoint(grouped.agg(name.alias("set")))
+    return {name: found.where(F.col("set") == name).select(*each) for name, each in sets.items()}
+
+
 def _key(dimension: str) -> Column:
     if dimension == "date":
         number = F.year("txn_date") * 10_000 + F.month("txn_date") * 100 + F.day("txn_date")

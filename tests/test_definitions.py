@@ -6,7 +6,7 @@ import pytest
 
 from swipelake.catalog import all_queries
 from swipelake.definitions import sql_definitions
-from tests.builders import plan_of
+from tests.builders import plan_of, scans_of
 from tests.comparison import assert_matches_sql, connect
 
 QUERIES = all_queries()
@@ -30,9 +30,10 @@ JOINING = (
 
 
 @pytest.mark.parametrize("name", DEFINITIONS)
-def test_query_matches_its_definition(spark, any_data, name):
+def test_query_matches_its_definition(spark, request, any_data, sample_data, name):
+    plans = request.getfixturevalue("plans") if any_data == sample_data else []
     result = QUERIES[name](spark, any_data)
-    assert not re.search(UNSCALABLE_STEPS, plan_of(result))
+    assert not re.search(UNSCALABLE_STEPS, "".join([*plans, plan_of(result)]))
     assert_matches_sql(result, DEFINITIONS[name], any_data)
 
 
@@ -41,6 +42,15 @@ def test_query_matches_without_broadcasts(spark, awkward_data, nothing_fits_broa
     assert_matches_sql(QUERIES[name](spark, awkward_data), DEFINITIONS[name], awkward_data)
 
 
+@pytest.mark.parametrize(
+    "name, scans",
+    [("star_schema_load", 2), ("failed_job_report_impact", 1), ("fraud_case_queue", 1)],
+)
+def test_raw_transactions_are_not_read_over_and_over(spark, sample_data, plans, name, scans):
+    result = QUERIES[name](spark, sample_data)
+    assert scans_of("card_txns", [*plans, plan_of(result)]) == scans
+
+
 def test_awkward_data_gives_every_definition_something_to_find(awkward_data):
     with connect(awkward_data) as connection:
         assert not [name for name, sql in DEFINITIONS.items() if not connection.sql(sql).fetchall()]
