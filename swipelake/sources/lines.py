@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from swipelake.operators.joins import attach
+from swipelake.session import stage
 from swipelake.sources import files
 from swipelake.sources.dataset import FILES_OF_ANY_AGE
 from swipelake.sources.literals import no_rows
@@ -20,14 +21,14 @@ _EMPTY_HOST = r"^(\w+):///"
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+def read_lines(spark: SparkSession, paths: Sequence[str], line_end: str | None = "\n") -> DataFrame:
     """``file_path``, ``SCAN_POSITION`` and ``line_text`` for every line of some files or folders.
 
-    Lines end at a line feed. A carriage return stays in the text, since it may be inside quotes.
+    By default a carriage return stays in the text, since it may be inside quotes.
     """
     if not paths:
         return no_rows(spark, "file_path string, split bigint, scan_id bigint, line_text string")
-    return spark.read.text(list(map(_literally, paths)), lineSep="\n").select(
+    return spark.read.text(list(map(_literally, paths)), lineSep=line_end).select(
         _file_path(),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("scan_id"),
@@ -35,6 +36,12 @@ def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     )
 
 
+def read_numbered_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """``read_lines`` with every ``line_no``, for lines with any of the usual ends."""
+    stored = stage(read_lines(spark, paths, line_end=None))
+    return with_line_numbers(stored, stored)
+
+
 def with_line_numbers(some: DataFrame, stored: DataFrame) -> DataFrame:
     """Add ``line_no``, from 1, to ``some`` of the lines of a scan that has been ``stored``."""
     through_split = F.sum(F.count("*")).over(Window.partitionBy("file_path").orderBy("split"))

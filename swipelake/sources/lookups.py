@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from swipelake.functions.text import strip
 from swipelake.session import run_together
 from swipelake.sources.dataset import read_table
-from swipelake.sources.lines import read_lines
+from swipelake.sources.lines import read_numbered_lines
 
 # Each list, and the transaction column whose values it holds.
 LOOKUP_FIELDS = {
@@ -43,7 +43,8 @@ def read_lookup_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_lookup_files(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
     """The values of lists kept as text files with one value per line, given by list name."""
-    texts = run_together(spark, (partial(read_lines, spark, [path]) for path in paths.values()))
+    readings = (partial(read_numbered_lines, spark, [path]) for path in paths.values())
+    texts = run_together(spark, readings)
     lists = (lines.withColumnRenamed("line_no", "line_id") for lines in texts)
     return lookup_values(dict(zip(paths, lists)))
 

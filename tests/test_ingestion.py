@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from swipelake.domain import TRANSACTION_COLUMNS
 from swipelake.plans import ingestion, queries
 from swipelake.plans.ingestion import ingest_folders, ingest_lines
-from swipelake.session import stage
 from swipelake.sources import job_folders, landing
 from swipelake.sources.dataset import read_table, with_types
-from swipelake.sources.lines import read_lines, with_line_numbers
+from swipelake.sources.lines import read_lines, read_numbered_lines
 from tests import awkward, brute_force
 from tests.builders import (
     HEADER,
@@ -75,11 +74,11 @@ def test_lines_are_numbered_across_splits(spark, root):
     write_files(root, files)
     spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
     try:
-        lines = stage(read_lines(spark, [root]))
+        lines = read_numbered_lines(spark, [root])
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     name = F.substring_index("file_path", "/", -1)
-    named = with_line_numbers(lines, lines).select(name, "line_no", "line_text")
+    named = lines.select(name, "line_no", "line_text")
     assert_same_rows(named, lines_of(files))
 
 
