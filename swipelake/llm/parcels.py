@@ -124,6 +124,7 @@ def _divide(records: Records, width: int) -> pa.Table:
 
 def _relay(parcels: DataFrame, wide: int, narrow: int) -> DataFrame:
     """Divide the parcels for ``wide`` shards among as many groups, each about a shard's worth."""
-    relay = F.pmod(F.xxhash64("parcel", F.spark_partition_id()), F.lit(wide))
+    # A task that runs again may seal its records in another order, but has the same number.
+    relay = F.spark_partition_id() % wide
     grouped = parcels.withColumn("relay", relay).groupBy("shard", "relay")
     return grouped.applyInArrow(lambda rows: _divide(unpack(rows), narrow), PARCELS)
