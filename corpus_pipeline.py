@@ -2,9 +2,13 @@
 
 Every stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but
 the last return the columns of their input. ``sf_dir`` holds ``documents.parquet`` and the
-``labels.parquet`` that the quality filter learns from.
+``labels.parquet`` that the quality filter learns from. As a command::
+
+    python corpus_pipeline.py <dataset folder> <new output folder>
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from swipelake.llm import queries
@@ -12,7 +16,7 @@ from swipelake.llm.exact_dedup import drop_copies
 from swipelake.llm.mixing import mix_sources
 from swipelake.llm.near_duplicates import drop_near_duplicates
 from swipelake.llm.quality import drop_low_quality
-from swipelake.session import stage
+from swipelake.session import build_session, stage
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,3 +60,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, step in STAGES:
         docs = stage(step(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new Parquet folder for the packed pieces")
+    arguments = parser.parse_args()
+    run(build_session("corpus-pipeline"), arguments.data).write.parquet(arguments.output)
