@@ -35,7 +35,7 @@ _PIECE = REACH + 1
 _CODES, _RUNS, _TAIL = slice(0, _PIECE), slice(_PIECE, 2 * _PIECE), slice(2 * _PIECE, None)
 
 _MOST_PER_STEP = 8192
-_BASE_CASE_PAGES = 12
+_BASE_CASE_PAGES = 16
 
 
 def sort_suffixes(text: Tape, alphabet: int, limit: int) -> Tape:

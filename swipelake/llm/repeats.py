@@ -14,6 +14,7 @@ A suffix array only finds what lies in its own shard, so the corpus is sharded b
 Anchors and routes decide only where windows meet. A collision between them costs work, not truth.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 
@@ -63,7 +64,7 @@ _RESULT = "doc_id long, n_bytes long, kept binary, removed array<struct<start:lo
 
 
 def remove_repeats(
-    docs: DataFrame, length: int = 50, shard_bytes: int = 2 << 20, memory_bytes: int = 128 << 20
+    docs: DataFrame, length: int = 50, shard_bytes: int = 1 << 20, memory_bytes: int = 128 << 20
 ) -> DataFrame:
     """For every row: ``doc_id``, ``n_bytes``, the ``kept`` bytes and the ``removed`` byte ranges.
 
@@ -128,11 +129,11 @@ def _open_block(stored: pa.Table | pa.RecordBatch) -> pa.RecordBatch:
 
 
 class _Anchoring:
-    """A window's anchor is its minimiser: the lowest hash of its cores, two thirds as long."""
+    """A window's anchor is its minimiser: the lowest hash of its cores, over half as long."""
 
     def __init__(self, length: int, hot: np.ndarray):
         self.length, self.hot = length, np.append(np.sort(hot), np.uint64(0))
-        self.core = max(length // 12 * 8, min(length, 8))
+        self.core = math.ceil(length * 5 / 8)
 
     @property
     def spacing(self) -> float:
@@ -151,12 +152,11 @@ class _Anchoring:
 
     def _runs_of(self, texts: Texts) -> Records:
         size = len(texts.data)
-        octets = np.concatenate([texts.octets(), np.zeros(2 * self.length, np.uint64)])
-        anchors = _hash_strings(octets, slice(size + self.length), self.core)
-        cores, covered = self.length - self.core + 1, 1
-        while covered < cores:
-            step = min(covered, cores - covered)
-            anchors, covered = np.minimum(anchors[:-step], anchors[step:]), covered + step
+        octets = np.concatenate([texts.octets(), np.zeros(self.length, np.uint64)])
+        if self.core < 8:
+            octets <<= 8 * (8 - self.core)
+        cores = _scramble(_widen(octets, 8, self.core, _join_hashes))
+        anchors = _widen(cores, 1, self.length - self.core + 1, np.minimum)
         tails = np.minimum(np.diff(texts.offsets), self.length - 1)
         is_whole = np.ones(size, bool)
         is_whole[arrays.ranges(texts.offsets[1:] - tails, tails)] = False
@@ -170,7 +170,8 @@ class _Anchoring:
         is_break[runs.starts[own % _ANCHORS_PER_FRAGMENT == 0]] = True
         if (is_hot := self.hot[np.searchsorted(self.hot[:-1], own)] == own).any():
             windows = arrays.ranges(runs.starts[is_hot], runs.lengths[is_hot])
-            anchors[windows] = _hash_strings(octets, windows, self.length)
+            last_cores = cores[windows + self.length - self.core]
+            anchors[windows] = arrays.extend(cores[windows], last_cores)
             runs = cut()
         found = {
             "row": arrays.owners_of(runs.offsets),
@@ -182,14 +183,26 @@ class _Anchoring:
         return take(found, np.flatnonzero(is_whole[runs.starts]))
 
 
-def _hash_strings(octets: np.ndarray, starts: np.ndarray | slice, length: int) -> np.ndarray:
-    hashes = np.uint64(length)
-    for skip in range(0, length, 8):
-        part = octets[skip:][starts]
-        hashes = hashes + (part if length - skip >= 8 else part << 8 * (skip + 8 - length))
-        hashes ^= hashes >> 29
-        hashes *= arrays.GOLDEN
-    return hashes
+def _widen(values: np.ndarray, covered: int, wanted: int, combine: Callable) -> np.ndarray:
+    """From values that each stand for the next ``covered`` places, those for ``wanted`` places."""
+    while covered < wanted:
+        step = min(covered, wanted - covered)
+        values, covered = combine(values[:-step], values[step:]), covered + step
+    return values
+
+
+def _join_hashes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    joined = _scramble(first)
+    joined += second
+    return joined
+
+
+def _scramble(values: np.ndarray) -> np.ndarray:
+    """A cheaper and weaker ``arrays.mix``."""
+    scrambled = values >> 29
+    scrambled ^= values
+    scrambled *= arrays.GOLDEN
+    return scrambled
 
 
 def _hot_anchors(texts: DataFrame, length: int) -> np.ndarray:
@@ -352,7 +365,7 @@ def _verdicts(seen: pa.RecordBatch, copies: Iterable[np.ndarray], length: int) -
         stops = starts[heads] + np.diff(heads, append=len(starts)) + length - 1
         runs.append((owners[heads], starts[heads], stops, earliest[heads]))
     owners, starts, stops, earliest = map(np.concatenate, zip(*runs))
-    fields = {"start": starts.astype(np.int32), "stop": stops.astype(np.int32), "earliest": earliest}
+    fields = {"start": np.int32(starts), "stop": np.int32(stops), "earliest": earliest}
     by_owner = pa.record_batch(fields).take(np.argsort(owners, kind="stable")).to_struct_array()
     lists = arrays.list_array(by_owner, arrays.offsets_of(np.bincount(owners)))
     return seen.select(["digest", "uses"]).append_column("runs", lists)

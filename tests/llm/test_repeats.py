@@ -5,6 +5,7 @@ from itertools import pairwise
 from os.path import commonprefix
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from swipelake.llm import induced_sorting, queries, repeats
@@ -61,6 +62,13 @@ def test_the_queue_sorts_fifty_times_its_memory(tmp_path):
     assert keys(ordered).tolist() == sorted(keys(rows))
 
 
+def test_about_ten_windows_share_an_anchor():
+    text = prose(random.Random(0), 20_000).encode()
+    runs = repeats._Anchoring(50, np.zeros(0, np.uint64)).runs(pa.record_batch({"text": [text]}))
+    assert runs["windows"].sum() == len(text) - 49 and 9.5 < runs["windows"].mean() < 10.5
+    assert len(set(runs["anchor"])) == len(runs["anchor"])
+
+
 @pytest.mark.parametrize("length, memory_bytes", [(50, 1 << 22), (13, 1 << 27)])
 def test_removal_equals_brute_force_across_blocks_and_shards(
     spark, monkeypatch, length, memory_bytes
