@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from swipelake.domain import EXTRACTED, TRANSFORMED
 from swipelake.functions.money import total
+from swipelake.functions.periods import txn_month
 from swipelake.operators.joins import join_null_safe
 from swipelake.reports.standard import MERCHANT, merchant_figures
 from swipelake.session import run_folder
@@ -24,7 +25,8 @@ from swipelake.warehouse.star import StarSchema
 def typed_transactions(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store every transaction with real types, flagging the values that could not be read."""
     typed = curated.typed_with_flags(read_table(spark, data_dir, "card_txns"))
-    return publish(typed, root or run_folder(spark, "typed")).read()
+    table = publish(typed.select("*", txn_month()), root or run_folder(spark, "typed"), "txn_month")
+    return table.read().drop("txn_month")
 
 
 def masked_export(

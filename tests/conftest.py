@@ -15,6 +15,8 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.log.level": "ERROR",
         "spark.driver.memory": "4g",
+        # On inputs this small, the optimising compiler costs more than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         # Most queries run on several datasets, and need to be compiled only once.
         "spark.sql.codegen.cache.maxEntries": "5000",
     }

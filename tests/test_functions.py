@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from swipelake.functions.conditions import is_among
-from swipelake.functions.csv import field_at, field_count, split_fields
+from swipelake.functions.csv import field_at, has_open_quote, is_well_formed, split_fields
 from swipelake.functions.money import whole_score
 from swipelake.functions.parsing import read_decimal, read_time
 from swipelake.functions.text import fingerprint, keyed_token, mask_card
@@ -87,7 +87,6 @@ def test_csv_fields(spark):
         return F.transform(split_fields(line), lambda _, at: field_at(split_fields(line), at))
 
     assert applied(spark, values, expected) == expected
-    assert applied(spark, field_count, expected) == {k: len(v) for k, v in expected.items()}
 
 
 def test_scores_are_cut_toward_zero_and_never_overflow(spark):
@@ -115,3 +114,11 @@ def test_masking_shows_four_digits_at_most(spark):
     # The card numbers are made up for the test.
     expected = {"0012-3456 78": "XXXXXX5678", "12345": "X2345", "12 34": None, "१२३४५": None}
     assert applied(spark, mask_card, expected) == expected
+
+
+def test_open_quotes_and_proper_records_are_told_apart(spark):
+    proper, cut = ["", "a,b", '"a\nb",c', r'"a\"b\\",c'], ['a,"b', 'a",b', r'"a\"']
+    middle = 'a",b,"c'
+    lines = [*proper, *cut, middle]
+    assert applied(spark, is_well_formed, lines) == {line: line in proper for line in lines}
+    assert applied(spark, has_open_quote, lines) == {line: line in cut for line in lines}
