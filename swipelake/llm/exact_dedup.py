@@ -32,7 +32,7 @@ _UNEVEN_SPACE = r"[\x09-\x0D\x20](?:[\x09-\x0D\x20]+|(?<!\x20))"
 
 # The directory has at most 2 ** 22 slots, which bounds what is collected and broadcast.
 _MAX_DEPTH = 22
-_COMBINER_BYTES = 32 << 20
+_COMBINER_BYTES = 24 << 20
 _BATCH_BYTES = 2 << 20
 _BYTES_PER_MEMBER = 300
 
@@ -238,7 +238,7 @@ def _slots_of(bucket: int, depth: int) -> slice:
 
 
 def _combine_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text once per 32 MB of distinct texts, so a huge group of copies shuffles little."""
+    """Each text once per 24 MB of distinct texts, so a huge group of copies shuffles little."""
 
     def combined() -> Iterator[tuple[bytes, list]]:
         members, held = {}, 0

@@ -9,7 +9,13 @@ from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from swipelake.operators.joins import Lookup
-from swipelake.session import checkpoint, checkpoint_and_measure, in_few_files, setting
+from swipelake.session import (
+    checkpoint,
+    checkpoint_and_measure,
+    in_few_files,
+    set_defaults,
+    setting,
+)
 
 LAST_ID = 2**63 - 1
 # Enough files for a training sample, whose size is bounded.
@@ -40,7 +46,7 @@ class KeyedRows:
     """
 
     def __init__(self, rows: DataFrame, id_column: str = "doc_id"):
-        self.spark = rows.sparkSession
+        self.spark = use_small_batches(rows.sparkSession)
         self.rows = rows.select(id_order(id_column).alias("row_key"), F.struct("*").alias("row"))
         ids = self.rows.groupBy("row_key").count()
         self.count, distinct = ids.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
@@ -72,6 +78,15 @@ def _lay_out_copies(counted: DataFrame) -> DataFrame:
     return chunks.select("row", F.explode(F.sequence("start", last)).alias("copy"))
 
 
+def use_small_batches(spark: SparkSession) -> SparkSession:
+    """Unless the session says otherwise, pass texts to Python 8 MB at a time, not 64.
+
+    The JVM and the worker each hold a batch several times over, outside the heap.
+    """
+    set_defaults(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"})
+    return spark
+
+
 def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """Inside this block, Spark deletes the shuffle files of each action as soon as it ends."""
     return setting(spark, _FREE_SHUFFLES_SETTING, "true")

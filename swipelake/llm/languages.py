@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from swipelake.llm import arrays
-from swipelake.llm.frames import store, text_of
+from swipelake.llm.frames import SAMPLE_FILES, store, text_of
 from swipelake.llm.texts import Spans, Texts, first_bytes_of, in_blocks, is_ascii_letter, lower_case
 from swipelake.llm.training import mix_parameters
 from swipelake.sources.literals import literal_rows
@@ -73,7 +73,7 @@ def train_language_model(
     sizes = sorted(labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"The documents have more than {MAX_LANGUAGES} languages.")
-    examples = store(_sample(labelled, sizes, docs_per_language))
+    examples = store(_sample(labelled, sizes, docs_per_language).coalesce(SAMPLE_FILES))
     lexicon = _build_lexicon(examples, lexicon_words)
 
     def learn(state: np.ndarray, shard: pa.Table, random: np.random.Generator) -> None:

@@ -13,12 +13,19 @@ from pyspark.sql import functions as F
 
 from swipelake.llm import arrays
 from swipelake.llm.bin_completion import assign_bins
-from swipelake.llm.frames import by_shard, hash_shard, shards_for, store_and_measure, text_of
+from swipelake.llm.frames import (
+    by_shard,
+    hash_shard,
+    shards_for,
+    store_and_measure,
+    text_of,
+    use_small_batches,
+)
 from swipelake.llm.texts import in_blocks
 from swipelake.llm.tokens import Encoder
 from swipelake.sources import files
 
-_BLOCK_BYTES = 1 << 20
+_BLOCK_BYTES = 1 << 19
 
 
 def cut_into_pieces(
@@ -32,7 +39,7 @@ def cut_into_pieces(
     null ids pass through, and other columns are ignored. ``tokenizer_path`` is a ``tokenizers``
     file on any storage that Spark reads.
     """
-    spark = docs.sparkSession
+    spark = use_small_batches(docs.sparkSession)
     shared = spark.sparkContext.broadcast({"definition": files.read_text(spark, tokenizer_path)})
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swipelake.llm.arrays import GOLDEN, extend, row_sums, scale
-from swipelake.llm.frames import text_of
+from swipelake.llm.frames import text_of, use_small_batches
 from swipelake.llm.texts import Spans, Texts, in_blocks, is_ascii_letter, is_between, is_visible
 from swipelake.llm.training import mix_parameters
 
@@ -107,11 +107,13 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     Null and empty texts get the score of the intercept alone. Equal texts get equal scores. A
     column that is already named ``score`` is replaced, and all others pass through.
     """
+    use_small_batches(docs.sparkSession)
     return docs.withColumn("score", _score(model))
 
 
 def drop_low_quality(docs: DataFrame, model: QualityModel, threshold: float) -> DataFrame:
     """The rows of ``docs``, unchanged, that score ``threshold`` or more."""
+    use_small_batches(docs.sparkSession)
     return docs.where(_score(model) >= threshold)
 
 

@@ -1,6 +1,7 @@
 """Token ids of whole texts, with each distinct word tokenised only once."""
 
 import json
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -10,9 +11,11 @@ from tokenizers import Tokenizer
 from swipelake.llm import arrays
 from swipelake.llm.texts import Spans, Texts, is_ascii_letter, is_between
 
-_CACHE_SLOTS = 1 << 22
-_CACHE_IDS = 1 << 24
-_WORDS_PER_CALL = 256
+_CACHE_SLOTS = 1 << 21
+_CACHE_IDS = 1 << 23
+_PARTS_PER_CALL = 256
+# Latin, Greek and Cyrillic letters, on which all versions of Unicode in use agree.
+_ONE_WORD = r"^ ?[^\PL\x{0530}-\x{10FFFF}]+\z"
 
 
 class Encoder:
@@ -24,12 +27,11 @@ class Encoder:
     """
 
     def __init__(self, definition: str):
+        self.is_byte_level = _is_plain_byte_level(json.loads(definition))
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        settings = json.loads(definition)
-        self.is_byte_level = _is_plain_byte_level(settings)
-        self.markers = [token["content"] for token in settings["added_tokens"]]
+        self.markers = list(map(str, self.tokenizer.get_added_tokens_decoder().values()))
         vocabulary = self.tokenizer.get_vocab()
         self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self.token_bytes[list(vocabulary.values())] = [
@@ -40,7 +42,8 @@ class Encoder:
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets of each text among them."""
         if not self.is_byte_level:
-            each = self._tokenise(column.to_pylist(), is_pretokenized=False)
+            encode = partial(self.tokenizer.encode, add_special_tokens=False)
+            each = [np.array(encode(text).ids, "<u4") for text in column.to_pylist()]
             return np.concatenate(each), arrays.offsets_of([len(ids) for ids in each])
         texts = Texts.of(column)
         if self.used + len(texts.data) > len(self.pool):
@@ -71,24 +74,37 @@ class Encoder:
         """Tokenise the parts numbered ``new``; their cache entries."""
         bounds = arrays.offsets_of(parts.lengths[new])
         content = texts.data[arrays.ranges(parts.starts[new], parts.lengths[new])]
-        words = arrays.binary_array(content, bounds).cast(pa.string())
-        words = words.to_numpy(zero_copy_only=False).tolist()
-        calls = [words[at : at + _WORDS_PER_CALL] for at in range(0, len(words), _WORDS_PER_CALL)]
-        ids = np.concatenate(self._tokenise(calls, is_pretokenized=True))
-        offsets = np.searchsorted(arrays.offsets_of(self.token_bytes[ids]), bounds)
-
+        strings = arrays.binary_array(content, bounds).cast(pa.string())
+        is_word = pc.match_substring_regex(strings, _ONE_WORD).to_numpy(zero_copy_only=False)
         entries = np.empty(len(new), self.cache.dtype)
-        entries["hash"], entries["size"] = hashes[new], np.diff(offsets)
-        entries["start"] = self.used + offsets[:-1]
+        entries["hash"] = hashes[new]
+        for chosen, tokenise in ((is_word, self._ids_of_words), (~is_word, self._ids_of_others)):
+            ids = np.array(tokenise(strings.filter(chosen)), np.int64)
+            bounds = arrays.offsets_of(parts.lengths[new[chosen]])
+            offsets = self.used + np.searchsorted(arrays.offsets_of(self.token_bytes[ids]), bounds)
+            entries["start"][chosen], entries["size"][chosen] = offsets[:-1], np.diff(offsets)
+            self.pool[self.used : offsets[-1]], self.used = ids, offsets[-1]
         self.cache[arrays.scale(hashes[new], _CACHE_SLOTS)] = entries
-        self.pool[self.used : self.used + len(ids)] = ids
-        self.used += len(ids)
         return entries
 
-    def _tokenise(self, inputs: list, is_pretokenized: bool) -> list[np.ndarray]:
-        """One input at a time, which keeps the tokenizer on the task's own core."""
-        options = {"is_pretokenized": is_pretokenized, "add_special_tokens": False}
-        return [np.array(self.tokenizer.encode(each, **options).ids, "<u4") for each in inputs]
+    def _ids_of_words(self, words: pa.Array) -> list[int]:
+        """The split pattern would leave these whole, so they go straight to the merges."""
+        texts, merge = Texts.of(words), self.tokenizer.model.tokenize
+        spelled = np.insert(_byte_characters()[texts.data], texts.offsets[1:], ord(" "))
+        lines = spelled.tobytes().decode("utf-16-le").split()
+        return [token.id for word in lines for token in merge(word)]
+
+    def _ids_of_others(self, parts: pa.Array) -> list[int]:
+        options = {"is_pretokenized": True, "add_special_tokens": False}
+        calls = (parts[at : at + _PARTS_PER_CALL] for at in range(0, len(parts), _PARTS_PER_CALL))
+        return [n for call in calls for n in self.tokenizer.encode(call.to_pylist(), **options).ids]
+
+
+def _byte_characters() -> np.ndarray:
+    """How a byte-level vocabulary spells each byte: as itself if printable, else from 256 up."""
+    codes = np.arange(256)
+    is_printable = np.array([chr(code).isprintable() and chr(code) != " " for code in codes])
+    return np.where(is_printable, codes, 255 + np.cumsum(~is_printable)).astype("<u2")
 
 
 def _is_plain_byte_level(settings: dict) -> bool:

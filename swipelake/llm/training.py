@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from swipelake.llm.arrays import list_array
 from swipelake.llm.frames import (
+    SAMPLE_FILES,
     by_shard,
     freeing_shuffles,
     hash_shard,
@@ -35,7 +36,8 @@ def mix_parameters(
     column ``text``. Shards and their order follow from the content of the examples, so the outcome
     does not depend on how they are partitioned.
     """
-    ticketed = examples.distinct().withColumn("ticket", F.xxhash64(*examples.columns))
+    distinct = examples.distinct().coalesce(SAMPLE_FILES)
+    ticketed = distinct.withColumn("ticket", F.xxhash64(*examples.columns))
     ticketed, measured = store_and_measure(ticketed, size=F.sum(F.octet_length("text") + 1))
     if measured["size"] == 0:
         return parameters
