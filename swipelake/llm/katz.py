@@ -7,7 +7,8 @@ words, taken to be one more than the known ones, so that gibberish is not mistak
 
 Each length of n-gram has a table, partitioned by the hash of the context, and no n-gram is pruned.
 A very frequent context would overfill its partition, so its n-grams are spread by their own hash.
-Only the figures of those hot word sequences, a million at most, are collected and broadcast.
+Only the figures of such hot word sequences, a million at most, are collected and broadcast. So any
+partition can answer for a hot n-gram, and its tokens are spread as well.
 
 Tokens are the words between ASCII white space, with A to Z in lower case, and then one boundary,
 which is also the context of a text's first words. A word is known by its 64-bit hash or, if it is
@@ -151,10 +152,10 @@ def score_katz(docs: DataFrame, model: KatzModel, waves: int = 2) -> DataFrame:
 
     def ask(shards: range, block: pa.RecordBatch) -> pa.Table:
         grams, offsets = _Grams.of_texts(block, order, layout)
-        homes = layout.shard_of(grams.key(0, -1), grams.key())
+        keys = np.repeat(block["row_key"].to_numpy(), np.diff(offsets))
+        homes = grams.shards_to_ask(layout, keys)
         due = np.flatnonzero((homes >= shards.start) & (homes < shards.stop))
-        keys = np.repeat(block["row_key"].to_numpy(), np.diff(offsets))[due]
-        asked = grams.take(due).records(row_key=keys, is_open=np.ones(len(due), bool))
+        asked = grams.take(due).records(row_key=keys[due], is_open=np.ones(len(due), bool))
         return layout.exchange.pack(asked, homes[due])
 
     def parcels(outcomes: list[DataFrame], is_reply: bool) -> DataFrame:
@@ -248,9 +249,13 @@ class _Grams:
         parts = (self.hashes, self.ranks)
         return _Grams(*([column.take(rows) for column in part[start:]] for part in parts))
 
-    def pack_by_context(self, layout: Layout, **values: np.ndarray) -> pa.Table:
-        shards = layout.shard_of(self.key(0, -1), self.key())
-        return layout.exchange.pack(self.records(**values), shards)
+    def shards_to_ask(self, layout: Layout, row_keys: np.ndarray) -> np.ndarray:
+        """Where each n-gram is stored or, if it is hot, a shard that its row chooses."""
+        keys = self.key()
+        shards = layout.shard_of(self.key(0, -1), keys)
+        hot = np.flatnonzero(arrays.find(keys, layout.hot) >= 0)
+        shards[hot] = arrays.scale(arrays.mix(row_keys[hot]), layout.exchange.shards)
+        return shards
 
 
 def _map_blocks(
@@ -264,7 +269,7 @@ def _map_blocks(
 
 
 def _lay_out(texts: DataFrame, order: int, shard_bytes: int) -> Layout:
-    """Find in a sample the common words, and the contexts that would fill a quarter of a shard.
+    """Find in a sample the common words, and the sequences that would fill a quarter of a shard.
 
     They only decide how and where n-grams are stored, never what is counted.
     """
@@ -273,19 +278,20 @@ def _lay_out(texts: DataFrame, order: int, shard_bytes: int) -> Layout:
     hot_count = shard_bytes / 24
     rate = min(1.0, _HOT_SAMPLE_COUNT / hot_count)
 
-    def contexts(block: pa.RecordBatch) -> pa.Table:
+    def sequences(block: pa.RecordBatch) -> pa.Table:
         grams, tables = _Grams.of_texts(block, order, plain)[0], []
-        for words in range(1, order):
-            keys, counts = np.unique(grams.key(-1 - words, -1).view(np.int64), return_counts=True)
+        contexts = (grams.key(-1 - words, -1) for words in range(1, order))
+        for words, hashes in enumerate([*contexts, grams.key()], start=1):
+            keys, counts = np.unique(hashes.view(np.int64), return_counts=True)
             lengths = np.full_like(keys, words)
             tables.append(pa.table({"key": keys, "words": lengths, "count": counts}))
         return pa.concat_tables(tables)
 
-    sampled = _map_blocks(texts.sample(rate, seed=0), contexts, "key long, words long, count long")
+    sampled = _map_blocks(texts.sample(rate, seed=0), sequences, "key long, words long, count long")
     counts = sampled.groupBy("key", "words").agg(F.sum("count").alias("count"))
     is_common = (F.col("words") == 1) & (F.col("count") > 1)
     frequent = counts.where(is_common | (F.col("count") >= hot_count * rate))
-    found = frequent.orderBy(F.desc("count"), "key").limit(_MAX_HOT_SEQUENCES).toArrow()
+    found = frequent.orderBy(F.desc("count"), "words", "key").limit(_MAX_HOT_SEQUENCES).toArrow()
     keys, words, counts = (column.to_numpy().view(np.uint64) for column in found.columns)
     hot = np.insert(keys[counts >= hot_count * rate], 0, 0)
     return Layout(plain.exchange, keys[words == 1][:_MAX_RANK], hot)
@@ -330,7 +336,8 @@ def _count(
         used = np.flatnonzero(np.bincount(cells))
         values = {"ngrams": np.ones(len(cells)), "tokens": counts, "lower": below}
         summary = {"cell": used} | {name: np.bincount(cells, values[name])[used] for name in values}
-        onward = grams.pack_by_context(layout, count=_narrow(counts), lower=below)
+        homes = layout.shard_of(grams.key(0, -1), grams.key())
+        onward = layout.exchange.pack(grams.records(count=_narrow(counts), lower=below), homes)
         return pa.concat_tables([onward, parcel_for(_HOT_SHARD, summary)])
 
     partial_counts = layout.exchange.deliver(_map_blocks(texts, count_block, PARCELS))
@@ -421,8 +428,9 @@ def _look_up(
 
         is_open &= ~is_found
         going = np.flatnonzero((is_open | (size > 2)) & (size > 1))
-        onward = grams.take(going, start=min(size - 1, 1))
-        onward = onward.pack_by_context(layout, row_key=keys[going], is_open=is_open[going])
+        shorter = grams.take(going, start=min(size - 1, 1))
+        passed_on = shorter.records(row_key=keys[going], is_open=is_open[going])
+        onward = layout.exchange.pack(passed_on, shorter.shards_to_ask(layout, keys[going]))
         return pa.concat_tables([_marked(answers, is_reply=True), _marked(onward, is_reply=False)])
 
     table = _read_table(tokens.sparkSession, model.root, size)
@@ -435,23 +443,24 @@ def _consult(
     grams: _Grams, partition: pa.Table, layout: Layout, hot: HotFigures
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Which n-grams are known, their probabilities or else backoffs, and their contexts' counts."""
-    contexts = grams.key(0, -1)
+    keys, contexts = grams.key(), grams.key(0, -1)
     place = arrays.find(contexts, layout.hot)
     factors, totals = arrays.pick(hot.backoffs, place, 1), arrays.pick(hot.counts, place, 0)
-    if len(partition) == 0:
-        return np.zeros(len(contexts), bool), factors, totals
-    entries = unpack(partition)
-    known = _Grams.of_records(entries, len(grams.hashes), layout)
-    rows = arrays.find_hashes(grams.key(), known.key())
-    is_found, missed = rows >= 0, np.flatnonzero(rows < 0)
-    factors = np.where(is_found, entries["probability"][rows], factors)
-    # The entries are in the order of their contexts.
-    listed = known.key(0, -1)
-    nearest = np.minimum(np.searchsorted(listed, contexts[missed]), len(listed) - 1)
-    is_listed = listed[nearest] == contexts[missed]
-    missed, nearest = missed[is_listed], nearest[is_listed]
-    rows[missed], factors[missed] = nearest, entries["backoff"][nearest]
-    return is_found, factors, np.where(rows >= 0, entries["total"][rows], totals)
+    probabilities = arrays.pick(hot.probabilities, arrays.find(keys, layout.hot), 0)
+    if len(partition):
+        entries = unpack(partition)
+        known = _Grams.of_records(entries, len(grams.hashes), layout)
+        rows = arrays.find_hashes(keys, known.key())
+        np.copyto(probabilities, entries["probability"][rows], where=rows >= 0)
+        # The entries are in the order of their contexts.
+        listed, missed = known.key(0, -1), np.flatnonzero(rows < 0)
+        nearest = np.minimum(np.searchsorted(listed, contexts[missed]), len(listed) - 1)
+        is_listed = listed[nearest] == contexts[missed]
+        missed, nearest = missed[is_listed], nearest[is_listed]
+        rows[missed], factors[missed] = nearest, entries["backoff"][nearest]
+        np.copyto(totals, entries["total"][rows], where=rows >= 0)
+    is_found = probabilities > 0
+    return is_found, np.where(is_found, probabilities, factors), totals
 
 
 def _narrow(counts: np.ndarray) -> np.ndarray:

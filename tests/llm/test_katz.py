@@ -6,9 +6,10 @@ from collections import Counter, defaultdict
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from swipelake.llm import queries
+from swipelake.llm import katz, queries
 from swipelake.llm.katz import KatzModel, good_turing_discounts, score_katz, train_katz
 from tests.comparison import rows_of
 from tests.llm.corpora import documents, id_order, odd_rows, prose, sample_rows, words_of
@@ -101,6 +102,14 @@ def test_scores_equal_the_textbook_model_when_hot_contexts_are_split(spark, root
         assert known + unknown == pytest.approx(1, abs=1e-9)
 
 
+def test_the_tokens_of_one_hot_word_pair_are_spread_over_the_shards(spark):
+    rows = [(n, "of the " * 50) for n in range(400)]
+    layout = katz._lay_out(documents(spark, rows).select("text"), order=2, shard_bytes=15_000)
+    grams, offsets = katz._Grams.of_texts(pa.record_batch({"text": [rows[0][1]] * 400}), 2, layout)
+    loads = np.bincount(grams.shards_to_ask(layout, np.repeat(np.arange(400), np.diff(offsets))))
+    assert len(loads) == 10 and loads.max() < 1.5 * loads.mean()
+
+
 def test_empty_tables_can_be_learned_and_scored(spark):
     model = train_katz(documents(spark, []))
     assert rows_of(score_katz(documents(spark, [(1, "a b")]), model)) == [(1, 3, 0, 0, 0)]
