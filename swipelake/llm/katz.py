@@ -37,7 +37,7 @@ LARGEST_DISCOUNTED = 5
 # What the additive unigram baseline adds to every count.
 BASELINE_PRIOR = 0.1
 
-_BLOCK_BYTES = 6 << 20
+_BLOCK_BYTES = 5 << 20
 _SLICE_BYTES = 1 << 19
 _MAX_HOT_SEQUENCES = 1_000_000
 _HOT_SAMPLE_COUNT = 3000
@@ -99,7 +99,7 @@ class KatzModel:
 
 
 def train_katz(
-    docs: DataFrame, order: int = 2, root: str | None = None, shard_bytes: int = 6 << 20
+    docs: DataFrame, order: int = 2, root: str | None = None, shard_bytes: int = 5 << 20
 ) -> KatzModel:
     """Count the n-grams of all whole texts, and store a model of ``order`` two or more.
 
