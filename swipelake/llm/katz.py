@@ -408,6 +408,7 @@ def _look_up(
     """
     layout, hot = model.layout, model.levels[size - 1]
     baseline_total = model.tokens + BASELINE_PRIOR * (model.vocabulary + 1)
+    unknown_words = model.vocabulary + 1
 
     def answer(parcels: pa.Table, partition: pa.Table) -> pa.Table:
         if len(parcels) == 0:
@@ -416,7 +417,7 @@ def _look_up(
         grams, keys = _Grams.of_records(asked, size, layout), asked["row_key"]
         is_found, factors, totals = _consult(grams, partition, layout, hot)
         if size == 1:
-            factors = np.where(is_found, factors, factors / (model.vocabulary + 1))
+            factors = np.where(is_found, factors, factors / unknown_words)
         is_open, firsts = asked["is_open"], np.flatnonzero(arrays.changes(keys))
         per_token = {"score": _cost(factors) * is_open}
         if size == 2:
