@@ -36,13 +36,13 @@ from swipelake.operators.graph import components_of_edges
 from swipelake.operators.joins import Lookup
 from swipelake.session import stage
 
-_BLOCK_BYTES = 1 << 20
+_BLOCK_BYTES = 1 << 19
 _BUCKET_MEMBERS = 4096
-_SHARD_MEMBERS = 100_000
+_SHARD_MEMBERS = 50_000
 _TILE_SIDE_SETS = 1024
 _TILE_SIDE_SHINGLES = 500_000
-_SHARD_SHINGLES = 1_000_000
-_MATRIX_CELLS = 1 << 22
+_SHARD_SHINGLES = 500_000
+_MATRIX_CELLS = 1 << 20
 
 
 def find_near_duplicates(
