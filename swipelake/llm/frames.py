@@ -95,7 +95,8 @@ def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
 def store(rows: DataFrame) -> DataFrame:
     """Checkpoint ``rows`` in the shared folder, and free the shuffles that made them."""
     with freeing_shuffles(rows.sparkSession):
-        return checkpoint(rows)
+        # A frame reads the setting when it is made.
+        return checkpoint(rows.select("*"))
 
 
 def store_and_measure(
