@@ -205,13 +205,14 @@ def _records(
         doubtful = layouts.join(doubtful, "inner")
         if not _is_table(lines):
             doubtful = with_line_numbers(doubtful, stored)
-            doubtful = _join_quoted_breaks(doubtful) if found["open_quotes"] > 1 else doubtful
+            may_span_lines = found["open_quotes"] > 1
+            doubtful = stage(_join_quoted_breaks(doubtful) if may_span_lines else doubtful)
         is_header, is_record = F.col("line_no") == 1, (F.col("line_no") != 1) & ~is_blank(text)
         # The first line of a rejected file is kept too: it may be a record whose header is missing.
         reason = F.when(F.isnull(width) & (is_header | is_record), "bad_header").when(
             is_record & ~fits, "wrong_field_count"
         )
-        doubtful = stage(doubtful.withColumn("fields", split_fields(text)))
+        doubtful = doubtful.withColumn("fields", split_fields(text))
         late = typed(doubtful.where(is_record & fits), "file_path", "job_ids")
         loaded = loaded.union(per_job(late, *slots))
         rejected = doubtful.where(reason.isNotNull())
