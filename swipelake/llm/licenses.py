@@ -8,6 +8,7 @@ it has no shuffle, no join and no Python on the executors.
 
 import json
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ MAX_TEMPLATE_CHARACTERS = 8_000_000
 _LONGEST_GAP = 12
 _SEPARATORS = r"[^a-z\n\p{L}\p{N}]+"
 _COPYRIGHT_STATEMENT = r"^copyright (c )?\d{4}.*?(?=all rights reserved|licensed|released|$)"
+_TEMPLATE = "license:string,wording:array<long>,bigrams:array<long>,buckets:array<array<long>>"
 
 
 def scan_licenses(
@@ -37,6 +39,10 @@ def scan_licenses(
     compared are the whole text, each line, and each stretch of template wording however it is
     wrapped. A passage counts for its closest template, if that reaches ``threshold``.
 
+    Each template is also compared with every window of its own length that starts with one of its
+    bigrams, which finds it beside another licence or inside a sentence. Where windows of similar
+    templates rest on the same words, those words count only for the one that fits best.
+
     A null or empty text has an empty list. Equal texts get equal lists, an existing column
     ``licenses`` is replaced, and all others pass through.
     """
@@ -44,34 +50,45 @@ def scan_licenses(
         raise ValueError("The threshold must be above 0 and at most 1.")
     compiled = _compile(docs.sparkSession, standard_templates() if templates is None else templates)
     vocabulary = sorted({bigram for template in compiled for bigram in template["bigrams"]})
-    constant = F.from_json(
-        F.lit(json.dumps(compiled)), "array<struct<license:string,bigrams:array<bigint>>>"
-    )
-    ratio = threshold / (2 - threshold) - 1e-9
+    constant = F.from_json(F.lit(json.dumps(compiled)), f"array<struct<{_TEMPLATE}>>")
+    ratio = _least_ratio(threshold)
 
-    def closest(bigrams: Column) -> Column:
-        size, known = F.size(bigrams), F.size(F.filter(bigrams, lambda one: one.isin(vocabulary)))
+    def closest(known: Column, bigrams: Column) -> Column:
+        size, usable = F.size(bigrams), F.size(F.filter(bigrams, lambda one: one.isin(vocabulary)))
         candidates = F.filter(
-            constant, lambda template: F.size(template.bigrams).between(size * ratio, size / ratio)
+            known, lambda template: F.size(template.bigrams).between(size * ratio, size / ratio)
         )
         scored = F.transform(candidates, lambda template: _compare(bigrams, template))
-        return F.when(known >= size * ratio, F.array_min(scored))
-
-    def passages(lines: Column) -> Column:
-        of_text = _let(
-            _bigrams(F.flatten(lines)),
-            lambda whole: F.concat(F.array(whole), _stretches(whole, vocabulary)),
+        return F.when(usable >= size * ratio, F.array_min(scored))
+
+    def matches_in(known: Column, lines: Column, whole: Column) -> Column:
+        def around(places: Column) -> Column:
+            of_text = F.concat(F.array(whole), _stretches(whole, places))
+            passages = F.concat(of_text, F.transform(lines, _bigrams))
+            found = F.transform(
+                passages, lambda passage: _let(F.array_distinct(passage), partial(closest, known))
+            )
+            in_windows = _in_windows(whole, places, known, threshold)
+            return F.concat(found, F.when(F.size(places) > 0, in_windows).otherwise(F.array()))
+
+        marked = F.transform(whole, lambda one, place: F.when(one.isin(vocabulary), place + 1))
+        return _let(F.array_compact(marked), around)
+
+    def matches(known: Column) -> Column:
+        return _let(
+            _words_by_line(text_of()),
+            lambda lines: _let(_bigrams(F.flatten(lines)), partial(matches_in, known, lines)),
         )
-        return F.concat(of_text, F.transform(lines, _bigrams))
 
-    matches = F.transform(
-        _let(_words_by_line(text_of()), passages),
-        lambda passage: _let(F.array_distinct(passage), closest),
-    )
-    good = F.filter(matches, lambda match: match.found.score >= threshold)
+    good = F.filter(_let(constant, matches), lambda match: match.found.score >= threshold)
     return docs.withColumn("licenses", _best_of_each_license(good))
 
 
+def _least_ratio(threshold: float) -> float:
+    """The share of either set that two sets must have in common to reach ``threshold``."""
+    return threshold / (2 - threshold) * (1 - 1e-9)
+
+
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body`` of a value that is computed once, even where a lambda refers to it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
@@ -99,19 +116,119 @@ def _bigrams(words: Column) -> Column:
     return _let(words, hashes)
 
 
-def _stretches(bigrams: Column, vocabulary: list[int]) -> Column:
-    """The longest slices that start and end with template bigrams and have no long gap."""
-    marked = F.transform(bigrams, lambda one, place: F.when(one.isin(vocabulary), place + 1))
+def _stretches(bigrams: Column, places: Column) -> Column:
+    """The longest slices that start and end at ``places`` of template bigrams, with no long gap."""
+
+    def is_far(place: Column, neighbour: Column) -> Column:
+        return F.coalesce(F.abs(F.get(places, neighbour) - place) > _LONGEST_GAP, F.lit(True))
+
+    firsts = F.filter(places, lambda place, index: is_far(place, index - 1))
+    lasts = F.filter(places, lambda place, index: is_far(place, index + 1))
+    return F.zip_with(firsts, lasts, lambda at, end: F.slice(bigrams, at, end - at + 1))
+
+
+def _in_windows(bigrams: Column, places: Column, templates: Column, threshold: float) -> Column:
+    return _let(
+        _windows(bigrams, places, templates, threshold),
+        lambda windows: _without_lookalikes(windows, bigrams, templates, threshold),
+    )
+
+
+def _windows(bigrams: Column, places: Column, templates: Column, threshold: float) -> Column:
+    """The template-sized windows that reach ``threshold``, the best fitting first.
+
+    Two kinds need no score: one with too few of the template's bigrams, and one that lacks the
+    template bigram just before it, since the window that starts there is at least as good.
+    """
+
+    def of_template(template: Column, number: Column) -> Column:
+        length = F.size(template.wording)
+        needed = F.ceil(F.size(template.bigrams) * _least_ratio(threshold)).cast("int")
+
+        def promising(own: Column) -> Column:
+            def needs_score(start: Column, at: Column) -> Column:
+                has_enough = F.coalesce(F.get(own, at + needed - 1) < start + length, F.lit(False))
+                earlier = F.get(bigrams, start - 2)
+                has_earlier = F.array_contains(F.slice(bigrams, start, length), earlier)
+                follows_own = F.get(own, at - 1) == start - 1
+                return has_enough & F.when(follows_own, has_earlier).otherwise(True)
+
+            return F.filter(own, needs_score)
 
-    def slices(places: Column) -> Column:
-        def is_far(place: Column, neighbour: Column) -> Column:
-            return F.coalesce(F.abs(F.get(places, neighbour) - place) > _LONGEST_GAP, F.lit(True))
+        def scored(start: Column) -> Column:
+            window = F.slice(bigrams, start, length)
+            misfit = _misfit(window, template).alias("misfit")
+            where = start.alias("start"), number.alias("template")
+            return _let(
+                _let(F.array_distinct(window), lambda distinct: _compare(distinct, template)),
+                lambda match: F.when(
+                    match.found.score >= threshold, F.struct(misfit, match.alias("match"), *where)
+                ),
+            )
 
-        firsts = F.filter(places, lambda place, index: is_far(place, index - 1))
-        lasts = F.filter(places, lambda place, index: is_far(place, index + 1))
-        return F.zip_with(firsts, lasts, lambda at, end: F.slice(bigrams, at, end - at + 1))
+        own = F.filter(places, lambda place: _has(template, bigrams[place - 1]))
+        windows = F.array_compact(F.transform(_let(own, promising), scored))
+        return F.when(F.size(places) >= needed, windows)
 
-    return _let(F.array_compact(marked), slices)
+    return F.sort_array(F.flatten(F.array_compact(F.transform(templates, of_template))))
+
+
+def _has(template: Column, bigram: Column) -> Column:
+    bucket = F.pmod(bigram, F.size(template.buckets)).cast("int")
+    return F.array_contains(template.buckets[bucket], bigram)
+
+
+def _misfit(window: Column, template: Column) -> Column:
+    """The bigrams in which a window and a template differ, less those in which they agree.
+
+    They agree only within the same half, or else the end of one licence and the start of a similar
+    one would fit as well as either does.
+    """
+    half = F.ceil(F.size(template.wording) / 2).cast("int")
+    halves = (
+        F.array_intersect(F.slice(window, start, half), F.slice(template.wording, start, half))
+        for start in (F.lit(1), half + 1)
+    )
+    agreeing = F.size(F.array_union(*halves))
+    return F.size(F.array_distinct(window)) + F.size(template.bigrams) - 3 * agreeing
+
+
+def _without_lookalikes(
+    windows: Column, bigrams: Column, templates: Column, threshold: float
+) -> Column:
+    """The matches of the licences that reach ``threshold`` without the words of a better window."""
+
+    def claim(state: Column, window: Column) -> Column:
+        template = templates[window.template]
+        inside = F.slice(bigrams, window.start, F.size(template.wording))
+
+        def is_free(at: Column) -> Column:
+            return F.substring(state.taken, window.start + at, 1) == F.lit(b"0")
+
+        def mark(one: Column, at: Column) -> Column:
+            stays_free = is_free(at) & ~_has(template, one)
+            return F.when(stays_free, "0").otherwise("1")
+
+        shared = F.array_intersect(F.filter(inside, lambda _, at: is_free(at)), template.bigrams)
+        score = 2 * F.size(shared) / (F.size(F.array_distinct(inside)) + F.size(template.bigrams))
+        marks = F.array_join(F.transform(inside, mark), "").cast("binary")
+        claimed = F.struct(
+            F.overlay(state.taken, marks, window.start).alias("taken"),
+            F.array_union(state.licenses, F.array(template.license)).alias("licenses"),
+        )
+        return F.when(score >= threshold, claimed).otherwise(state)
+
+    def upheld(state: Column) -> Column:
+        return F.filter(
+            windows.match, lambda match: F.array_contains(state.licenses, match.found.license)
+        )
+
+    # One byte for each bigram of the text tells whether a window has taken it.
+    untouched = F.struct(
+        F.repeat(F.lit("0"), F.size(bigrams)).cast("binary").alias("taken"),
+        F.array().cast("array<string>").alias("licenses"),
+    )
+    return F.aggregate(windows, untouched, claim, upheld)
 
 
 def _compare(bigrams: Column, template: Column) -> Column:
@@ -131,17 +248,28 @@ def _best_of_each_license(matches: Column) -> Column:
     )
     return _let(
         F.sort_array(keyed).match.found,
-        lambda ranked: F.filter(
-            ranked, lambda found, index: F.array_position(ranked.license, found.license) > index
+        lambda ranked: F.transform(
+            F.array_distinct(ranked.license),
+            lambda name: ranked[F.array_position(ranked.license, name).cast("int") - 1],
         ),
     )
 
 
 def _compile(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> list[dict]:
-    """The distinct bigrams of each template, normalised exactly as documents are."""
+    """Each template's bigrams, in order and distinct, normalised exactly as documents are."""
     if sum(len(wording) for _, wording in templates) > MAX_TEMPLATE_CHARACTERS:
         raise ValueError(f"The templates have over {MAX_TEMPLATE_CHARACTERS} characters.")
     given = [{"license": name, "text": wording} for name, wording in templates]
-    bigrams = F.array_distinct(_bigrams(F.flatten(_words_by_line(text_of())))).alias("bigrams")
-    compiled = literal_rows(spark, given, "license string, text string").select("license", bigrams)
-    return [template.asDict() for template in compiled.collect() if template.bigrams]
+    in_order = _bigrams(F.flatten(_words_by_line(text_of()))).alias("wording")
+    compiled = literal_rows(spark, given, "license string, text string").select("license", in_order)
+    compiled = compiled.withColumn("bigrams", F.array_distinct("wording"))
+    usable = [template for template in compiled.collect() if template.bigrams]
+    return [template.asDict() | {"buckets": _buckets(template.bigrams)} for template in usable]
+
+
+def _buckets(bigrams: list[int]) -> list[list[int]]:
+    """A hash table, since Spark searches both arrays and maps from end to end."""
+    buckets = [[] for _ in bigrams[::2]]
+    for bigram in bigrams:
+        buckets[bigram % len(buckets)].append(bigram)
+    return buckets

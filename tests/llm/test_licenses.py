@@ -1,7 +1,7 @@
 import random
 import re
 import textwrap
-from itertools import pairwise
+from itertools import pairwise, product
 
 import pytest
 
@@ -19,6 +19,18 @@ def dice(one: str, other: str) -> float:
     return 2 * len(first & second) / (len(first) + len(second))
 
 
+def best_score(text: str, wording: str, threshold: float) -> float | None:
+    """The score of the best evidenced among the whole text and its template-sized windows."""
+    words, size, own = text.split(), len(wording.split()), set(pairwise(wording.split()))
+    windows = [words[at : at + size] for at, pair in enumerate(pairwise(words)) if pair in own]
+    matches = [
+        (len(own & set(pairwise(passage))), score)
+        for passage in (words, *windows)
+        if (score := dice(" ".join(passage), wording)) >= threshold
+    ]
+    return max(matches)[1] if matches else None
+
+
 def scan(spark, texts: list[str], **options) -> list[dict[str, float]]:
     scanned = scan_licenses(documents(spark, list(enumerate(texts))), **options).orderBy("doc_id")
     return [{hit.license: hit.score for hit in row.licenses} for row in scanned.collect()]
@@ -35,7 +47,7 @@ def test_pruning_loses_no_match(spark):
         words[at : source.randint(at, len(words) - 2)] = inserted
         texts.append(" ".join(words))
     expected = [
-        {name: score for name, wording in templates if (score := dice(text, wording)) >= 0.7}
+        {name: score for name, wording in templates if (score := best_score(text, wording, 0.7))}
         for text in texts
     ]
     assert scan(spark, texts, templates=templates, threshold=0.7) == expected
@@ -64,6 +76,41 @@ def test_licences_are_found_however_they_are_wrapped_and_surrounded(spark):
     assert [list(found) for found in scan(spark, list(cases))] == list(cases.values())
 
 
+def test_adjacent_licences_are_all_found_and_their_lookalikes_are_not(spark):
+    names = ("MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause", "Apache-2.0", "GPL-2.0", "LGPL-3.0")
+    groups = [*product(names, repeat=2), names, names * 2]
+    texts = [textwrap.fill(" ".join(WORDINGS[name] for name in group), 70) for group in groups]
+    assert scan(spark, texts) == [dict.fromkeys(group, 1) for group in groups]
+
+
+def test_an_edited_licence_does_not_take_the_words_of_its_neighbour(spark):
+    # The holder is made up for the test.
+    named = WORDINGS["BSD-3-Clause"].replace("the copyright holder", "Example Widgets Ltd")
+    found = scan(spark, [WORDINGS["BSD-2-Clause"] + named, named + named])
+    assert list(map(sorted, found)) == [["BSD-2-Clause", "BSD-3-Clause"], ["BSD-3-Clause"]]
+
+
+def test_notices_are_found_inside_english_sentences(spark):
+    # The holder and the sentences are made up for the test.
+    cases = {
+        "Copyright (c) 2020 Foo. All rights reserved. Licensed under the MIT License.": [
+            "MIT",
+            "LicenseRef-All-Rights-Reserved",
+        ],
+        "Most of the code is released under the MIT License, as is the rest of the site.": ["MIT"],
+        "One of the parts is licensed under CC BY-NC-SA 4.0, one released under the ISC License": [
+            "CC-BY-NC-SA-4.0",
+            "ISC",
+        ],
+        "Most of the time this work is licensed under the terms that a client asks for.": [],
+    }
+    assert [list(found) for found in scan(spark, list(cases))] == list(cases.values())
+
+    templates = standard_templates()
+    texts = [f"Some of the files say: {wording} and so on, in the end." for _, wording in templates]
+    assert scan(spark, texts) == [{name: 1} for name, _ in templates]
+
+
 def test_ties_go_to_the_first_name(spark):
     templates = [("B", "one two three"), ("A", "One, two; three!"), ("C", "word")]
     assert scan(spark, ["one two three"], templates=templates) == [{"A": 1}]
