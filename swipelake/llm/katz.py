@@ -47,7 +47,7 @@ _BOUNDARY = np.uint64(2**64 - 1)
 _HOT_SHARD = -1
 _COUNT_CLASSES = LARGEST_DISCOUNTED + 3
 # Log probabilities travel as whole numbers of these units, so their sums are the same in any order.
-_COST_UNITS = 2.0**32
+_COST_UNITS = 2.0**36
 _SUMS = ("n_tokens", "n_known", "base_score", "score")
 
 
@@ -175,7 +175,7 @@ def score_katz(docs: DataFrame, model: KatzModel, waves: int = 2) -> DataFrame:
     def add_up(parcels: pa.Table) -> pa.Table:
         parts = unpack(parcels)
         firsts, rows = arrays.group(arrays.mix(parts["row_key"]))
-        totals = {name: np.bincount(rows, parts[name]) for name in _SUMS}
+        totals = {name: _sum_by(rows, parts[name]) for name in _SUMS}
         return pa.table({"row_key": parts["row_key"].take(firsts), **totals})
 
     schema = ", ".join(["row_key long", *(f"{name} double" for name in _SUMS)])
@@ -472,6 +472,12 @@ def _cost(probabilities: np.ndarray) -> np.ndarray:
     return np.rint(np.log10(probabilities) * -_COST_UNITS).astype(np.int64)
 
 
+def _sum_by(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Sums of integers, with high and low bits added apart so that floats hold them exactly."""
+    high, low = np.divmod(values, 1 << 24)
+    return np.bincount(groups, high) * (1 << 24) + np.bincount(groups, low)
+
+
 def _marked(parcels: pa.Table, is_reply: bool) -> pa.Table:
     return parcels.append_column("is_reply", pa.array(np.full(len(parcels), is_reply)))
 

@@ -103,9 +103,9 @@ def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def katz_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The log10 probability of every document under a model of nine tenths of them."""
+    """The log10 probability of every document under a trigram model of nine tenths of them."""
     docs, held_out = read_documents(spark, data_dir), _in_fold(0, of=10)
-    model = train_katz(docs.where(~held_out))
+    model = train_katz(docs.where(~held_out), order=3)
     train_tokens = F.lit(model.tokens).cast("long").alias("train_tokens")
     return score_katz(docs, model).select(
         "doc_id", held_out, "n_tokens", "n_known", train_tokens, "base_score", "score"

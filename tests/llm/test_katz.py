@@ -118,7 +118,7 @@ def test_empty_tables_can_be_learned_and_scored(spark):
 
 def test_the_query_equals_the_textbook_model_and_beats_the_baseline(spark, sample_data):
     rows = [(n, zlib.crc32(b"%d" % n) % 10 == 0, text) for n, text, *_ in sample_rows(sample_data)]
-    plain = PlainKatz([text for _, held_out, text in rows if not held_out], 2)
+    plain = PlainKatz([text for _, held_out, text in rows if not held_out], 3)
     found = rows_of(queries.katz_scores(spark, sample_data))
     assert {row[4] for row in found} == {plain.tokens}
     expected = [(doc_id, held_out, *plain.figures(text)) for doc_id, held_out, text in rows]
