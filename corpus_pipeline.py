@@ -15,6 +15,7 @@ from swipelake.llm import queries
 from swipelake.llm.exact_dedup import drop_copies
 from swipelake.llm.mixing import mix_sources
 from swipelake.llm.near_duplicates import drop_near_duplicates
+from swipelake.llm.packing import pack_pieces
 from swipelake.llm.quality import drop_low_quality
 from swipelake.session import build_session, stage
 
@@ -41,8 +42,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Where each piece of each row, repeated ones too, lies in sequences of 2,048 tokens."""
-    return queries.packing_plan(docs)
+    """Each piece of each row, repeated ones too: its ids and place in sequences of 2,048 tokens."""
+    return pack_pieces(queries.token_pieces(docs))
 
 
 STAGES = [

@@ -47,14 +47,19 @@ def rotating_weights(sources: Sequence[Source]) -> list[int]:
     return [1 + place % 3 for place in range(len(sources))]
 
 
-def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The packed pieces of ``docs``, each with a checksum in place of its token ids.
+def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The pieces of ``docs``, each with its token ``ids`` and their checksum.
 
     The tokenizer is ``byte_bpe_50k.json`` in a local folder, by default ``$TOKENIZER_DIR``.
     """
     tokenizer = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     pieces = cut_into_pieces(docs, f"file://{tokenizer.resolve()}")
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
+
+
+def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The packed pieces of ``docs``, each with a checksum in place of its token ids."""
+    return pack_pieces(token_pieces(docs, tokenizer_dir).drop("ids"))
 
 
 def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

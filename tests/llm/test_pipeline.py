@@ -5,9 +5,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 import corpus_pipeline
+from swipelake.llm.packing import assemble_sequences
 from swipelake.session import stage
-from tests.comparison import rows_of
+from tests.comparison import assert_same_rows, rows_of
 from tests.llm.corpora import DOCUMENTS, documents, odd_rows, prose
+from tests.llm.test_packing import plain_pieces
 
 
 def write_labels(folder, labels: dict[int, int]) -> None:
@@ -42,6 +44,17 @@ def test_the_decisions_of_each_stage_reach_the_next(spark, tmp_path):
     assert Counter(row.doc_id for row in packed.collect()) == ids["source_mix"]
 
 
+def test_the_last_stage_carries_every_token_into_the_sequences(spark, tmp_path):
+    source = random.Random(15)
+    rows = [(n, prose(source, words)) for n, words in enumerate((0, 5, 300, 3000))] * 2
+    packed = stage(corpus_pipeline.pack(spark, documents(spark, rows), str(tmp_path)))
+    pieces = plain_pieces(rows, 2048)
+    assert_same_rows(packed.select("doc_id", "piece", "start", "length", "ids"), pieces)
+    sequences = dict(rows_of(assemble_sequences(packed).select("sequence_id", "ids")))
+    for row in packed.collect():
+        assert sequences[row.sequence_id][4 * row.offset :].startswith(row.ids)
+
+
 def test_no_documents_give_no_sequences(spark, tmp_path):
     write_labels(tmp_path, {})
     pq.write_table(DOCUMENTS.empty_table(), tmp_path / "documents.parquet")
