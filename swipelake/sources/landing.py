@@ -30,8 +30,8 @@ REQUIRED_COLUMNS = ("card_number", "txn_datetime", "txn_amount")
 # Spark could not tell from another column's because it ignores case, are kept in this map.
 OTHER_COLUMNS = "other_columns"
 
-# An open quote is not followed further than this. The lines of a longer record are quarantined.
-MOST_LINES_PER_RECORD = 10_000
+# Lines meet the quotes around them in blocks of this many. A record may cover any number of blocks.
+_LINES_PER_BLOCK = 256
 
 _RESERVED = ("", "file_path", "job_id", "_write", OTHER_COLUMNS, *TRANSACTION_COLUMNS)
 _DATA_NAME = r"/[^/_.][^/]*\.csv\z"
@@ -226,34 +226,53 @@ def _join_quoted_breaks(lines: DataFrame) -> DataFrame:
 
     A line that was merely cut inside quotes fails that test, and so takes no other line with it.
     """
-    in_file = Window.partitionBy("file_path").orderBy("line_no")
-    is_odd, number = has_open_quote(F.col("line_text")), F.col("line_no")
-    # A stretch starts at a line with an open quote, and the first line of the next may end it.
-    marked = lines.withColumns(
-        {
-            "stretch": F.count_if(is_odd).over(in_file),
-            "next_text": F.lead("line_text").over(in_file),
-            "next_no": F.lead(number).over(in_file),
-            "gap": number - F.row_number().over(in_file),
-        }
+    number, accepted = F.col("line_no"), lines.where(F.isnotnull("width"))
+    quotes = accepted.where(has_open_quote(F.col("line_text")))
+    following = F.lead(number).over(Window.partitionBy("file_path").orderBy(number))
+    spans = quotes.select("file_path", number.alias("start"), following.alias("end"))
+    records = _proper_spans(_within(accepted, spans.dropna(subset="end")))
+    parts = _within(accepted, checkpoint(_without_overlaps(records)))
+    texts = F.sort_array(F.collect_list(F.struct(number, "line_text")))["line_text"]
+    first = F.min_by(F.struct(*lines.columns), number)
+    whole = first.withField("line_text", F.concat_ws("\n", texts)).alias("whole")
+    joined = parts.groupBy("file_path", "start").agg(whole).select("whole.*")
+    single = accepted.join(parts.select("file_path", number), ["file_path", "line_no"], "left_anti")
+    return lines.where(F.isnull("width")).unionByName(single).unionByName(joined)
+
+
+def _within(lines: DataFrame, spans: DataFrame) -> DataFrame:
+    """The lines from each span's ``start`` to its ``end``, with these two columns."""
+
+    def block_of(column: str) -> Column:
+        return F.floor(F.col(column) / _LINES_PER_BLOCK)
+
+    blocks = spans.withColumn("block", F.explode(F.sequence(block_of("start"), block_of("end"))))
+    near = lines.withColumn("block", block_of("line_no")).join(blocks, ["file_path", "block"])
+    return near.where(F.col("line_no").between(F.col("start"), F.col("end")))
+
+
+def _proper_spans(parts: DataFrame) -> DataFrame:
+    """The spans whose lines make a record. Each line is judged alone, with its quotes closed."""
+    number, text, start, end = map(F.col, ("line_no", "line_text", "start", "end"))
+    closed = F.concat(
+        F.when(number > start, '"').otherwise(""),
+        F.when(number < end, F.concat(text, F.lit('\n"'))).otherwise(_without_return(text)),
     )
-    texts = F.sort_array(F.collect_list(F.struct(number, "next_text")))["next_text"]
-    whole = F.concat_ws("\n", F.min_by("line_text", number), texts)
-    candidates = (
-        marked.withColumn("start", F.max(F.when(is_odd, F.struct(number, "gap"))).over(in_file))
-        .where((F.col("gap") == F.col("start.gap")) & (F.col("next_no") == number + 1))
-        .where(number - F.col("start.line_no") < MOST_LINES_PER_RECORD)
-        .groupBy("file_path", "stretch", "width")
-        .agg(F.min(number).alias("line_no"), F.max("next_no").alias("end"), whole.alias("whole"))
-    )
-    record = _without_return(F.col("whole"))
-    is_proper = is_well_formed(record) & (F.size(split_fields(record)) == F.col("width"))
-    joined = candidates.where(is_proper).drop("stretch", "width")
-    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        lines.join(joined, ["file_path", "line_no"], "left")
-        .withColumn("taken_until", F.max("end").over(earlier))
-        .where(number > F.zeroifnull("taken_until"))
-        .withColumn("line_text", F.coalesce("whole", "line_text"))
-        .select(*lines.columns)
+    breaks = end - start
+    is_proper = (
+        (F.count("*") == breaks + 1)
+        & F.bool_and(is_well_formed(closed))
+        & (F.sum(F.size(split_fields(closed))) - breaks == F.col("width"))
     )
+    judged = parts.groupBy("file_path", "start", "end", "width").agg(is_proper.alias("is_proper"))
+    return judged.where("is_proper").select("file_path", "start", "end")
+
+
+def _without_overlaps(spans: DataFrame) -> DataFrame:
+    """Every other one of spans that follow on from each other: a line is in one record only."""
+    in_file = Window.partitionBy("file_path").orderBy("start")
+    is_first = ~F.lag("end").over(in_file).eqNullSafe(F.col("start"))
+    ranked = spans.withColumns({"rank": F.row_number().over(in_file), "is_first": is_first})
+    in_chain = F.col("rank") - F.max(F.when(F.col("is_first"), F.col("rank"))).over(in_file)
+    placed = ranked.withColumn("in_chain", in_chain)
+    return placed.where(F.col("in_chain") % 2 == 0).select(*spans.columns)

@@ -169,6 +169,28 @@ def test_a_cut_quote_costs_one_line_and_quoted_breaks_survive(spark, tmp_path, r
     assert sum("Scan text" in plan for plan in plans) == 2
 
 
+def test_a_record_may_have_any_number_of_quoted_breaks(spark, tmp_path, root):
+    # The long name and the damaged file are made up for the test.
+    name = "line\n" * 12_000 + "end"
+    record = csv_line(person_name=f'"{name}"')
+    damaged = ["odd", 'a,"b', "c", 'd",e']
+    write_files(tmp_path, {"job_id=1/a.csv": [HEADER, record], "job_id=2/a.csv": damaged})
+    tables = ingest_folders(spark, str(tmp_path), root)
+
+    assert rows_of(tables.transactions.read().select("person_name")) == [(name,)]
+    rejected = tables.quarantine.read().select("line_text", "reason")
+    assert_same_rows(rejected, [(line, "bad_header") for line in damaged])
+
+
+def test_a_line_that_ends_one_record_does_not_start_another(spark):
+    # Made-up lines, of which the second and third could each close a quote or open one.
+    texts = ['"a', '"', '"', 'b"']
+    rows = [("f", number, text, 1) for number, text in enumerate(texts, start=2)]
+    lines = spark.createDataFrame(rows, ["file_path", "line_no", "line_text", "width"])
+    joined = landing._join_quoted_breaks(lines).select("line_no", "line_text")
+    assert_same_rows(joined, [(2, '"a\n"'), (4, '"\nb"')])
+
+
 def test_a_rerun_takes_only_new_files(spark, tmp_path, root):
     raw = str(tmp_path / "raw")
     write_files(raw, {"job_id=01234/a.csv": [HEADER, csv_line(), csv_line(), "cut,short"]})
