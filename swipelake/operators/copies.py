@@ -1,10 +1,33 @@
 """Dropping repeated rows from batches and streams, also when one row is much of the input."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from swipelake.operators.joins import attach
+
+# The most 64-bit words in the filter of repeated keys, so that it can always be broadcast.
+_FILTER_WORDS = 1 << 20
+
+
+def flag_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``may_repeat``: true for every row whose ``keys`` occur again, and for a few others.
+
+    Only hashes are shuffled, and the repeated ones set three bits each in a Bloom filter. Rows that
+    are not flagged can skip a grouping by these keys. Nulls are equal. ``rows`` are computed again
+    and must come out the same.
+    """
+    hashed = rows.withColumn("_hash", F.xxhash64(*keys))
+    word = F.pmod("_hash", F.lit(_FILTER_WORDS)).alias("_word")
+    bits = F.expr(" | ".join(f"shiftleft(1L, shiftright(_hash, {at}) & 63)" for at in (40, 46, 52)))
+    repeated = hashed.groupBy("_hash").count().where(F.col("count") > 1)
+    words = repeated.groupBy(word).agg(F.bit_or(bits).alias("_bits"))
+    marked = attach(hashed.select("*", word), words, ["_word"])
+    may_repeat = F.zeroifnull("_bits").bitwiseAND(bits) == bits
+    return marked.withColumn("may_repeat", may_repeat).drop("_hash", "_word", "_bits")
 
 
 def drop_copies(rows: DataFrame, key: str) -> DataFrame:

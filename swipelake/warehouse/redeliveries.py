@@ -10,6 +10,7 @@ from swipelake.domain import PENDING, TRANSACTION_COLUMNS
 from swipelake.functions.conditions import has_status, present
 from swipelake.functions.parsing import read_decimal, read_time
 from swipelake.functions.periods import txn_month
+from swipelake.operators.copies import flag_repeats
 from swipelake.operators.joins import Lookup
 from swipelake.session import run_together
 from swipelake.sources.dataset import with_types
@@ -34,16 +35,18 @@ class CurrentStatuses(NamedTuple):
 def deduplicate(raw: DataFrame, jobs: DataFrame) -> DataFrame:
     """One row for each set of rows with the same raw text, with the job that brought it first.
 
-    Jobs are ordered by registration; those without a known time come last.
+    Jobs are ordered by registration; those without a known time come last. Only rows that may have
+    a copy are sorted and shuffled.
     """
+    flagged, may_repeat = flag_repeats(raw, TRANSACTION_COLUMNS), F.col("may_repeat")
+    single = flagged.where(~may_repeat).select(*TRANSACTION_COLUMNS, "job_id", F.lit(1))
     arrival = F.struct(F.isnull("created_at"), "created_at", "job_id")
     # The aggregation sorts. With a hash in front, nearly every comparison ends after 8 bytes.
-    copies = with_delivery_time(raw, jobs).groupBy(
+    copies = with_delivery_time(flagged.where(may_repeat), jobs).groupBy(
         F.xxhash64(*TRANSACTION_COLUMNS).alias("row_hash"), *TRANSACTION_COLUMNS
     )
-    return copies.agg(
-        F.min(arrival)["job_id"].alias("first_job_id"), F.count("*").alias("copies")
-    ).drop("row_hash")
+    first_job = F.min(arrival)["job_id"].alias("first_job_id")
+    return copies.agg(first_job, F.count("*").alias("copies")).drop("row_hash").union(single)
 
 
 def merge_statuses(raw: DataFrame, jobs: DataFrame, root: str) -> CurrentStatuses:

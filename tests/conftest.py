@@ -1,10 +1,13 @@
 import os
+from collections.abc import Callable, Iterator
+from contextlib import suppress
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from swipelake.operators.joins import BROADCAST_SETTING
-from swipelake.session import build_session
+from swipelake.session import build_session, setting
 from tests import awkward
 from tests.builders import plan_of, write_dataset
 
@@ -82,6 +85,24 @@ def plans(spark, monkeypatch) -> list[str]:
     return seen
 
 
+@pytest.fixture
+def shuffled_bytes(spark) -> Iterator[Callable[[], int]]:
+    """Tells the size of the shuffle files that the test has written so far."""
+    disks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def sizes() -> dict[Path, int]:
+        found = {}
+        for folder in disks.localDirsString():
+            for path in Path(folder).rglob("shuffle_*.data"):
+                with suppress(FileNotFoundError):
+                    found[path] = path.stat().st_size
+        return found
+
+    earlier = sizes()
+    with setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "false"):
+        yield lambda: sum(size for path, size in sizes().items() if path not in earlier)
+
+
 @pytest.fixture
 def nothing_fits_broadcast(spark):
     """Plan every join as if both of its sides were huge."""
