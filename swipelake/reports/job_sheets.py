@@ -22,7 +22,7 @@ from swipelake.reports.job_bundles import count_sheets, stack_reports
 from swipelake.session import stage
 from swipelake.sources import files
 from swipelake.sources.dataset import TABLES, with_types
-from swipelake.sources.job_folders import csv_writer, folder_job_id, job_folder
+from swipelake.sources.job_folders import ROWS_PER_FILE, csv_writer, folder_job_id, job_folder
 from swipelake.sources.literals import no_rows
 
 # The column of each sheet by which its content is checked.
@@ -55,13 +55,22 @@ def publish_job_sheets(txns: DataFrame, job_ids: Collection[str], root: str) ->
     spark, run = txns.sparkSession, f"{root}/run={files.run_stamp()}"
     reports = stage(stack_reports(txns.where(is_among("job_id", job_ids))))
     manifests, headers = stage(count_sheets(reports)), []
+    sizes = manifests.groupBy("sheet_name").agg(F.sum("sheet_rows"), F.max("sheet_rows"))
+    sizes = {name: (total, longest) for name, total, longest in sizes.collect()}
+    # Each job costs a file however short its sheet is, so bytes alone must not decide the tasks.
+    fewest_tasks = min(len(job_ids), 2 * spark.sparkContext.defaultParallelism)
     for name, sheet in SHEETS.items():
         rows = reports.where(F.col("sheet_no") == SHEET_NUMBERS[name])
         headers.append(",".join(reports.schema[name].dataType.names))
-        ties = [name] if sheet.ranked_by else []
-        ordered = rows.withColumn("sheet", F.lit(name)).orderBy(
-            "job_id", "sheet", F.asc_nulls_last("place"), *ties
-        )
+        total, longest = sizes.get(name, (0, 0))
+        tasks = max(fewest_tasks, total // ROWS_PER_FILE + 1)
+        order = [F.asc_nulls_last("place"), *([name] if sheet.ranked_by else [])]
+        if longest > ROWS_PER_FILE:
+            rows = rows.repartitionByRange(tasks, "job_id", *order)
+        else:
+            rows = rows.repartition(tasks, "job_id")
+        named = rows.withColumn("sheet", F.lit(name))
+        ordered = named.sortWithinPartitions("job_id", "sheet", *order)
         shown = as_text(ordered.select("job_id", "sheet", f"{name}.*"))
         csv_writer(shown).partitionBy("job_id", "sheet").save(run, mode="append")
 
@@ -98,7 +107,7 @@ def _totals(spark: SparkSession, root: str) -> DataFrame:
     layouts = [sheet.report(typed).columns for sheet in SHEETS.values()]
     cells = [f"cell_{place}" for place in range(max(map(len, layouts)))]
     rows = _read(spark, root, ", ".join(f"{cell} string" for cell in cells), "csv")
-    rows = rows.withColumn("place", F.struct("file", F.monotonically_increasing_id()))
+    rows = rows.withColumn("place", F.monotonically_increasing_id())
 
     def by_sheet(values: Iterable) -> Column:
         return F.coalesce(*(F.when(F.col("sheet") == name, v) for name, v in zip(SHEETS, values)))
@@ -113,14 +122,34 @@ def _totals(spark: SparkSession, root: str) -> DataFrame:
     covered = by_sheet(cell(layout, *_COUNTS) for layout in layouts).try_cast("long")
     is_ranked = by_sheet(bool(sheet.ranked_by) for sheet in SHEETS.values())
     rank = F.when(is_row & is_ranked, F.col("place"))
-    return rows.groupBy("job_id", "run", F.col("sheet").alias("sheet_name")).agg(
-        F.max(F.when(~is_row, F.concat_ws(",", *cells))).alias("header"),
-        F.count_if(is_row).alias("sheet_rows"),
-        F.zeroifnull(F.sum(F.when(is_row, F.length(cells[0])))).alias("label_chars"),
-        F.sum(figure).cast(TOTAL).alias("figure_total"),
-        F.min_by(figure, rank).alias("first_figure"),
-        F.max_by(figure, rank).alias("last_figure"),
-        F.zeroifnull(F.sum(F.when(is_row, covered))).alias("covered_txns"),
+    keys = ["job_id", "run", "sheet", "file"]
+    values = rows.select(
+        *keys,
+        F.when(~is_row, F.concat_ws(",", *cells)).alias("header"),
+        F.length(cells[0]).alias("chars"),
+        figure.alias("figure"),
+        rank.alias("rank"),
+        covered.alias("covered"),
+    )
+    # With the texts among the keys only numbers are aggregated, for which no row has to be sorted.
+    parts = values.groupBy(*keys, "header").agg(
+        F.count("*").alias("rows"),
+        *(F.sum(name).alias(name) for name in ("chars", "figure", "covered")),
+        F.min_by("figure", "rank").alias("first"),
+        F.max_by("figure", "rank").alias("last"),
+    )
+
+    def of_data(name: str) -> Column:
+        return F.when(F.isnull("header"), F.col(name))
+
+    return parts.groupBy("job_id", "run", F.col("sheet").alias("sheet_name")).agg(
+        F.max("header").alias("header"),
+        F.zeroifnull(F.sum(of_data("rows"))).alias("sheet_rows"),
+        F.zeroifnull(F.sum(of_data("chars"))).alias("label_chars"),
+        F.sum("figure").cast(TOTAL).alias("figure_total"),
+        F.min_by("first", of_data("file")).alias("first_figure"),
+        F.max_by("last", of_data("file")).alias("last_figure"),
+        F.zeroifnull(F.sum(of_data("covered"))).alias("covered_txns"),
     )
 
 

@@ -8,8 +8,10 @@ import pytest
 
 from swipelake.ledger.store import JobLedger
 from swipelake.plans import queries, workflow
+from swipelake.reports import job_sheets
 from swipelake.reports.bundle import SHEETS, run_reports
 from swipelake.sources.dataset import read_transactions
+from tests.builders import frame, txn, typed_frame
 from tests.comparison import assert_same_rows
 
 
@@ -43,6 +45,24 @@ def test_sheets_hold_the_reports_in_order_and_empty_ones_a_header(spark, sample_
     assert min(row.sheet_rows for row in totals.values()) == 0
 
 
+def test_short_sheets_are_written_by_many_tasks_and_long_ones_in_order(spark, root, monkeypatch):
+    monkeypatch.setattr(job_sheets, "ROWS_PER_FILE", 10, raising=False)
+    jobs = [f"j{n}" for n in range(6)]
+    rows = [txn(job_id="j0", merch_name=f"m{n}", txn_amount=str(n)) for n in range(40)]
+    txns = typed_frame(spark, rows + [txn(job_id=job) for job in jobs[1:]])
+    paths = job_sheets.publish_job_sheets(txns, jobs, root)
+
+    short = [path.name for path in Path(root).rglob("sheet=Payment_Method/*.csv")]
+    assert len(short) == len(jobs) and len(set(short)) > 1
+    assert len(list(Path(paths["j0"]).glob("sheet=Merchant_Performance/*.csv"))) > 1
+    _, merchants = read_sheet(paths["j0"], "Merchant_Performance")
+    assert [row[0] for row in merchants] == [f"m{n}" for n in reversed(range(40))]
+    first_job = frame(spark, [("j0", paths["j0"])], "job_id string, processed_path string")
+    totals = job_sheets.check_sheets(spark, root, first_job).where("sheet_no = 2")
+    shown = totals.select("sheet_rows", "figure_total", "first_figure", "last_figure")
+    assert_same_rows(shown, [(40, 780, 39, 0)])
+
+
 def test_without_waiting_jobs_there_are_no_sheets(spark, empty_data):
     assert queries.report_sheets_export(spark, empty_data).collect() == []
 
