@@ -4,7 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar, copy_context
 from typing import Any, TypeVar
 
@@ -76,6 +76,14 @@ def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
         spark.conf.set(name, before)
 
 
+def in_small_splits(spark: SparkSession) -> AbstractContextManager[None]:
+    """Inside this block, a task scans no more of a file than it can sort or shuffle in memory.
+
+    Rows take ten times the room that they do in Parquet, so a split of the usual size would spill.
+    """
+    return setting(spark, "spark.sql.files.maxPartitionBytes", "16m")
+
+
 def shuffle_tasks(spark: SparkSession) -> int:
     """The full width of a shuffle, for work that costs more than its few bytes suggest."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from swipelake.domain import APPROVED, DECLINED, FAILED, PENDING, REVERSED, TRANSACTION_COLUMNS
 from swipelake.functions.conditions import has_status, present
 from swipelake.functions.periods import txn_month
+from swipelake.operators.copies import flag_repeats
 from swipelake.operators.joins import Lookup, attach
 from swipelake.quality.codes import with_repaired_codes
 from swipelake.quality.merchant_names import resolve_merchant_names
 from swipelake.quality.recovery import in_declared_form
 from swipelake.quality.rules import breaks_a_rule, rejected_rows
-from swipelake.session import run_together, short_lived_stages, stage
+from swipelake.session import in_small_splits, run_together, short_lived_stages, stage
 from swipelake.sources.dataset import with_types
 from swipelake.sources.schema import FieldSpec
 from swipelake.sources.versioned import VersionedTable
@@ -60,7 +61,8 @@ def publish_curated(
         by_month = VersionedTable.open(spark, f"{root}/transactions", "txn_month")
         others = VersionedTable.open(spark, f"{root}/excluded")
         writes = partial(by_month.overwrite, standing), partial(others.overwrite, excluded)
-        raw_rows, transactions, left_out = run_together(spark, [raw.count, *writes])
+        with in_small_splits(spark):
+            raw_rows, transactions, left_out = run_together(spark, [raw.count, *writes])
 
     (standing_for,) = transactions.read().agg(F.zeroifnull(F.sum("source_rows"))).first()
     if (accounted := standing_for + left_out.read().count()) != raw_rows:
@@ -72,7 +74,10 @@ def _standing_rows(txns: DataFrame) -> DataFrame:
     """One row per card, time, merchant and amount. Rows that lack one of these all stand.
 
     An approval beats another final status, and that beats Pending. Ties go to the greatest values.
+    Only rows that may have a rival are sorted and shuffled for that.
     """
+    flagged, has_rival = flag_repeats(txns, _IDENTITY), F.col("may_repeat") & present(*_IDENTITY)
+    alone = flagged.where(~has_rival).drop("may_repeat").withColumn("source_rows", F.lit(1))
     others = [name for name in ("job_id", *TRANSACTION_COLUMNS) if name not in _IDENTITY]
     settledness = (
         F.when(has_status(APPROVED), 3)
@@ -80,9 +85,9 @@ def _standing_rows(txns: DataFrame) -> DataFrame:
         .when(has_status(PENDING), 1)
     )
     merged = (
-        txns.where(present(*_IDENTITY))
+        flagged.where(has_rival)
         .groupBy(*_IDENTITY)
         .agg(F.max(F.struct(settledness, *others)).alias("best"), F.count("*").alias("source_rows"))
         .select(*_IDENTITY, *(f"best.{name}" for name in others), "source_rows")
     )
-    return txns.where(~present(*_IDENTITY)).withColumn("source_rows", F.lit(1)).unionByName(merged)
+    return alone.unionByName(merged)

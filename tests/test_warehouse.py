@@ -1,4 +1,5 @@
 import hmac
+import random
 import re
 from datetime import date, datetime
 
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from swipelake.sources.dataset import read_table
 from swipelake.sources.versioned import VersionedTable
-from swipelake.warehouse import curated, incremental, queries, redeliveries
+from swipelake.warehouse import cleansing, curated, incremental, queries, redeliveries
 from swipelake.warehouse.star import IntegrityError, StarSchema
 from tests import awkward, brute_force
 from tests.builders import frame, raw_frame, txn, typed_frame, write_dataset
@@ -58,6 +59,15 @@ def test_curated_rows_are_repaired_merged_and_accounted_for(spark, tmp_path, roo
     assert_same_rows(excluded, [(" n/a", "txn_amount:unreadable"), ("10.00", "failed_job")])
 
 
+def test_rows_without_a_rival_stand_without_a_shuffle(spark, shuffled_bytes):
+    names = [random.Random(n).randbytes(1000).hex() for n in range(500)]
+    rows = [txn(card_number=f"c{n}", person_name=name) for n, name in enumerate(names)]
+    txns = typed_frame(spark, [*rows, txn(card_number="c0", txn_status="Pending")])
+    standing = cleansing._standing_rows(txns).select("person_name", "source_rows")
+    assert_same_rows(standing, [(names[0], 2), *((name, 1) for name in names[1:])])
+    assert shuffled_bytes() < sum(map(len, names)) / 10
+
+
 def test_curating_gives_each_transaction_once(spark, any_data):
     identity = ["card_number", "txn_datetime", "merch_name", "txn_amount"]
     identities = rows_of(queries.curated_transactions(spark, any_data).select(identity).dropna())
