@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from swipelake.domain import TIME_FORMAT, TRANSACTION_COLUMNS
+from swipelake.session import in_small_splits
 from swipelake.sources import files
 from swipelake.sources.literals import no_rows
 
@@ -33,6 +34,10 @@ _READ_OPTIONS = {"header": True, "enforceSchema": False, "multiLine": True}
 _ESCAPED = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
 _EMPTY_ID = "__HIVE_DEFAULT_PARTITION__"
 _MOVES_AT_ONCE = 32
+# Up to this many rows, a shuffle costs next to nothing.
+_FEW_ROWS = 1_000_000
+# So many rows are worth a further file.
+_ROWS_PER_PIECE = 10_000
 
 
 def job_folder(root: str, job_id: str) -> str:
@@ -80,16 +85,28 @@ def replacing_job_folders(spark: SparkSession, root: str) -> Iterator[str]:
 
 
 def write_job(rows: DataFrame, root: str, job_id: str, rows_per_file: int = ROWS_PER_FILE) -> None:
-    """Write the folder of one job anew. Unlike ``write_jobs``, this needs no shuffle."""
+    """Write the folder of one job anew. Unlike ``write_jobs``, this never shuffles."""
     with replacing_job_folders(rows.sparkSession, root) as draft:
         csv_writer(rows, rows_per_file).save(job_folder(draft, job_id))
 
 
+def lies_by_job(rows: DataFrame) -> bool:
+    """Whether many rows are grouped well enough to be written job by job without a shuffle.
+
+    Each task would leave a file for each of its jobs. Counting those reads only ``job_id``.
+    """
+    pieces = rows.select("job_id").groupBy("job_id", F.spark_partition_id()).count()
+    totals = pieces.agg(F.count("*"), F.count_distinct("job_id"), F.zeroifnull(F.sum("count")))
+    piece_count, job_count, row_count = totals.first()
+    return row_count > _FEW_ROWS and piece_count <= 2 * job_count + row_count / _ROWS_PER_PIECE
+
+
 def write_jobs(rows: DataFrame, root: str, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Write the folder of every job in ``rows`` anew, and leave those of other jobs alone."""
-    writer = csv_writer(rows.hint("rebalance", "job_id"), rows_per_file).partitionBy("job_id")
-    with replacing_job_folders(rows.sparkSession, root) as draft:
-        writer.save(draft, mode="append")
+    spark = rows.sparkSession
+    with in_small_splits(spark), replacing_job_folders(spark, root) as draft:
+        grouped = rows if lies_by_job(rows) else rows.hint("rebalance", "job_id")
+        csv_writer(grouped, rows_per_file).partitionBy("job_id").save(draft, mode="append")
 
 
 def read_job(

@@ -49,6 +49,15 @@ def test_rewriting_a_job_leaves_the_others_alone_and_caps_its_files(spark, root)
     assert_same_rows(cities, [("keep", "X"), *[("redo", "Y")] * 5])
 
 
+@pytest.mark.parametrize("job, is_shuffled", [("id div 300000", False), ("id % 20", True)])
+def test_many_rows_are_shuffled_only_if_their_jobs_are_mixed(spark, root, plans, job, is_shuffled):
+    rows = spark.range(0, 1_100_000, 1, 16).selectExpr(f"string({job}) AS job_id", "'X' AS city")
+    job_folders.write_jobs(rows, root)
+    assert ("Exchange" in plans[-1]) == is_shuffled
+    landed = job_folders.read_jobs(spark, root, ["city"])
+    assert_same_rows(landed.groupBy(rows.columns).count(), rows.groupBy(rows.columns).count())
+
+
 def test_a_replaced_delivery_is_kept_and_a_failed_one_leaves_no_trace(spark, root):
     job_folders.write_jobs(raw_frame(spark, [txn(city="First")]), root)
     job_folders.write_job(raw_frame(spark, [txn(city="Second")]).drop("job_id"), root, "j1")
