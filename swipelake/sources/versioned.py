@@ -19,6 +19,7 @@ import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import wraps
+from itertools import accumulate
 from typing import Any
 from urllib.parse import unquote
 
@@ -29,7 +30,7 @@ from pyspark.sql.types import StructType
 from swipelake.operators.joins import Lookup, attach, join_null_safe
 from swipelake.session import checkpoint, checkpoint_and_measure
 from swipelake.sources import files
-from swipelake.sources.literals import no_rows
+from swipelake.sources.literals import literal_rows, no_rows
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _COMMIT_FILE = "commit.json"
@@ -181,24 +182,30 @@ class VersionedTable:
         """Rewrite the partitions that have over twice the files they need, or one that is too long.
 
         Rows are numbered through the files of their partition and cut into equal slices, so even a
-        huge partition is written by many tasks and ends in the fewest files.
+        huge partition is written by many tasks and ends in the fewest files. A task gets a single
+        slice, so its memory does not grow with the table.
         """
         sizes = checkpoint(self.file_sizes())
-        is_scattered = F.count("*") > 2 * F.ceil(F.sum("rows") / rows_per_file)
-        judged = sizes.groupBy("partition").agg(is_scattered | (F.max("rows") > rows_per_file))
-        if not (untidy := [name for name, is_untidy in judged.collect() if is_untidy]):
+        needed = F.ceil(F.sum("rows") / rows_per_file)
+        is_untidy = (F.count("*") > 2 * needed) | (F.max("rows") > rows_per_file)
+        judged = sizes.groupBy("partition").agg(F.when(is_untidy, needed).alias("slices"))
+        if not (untidy := dict(judged.dropna().collect())):
             return self
+        firsts = zip(untidy, accumulate(untidy.values(), initial=0))
+        offsets = [{"partition": name, "offset": first * rows_per_file} for name, first in firsts]
+        offsets = literal_rows(self.spark, offsets, "partition string, offset bigint")
         through = F.sum("rows").over(Window.partitionBy("partition").orderBy("file"))
-        starts = sizes.select("file", through - F.col("rows"), "rows")
+        start = F.col("offset") + through - F.col("rows")
+        starts = sizes.join(offsets, "partition").select("file", start, "rows")
         starts = starts.toDF("_file", "_start", "_rows")
         located = self._scan(
             untidy,
             F.col("_metadata.file_path").alias("_file"),
             F.col("_metadata.row_index").alias("_row"),
         )
-        part = F.floor((F.col("_start") + F.col("_row")) / rows_per_file)
+        part = F.floor((F.col("_start") + F.col("_row")) / rows_per_file).cast("int")
         sliced = attach(located, starts, ["_file"], "inner", load="_rows")
-        sliced = sliced.repartition(self._partition_name(), part).select(*_quoted(self.schema))
+        sliced = sliced.repartitionById(sum(untidy.values()), part).select(*_quoted(self.schema))
         kept = {name: paths for name, paths in self.folders.items() if name not in untidy}
         return replace(self, folders=kept).append(sliced, False, rows_per_file)
 

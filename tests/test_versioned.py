@@ -111,6 +111,15 @@ def test_files_are_filled_only_in_untidy_partitions(spark, root):
     assert filled.folders["tidy"] == table.folders["tidy"] and filled.in_full_files(10) is filled
 
 
+def test_a_task_fills_one_file_however_many_there_are(spark, root):
+    rows = [("k", part, value) for part in ("a", None) for value in range(25)]
+    table = VersionedTable.open(spark, root, "part").append(frame(spark, rows, SCHEMA))
+    filled = table.in_full_files(4)
+    assert_same_rows(filled.read(), rows)
+    tasks = [row.file.rpartition("/part-")[2][:5] for row in filled.file_sizes().collect()]
+    assert len(set(tasks)) == len(tasks) == 14
+
+
 def test_compaction_rewrites_only_scattered_partitions(spark, root):
     rows = [("k", part, value) for value, part in enumerate("abaa")]
     table = VersionedTable.open(spark, root, "part")
