@@ -5,10 +5,15 @@ there, in proportion to their probability after a shorter context, through a bac
 makes the distribution sum to exactly one. What the unigrams free is shared evenly by the unknown
 words, taken to be one more than the known ones, so that gibberish is not mistaken for likely text.
 
-Each length of n-gram has a table, partitioned by the hash of the context, and no n-gram is pruned.
-A very frequent context would overfill its partition, so its n-grams are spread by their own hash.
-Only the figures of such hot word sequences, a million at most, are collected and broadcast. So any
-partition can answer for a hot n-gram, and its tokens are spread as well.
+No n-gram is pruned, and only counts are stored: a partition is weighed when it is opened. The
+longest n-grams are partitioned by the last word of their context, which the shorter n-grams that
+they end in share. So those need no table of their own, and a token backs off where it is.
+
+A very frequent word would overfill its partition, so the word before it decides as well, and so
+on. Where the whole context is that hot, n-grams are spread by their own hash. Only such n-grams,
+all unigrams among them, have tables of shorter lengths, which lend their counts to the partitions
+that need them. Only the figures of hot word sequences, a million at most, are collected and
+broadcast. So any partition can answer for a hot n-gram, and its tokens are spread as well.
 
 Tokens are the words between ASCII white space, with A to Z in lower case, and then one boundary,
 which is also the context of a text's first words. A word is known by its 64-bit hash or, if it is
@@ -19,15 +24,17 @@ import json
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipelake.llm import arrays
 from swipelake.llm.frames import KeyedRows, by_shard, freeing_shuffles, shards_for, store, text_of
-from swipelake.llm.parcels import PARCELS, Exchange, Records, parcel_for, unpack
+from swipelake.llm.parcels import PARCELS, Exchange, Records, parcel_for, stack, take, unpack
 from swipelake.llm.texts import Texts, in_blocks, lower_case
 from swipelake.session import shared_folder, short_lived_stages, stage
 from swipelake.sources import files
@@ -43,12 +50,18 @@ _MAX_HOT_SEQUENCES = 1_000_000
 _HOT_SAMPLE_COUNT = 3000
 _MAX_RANK = 2**16 - 1
 _BOUNDARY = np.uint64(2**64 - 1)
-# The partition of a table that holds figures on hot sequences instead of n-grams.
-_HOT_SHARD = -1
 _COUNT_CLASSES = LARGEST_DISCOUNTED + 3
 # Log probabilities travel as whole numbers of these units, so their sums are the same in any order.
 _COST_UNITS = 2.0**36
 _SUMS = ("n_tokens", "n_known", "base_score", "score")
+# A wave of up to this many shards needs no relay, which would hold its records on disk twice.
+_WAVE_FAN_OUT = 1024
+
+# A step that makes parcels for several readers names the topic of each.
+_TOPICS = f"{PARCELS}, topic string"
+# A tally sums up, for a hot sequence: the n-grams after it, their suffixes, or itself as an n-gram.
+_FOLLOWERS, _SUFFIXES, _ITSELF = range(3)
+_TALLY_KEYS = ("kind", "size", "number", "context", "count_class")
 
 
 @dataclass(frozen=True)
@@ -63,17 +76,17 @@ class Layout:
     common: np.ndarray
     hot: np.ndarray
 
-    def shard_of(self, keys: np.ndarray, if_hot: np.ndarray) -> np.ndarray:
-        """The shard of each key or, where that is hot, of the longer key beside it."""
-        is_hot = arrays.find(keys, self.hot) >= 0
-        return arrays.scale(np.where(is_hot, if_hot, keys), self.exchange.shards)
-
 
 @dataclass(frozen=True)
 class HotFigures:
-    """For one table, by hot sequence: as a context its count and backoff, else its probability."""
+    """For one length of n-gram: the ``discounts`` by count, and the others by hot sequence.
+
+    As a context, a sequence has a count, a divisor and a backoff, and as an n-gram a probability.
+    """
 
+    discounts: np.ndarray
     counts: np.ndarray
+    divisors: np.ndarray
     backoffs: np.ndarray
     probabilities: np.ndarray
 
@@ -112,74 +125,79 @@ def train_katz(
     spark, texts = docs.sparkSession, docs.select(text_of())
     root = root or files.folder_until_exit(spark, f"{shared_folder(spark)}/models")
     layout = _lay_out(texts, order, shard_bytes)
-    levels, totals = [], []
-    # Below the unigrams lies a model that gives every known word probability zero.
-    lower, figures = None, HotFigures(*np.zeros((3, len(layout.hot))))
-    for size in range(1, order + 1):
-        with freeing_shuffles(spark), short_lived_stages(spark):
-            counted = stage(_count(texts, size, layout, lower, figures), "none")
-            classes = _count_classes(counted, layout)
-            freed = good_turing_discounts(classes["ngrams"].sum(axis=0))
-            counts, hot_freed = classes["tokens"].sum(axis=1)[1:], (classes["ngrams"] @ freed)[1:]
-            hot_sums = np.array([counts, hot_freed, classes["lower"].sum(axis=1)[1:]])
-            table = _weigh(counted, size, layout, freed, hot_sums)
-            table.write.parquet(f"{root}/{size}-grams", compression="none")
-        lower = _read_table(spark, root, size)
-        figures = HotFigures(counts, _normalise(*hot_sums)[1], _hot_probabilities(lower, layout))
-        levels.append([values.tolist() for values in vars(figures).values()])
-        totals.append({"tokens": classes["tokens"].sum(), "vocabulary": classes["ngrams"].sum()})
-    saved = {"shards": layout.exchange.shards, "levels": levels}
-    saved |= {"common": layout.common.tolist(), "hot": layout.hot.tolist()}
-    saved |= {name: int(total) for name, total in totals[0].items()}
+    with freeing_shuffles(spark), short_lived_stages(spark):
+        for wave in _waves(layout, fewest=1):
+            table, mode = _count(texts, order, layout, wave), "append" if wave.first else "error"
+            table.write.parquet(f"{root}/{order}-grams", mode, compression="none")
+        sent = stage(_split_off_suffixes(_read(spark, f"{root}/{order}-grams"), layout), "none")
+        for size in range(order - 1, 0, -1):
+            merged = stage(_merge_suffixes(_about(sent, f"{size}-grams"), layout), "none")
+            _about(merged, "table").write.parquet(f"{root}/{size}-grams", compression="none")
+            sent = sent.union(merged)
+        loans = layout.exchange.deliver(_about(sent, "loans")).applyInArrow(_as_one, PARCELS)
+        loans.write.parquet(f"{root}/loans", compression="none")
+        tallies = _collect_tallies(_about(sent, "tallies"))
+    words, levels = _tallies_of(tallies, _FOLLOWERS, 1), _weigh_hot(tallies, order, layout)
+    saved = {
+        "shards": layout.exchange.shards,
+        "levels": [[values.tolist() for values in vars(level).values()] for level in levels],
+        "common": layout.common.tolist(),
+        "hot": layout.hot.tolist(),
+        "tokens": int(words["tokens"].sum()),
+        "vocabulary": int(words["ngrams"].sum()),
+    }
     files.write_text(spark, f"{root}/model.json", json.dumps(saved))
     return KatzModel.load(spark, root)
 
 
-def score_katz(docs: DataFrame, model: KatzModel, waves: int = 2) -> DataFrame:
+def score_katz(docs: DataFrame, model: KatzModel, waves: int = 3) -> DataFrame:
     """For every row: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
 
     ``score`` is the log10 probability of the whole text. Every token asks the table of the longest
-    n-grams. If it is not found there, it takes its context's backoff weight and moves on to the
-    next table without its first word. ``base_score`` is that of an additive unigram model.
-    The first table is asked in ``waves``, some of its shards at a time, to need less disk.
+    n-grams. If it is not found there, it takes its context's backoff weight and asks again without
+    its first word. ``base_score`` is that of an additive unigram model. The first table is asked
+    in at least so many ``waves``, some of its shards at a time, to need less disk.
 
     A null or empty text is one boundary token. Repeated rows and null ids each get their own row,
     other columns are ignored, and no rows give no rows.
     """
-    keyed = KeyedRows(docs.select("doc_id", "text")).rows
+    spark, keyed = docs.sparkSession, KeyedRows(docs.select("doc_id", "text")).rows
     layout, order = model.layout, len(model.levels)
     replies = Exchange(shards_for(layout.exchange.shards, 4))
 
-    def ask(shards: range, block: pa.RecordBatch) -> pa.Table:
+    def ask(wave: _Wave, block: pa.RecordBatch) -> Records:
         grams, offsets = _Grams.of_texts(block, order, layout)
         keys = np.repeat(block["row_key"].to_numpy(), np.diff(offsets))
-        homes = grams.shards_to_ask(layout, keys)
-        due = np.flatnonzero((homes >= shards.start) & (homes < shards.stop))
-        asked = grams.take(due).records(row_key=keys[due], is_open=np.ones(len(due), bool))
-        return layout.exchange.pack(asked, homes[due])
-
-    def parcels(outcomes: list[DataFrame], is_reply: bool) -> DataFrame:
-        together = reduce(DataFrame.union, outcomes)
-        return together.where(F.col("is_reply") == is_reply).drop("is_reply")
-
-    texts, everywhere = keyed.select("row_key", text_of("row.text")), range(layout.exchange.shards)
-    width, latest = shards_for(len(everywhere), waves), []
-    for part in (everywhere[start : start + width] for start in everywhere[::width]):
-        tokens = _map_blocks(texts, partial(ask, part), PARCELS)
-        latest.append(store(_look_up(tokens, model, order, part, replies)))
-    outcomes = list(latest)
-    for size in range(order - 1, 0, -1):
-        latest = [store(_look_up(parcels(latest, False), model, size, everywhere, replies))]
-        outcomes += latest
+        due, shards = wave.select(grams.shards_to_ask(layout, keys))
+        return grams.take(due).records(row_key=keys[due], shard=shards)
 
-    def add_up(parcels: pa.Table) -> pa.Table:
+    def add_up(parcels: pa.Table) -> Records:
         parts = unpack(parcels)
         firsts, rows = arrays.group(arrays.mix(parts["row_key"]))
         totals = {name: _sum_by(rows, parts[name]) for name in _SUMS}
-        return pa.table({"row_key": parts["row_key"].take(firsts), **totals})
+        return {"row_key": parts["row_key"].take(firsts), **totals}
+
+    def subtotal(parcels: pa.Table) -> pa.Table:
+        return _on("sums", parcel_for(parcels["shard"][0].as_py(), add_up(parcels)))
+
+    def look_up(tokens: DataFrame, size: int, wave: _Wave) -> DataFrame:
+        # With many shards there is nearly a reply per token, so only their sums by row are kept.
+        with freeing_shuffles(spark), short_lived_stages(spark):
+            found = stage(_look_up(tokens, model, size, wave, replies), "none")
+            sums = replies.deliver(_about(found, "replies")).applyInArrow(subtotal, _TOPICS)
+            return store(sums.union(found.where(F.col("topic") != "replies")))
+
+    texts, answered = keyed.select("row_key", text_of("row.text")), []
+    for wave in _waves(layout, waves):
+        answered.append(look_up(_send(texts, partial(ask, wave), layout, wave), order, wave))
+    outcomes = reduce(DataFrame.union, answered)
+    for size in range(order - 1, 0, -1):
+        passed_on = _about(outcomes, f"{size}-grams")
+        outcomes = outcomes.union(look_up(passed_on, size, _Wave(0, layout.exchange)))
 
     schema = ", ".join(["row_key long", *(f"{name} double" for name in _SUMS)])
-    scores = replies.deliver(parcels(outcomes, True)).applyInArrow(add_up, schema)
+    by_row = by_shard(_about(outcomes, "sums"), replies.shards)
+    scores = by_row.applyInArrow(lambda parcels: pa.table(add_up(parcels)), schema)
     return scores.join(keyed.select("row_key", "row.doc_id"), "row_key").select(
         "doc_id",
         *(F.col(name).cast("long") for name in ("n_tokens", "n_known")),
@@ -229,7 +247,8 @@ class _Grams:
         return grams, offsets
 
     @classmethod
-    def of_records(cls, records: Records, size: int, layout: Layout) -> "_Grams":
+    def of_records(cls, records: Records, layout: Layout) -> "_Grams":
+        size = sum(name.startswith("rank_") for name in records)
         ranks = [records.pop(f"rank_{place}") for place in range(size)]
         hashes = [records.pop(f"rare_{place}") for place in range(size)]
         for rare, rank in zip(hashes, ranks):
@@ -249,25 +268,101 @@ class _Grams:
         parts = (self.hashes, self.ranks)
         return _Grams(*([column.take(rows) for column in part[start:]] for part in parts))
 
+    def merged(self, counts: np.ndarray | None = None) -> tuple["_Grams", np.ndarray, np.ndarray]:
+        """The distinct n-grams in the order of their keys, their counts, and which each row is."""
+        firsts, numbers = arrays.group(self.key())
+        return self.take(firsts), np.bincount(numbers, counts).astype(np.int64), numbers
+
+    def homes(self, layout: Layout) -> tuple[np.ndarray, np.ndarray]:
+        """The shard of each n-gram, and the number of its context among the hot ones or -1.
+
+        The shortest end of the context that is not hot decides; without one, the n-gram itself.
+        """
+        grams, rows = self, np.arange(len(self.hashes[0]))
+        keys, found = np.zeros(len(rows), np.uint64), np.zeros(len(rows), np.int32)
+        for start in reversed(range(len(self.hashes) - 1)):
+            keys[rows] = ends = grams.key(start, -1)
+            found = arrays.find(ends, layout.hot)
+            hot = np.flatnonzero(found >= 0)
+            grams, rows, found = grams.take(hot), rows.take(hot), found.take(hot)
+        contexts = np.full(len(keys), -1, np.int32)
+        keys[rows], contexts[rows] = grams.key(), found
+        return arrays.scale(keys, layout.exchange.shards), contexts
+
     def shards_to_ask(self, layout: Layout, row_keys: np.ndarray) -> np.ndarray:
         """Where each n-gram is stored or, if it is hot, a shard that its row chooses."""
-        keys = self.key()
-        shards = layout.shard_of(self.key(0, -1), keys)
-        hot = np.flatnonzero(arrays.find(keys, layout.hot) >= 0)
+        shards, contexts = self.homes(layout)
+        hot = np.flatnonzero(contexts >= 0)
+        hot = hot[arrays.find(self.take(hot).key(), layout.hot) >= 0]
         shards[hot] = arrays.scale(arrays.mix(row_keys[hot]), layout.exchange.shards)
         return shards
 
 
+class _Wave(NamedTuple):
+    """The shards from ``first`` on, which its ``exchange`` numbers from zero."""
+
+    first: int
+    exchange: Exchange
+
+    def select(self, shards: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The rows whose shard is in the wave, and its number there."""
+        due = np.flatnonzero((shards >= self.first) & (shards < self.first + self.exchange.shards))
+        return due, (shards.take(due) - self.first).astype(np.int32)
+
+
+class _Level(NamedTuple):
+    """The n-grams of one length in a partition, and the numbers of their hot ``contexts``.
+
+    The rows whose context is not hot are ``cold``, and have their ``suffixes`` in the next level.
+    """
+
+    grams: _Grams
+    counts: np.ndarray
+    contexts: np.ndarray
+    cold: np.ndarray
+    suffixes: np.ndarray
+
+
+class _Weights(NamedTuple):
+    """A level's n-grams and their probabilities, and its cold contexts with their figures."""
+
+    keys: np.ndarray
+    probabilities: np.ndarray
+    contexts: np.ndarray
+    counts: np.ndarray
+    backoffs: np.ndarray
+
+
+def _waves(layout: Layout, fewest: int) -> list[_Wave]:
+    """Up to three times the ``fewest``: enough to do without a relay, or else to make up for it."""
+    shards = layout.exchange.shards
+    width = shards_for(shards, min(max(fewest, shards_for(shards, _WAVE_FAN_OUT)), 3 * fewest))
+    firsts = range(0, shards, width)
+    return [_Wave(first, Exchange(min(width, shards - first), _WAVE_FAN_OUT)) for first in firsts]
+
+
 def _map_blocks(
-    texts: DataFrame, work: Callable[[pa.RecordBatch], pa.Table], schema: str
+    texts: DataFrame, work: Callable[[pa.RecordBatch], pa.Table], schema: str, blocks: int = 1
 ) -> DataFrame:
     def each_block(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in in_blocks(batches, _BLOCK_BYTES):
+        for block in in_blocks(batches, blocks * _BLOCK_BYTES):
             yield from work(block).to_batches()
 
     return texts.mapInArrow(each_block, schema)
 
 
+def _send(
+    texts: DataFrame, select: Callable[[pa.RecordBatch], Records], layout: Layout, wave: _Wave
+) -> DataFrame:
+    """The parcels of a wave. The smaller its share of a block, the more blocks share a parcel."""
+
+    def pack(blocks: pa.RecordBatch) -> pa.Table:
+        records = stack(map(select, in_blocks([blocks], _BLOCK_BYTES)))
+        return wave.exchange.pack(records, records.pop("shard"))
+
+    return _map_blocks(texts, pack, PARCELS, round(layout.exchange.shards / wave.exchange.shards))
+
+
 def _lay_out(texts: DataFrame, order: int, shard_bytes: int) -> Layout:
     """Find in a sample the common words, and the sequences that would fill a quarter of a shard.
 
@@ -297,64 +392,155 @@ def _lay_out(texts: DataFrame, order: int, shard_bytes: int) -> Layout:
     return Layout(plain.exchange, keys[words == 1][:_MAX_RANK], hot)
 
 
-def _count(
-    texts: DataFrame, size: int, layout: Layout, lower: DataFrame | None, hot: HotFigures
-) -> DataFrame:
-    """Parcels by context of each n-gram's ``count`` and its ``lower``-order probability.
+def _count(texts: DataFrame, order: int, layout: Layout, wave: _Wave) -> DataFrame:
+    """A wave's partitions of the table of the longest n-grams."""
 
-    An n-gram is counted where the table below holds the same n-gram without its first word.
+    def count_block(block: pa.RecordBatch) -> Records:
+        grams, _ = _Grams.of_texts(block, order, layout)
+        due, shards = wave.select(grams.homes(layout)[0])
+        firsts, numbers = arrays.group(grams.key().take(due))
+        counts = _narrow(np.bincount(numbers))
+        return grams.take(due.take(firsts)).records(count=counts, shard=shards.take(firsts))
+
+    def merge(parcels: pa.Table) -> pa.Table:
+        records = unpack(parcels)
+        grams, counts, _ = _Grams.of_records(records, layout).merged(records["count"])
+        return _close(wave.first + parcels["shard"][0].as_py(), grams, counts)
+
+    partial_counts = _send(texts, count_block, layout, wave)
+    return wave.exchange.deliver(partial_counts).applyInArrow(merge, PARCELS)
+
+
+def _close(shard: int, grams: _Grams, counts: np.ndarray) -> pa.Table:
+    """A partition, roughly by context. A context word that repeats the one above is left blank."""
+    last_words, contexts = arrays.mix(grams.key(-2, -1)), arrays.mix(grams.key(0, -1))
+    order = arrays.order_of(last_words >> 42 << 42 | contexts >> 44 << 22)
+    grams = grams.take(order)
+    for hashes, ranks in zip(grams.hashes[:-1], grams.ranks):
+        is_new = arrays.changes(hashes)
+        hashes *= is_new
+        ranks *= is_new
+    return parcel_for(shard, grams.records(count=_narrow(counts).take(order)))
+
+
+def _open(partition: pa.Table | pa.RecordBatch, layout: Layout) -> tuple[_Grams, np.ndarray]:
+    """The n-grams and counts that ``_close`` has stored."""
+    records = unpack(partition)
+    grams = _Grams.of_records(records, layout)
+    for hashes, ranks in zip(grams.hashes[:-1], grams.ranks):
+        above = np.maximum.accumulate(np.arange(len(hashes)) * (hashes != 0))
+        hashes[:], ranks[:] = hashes.take(above), ranks.take(above)
+    return grams, records["count"].astype(np.int64)
+
+
+def _unfold(grams: _Grams, counts: np.ndarray, layout: Layout) -> list[_Level]:
+    """A partition's n-grams and then ever shorter ones, down to the unigrams.
+
+    A shorter n-gram whose context is hot occurs in other partitions too: its count is only a part.
+    """
+    contexts = grams.homes(layout)[1]
+    cold = np.flatnonzero(contexts < 0)
+    if len(grams.hashes) == 1:
+        return [_Level(grams, counts, contexts, cold, cold)]
+    *shorter, suffixes = grams.take(cold, start=1).merged(counts.take(cold))
+    return [_Level(grams, counts, contexts, cold, suffixes), *_unfold(*shorter, layout)]
+
+
+def _hand_down(shard: int, levels: list[_Level], layout: Layout) -> Iterator[pa.Table]:
+    """A partition's tallies, and its parts of the counts in the tables of shorter n-grams.
+
+    A part names either the hot context, its ``parent``, whose backoff depends on the whole count,
+    or the ``borrower`` that needs the whole count and its ``place`` there.
     """
 
-    def count_block(block: pa.RecordBatch) -> pa.Table:
-        grams, _ = _Grams.of_texts(block, size, layout)
-        firsts, numbers = arrays.group(grams.key())
-        grams = grams.take(firsts)
-        suffixes = grams.key(1)
-        shards = np.where(
-            arrays.find(suffixes, layout.hot) >= 0,
-            arrays.scale(grams.key(), layout.exchange.shards),
-            layout.shard_of(grams.key(1, -1), suffixes),
+    def send(grams: _Grams, counts: np.ndarray, **address: np.ndarray | int) -> pa.Table:
+        names = ("parent", "borrower", "place")
+        address = {name: np.full(len(counts), address.get(name, -1), np.int32) for name in names}
+        records = grams.records(count=_narrow(counts), **address)
+        shards = arrays.scale(grams.key(), layout.exchange.shards)
+        return _on(f"{len(grams.hashes)}-grams", layout.exchange.pack(records, shards))
+
+    grams, counts, contexts, *_ = levels[0]
+    size, hot = len(levels), np.flatnonzero(contexts >= 0)
+    numbers = arrays.find(grams.take(hot).key(), layout.hot)
+    yield _tally(_FOLLOWERS, size, contexts, contexts, counts)
+    yield _tally(_ITSELF, size, numbers, contexts[hot], counts[hot])
+    if size > 1:
+        yield send(grams.take(hot, start=1), counts[hot], parent=contexts[hot])
+    for grams, counts, contexts, cold, _ in levels[1:]:
+        hot = np.flatnonzero(contexts >= 0)
+        yield _tally(_FOLLOWERS, len(grams.hashes), contexts[cold], contexts[cold], counts[cold])
+        yield send(grams.take(hot), counts[hot], borrower=shard, place=np.arange(len(hot)))
+
+
+def _split_off_suffixes(table: DataFrame, layout: Layout) -> DataFrame:
+    """What all partitions of the longest n-grams hand down."""
+
+    def each_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for partition in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
+            levels = _unfold(*_open(partition, layout), layout)
+            for parcels in _hand_down(partition["shard"][0].as_py(), levels, layout):
+                yield from parcels.to_batches()
+
+    return table.mapInArrow(each_partition, _TOPICS)
+
+
+def _merge_suffixes(parts: DataFrame, layout: Layout) -> DataFrame:
+    """A table of shorter n-grams, the whole counts that it lends, and what it hands down."""
+
+    def merge(parcels: pa.Table) -> pa.Table:
+        shard, records = parcels["shard"][0].as_py(), unpack(parcels)
+        grams, counts, rows = _Grams.of_records(records, layout).merged(records["count"])
+        levels, lent = _unfold(grams, counts, layout), np.flatnonzero(records["borrower"] >= 0)
+        size, contexts = len(levels), levels[0].contexts
+        loans = {"place": records["place"][lent], "count": _narrow(counts[rows[lent]])}
+        loans["size"] = _narrow(np.full(len(lent), size))
+        return pa.concat_tables(
+            [
+                _on("table", _close(shard, grams, counts)),
+                _on("loans", layout.exchange.pack(loans, records["borrower"][lent])),
+                _tally(_SUFFIXES, size + 1, records["parent"], contexts[rows], counts[rows]),
+                *_hand_down(shard, levels, layout),
+            ]
         )
-        return layout.exchange.pack(grams.records(count=_narrow(np.bincount(numbers))), shards)
 
-    def merge(parcels: pa.Table, shorter: pa.Table | None) -> pa.Table:
-        if len(parcels) == 0:
-            return parcels
-        records = unpack(parcels)
-        grams = _Grams.of_records(records, size, layout)
-        firsts, numbers = arrays.group(grams.key())
-        grams, counts = grams.take(firsts), np.bincount(numbers, records["count"]).astype(np.int64)
-        suffixes = grams.key(1)
-        below = arrays.pick(hot.probabilities, arrays.find(suffixes, layout.hot), 0)
-        if shorter:
-            entries = unpack(shorter)
-            found = arrays.find_hashes(suffixes, _Grams.of_records(entries, size - 1, layout).key())
-            below = np.maximum(below, arrays.pick(entries["probability"], found, 0))
-
-        context = arrays.find(grams.key(0, -1), layout.hot) + 1
-        cells = context * _COUNT_CLASSES + np.minimum(counts, _COUNT_CLASSES - 1)
-        used = np.flatnonzero(np.bincount(cells))
-        values = {"ngrams": np.ones(len(cells)), "tokens": counts, "lower": below}
-        summary = {"cell": used} | {name: np.bincount(cells, values[name])[used] for name in values}
-        homes = layout.shard_of(grams.key(0, -1), grams.key())
-        onward = layout.exchange.pack(grams.records(count=_narrow(counts), lower=below), homes)
-        return pa.concat_tables([onward, parcel_for(_HOT_SHARD, summary)])
-
-    partial_counts = layout.exchange.deliver(_map_blocks(texts, count_block, PARCELS))
-    if lower is None:
-        return partial_counts.applyInArrow(lambda parcels: merge(parcels, None), PARCELS)
-    return partial_counts.cogroup(_by_partition(lower, layout)).applyInArrow(merge, PARCELS)
-
-
-def _count_classes(counted: DataFrame, layout: Layout) -> dict[str, np.ndarray]:
-    """Sums by count: a row for all contexts that are not hot, and then one for each that is."""
-    names = ("ngrams", "tokens", "lower")
-    cells = _hot_records(counted, "cell long, ngrams double, tokens double, lower double")
-    found = cells.groupBy("cell").agg(*(F.sum(name).alias(name) for name in names)).toArrow()
-    sums = {name: np.zeros((len(layout.hot) + 1, _COUNT_CLASSES)) for name in names}
-    for name, values in sums.items():
-        values.put(found["cell"].to_numpy(), found[name].to_numpy())
-    return sums
+    return layout.exchange.deliver(parts).applyInArrow(merge, _TOPICS)
+
+
+def _tally(
+    kind: int, size: int, numbers: np.ndarray, contexts: np.ndarray, counts: np.ndarray
+) -> pa.Table:
+    """N-grams and their tokens by count and by the number of a hot sequence; -1 is all others."""
+    cells = (numbers + 1) * _COUNT_CLASSES + np.minimum(counts, _COUNT_CLASSES - 1)
+    ngrams = np.bincount(cells)
+    used, context_of_cell = np.flatnonzero(ngrams), np.zeros_like(ngrams)
+    context_of_cell[cells] = contexts * (numbers >= 0)
+    tallies = {
+        "kind": np.full_like(used, kind),
+        "size": np.full_like(used, size),
+        "number": used // _COUNT_CLASSES - 1,
+        "context": context_of_cell[used],
+        "count_class": used % _COUNT_CLASSES,
+        "ngrams": ngrams[used],
+        "tokens": np.bincount(cells, counts)[used].astype(np.int64),
+    }
+    return _on("tallies", parcel_for(0, tallies))
+
+
+def _collect_tallies(parcels: DataFrame) -> Records:
+    def each_batch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch(unpack(batch))
+
+    names = (*_TALLY_KEYS, "ngrams", "tokens")
+    tallies = parcels.mapInArrow(each_batch, ", ".join(f"{name} long" for name in names))
+    found = tallies.groupBy(*_TALLY_KEYS).sum("ngrams", "tokens").toDF(*names).toArrow()
+    found = found.sort_by([(name, "ascending") for name in _TALLY_KEYS])
+    return {name: found[name].to_numpy() for name in names}
+
+
+def _tallies_of(tallies: Records, kind: int, size: int) -> Records:
+    return take(tallies, np.flatnonzero((tallies["kind"] == kind) & (tallies["size"] == size)))
 
 
 def _normalise(
@@ -368,104 +554,141 @@ def _normalise(
     return counts + extra, (freed + extra) / (counts + extra) / np.maximum(1 - lower, 1e-15)
 
 
-def _weigh(
-    counted: DataFrame, size: int, layout: Layout, freed: np.ndarray, hot_sums: np.ndarray
-) -> DataFrame:
-    """A table: each n-gram's ``probability``, and its context's ``total`` and ``backoff``."""
+def _weigh_hot(tallies: Records, order: int, layout: Layout) -> list[HotFigures]:
+    """The figures of every length of n-gram, from the unigrams up."""
 
-    def weigh(parcels: pa.Table) -> pa.Table:
-        records = unpack(parcels)
-        grams = _Grams.of_records(records, size, layout)
-        order = arrays.order_of(grams.key(0, -1))
-        grams, counts = grams.take(order), records["count"][order].astype(np.int64)
-        contexts, discounts = grams.key(0, -1), freed.take(counts, mode="clip")
-        firsts = np.flatnonzero(arrays.changes(contexts))
-        values = counts, discounts, records["lower"][order]
-        sums = np.array([np.add.reduceat(column, firsts) for column in values])
-        hot = arrays.find(contexts[firsts], layout.hot)
-        sums[:, hot >= 0] = hot_sums[:, hot[hot >= 0]]
-
-        sizes = np.diff(firsts, append=len(order))
-        totals, divisors, backoffs = (each.repeat(sizes) for each in (sums[0], *_normalise(*sums)))
-        probabilities = (counts - discounts) / divisors
-        entries = grams.records(probability=probabilities, total=totals, backoff=backoffs)
-        hot = arrays.find(grams.key(), layout.hot)
-        of_hot = {"number": hot[hot >= 0], "probability": probabilities[hot >= 0]}
-        shard = parcels["shard"][0].as_py()
-        return pa.concat_tables([parcel_for(shard, entries), parcel_for(_HOT_SHARD, of_hot)])
+    def by_sequence(rows: Records, values: np.ndarray) -> np.ndarray:
+        return np.bincount(rows["number"] + 1, values, len(layout.hot) + 1)[1:].astype(float)
 
-    by_context = layout.exchange.deliver(counted.where(F.col("shard") != _HOT_SHARD))
-    return by_context.applyInArrow(weigh, PARCELS)
+    def probabilities(rows: Records, discounts: np.ndarray, divisors: np.ndarray) -> np.ndarray:
+        kept = rows["tokens"] - rows["ngrams"] * discounts[rows["count_class"]]
+        return by_sequence(rows, kept / divisors[rows["context"]])
+
+    # Unigrams have no suffixes, so nothing is looked up in the figures below theirs.
+    levels, discounts, divisors = [], np.zeros(0), np.zeros(0)
+    for size in range(1, order + 1):
+        lower = probabilities(_tallies_of(tallies, _SUFFIXES, size), discounts, divisors)
+        seen = _tallies_of(tallies, _FOLLOWERS, size)
+        classes, counts = seen["count_class"], by_sequence(seen, seen["tokens"])
+        discounts = good_turing_discounts(np.bincount(classes, seen["ngrams"], _COUNT_CLASSES))
+        freed = by_sequence(seen, seen["ngrams"] * discounts[classes])
+        divisors, backoffs = _normalise(counts, freed, lower)
+        own = probabilities(_tallies_of(tallies, _ITSELF, size), discounts, divisors)
+        levels.append(HotFigures(discounts, counts, divisors, backoffs, own))
+    return levels
+
+
+def _weigh(partition: pa.Table, figures: list[HotFigures], layout: Layout) -> list[_Weights]:
+    """The weights of every length of n-gram in a partition with its loans, from the unigrams up."""
+    table, lent = (partition.filter(pc.equal(partition["topic"], on)) for on in ("table", "loans"))
+    if len(table) == 0:
+        nothing = _Grams(*([np.zeros(0, kind)] * len(figures) for kind in (np.uint64, np.uint16)))
+        table = _close(0, nothing, np.zeros(0, np.int64))
+    levels, loans = _unfold(*_open(table, layout), layout), lent and unpack(lent)
+    weights, probabilities = [], np.zeros(0)
+    for length, hot in enumerate(figures, start=1):
+        grams, counts, hot_contexts, cold, suffixes = levels.pop()
+        if loans:
+            is_due = loans["size"] == length
+            borrowing = np.flatnonzero(hot_contexts >= 0)
+            counts[borrowing[loans["place"][is_due]]] = loans["count"][is_due]
+        discounts, contexts = hot.discounts.take(counts, mode="clip"), grams.key(0, -1).take(cold)
+        firsts, numbers = arrays.group(contexts)
+        values = counts.take(cold), discounts.take(cold), probabilities.take(suffixes)
+        sums = [np.bincount(numbers, column) for column in values]
+        (cold_divisors, backoffs), divisors = _normalise(*sums), hot.divisors.take(hot_contexts)
+        divisors[cold] = cold_divisors.take(numbers)
+        probabilities = (counts - discounts) / divisors
+        weights.append(_Weights(grams.key(), probabilities, contexts[firsts], sums[0], backoffs))
+    return weights
 
 
 def _look_up(
-    tokens: DataFrame, model: KatzModel, size: int, shards: range, replies: Exchange
+    tokens: DataFrame, model: KatzModel, size: int, wave: _Wave, replies: Exchange
 ) -> DataFrame:
-    """One step of the recursion: replies with sums by row, and the tokens for the next table.
-
-    A token that is no longer open still goes as far as the bigrams. Each token is once the context
-    of another there, and the total of a context is the count that the baseline needs.
-    """
-    layout, hot = model.layout, model.levels[size - 1]
+    """What one table knows: replies with sums by row, and the tokens for the shorter tables."""
+    layout, figures, is_longest = model.layout, model.levels[:size], size == len(model.levels)
     baseline_total = model.tokens + BASELINE_PRIOR * (model.vocabulary + 1)
-    unknown_words = model.vocabulary + 1
+    # What the unigrams free is shared by the unknown words.
+    sharing = model.vocabulary + 1 if size == 1 else 1
+
+    def baseline(words: np.ndarray, bigrams: _Weights) -> Records:
+        """Each token is once the word before another, and its count is that of this context."""
+        found = arrays.find(words, np.concatenate([layout.hot, bigrams.contexts]))
+        counts = np.concatenate([figures[1].counts, bigrams.counts, [0]])
+        return {
+            "n_tokens": np.ones(len(words), bool),
+            "n_known": (counts > 0).take(found),
+            "base_score": _cost((counts + BASELINE_PRIOR) / baseline_total).take(found),
+        }
+
+    def pass_on(grams: _Grams, keys: np.ndarray) -> pa.Table:
+        records, shards = grams.records(row_key=keys), grams.shards_to_ask(layout, keys)
+        return _on(f"{len(grams.hashes)}-grams", layout.exchange.pack(records, shards))
 
     def answer(parcels: pa.Table, partition: pa.Table) -> pa.Table:
         if len(parcels) == 0:
-            return _marked(parcels, is_reply=False)
-        asked = unpack(parcels)
-        grams, keys = _Grams.of_records(asked, size, layout), asked["row_key"]
-        is_found, factors, totals = _consult(grams, partition, layout, hot)
-        if size == 1:
-            factors = np.where(is_found, factors, factors / unknown_words)
-        is_open, firsts = asked["is_open"], np.flatnonzero(arrays.changes(keys))
-        per_token = {"score": _cost(factors) * is_open}
-        if size == 2:
-            per_token["base_score"] = _cost((totals + BASELINE_PRIOR) / baseline_total)
-            per_token["n_tokens"], per_token["n_known"] = totals >= 0, totals > 0
-        sums = {"row_key": keys[firsts]} | dict.fromkeys(_SUMS, np.zeros(len(firsts), np.int64))
-        sums |= {name: np.add.reduceat(values, firsts) for name, values in per_token.items()}
+            return _on("replies", parcels)
+        weights, asked = _weigh(partition, figures, layout), unpack(parcels)
+        grams, keys = _Grams.of_records(asked, layout), asked["row_key"]
+        per_token = baseline(grams.hashes[-2], weights[1]) if is_longest else {}
+        costs, rows, onward = np.zeros(len(keys), np.int64), np.arange(len(keys)), []
+        for length in range(size, 0, -1):
+            known, hot = weights[length - 1], figures[length - 1]
+            factors = _probabilities(grams.key(), known, hot, layout)
+            missed = np.flatnonzero(factors == 0)
+            grams = grams.take(missed)
+            contexts, listed = grams.homes(layout)[1], _find(grams.key(0, -1), known.contexts)
+            factors[missed] = arrays.pick(known.backoffs, listed, 1)
+            if length == size:
+                factors[missed] *= arrays.pick(hot.backoffs, contexts, 1) / sharing
+                staying = np.arange(len(missed))
+            else:
+                staying, leaving = np.flatnonzero(contexts < 0), np.flatnonzero(contexts >= 0)
+                onward.append(pass_on(grams.take(leaving), keys[rows[missed[leaving]]]))
+            costs[rows] += _cost(factors)
+            grams, rows = grams.take(staying, start=1), rows[missed[staying]]
+
+        firsts = np.flatnonzero(arrays.changes(keys))
+        sums = {"row_key": keys[firsts]} | dict.fromkeys(_SUMS, np.zeros(len(firsts), np.uint8))
+        for name, values in (per_token | {"score": costs}).items():
+            total = np.add.reduceat(values, firsts)
+            # The same costs recur, which a parcel compresses only if they are floats.
+            sums[name] = _narrow(total) if values.dtype == bool else total.astype(float)
         answers = replies.pack(sums, arrays.scale(arrays.mix(keys[firsts]), replies.shards))
+        return pa.concat_tables([_on("replies", answers), *onward])
+
+    def stored(name: str, topic: str) -> DataFrame:
+        parcels = _read(tokens.sparkSession, f"{model.root}/{name}")
+        shard, last = F.col("shard"), wave.first + wave.exchange.shards - 1
+        due = parcels.where(shard.between(wave.first, last))
+        return due.withColumns({"shard": shard - wave.first, "topic": F.lit(topic)})
+
+    table = stored(f"{size}-grams", "table")
+    table = table.union(stored("loans", "loans")) if is_longest else table
+    together = wave.exchange.deliver(tokens).cogroup(by_shard(table, wave.exchange.shards))
+    return together.applyInArrow(answer, _TOPICS)
 
-        is_open &= ~is_found
-        going = np.flatnonzero((is_open | (size > 2)) & (size > 1))
-        shorter = grams.take(going, start=min(size - 1, 1))
-        passed_on = shorter.records(row_key=keys[going], is_open=is_open[going])
-        onward = layout.exchange.pack(passed_on, shorter.shards_to_ask(layout, keys[going]))
-        return pa.concat_tables([_marked(answers, is_reply=True), _marked(onward, is_reply=False)])
-
-    table = _read_table(tokens.sparkSession, model.root, size)
-    table = table.where(F.col("shard").between(shards[0], shards[-1]))
-    together = layout.exchange.deliver(tokens).cogroup(_by_partition(table, layout))
-    return together.applyInArrow(answer, f"{PARCELS}, is_reply boolean")
-
-
-def _consult(
-    grams: _Grams, partition: pa.Table, layout: Layout, hot: HotFigures
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Which n-grams are known, their probabilities or else backoffs, and their contexts' counts."""
-    keys, contexts = grams.key(), grams.key(0, -1)
-    place = arrays.find(contexts, layout.hot)
-    factors, totals = arrays.pick(hot.backoffs, place, 1), arrays.pick(hot.counts, place, 0)
-    probabilities = arrays.pick(hot.probabilities, arrays.find(keys, layout.hot), 0)
-    if len(partition):
-        entries = unpack(partition)
-        known = _Grams.of_records(entries, len(grams.hashes), layout)
-        rows = arrays.find_hashes(keys, known.key())
-        np.copyto(probabilities, entries["probability"][rows], where=rows >= 0)
-        # The entries are in the order of their contexts.
-        listed, missed = known.key(0, -1), np.flatnonzero(rows < 0)
-        nearest = np.minimum(np.searchsorted(listed, contexts[missed]), len(listed) - 1)
-        is_listed = listed[nearest] == contexts[missed]
-        missed, nearest = missed[is_listed], nearest[is_listed]
-        rows[missed], factors[missed] = nearest, entries["backoff"][nearest]
-        np.copyto(totals, entries["total"][rows], where=rows >= 0)
-    is_found = probabilities > 0
-    return is_found, np.where(is_found, probabilities, factors), totals
+
+def _probabilities(
+    keys: np.ndarray, known: _Weights, hot: HotFigures, layout: Layout
+) -> np.ndarray:
+    """The probability of each n-gram that is hot or in the partition, and zero for the others."""
+    found = arrays.pick(known.probabilities, _find(keys, known.keys), 0)
+    missed = np.flatnonzero(found == 0)
+    found[missed] = arrays.pick(hot.probabilities, arrays.find(keys[missed], layout.hot), 0)
+    return found
+
+
+def _find(keys: np.ndarray, among: np.ndarray) -> np.ndarray:
+    """The keys of one shard may share their high bits, which an odd factor spreads again."""
+    if len(keys) == 0:
+        return np.zeros(0, np.int64)
+    return arrays.find_hashes(keys * arrays.GOLDEN, among * arrays.GOLDEN)
 
 
 def _narrow(counts: np.ndarray) -> np.ndarray:
-    return counts.astype(np.min_scalar_type(counts.max()))
+    return counts.astype(np.min_scalar_type(counts.max(initial=0)))
 
 
 def _cost(probabilities: np.ndarray) -> np.ndarray:
@@ -473,33 +696,24 @@ def _cost(probabilities: np.ndarray) -> np.ndarray:
 
 
 def _sum_by(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Sums of integers, with high and low bits added apart so that floats hold them exactly."""
-    high, low = np.divmod(values, 1 << 24)
-    return np.bincount(groups, high) * (1 << 24) + np.bincount(groups, low)
-
-
-def _marked(parcels: pa.Table, is_reply: bool) -> pa.Table:
-    return parcels.append_column("is_reply", pa.array(np.full(len(parcels), is_reply)))
+    """Sums of whole numbers, with high and low bits added apart, which floats hold exactly."""
+    if values.dtype.kind == "u":
+        return np.bincount(groups, values)
+    high = np.floor(values * 2.0**-24) * 2.0**24
+    return np.bincount(groups, high) + np.bincount(groups, values - high)
 
 
-def _read_table(spark: SparkSession, root: str, size: int) -> DataFrame:
-    return spark.read.schema(PARCELS).parquet(f"{root}/{size}-grams")
+def _on(topic: str, parcels: pa.Table) -> pa.Table:
+    return parcels.append_column("topic", pa.repeat(topic, len(parcels)))
 
 
-def _by_partition(table: DataFrame, layout: Layout) -> GroupedData:
-    return by_shard(table.where(F.col("shard") != _HOT_SHARD), layout.exchange.shards)
+def _about(parcels: DataFrame, topic: str) -> DataFrame:
+    return parcels.where(F.col("topic") == topic).drop("topic")
 
 
-def _hot_records(parcels: DataFrame, schema: str) -> DataFrame:
-    def each_batch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.record_batch(unpack(batch))
-
-    return parcels.where(F.col("shard") == _HOT_SHARD).mapInArrow(each_batch, schema)
+def _as_one(parcels: pa.Table) -> pa.Table:
+    return parcel_for(parcels["shard"][0].as_py(), unpack(parcels))
 
 
-def _hot_probabilities(table: DataFrame, layout: Layout) -> np.ndarray:
-    found = _hot_records(table, "number int, probability double").toArrow()
-    probabilities = np.zeros(len(layout.hot))
-    probabilities[found["number"].to_numpy()] = found["probability"].to_numpy()
-    return probabilities
+def _read(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(PARCELS).parquet(path)

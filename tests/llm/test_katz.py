@@ -4,6 +4,7 @@ import re
 import zlib
 from collections import Counter, defaultdict
 from functools import cache
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -102,6 +103,30 @@ def test_scores_equal_the_textbook_model_when_hot_contexts_are_split(spark, root
         assert known + unknown == pytest.approx(1, abs=1e-9)
 
 
+def zipf_rows() -> list[tuple]:
+    """Made-up words, a few of them very frequent, so that most n-grams occur once."""
+    ranks = np.random.default_rng(3).zipf(1.15, (200, 200)) % 3000
+    return [(n, " ".join(f"w{rank}" for rank in text)) for n, text in enumerate(ranks)]
+
+
+def test_a_stored_trigram_model_is_about_as_small_as_its_text(spark, root):
+    rows = zipf_rows()
+    train_katz(documents(spark, rows), 3, root, shard_bytes=72_000)
+    stored = sum(path.stat().st_size for path in Path(root).rglob("*.parquet"))
+    assert stored < sum(len(text) for _, text in rows)
+
+
+def test_longer_ngrams_are_counted_and_scored_in_relayed_waves(spark, monkeypatch):
+    monkeypatch.setattr(katz, "_WAVE_FAN_OUT", 8)
+    rows = zipf_rows()
+    model = train_katz(documents(spark, rows[60:]), 4, shard_bytes=3000)
+    waves = katz._waves(model.layout, 1)
+    assert len(waves) == 3 and waves[0].exchange.shards > 8 and model.levels[2].counts.any()
+    plain = PlainKatz([text for _, text in rows[60:]], 4)
+    found = rows_of(score_katz(documents(spark, rows), model, waves=1))
+    assert_close(found, [(doc_id, *plain.figures(text)) for doc_id, text in rows])
+
+
 def test_the_tokens_of_one_hot_word_pair_are_spread_over_the_shards(spark):
     rows = [(n, "of the " * 50) for n in range(400)]
     layout = katz._lay_out(documents(spark, rows).select("text"), order=2, shard_bytes=15_000)
